@@ -1,0 +1,51 @@
+"""Market breadth through the day, from live prices and the last stored averages."""
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from quotemill.functions.times import at_minute, midnight, seconds_between
+from quotemill.operators.averages import averaged_trading_rows
+from quotemill.operators.history import distinct_dates, latest_before, load_quotes
+from quotemill.operators.ticks import TICK_ORDER, last_tick_per, usable_ticks
+from quotemill.schemas import QUOTE_KEY
+from quotemill.sources.inputs import TICKS
+
+AVERAGE_LENGTH = 20
+
+# Checkpoints are numbered in steps since midnight, and run from 09:30 through 15:00.
+STEP_MINUTES = 30
+FIRST_STEP, LAST_STEP = 19, 30
+
+
+def breadth_at_checkpoints(ticks: DataFrame, quotes: DataFrame) -> DataFrame:
+    """Each half hour, the symbols whose latest price is at or above their average, and the others.
+
+    Ticks are reduced to the last one before each checkpoint, which then stands for all checkpoints
+    up to the next such tick. A symbol therefore has at most twelve rows a day.
+    """
+    usable = usable_ticks(ticks)
+    averages = averaged_trading_rows(quotes, [AVERAGE_LENGTH]).select(
+        *QUOTE_KEY, F.col(f"ma{AVERAGE_LENGTH}").alias("average")
+    )
+    in_force = latest_before(averages, distinct_dates(usable)).where(F.isnotnull("average"))
+
+    seconds = seconds_between(midnight(F.col("date")), F.col("quoted_at"))
+    step = F.greatest(F.ceil(seconds / (STEP_MINUTES * 60)), F.lit(FIRST_STEP))
+    stepped = usable.select(*QUOTE_KEY, *TICK_ORDER, "price", step.alias("step"))
+    next_step = F.lead("step", 1, LAST_STEP + 1).over(Window.partitionBy(QUOTE_KEY).orderBy("step"))
+    is_above = F.col("price") >= F.col("average")
+    checkpoint = at_minute(F.col("date"), F.col("step") * STEP_MINUTES)
+    return (
+        last_tick_per(stepped.where(F.col("step") <= LAST_STEP), [*QUOTE_KEY, "step"])
+        .withColumn("until", next_step - 1)
+        .join(in_force, QUOTE_KEY)
+        .withColumn("step", F.explode(F.sequence("step", "until")))
+        .groupBy("date", "step")
+        .agg(F.count_if(is_above).alias("above"), F.count_if(~is_above).alias("below"))
+        .select(checkpoint.alias("checkpoint"), "above", "below")
+    )
+
+
+def intraday_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow breadth through the day by comparing live prices with the stored medium averages."""
+    return breadth_at_checkpoints(TICKS.read(spark, data_dir), load_quotes(spark, data_dir))
