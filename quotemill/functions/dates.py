@@ -30,13 +30,13 @@ def date_literal(day: date) -> Column:
 
 def date_array(days: Iterable[date]) -> Column:
     """A constant array of dates."""
-    literals = ", ".join(f"DATE '{day}'" for day in days)
-    return F.expr(f"CAST(array({literals}) AS array<date>)")
+    return F.array_remove(F.split(F.lit(" ".join(map(str, days))), " "), "").cast("array<date>")
 
 
-def is_among(day: Column, days: Iterable[date]) -> Column:
-    """Whether ``day`` is one of ``days``, in a form that reaches the Parquet scan."""
-    return day.isin([date_literal(each) for each in days])
+def is_among(day: str, days: Iterable[date]) -> Column:
+    """Whether the SQL expression ``day`` is one of ``days``, in a form that reaches the scan."""
+    literals = ", ".join(f"DATE '{each}'" for each in days)
+    return F.expr(f"{day} IN ({literals})") if literals else F.lit(False)
 
 
 def is_weekend(day: Column | str) -> Column:

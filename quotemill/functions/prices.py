@@ -1,5 +1,7 @@
 """Price arithmetic that holds for any bigint close, misprints included."""
 
+from typing import NamedTuple, Self
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -9,6 +11,35 @@ BOARD_PRICE_UNIT = 10**BOARD_PRICE_DIGITS
 
 _BIGINT_LIMIT = float(2**63)
 _FRACTION_LIMIT = float(2**52)
+_LOW_BITS = 32
+
+
+class Halves(NamedTuple):
+    """A whole number held as ``high * 2**32 + low``.
+
+    Sums and small multiples of bigints neither overflow nor lose a unit in this form, and it is
+    several times faster than Spark's wide decimals.
+    """
+
+    high: Column
+    low: Column
+
+    @classmethod
+    def of(cls, number: Column) -> Self:
+        """The halves of a bigint."""
+        return cls(F.shiftright(number, _LOW_BITS), number.bitwiseAND(2**_LOW_BITS - 1))
+
+    def times(self, factor: Column | int) -> Self:
+        """The product with a small whole number."""
+        return type(self)(self.high * factor, self.low * factor)
+
+    def minus(self, other: Self) -> Self:
+        """The difference from another such number."""
+        return type(self)(self.high - other.high, self.low - other.low)
+
+    def as_double(self) -> Column:
+        """The nearest double, whose sign is always the true one."""
+        return self.high * float(2**_LOW_BITS) + self.low
 
 
 def scale_price(board_price: Column) -> Column:
@@ -48,9 +79,9 @@ def stored_percent_change(close: Column, base: Column) -> Column:
 
 
 def margin_over(price: Column, base: Column, percent: int) -> Column:
-    """An exact number that is positive, zero or negative as ``price`` is above, at or below
+    """A number that is exactly positive, zero or negative as ``price`` is above, at or below
     ``percent`` percent of ``base``."""
-    return price.cast("decimal(20,0)") * 100 - base.cast("decimal(20,0)") * percent
+    return Halves.of(price).times(100).minus(Halves.of(base).times(percent)).as_double()
 
 
 def positive_part(volume: Column | str) -> Column:

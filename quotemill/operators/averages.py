@@ -1,8 +1,7 @@
 """Moving averages at a constant cost per row, and exact comparisons between them.
 
 Spark adds up a sliding frame afresh for every row. A difference of two running totals costs the
-same for any length. The totals are kept apart for the high and low 32 bits of the closes, so they
-neither overflow nor lose a unit, however wild a misprint is.
+same for any length, and with exact totals a wild misprint cannot taint the rows after its frame.
 """
 
 from collections.abc import Sequence
@@ -11,68 +10,66 @@ from typing import NamedTuple, Self
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from quotemill.functions.prices import from_hundredths
+from quotemill.functions.prices import Halves, from_hundredths
 from quotemill.operators.history import by_symbol, so_far, trading_rows
 from quotemill.schemas import MA_LENGTHS
 
-_LOW_BITS = 32
-_HIGH_UNIT = float(2**_LOW_BITS)
+_PARTS = ("high", "low", "terms")
 
 
 class Mean(NamedTuple):
-    """The mean of ``terms`` bigints as an exact fraction. ``terms`` is null if there are none."""
+    """The mean of ``terms`` closes as an exact fraction. ``terms`` is null if there are none."""
 
-    high: Column
-    low: Column
+    total: Halves
     terms: Column
 
     @classmethod
     def of_close(cls) -> Self:
         """The row's own close."""
-        close = F.col("close")
-        low = close.bitwiseAND(2**_LOW_BITS - 1)
-        return cls(F.shiftright(close, _LOW_BITS), low, F.when(close.isNotNull(), 1))
+        return cls(Halves.of(F.col("close")), F.lit(1))
 
     @classmethod
     def trailing(cls, length: int) -> Self:
         """The average of that length, on rows that went through ``with_trailing_totals``."""
-        return cls(*(F.col(f"{part}{length}") for part in cls._fields))
+        high, low, terms = (F.col(f"{part}{length}") for part in _PARTS)
+        return cls(Halves(high, low), F.nullifzero(terms))
 
     def value(self) -> Column:
         """The mean as a double."""
-        return self._total() / self.terms
+        return self.total.as_double() / self.terms
 
     def rounded(self) -> Column:
         """The mean to two decimals, halves away from zero."""
-        return from_hundredths(self._total() * 100 / self.terms)
+        return from_hundredths(self.total.as_double() * 100 / self.terms)
 
     def at_least(self, other: Self) -> Column:
         """Whether this mean is at or above ``other``, exactly; null if either is missing."""
-        high = self.high * other.terms - other.high * self.terms
-        low = self.low * other.terms - other.low * self.terms
-        return high * _HIGH_UNIT + low >= 0
+        return self.total.times(other.terms).minus(other.total.times(self.terms)).as_double() >= 0
 
-    def _total(self) -> Column:
-        return self.high * _HIGH_UNIT + self.low
+
+def running_totals(close: Column, series: WindowSpec) -> dict[str, Column]:
+    """The columns that sum and count the non-null values of ``close`` up to each row."""
+    high, low = Halves.of(F.zeroifnull(close))
+    totals = (F.sum(high), F.sum(low), F.count(close))
+    return {part: total.over(so_far(series)) for part, total in zip(_PARTS, totals, strict=True)}
+
+
+def trailing_totals(lengths: Sequence[int], series: WindowSpec) -> dict[str, Column]:
+    """The columns that cut ``running_totals`` down to each row and ``length`` rows before it."""
+    return {
+        f"{part}{length}": F.col(part) - F.lag(part, length + 1, 0).over(series)
+        for part in _PARTS
+        for length in lengths
+    }
 
 
 def with_trailing_totals(
     rows: DataFrame, lengths: Sequence[int], series: WindowSpec | None = None
 ) -> DataFrame:
-    """Add what ``Mean.trailing`` reads: totals of the non-null closes of each row and up to
-    ``length`` rows before it."""
+    """Add the columns that ``Mean.trailing`` reads, by default along each symbol's dates."""
     series = series or by_symbol()
-    running = {
-        part: F.sum(F.coalesce(value, F.lit(0))).over(so_far(series))
-        for part, value in Mean.of_close()._asdict().items()
-    }
-    trailing = {
-        f"{part}{length}": F.col(part) - F.lag(part, length + 1, 0).over(series)
-        for part in running
-        for length in lengths
-    }
-    counts = {f"terms{length}": F.nullifzero(f"terms{length}") for length in lengths}
-    return rows.withColumns(running).withColumns(trailing).withColumns(counts).drop(*running)
+    summed = rows.withColumns(running_totals(F.col("close"), series))
+    return summed.withColumns(trailing_totals(lengths, series))
 
 
 def with_averages(rows: DataFrame, lengths: Sequence[int]) -> DataFrame:

@@ -8,17 +8,30 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.functions.prices import stored_percent_change
-from quotemill.operators.averages import Mean, with_trailing_totals
-from quotemill.operators.history import by_symbol, has_key, so_far, trading_rows
+from quotemill.operators.averages import Mean, running_totals, trailing_totals, with_trailing_totals
+from quotemill.operators.history import by_symbol, has_key, is_trading, so_far, trading_rows
 from quotemill.operators.series import Arrange, over_series
 from quotemill.schemas import CHANGE_HORIZONS, MA_LENGTHS, QUOTE_KEY
 
 
 def enrich(quotes: DataFrame) -> DataFrame:
-    """The fact rows of settled quotes, in one pass over each symbol and without a join."""
+    """The fact rows of settled quotes, from one sort per symbol and without a join."""
+    return enrich_tail(quotes).drop("saw_enough")
+
+
+def enrich_tail(quotes: DataFrame) -> DataFrame:
+    """Like ``enrich``, for the recent end of a history.
+
+    ``saw_enough`` marks the rows with so many rows before them that older ones cannot matter.
+    """
     series = by_symbol()
-    rows = with_trailing_totals(trading_rows(_with_bases(quotes, series)), MA_LENGTHS, series)
-    return rows.select(*QUOTE_KEY, "close", "volume", *_averages(), *_changes())
+    totals = running_totals(F.when(is_trading(), F.col("close")), series)
+    rows = trading_rows(quotes.withColumns({**_look_backs(series), **totals}))
+    saw_enough = (F.col("rows_before") >= max(CHANGE_HORIZONS.values())) & (
+        F.row_number().over(series) > max(MA_LENGTHS)
+    )
+    rows = rows.withColumns({**trailing_totals(MA_LENGTHS, series), "saw_enough": saw_enough})
+    return rows.select(*QUOTE_KEY, "close", "volume", *_averages(), *_changes(), "saw_enough")
 
 
 def enrich_keeping_repeats(history: DataFrame) -> DataFrame:
@@ -34,29 +47,21 @@ def enrich_keeping_repeats(history: DataFrame) -> DataFrame:
 
 
 def _join_averages_and_changes(rows: DataFrame, arrange: Arrange) -> DataFrame:
-    trading = arrange(trading_rows(rows))
+    trading, every = arrange(trading_rows(rows)), arrange(rows)
     averages = with_trailing_totals(trading.rows, MA_LENGTHS, trading.window).where("is_own")
-    changes = _with_bases(*arrange(rows)).where("is_own")
+    changes = every.rows.withColumns(_look_backs(every.window)).where("is_own")
     return averages.select(*QUOTE_KEY, "close", "volume", *_averages()).join(
         changes.select(*QUOTE_KEY, *_changes()).hint("merge"), QUOTE_KEY
     )
 
 
-def _with_bases(rows: DataFrame, series: WindowSpec) -> DataFrame:
-    """Add each horizon's base: the close that many rows back, or the first if there are too few."""
-    start = {
+def _look_backs(series: WindowSpec) -> dict[str, Column]:
+    """The columns from which ``_changes`` takes its bases."""
+    return {
         "rows_before": F.row_number().over(series) - 1,
         "first_close": F.first("close").over(so_far(series)),
+        **{f"back{rows}": F.lag("close", rows).over(series) for rows in CHANGE_HORIZONS.values()},
     }
-    lagged = {
-        f"base_{horizon}": F.lag("close", back).over(series)
-        for horizon, back in CHANGE_HORIZONS.items()
-    }
-    bases = {
-        name: F.when(F.col("rows_before") >= back, F.col(name)).otherwise(F.col("first_close"))
-        for name, back in zip(lagged, CHANGE_HORIZONS.values(), strict=True)
-    }
-    return rows.withColumns({**start, **lagged}).withColumns(bases)
 
 
 def _averages() -> list[Column]:
@@ -64,8 +69,10 @@ def _averages() -> list[Column]:
 
 
 def _changes() -> list[Column]:
-    close = F.col("close")
-    return [
-        stored_percent_change(close, F.col(f"base_{horizon}")).alias(f"price_change_in_{horizon}")
-        for horizon in CHANGE_HORIZONS
-    ]
+    """Each horizon's change from the close that many rows back, or the first if too few."""
+    changes = []
+    for horizon, rows in CHANGE_HORIZONS.items():
+        base = F.expr(f"if(rows_before >= {rows}, back{rows}, first_close)")
+        change = stored_percent_change(F.col("close"), base)
+        changes.append(change.alias(f"price_change_in_{horizon}"))
+    return changes

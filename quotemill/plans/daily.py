@@ -9,12 +9,12 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import date_literal, day_range, is_among, is_weekend, is_weekend_day
+from quotemill.functions.dates import date_literal, day_range, is_weekend, is_weekend_day
 from quotemill.operators.history import distinct_dates, latest_date, so_far
 from quotemill.plans.intake import extract_drops
 from quotemill.plans.loading import date_rows, load_processed
 from quotemill.plans.processing import process_day, store_drops, write_processed
-from quotemill.sources.board import HTTP_OK, crawl_date
+from quotemill.sources.board import HTTP_OK, crawl_date, fetched_on
 from quotemill.sources.inputs import HISTORY, RESPONSES
 from quotemill.sources.warehouse import Warehouse, new_warehouse
 
@@ -75,16 +75,15 @@ def catch_up(
     finished = set(distinct_dates(warehouse.runs.read(), "run_date"))
     pending = [day for day in day_range(first, last) if day not in finished]
     for days in batched(pending, runs_per_step):
-        fetched = responses.where(is_among(crawl_date(), days))
+        fetched = fetched_on(responses, days)
         extract_drops(warehouse, fetched)
         store_drops(warehouse, days)
         if stop_at in days:
             log.info("stopping before the facts of %s to %s", days[0], days[-1])
             return
         weekdays = [day for day in days if not is_weekend_day(day)]
-        if weekdays:
-            write_processed(warehouse, weekdays, as_of=days[-1])
-            load_processed(warehouse, weekdays)
+        write_processed(warehouse, weekdays, as_of=days[-1])
+        load_processed(warehouse, weekdays)
         warehouse.runs.replace_days(days, _account_for(warehouse, fetched, days))
 
 

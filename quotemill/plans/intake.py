@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.operators.execution import together
 from quotemill.operators.history import distinct_dates
 from quotemill.sources import board, drops
 from quotemill.sources.inputs import DELIVERIES, RESPONSES
@@ -19,8 +20,11 @@ def extract_drops(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
     days = distinct_dates(responses, board.crawl_date())
     parsed = materialize(board.parse_responses(responses).drop("price_text"))
     quotes = board.valid_quotes(parsed)
-    warehouse.reject_by_day("board", days, board.rejected_entries(parsed), "date")
-    warehouse.extracted.replace(days, quotes)
+    together(
+        warehouse.spark,
+        lambda: warehouse.extracted.replace(days, quotes),
+        lambda: warehouse.reject_by_day("board", days, board.rejected_entries(parsed), "date"),
+    )
     return quotes
 
 
@@ -32,12 +36,15 @@ def land_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
     replaced, so ``deliveries`` must hold all files of the days that it covers.
     """
     days = distinct_dates(deliveries, "folder_date")
-    lines = drops.parse_deliveries(deliveries)
-    is_malformed = F.col("status") == drops.MALFORMED
-    malformed = drops.rejected_lines(lines.where(is_malformed))
-    warehouse.reject_by_day("deliveries", days, malformed, "folder_date")
+    lines = drops.delivered_lines(deliveries)
+    is_malformed = F.col("status").eqNullSafe(drops.MALFORMED)
     ordered = lines.where(~is_malformed).select("folder_date", "text.*")
-    warehouse.delivered.replace(days, ordered, "folder_date")
+    malformed = drops.rejected_lines(lines.where(is_malformed))
+    together(
+        warehouse.spark,
+        lambda: warehouse.delivered.replace(days, ordered, "folder_date"),
+        lambda: warehouse.reject_by_day("deliveries", days, malformed, "folder_date"),
+    )
 
 
 def extract_board_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,6 +54,6 @@ def extract_board_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """Read the delivered CSV files into typed quotes, with a verdict on every line."""
-    lines = drops.parse_deliveries(DELIVERIES.read(spark, data_dir))
+    lines = materialize(drops.parse_deliveries(DELIVERIES.read(spark, data_dir)))
     new_warehouse(spark).reject("deliveries", "all", drops.rejected_lines(lines))
     return lines.select("file_id", "line_no", "status", "symbol", "date", "close", "volume")

@@ -10,11 +10,12 @@ from quotemill.operators.corrections import (
     valid_late_quotes,
 )
 from quotemill.operators.enrich import enrich
+from quotemill.operators.execution import broadcast_if_small
 from quotemill.operators.history import distinct_dates, settle
 from quotemill.operators.series import Arrange, over_series
 from quotemill.plans.compaction import store_compacted
+from quotemill.plans.current import current_quotes
 from quotemill.plans.loading import add_dates, rebuild_star
-from quotemill.plans.processing import current_quotes
 from quotemill.schemas import QUOTE, QUOTE_KEY, column_names
 from quotemill.sources.inputs import HISTORY, LATE_QUOTES
 from quotemill.sources.scratch import materialize
@@ -32,9 +33,12 @@ def merge_late_quotes(warehouse: Warehouse, late_quotes: DataFrame, scope: str)
     Invalid ones are quarantined under ``scope``. Merging the same quotes again changes nothing.
     """
     warehouse.reject("late_quotes", scope, rejected_late_quotes(late_quotes))
-    corrections = newest_corrections(late_quotes)
-    touched = warehouse.quotes.partitions_of(valid_late_quotes(late_quotes))
-    warehouse.quotes.rewrite(touched, lambda stored: apply_corrections(stored, corrections))
+    table = warehouse.quotes
+    corrections = materialize(newest_corrections(late_quotes))
+    touched = table.partitions_of(corrections)
+    keys = broadcast_if_small(corrections.select(QUOTE_KEY), sum(touched.values()))
+    concerned = table.read(touched).join(keys, QUOTE_KEY, "semi")
+    table.upsert(materialize(apply_corrections(concerned, corrections)), QUOTE_KEY)
 
 
 def restate_facts(warehouse: Warehouse, late_quotes: DataFrame) -> DataFrame:
@@ -48,7 +52,7 @@ def restate_facts(warehouse: Warehouse, late_quotes: DataFrame) -> DataFrame:
         warehouse.corrections.partitions_of(corrections),
         lambda stored: newest_corrections(stored.unionByName(corrections)),
     )
-    affected = corrections.groupBy("symbol").agg(F.min("date").alias("since"))
+    affected = earliest_per_symbol(corrections)
     after = enrich(current_quotes(warehouse, symbols=affected))
     changed = materialize(
         changed_rows(rows_since(warehouse.data_fact.read(), affected), rows_since(after, affected))
@@ -58,6 +62,12 @@ def restate_facts(warehouse: Warehouse, late_quotes: DataFrame) -> DataFrame:
     return changed
 
 
+def earliest_per_symbol(quotes: DataFrame) -> DataFrame:
+    """Each symbol of ``quotes`` with the date ``since`` which they affect it, ready for joins."""
+    starts = materialize(quotes.groupBy("symbol").agg(F.min("date").alias("since")))
+    return broadcast_if_small(starts, starts.count())
+
+
 def rows_since(rows: DataFrame, starts: DataFrame) -> DataFrame:
     """The rows of the symbols in ``starts`` that are dated on or after that symbol's ``since``."""
     return rows.join(starts, "symbol").where(F.col("date") >= F.col("since")).drop("since")
@@ -73,15 +83,16 @@ def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
     )
 
 
-def quote_versions(quotes: DataFrame, late_quotes: DataFrame) -> DataFrame:
+def quote_versions(history: DataFrame, late_quotes: DataFrame) -> DataFrame:
     """Every version of each corrected quote, with the time during which it was in force.
 
     The stored row comes first, as it has no arrival time. A message that changes nothing is no
     version.
     """
-    messages = valid_late_quotes(late_quotes).distinct()
-    originals = quotes.drop("dayoff").join(messages.select(QUOTE_KEY).distinct(), QUOTE_KEY)
-    lined_up = materialize(messages.unionByName(originals, allowMissingColumns=True))
+    messages = valid_late_quotes(late_quotes)
+    keys = broadcast_if_small(messages.select(QUOTE_KEY).distinct(), messages.count())
+    originals = settle(materialize(history.join(keys, QUOTE_KEY, "semi"))).drop("dayoff")
+    lined_up = materialize(messages.distinct().unionByName(originals, allowMissingColumns=True))
     return over_series(lined_up, QUOTE_KEY, ["arrived_at", "quote_id"], 1, _number_versions)
 
 
@@ -136,5 +147,5 @@ def quote_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     history, late_quotes = HISTORY.read(spark, data_dir), LATE_QUOTES.read(spark, data_dir)
     warehouse = new_warehouse(spark, period_for(late_quotes))
     table = warehouse.dated_table("quote_versions", QUOTE_VERSION)
-    table.rebuild(quote_versions(settle(history), late_quotes))
+    table.rebuild(quote_versions(history, late_quotes))
     return table.read()

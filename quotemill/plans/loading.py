@@ -8,13 +8,9 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.dates import date_array, is_weekend, is_weekend_day, weekday_name
 from quotemill.operators.enrich import enrich, enrich_keeping_repeats
+from quotemill.operators.execution import together
 from quotemill.operators.history import distinct_dates, has_key, settle, trading_rows
-from quotemill.plans.processing import (
-    read_processed,
-    store_drops,
-    warehouse_with_drops,
-    write_processed,
-)
+from quotemill.plans.processing import store_drops, warehouse_with_drops, write_processed
 from quotemill.sources.inputs import DELIVERIES, HISTORY
 from quotemill.sources.warehouse import Warehouse, new_warehouse, period_for
 
@@ -38,9 +34,12 @@ def add_dates(warehouse: Warehouse, days: Collection[date]) -> None:
 
 
 def load_processed(warehouse: Warehouse, run_dates: Collection[date]) -> None:
-    """Load the processed CSV files of some runs. A date loaded before has its facts replaced."""
+    """Load the processed CSV files of some runs by column position, whatever their header says.
+
+    A date that was loaded before has its facts replaced; other dates are left alone.
+    """
     add_dates(warehouse, run_dates)
-    warehouse.data_fact.replace_days(run_dates, read_processed(warehouse, run_dates))
+    warehouse.data_fact.replace_days(run_dates, warehouse.processed.read(run_dates))
 
 
 def keyless_rows(history: DataFrame) -> DataFrame:
@@ -82,8 +81,11 @@ def backfill_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the star schema for every trading day of the history; return the fact table."""
     history = HISTORY.read(spark, data_dir)
     warehouse = new_warehouse(spark, period_for(history))
-    warehouse.reject("history", "backfill", keyless_rows(history))
-    rebuild_star(warehouse, settle(history))
+    together(
+        spark,
+        lambda: rebuild_star(warehouse, settle(history)),
+        lambda: warehouse.reject("history", "backfill", keyless_rows(history)),
+    )
     return warehouse.data_fact.read()
 
 

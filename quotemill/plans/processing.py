@@ -6,58 +6,43 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill import schemas
 from quotemill.functions.dates import dayoff_tag, is_among, is_weekend_day
-from quotemill.operators.corrections import apply_corrections, as_uncorrected
-from quotemill.operators.enrich import enrich
-from quotemill.operators.history import distinct_dates, settle
+from quotemill.operators.execution import together
+from quotemill.operators.history import distinct_dates
+from quotemill.plans.current import facts_since
 from quotemill.plans.intake import land_deliveries
-from quotemill.schemas import FACT, QUOTE, column_names
 from quotemill.sources import drops
 from quotemill.sources.inputs import DELIVERIES, HISTORY
 from quotemill.sources.scratch import materialize
 from quotemill.sources.warehouse import OPENING, Warehouse, new_warehouse
 
-_DROP_COLUMNS = ["symbol", "date", "close", "volume", "folder_date"]
-
 
 def tag_drop_rows(quotes: DataFrame) -> DataFrame:
     """History rows for quotes found in day folders. The folder decides the tag, not the date."""
-    return quotes.select(_DROP_COLUMNS).withColumns(
+    return quotes.withColumns(
         {"dayoff": dayoff_tag("folder_date"), "run_date": F.col("folder_date")}
-    )
+    ).select(schemas.column_names(schemas.HISTORY))
 
 
 def store_drops(warehouse: Warehouse, days: Collection[date]) -> None:
     """Add the drops in the folders of ``days`` to the history, repeats kept.
 
-    Each day's rows replace those that the same day added before, so a rerun adds nothing.
-    """
-    quotes = warehouse.extracted.read(days).select(_DROP_COLUMNS)
-    delivered_days = [day for day in warehouse.delivered.days() if day in days]
-    if delivered_days:
-        lines = materialize(drops.read_drops(warehouse.delivered, delivered_days).drop("text"))
-        rejects = drops.rejected_lines(lines)
-        warehouse.reject_by_day("drops", delivered_days, rejects, "folder_date")
-        quotes = quotes.union(drops.valid_lines(lines).select(_DROP_COLUMNS))
-    warehouse.history.replace_days(days, tag_drop_rows(quotes))
-
-
-def current_quotes(
-    warehouse: Warehouse, as_of: date = date.max, symbols: DataFrame | None = None
-) -> DataFrame:
-    """The settled history after the run of ``as_of``, with all recorded corrections applied.
-
-    If ``symbols`` is given, only the symbols in it are settled.
+    Each day's rows replace those that the same day added before, so a rerun adds nothing. Invalid
+    lines and repeated headers of delivered files go to quarantine.
     """
-
-    def wanted(rows: DataFrame) -> DataFrame:
-        return rows if symbols is None else rows.join(symbols, "symbol", "semi")
-
-    quotes = settle(wanted(warehouse.history_as_of(as_of)))
-    if not warehouse.corrections.partitions():
-        return quotes
-    corrected = apply_corrections(as_uncorrected(quotes), wanted(warehouse.corrections.read()))
-    return corrected.select(column_names(QUOTE))
+    added = tag_drop_rows(warehouse.extracted.read(days).withColumn("folder_date", F.col("date")))
+    delivered = warehouse.delivered.existing(days)
+    if not delivered:
+        warehouse.history.replace_days(days, added)
+        return
+    lines = materialize(drops.judge(drops.read_lines(warehouse.spark, delivered)))
+    added = added.union(tag_drop_rows(drops.valid_lines(lines)))
+    together(
+        warehouse.spark,
+        lambda: warehouse.history.replace_days(days, added),
+        lambda: warehouse.reject_by_day("drops", days, drops.rejected_lines(lines), "folder_date"),
+    )
 
 
 def write_processed(warehouse: Warehouse, run_dates: Collection[date], as_of: date) -> None:
@@ -65,13 +50,9 @@ def write_processed(warehouse: Warehouse, run_dates: Collection[date], as_of: da
 
     No fact row depends on later dates, so any number of runs share one pass over the history.
     """
-    facts = enrich(current_quotes(warehouse, as_of)).where(is_among(F.col("date"), run_dates))
-    warehouse.processed.replace(run_dates, facts)
-
-
-def read_processed(warehouse: Warehouse, run_dates: Collection[date]) -> DataFrame:
-    """The processed CSV files of some runs. Columns go by position, whatever the header says."""
-    return warehouse.processed.read(run_dates).select(column_names(FACT))
+    if run_dates:
+        facts = facts_since(warehouse, min(run_dates), as_of).where(is_among("date", run_dates))
+        warehouse.processed.replace(run_dates, facts)
 
 
 def process_day(warehouse: Warehouse, run_date: date, since: date = date.min) -> None:
@@ -89,8 +70,11 @@ def warehouse_with_drops(spark: SparkSession, data_dir: str) -> tuple[Warehouse,
     """A new warehouse with the history and delivered files of ``data_dir``, and their run dates."""
     warehouse = new_warehouse(spark)
     deliveries = DELIVERIES.read(spark, data_dir)
-    warehouse.open_history(HISTORY.read(spark, data_dir))
-    land_deliveries(warehouse, deliveries)
+    together(
+        spark,
+        lambda: warehouse.open_history(HISTORY.read(spark, data_dir)),
+        lambda: land_deliveries(warehouse, deliveries),
+    )
     return warehouse, distinct_dates(deliveries, "folder_date")
 
 
@@ -100,7 +84,7 @@ def process_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
     latest = [day for day in run_dates if not is_weekend_day(day)][-1:]
     for run_date in latest:
         process_day(warehouse, run_date)
-    return read_processed(warehouse, latest)
+    return warehouse.processed.read(latest)
 
 
 def process_weekend(spark: SparkSession, data_dir: str) -> DataFrame:

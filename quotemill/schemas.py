@@ -55,6 +55,11 @@ RUN = (
 REJECT = "scope string, origin string, reason string, record string"
 
 
+def column_types(schema: str) -> dict[str, str]:
+    """The type of each column of a flat schema like those above, in order."""
+    return dict(field.split() for field in schema.split(","))
+
+
 def column_names(schema: str) -> list[str]:
-    """The column names of one of the flat schemas above, in order."""
-    return [field.split()[0] for field in schema.split(",")]
+    """The column names of such a schema."""
+    return list(column_types(schema))

@@ -1,9 +1,14 @@
 """Price-board responses: JSON arrays of entries with ``sym``, ``lastPrice`` and ``lot``."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.dates import is_among
 from quotemill.functions.prices import scale_price
+from quotemill.operators.execution import computed_once, on_all_cores
 
 HTTP_OK = 200
 
@@ -28,6 +33,11 @@ def crawl_date() -> Column:
     return F.col("fetched_at").cast("date")
 
 
+def fetched_on(responses: DataFrame, days: Iterable[date]) -> DataFrame:
+    """The responses of some crawl dates."""
+    return responses.where(is_among("date(fetched_at)", days))
+
+
 def with_entries(responses: DataFrame) -> DataFrame:
     """Replace ``body`` by its ``entries``, and add ``date`` and ``problem``.
 
@@ -46,7 +56,8 @@ def with_entries(responses: DataFrame) -> DataFrame:
     is_one_value = (F.size("parts") == 2) & F.get("parts", 1).isNull()
     problem = F.when(~succeeded, "failed").when(F.isnull("entries"), "unreadable")
     return (
-        responses.withColumn("wrapped", wrapped)
+        on_all_cores(responses)
+        .withColumn("wrapped", wrapped)
         .withColumn("declared", declared)
         .withColumn("parts", parts)
         .withColumn("entries", F.when(is_one_value, F.get("parts", 0)))
@@ -90,7 +101,7 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         .when(F.isnull("volume"), "invalid_lot"),
     )
     record = F.when(F.isnotnull("reason"), F.coalesce("rejected_body", F.to_json("entry")))
-    return typed.withColumn("reason", reason).select(
+    return typed.withColumn("reason", computed_once(reason)).select(
         "payload_id",
         (F.col("place") + 1).alias("entry_no"),
         "symbol",

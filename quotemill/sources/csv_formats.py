@@ -44,7 +44,7 @@ class CsvFormat:
         """Read files or folders with the declared schema, whatever their header says."""
         if not paths:
             return no_rows(spark, self.schema)
-        fields = [field.split() for field in self.schema.split(",")]
+        fields = schemas.column_types(self.schema).items()
         numbers = {name: whole_number(F.col(name)) for name, kind in fields if kind == "bigint"}
         reader = spark.read.schema(self.schema.replace("bigint", "string"))
         # An empty field is null anyway; the default marker would also null a quoted empty string.

@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from quotemill.sources.csv_formats import CsvFormat
 from quotemill.sources.files import Files
-from quotemill.sources.table import no_rows
 
 
 class DayFolders:
@@ -17,7 +16,7 @@ class DayFolders:
     def __init__(self, spark: SparkSession, root: str, csv_format: CsvFormat):
         self.spark = spark
         self.root = root
-        self.format = csv_format
+        self._format = csv_format
         self._files = Files(spark, root)
 
     def folder(self, day: date) -> str:
@@ -33,49 +32,46 @@ class DayFolders:
             for day in self._numbers_in(f"{self.root}/{year}/{month}")
         )
 
-    def read(self, days: Collection[date], csv_format: CsvFormat | None = None) -> DataFrame:
-        """The rows in the folders of ``days``, each with its ``folder_date``, its ``file`` and the
-        ``split_start`` of the part of that file which holds it."""
-        csv_format = csv_format or self.format
-        folders = [self.folder(day) for day in self.days() if day in days]
-        if not folders:
-            origin = "folder_date date, file string, split_start bigint"
-            return no_rows(self.spark, f"{csv_format.schema}, {origin}")
-        file = F.substring_index("_metadata.file_path", "/", -4)
-        return csv_format.read(self.spark, folders).select(
-            "*",
-            _folder_date(file).alias("folder_date"),
-            file.alias("file"),
-            F.col("_metadata.file_block_start").alias("split_start"),
-        )
+    def existing(self, days: Collection[date]) -> list[str]:
+        """The folders of those of ``days`` that have one."""
+        return [folder for folder in map(self.folder, days) if self._files.exists(folder)]
+
+    def read(self, days: Collection[date]) -> DataFrame:
+        """The rows in the folders of ``days``."""
+        return self._format.read(self.spark, self.existing(days))
 
     def replace(self, days: Collection[date], rows: DataFrame, day_column: str = "date") -> None:
         """Make ``rows`` the content of the folders of ``days``; other folders are not touched.
 
-        One distributed write stages all days. New folders are then moved into place.
+        One distributed write stages all days. New folders are then moved into place, and only a
+        day that is written again costs a job of its own.
         """
         if not days:
             return
-        stored = set(self.days())
         rows = rows.withColumn("folder", F.col(day_column)).hint("rebalance", "folder")
         with self._files.staging(self.root) as staging:
-            self.format.writer(rows, partition_by=["folder"]).save(f"{staging}/rows")
-            staged = {name: f"{staging}/rows/{name}" for name in self._files.children(f"{staging}/rows")}
+            self._format.writer(rows, partition_by=["folder"]).save(f"{staging}/rows")
             for day in days:
-                self._publish(day, staged.get(f"folder={day}"), day in stored)
+                self._publish(f"{staging}/rows/folder={day}", self.folder(day))
 
-    def _publish(self, day: date, staged: str | None, is_stored: bool) -> None:
-        if is_stored:
-            rows = self.format.read(self.spark, [staged] if staged else [])
-            self.format.writer(rows).mode("overwrite").save(self.folder(day))
-        elif staged:
-            self._files.move(staged, self.folder(day))
+    def _publish(self, staged: str, folder: str) -> None:
+        has_rows = self._files.exists(staged)
+        if self._files.exists(folder):
+            rows = self._format.read(self.spark, [staged] if has_rows else [])
+            self._format.writer(rows).mode("overwrite").save(folder)
+        elif has_rows:
+            self._files.move(staged, folder)
 
     def _numbers_in(self, folder: str) -> list[int]:
         return [int(name) for name in self._files.children(folder) if name.isdecimal()]
 
 
-def _folder_date(file: Column) -> Column:
-    """The day named by a path of the form ``year/month/day/name``."""
-    parts = (F.split_part(file, F.lit("/"), F.lit(place)).cast("int") for place in (1, 2, 3))
+def path_from_year(file_path: Column | str) -> Column:
+    """The ``year/month/day/name`` end of the path of a file in a day folder."""
+    return F.substring_index(file_path, "/", -4)
+
+
+def folder_date(path: Column | str) -> Column:
+    """The day that a ``year/month/day/name`` path lies in."""
+    parts = (F.split_part(path, F.lit("/"), F.lit(place)).cast("int") for place in (1, 2, 3))
     return F.make_date(*parts)

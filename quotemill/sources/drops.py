@@ -1,36 +1,30 @@
 """Delivered CSV drops: unquoted files whose own header says which column is which.
 
 Spark applies a declared schema by position, but column order differs from file to file. Fields are
-therefore read as text, matched with their file's header, and only then checked and typed.
+therefore declared as text, matched with their file's header, and only then checked and typed.
 """
 
-from collections.abc import Collection
-from datetime import date
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.sources.csv_formats import DROP_HEADER, UNQUOTED, CsvFormat, whole_number
-from quotemill.sources.day_folders import DayFolders
+from quotemill.operators.execution import broadcast_if_small, computed_once, on_all_cores
+from quotemill.sources.csv_formats import DROP_HEADER, UNQUOTED, whole_number
+from quotemill.sources.day_folders import folder_date, path_from_year
 
 DROP_COLUMNS = DROP_HEADER.split(",")
 
 OK, HEADER, MALFORMED, INVALID = "ok", "header", "malformed", "invalid"
 
+# A line that does not have four fields is kept whole in ``misfit``.
+LINE_SCHEMA = "first string, second string, third string, fourth string, misfit string"
+
 _NUMBER = r"\A-?[0-9]+(\.0)?\z"
 _DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 
-_FIELDS = [f"field{place}" for place in range(len(DROP_COLUMNS))]
-_TEXT_FIELDS = CsvFormat(
-    DROP_HEADER,
-    ", ".join(f"{name} string" for name in [*_FIELDS, "misfit"]),
-    {**UNQUOTED, "header": False, "lineSep": "\n", "columnNameOfCorruptRecord": "misfit"},
-)
-
 
 def text_lines(text: Column | str) -> Column:
     """The lines of a file that ends them in LF or CRLF."""
-    return F.split(text, "\r?\n")
+    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
 
 
 def named_field(names: Column, fields: Column, name: str) -> Column:
@@ -38,39 +32,60 @@ def named_field(names: Column, fields: Column, name: str) -> Column:
     return F.get(fields, (F.array_position(names, name) - 1).cast("int"))
 
 
-def parse_deliveries(deliveries: DataFrame) -> DataFrame:
-    """One judged row per non-empty line after the header, from files held in ``csv_text``."""
+def delivered_lines(deliveries: DataFrame) -> DataFrame:
+    """The non-empty lines after the header of each file held in ``csv_text``, fields named."""
     lines = (
-        deliveries.withColumn("lines", text_lines("csv_text"))
+        on_all_cores(deliveries)
+        .withColumn("lines", text_lines("csv_text"))
         .withColumns(_header_columns(F.get("lines", 0)))
         .select("*", F.posexplode_outer("lines").alias("place", "line"))
         .where((F.col("place") > 0) & (F.col("line") != ""))
-        .withColumn("line_no", F.col("place") + 1)
+        .withColumns({"line_no": F.col("place") + 1, "fields": F.split("line", ",")})
         .withColumn("origin", F.concat_ws("/", F.lit("file"), "file_id", "line_no"))
-        .drop("csv_text", "lines", "place")
     )
-    return _judge(lines)
+    return _name_fields(lines.drop("csv_text", "lines", "place", "line"))
 
 
-def read_drops(folders: DayFolders, days: Collection[date]) -> DataFrame:
-    """One judged row per non-empty line after the header, from the files in day folders.
+def read_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """The non-empty lines after the header of each CSV file in some day folders, fields named.
 
-    Files are read in splits, so one large file does not fall to one task.
+    Files are read in splits and then meet their header, so no file falls to one task whole.
     """
-    rejoined = F.array_join(F.array(*_FIELDS), ",", null_replacement="")
-    line = F.regexp_replace(F.coalesce("misfit", rejoined), r"\r\z", "")
-    lines = folders.read(days, _TEXT_FIELDS).select(
-        "folder_date", F.col("file").alias("origin"), "split_start", line.alias("line")
+    dialect = {**UNQUOTED, "lineSep": "\n", "columnNameOfCorruptRecord": "misfit"}
+    records = spark.read.schema(LINE_SCHEMA).options(**dialect).csv(folders)
+    four = (F.col("first"), F.col("second"), F.col("third"), _without_cr(F.col("fourth")))
+    fields = F.coalesce(
+        F.split(_without_cr(F.col("misfit")), ","),
+        F.array(*(F.coalesce(field, F.lit("")) for field in four)),
     )
-    headers = (
-        lines.where(F.col("split_start") == 0)
-        .withColumn("read_order", F.monotonically_increasing_id())
-        .groupBy("origin")
-        .agg(F.min_by("line", "read_order").alias("first_line"))
-        .withColumns(_header_columns(F.col("first_line")))
-        .drop("first_line")
+    lines = records.select(F.col("_metadata.file_path"), fields.alias("fields"))
+    headers = broadcast_if_small(_read_headers(spark, folders), len(records.inputFiles()))
+    return _name_fields(lines.join(headers, "file_path").drop("file_path"))
+
+
+def judge(lines: DataFrame) -> DataFrame:
+    """Settle each line's ``status``, and add the typed quote of those that are ok."""
+    symbol, close, volume, day = (F.col(f"text.{name}") for name in DROP_COLUMNS)
+    typed = {
+        "symbol": F.when(symbol != "", symbol),
+        "date": F.when(day.rlike(_DATE), day.try_cast("date")),
+        "close": F.when(close.rlike(_NUMBER), whole_number(close)),
+        "volume": F.when(volume.rlike(_NUMBER), whole_number(volume)),
+    }
+    verdict = F.when(F.greatest(*map(F.isnull, typed)), INVALID).otherwise(OK)
+    is_ok = F.col("status") == OK
+    return (
+        lines.withColumns(typed)
+        .withColumn("status", computed_once(F.coalesce("status", verdict)))
+        .withColumns({name: F.when(is_ok, F.col(name)) for name in typed})
+        .withColumns({name: F.when(~is_ok, F.col(name)) for name in ("origin", "fields")})
+        .drop("text")
     )
-    return _judge(lines.join(headers, "origin"))
+
+
+def parse_deliveries(deliveries: DataFrame) -> DataFrame:
+    """The judged lines of the files held in ``csv_text``."""
+    return judge(delivered_lines(deliveries))
 
 
 def valid_lines(judged: DataFrame) -> DataFrame:
@@ -78,41 +93,48 @@ def valid_lines(judged: DataFrame) -> DataFrame:
     return judged.where(F.col("status") == OK)
 
 
-def rejected_lines(judged: DataFrame) -> DataFrame:
-    """All other lines, with their raw text."""
-    return judged.where(F.col("status") != OK).select(
-        "folder_date", "origin", F.col("status").alias("reason"), F.col("line").alias("record")
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """The lines found faulty so far, with their raw text, ready for quarantine."""
+    return lines.where(F.col("status") != OK).select(
+        "folder_date",
+        "origin",
+        F.col("status").alias("reason"),
+        F.array_join("fields", ",").alias("record"),
+    )
+
+
+def _read_headers(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """One row per file, from the first line of its first split."""
+    first_line = F.min_by("value", "read_order")
+    return (
+        spark.read.text(folders, lineSep="\n")
+        .where(F.col("_metadata.file_block_start") == 0)
+        .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("read_order"))
+        .groupBy("file_path")
+        .agg(_without_cr(first_line).alias("header"))
+        .withColumns({"origin": path_from_year("file_path"), **_header_columns(F.col("header"))})
+        .withColumn("folder_date", folder_date("origin"))
+        .drop("header")
     )
 
 
 def _header_columns(header: Column) -> dict[str, Column]:
     names = F.split(header, ",")
-    known = F.sort_array(names) == F.lit(sorted(DROP_COLUMNS))
-    return {"header": header, "names": names, "header_known": known}
+    return {"names": names, "header_known": F.sort_array(names) == F.lit(sorted(DROP_COLUMNS))}
 
 
-def _judge(lines: DataFrame) -> DataFrame:
-    """Add ``status``, the named fields as ``text``, and the typed quote of lines that are ok."""
-    fields = F.col("fields")
-    text = F.struct(*(named_field(F.col("names"), fields, c).alias(c) for c in DROP_COLUMNS))
-    symbol, close, volume, day = (F.col(f"text.{name}") for name in DROP_COLUMNS)
-    typed = {
-        "symbol": F.when(symbol != "", symbol),
-        "date": F.when(day.rlike(_DATE), day.try_cast("date")),
-        "close": F.when(close.rlike(_NUMBER), whole_number(close)),
-        "volume": F.when(volume.rlike(_NUMBER), whole_number(volume)),
-    }
-    status = (
-        F.when(F.col("line") == F.col("header"), HEADER)
-        .when(~F.col("header_known") | (F.size(fields) != len(DROP_COLUMNS)), MALFORMED)
-        .when(F.greatest(*map(F.isnull, typed)), INVALID)
-        .otherwise(OK)
-    )
+def _name_fields(lines: DataFrame) -> DataFrame:
+    """Add the fields by name as ``text``, and a ``status`` where a line's shape decides it."""
+    names, fields = F.col("names"), F.col("fields")
+    is_misshapen = ~F.col("header_known") | (F.size(fields) != len(DROP_COLUMNS))
+    status = F.when(fields == names, HEADER).when(is_misshapen, MALFORMED)
+    text = F.struct(*(named_field(names, fields, name).alias(name) for name in DROP_COLUMNS))
     return (
-        lines.withColumn("fields", F.split("line", ","))
+        lines.withColumn("status", computed_once(status))
         .withColumn("text", text)
-        .withColumns(typed)
-        .withColumn("status", status)
-        .withColumns({name: F.when(F.col("status") == OK, F.col(name)) for name in typed})
-        .drop("header", "names", "header_known", "fields")
+        .drop("names", "header_known")
     )
+
+
+def _without_cr(text: Column) -> Column:
+    return F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text)

@@ -8,32 +8,25 @@ next writer finishes publishing it if this one could not. A table has one writer
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import date_literal, is_among
-from quotemill.schemas import column_names
+from quotemill.operators.execution import BROADCAST_ROWS
+from quotemill.schemas import column_names, column_types
 from quotemill.sources.files import Files
 
 Change = Callable[[DataFrame], DataFrame]
 
 
 class Table:
-    """Parquet files in ``<path>/<folder_key>=<partition>``, where SQL ``partition_by`` gives a
-    row's partition. Rows are sorted by ``order`` in each file, so that scans can skip row groups.
-    """
+    """Files in ``<path>/<folder_key>=<partition>``; the SQL ``partition_by`` places a row."""
 
     def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: str,
-        folder_key: str,
-        partition_by: str,
-        order: Sequence[str] = (),
+        self, spark: SparkSession, path: str, schema: str, folder_key: str, partition_by: str
     ):
         self.spark = spark
         self.path = path
@@ -41,7 +34,6 @@ class Table:
         self.columns = column_names(schema)
         self._folder_key = folder_key
         self._partition_by = partition_by
-        self._order = order
         self._files = Files(spark, path)
         self._pending_note = f"{path}/_pending.json"
 
@@ -49,10 +41,10 @@ class Table:
         """The stored partitions, in order."""
         return sorted(self._current_folders())
 
-    def partitions_of(self, rows: DataFrame) -> list[str]:
-        """The partitions in which ``rows`` belong."""
-        distinct = rows.select(F.expr(self._partition_by).alias("value")).distinct()
-        return sorted(row.value for row in distinct.selectExpr("string(value)").collect())
+    def partitions_of(self, rows: DataFrame) -> dict[str, int]:
+        """The partitions in which ``rows`` belong, and how many belong in each."""
+        counts = rows.groupBy(F.expr(self._partition_by).alias("value")).count()
+        return dict(counts.selectExpr("string(value)", "count").collect())
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or the given partitions alone. A table never written is empty."""
@@ -62,19 +54,27 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones."""
-        self._writer(rows).mode("append").parquet(self.path)
+        self._writer(self._regrouped(rows)).mode("append").parquet(self.path)
 
     def rebuild(self, rows: DataFrame) -> None:
         """Replace the whole table by rows that do not derive from it."""
-        self._writer(rows).mode("overwrite").option("partitionOverwriteMode", "static").parquet(
-            self.path
-        )
+        writer = self._writer(self._regrouped(rows)).option("partitionOverwriteMode", "static")
+        writer.mode("overwrite").parquet(self.path)
 
     def upsert(self, rows: DataFrame, key: list[str]) -> None:
-        """Insert ``rows``, replacing stored rows that have the same key."""
+        """Insert ``rows``, replacing stored rows that have the same key.
+
+        If they are few, their keys are broadcast and the stored rows are copied without a shuffle.
+        """
         rows = rows.select(self.columns)
+        touched = self.partitions_of(rows)
+        is_small = sum(touched.values()) <= BROADCAST_ROWS
+        keys = F.broadcast(rows.select(key)) if is_small else rows.select(key)
+        added = self._regrouped(rows) if is_small else rows
         self.rewrite(
-            self.partitions_of(rows), lambda stored: stored.join(rows, key, "anti").unionByName(rows)
+            touched,
+            lambda stored: stored.join(keys, key, "anti").unionByName(added),
+            regroup=not is_small,
         )
 
     def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
@@ -82,21 +82,28 @@ class Table:
         self.rewrite(partitions, lambda _: rows)
 
     def rewrite(
-        self, partitions: Collection[str], change: Change, change_id: str | None = None
+        self,
+        partitions: Collection[str],
+        change: Change,
+        change_id: str | None = None,
+        regroup: bool = True,
     ) -> None:
         """Replace the rows of some partitions by ``change(rows)``, entirely or not at all.
 
         The result must stay within those partitions or go to new ones. A change with a
-        ``change_id`` is applied once, however often it is submitted.
+        ``change_id`` is applied once, however often it is submitted. Turn ``regroup`` off if the
+        change keeps each partition's rows together.
         """
         self._publish_pending()
         change_id = change_id or uuid.uuid4().hex
         if not partitions or self._files.exists(self._applied_note(change_id)):
             return
         rows = change(self.read(partitions))
+        if regroup and len(partitions) > 1:
+            rows = self._regrouped(rows)
         with self._files.staging(self.path) as folder:
             staged = f"{folder}/rows"
-            self._writer(rows, regroup=len(partitions) > 1).parquet(staged)
+            self._writer(rows).parquet(staged)
             stored = self._folders_in(self.path).keys() & set(partitions)
             emptied = sorted(stored - self._folders_in(staged).keys())
             note = {"change_id": change_id, "staged": staged, "emptied": emptied}
@@ -117,7 +124,7 @@ class Table:
             else:
                 self._files.move(folder, f"{self.path}/{self._folder_key}={partition}")
         if replacements:
-            writer = self._writer(self._scan(replacements), regroup=False).mode("overwrite")
+            writer = self._writer(self._scan(replacements)).mode("overwrite")
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         for partition in stored.keys() & set(note["emptied"]):
             self._scan([]).write.mode("overwrite").parquet(stored[partition])
@@ -149,14 +156,18 @@ class Table:
             return no_rows(self.spark, self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _writer(self, rows: DataFrame, regroup: bool = True) -> DataFrameWriter:
-        rows = rows.select(*self.columns, F.expr(self._partition_by).alias(self._folder_key))
-        if regroup:
-            # Unlike repartition, rebalance splits a large partition over many tasks.
-            rows = rows.hint("rebalance", self._folder_key)
-        if self._order:
-            rows = rows.sortWithinPartitions(self._folder_key, *self._order)
-        return rows.write.partitionBy(self._folder_key)
+    def _regrouped(self, rows: DataFrame) -> DataFrame:
+        """Bring each partition's rows together, so that not every task writes a file into each.
+
+        Unlike ``repartition``, a rebalance still splits a large partition over many tasks.
+        """
+        return self._placed(rows).hint("rebalance", self._folder_key).drop(self._folder_key)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return self._placed(rows).write.partitionBy(self._folder_key)
+
+    def _placed(self, rows: DataFrame) -> DataFrame:
+        return rows.selectExpr(*self.columns, f"{self._partition_by} AS {self._folder_key}")
 
 
 class DatedTable(Table):
@@ -173,12 +184,11 @@ class DatedTable(Table):
         date_column: str = "date",
         period: str = "day",
     ):
-        day = f"date({date_column})"
-        layouts = {"day": (day, ()), "month": (f"trunc({day}, 'month')", (date_column,))}
+        self._day = f"date({date_column})"
+        layouts = {"day": self._day, "month": f"trunc({self._day}, 'month')"}
         in_use = layouts.keys() & {name.split("=")[0] for name in Files(spark, path).children(path)}
         self.period = min(in_use, default=period)
-        self._day = F.expr(day)
-        super().__init__(spark, path, schema, self.period, *layouts[self.period])
+        super().__init__(spark, path, schema, self.period, layouts[self.period])
 
     def partitions_for(self, days: Iterable[date]) -> list[str]:
         """The partitions that hold the given days."""
@@ -192,7 +202,7 @@ class DatedTable(Table):
     def read_between(self, first: date = date.min, last: date = date.max) -> DataFrame:
         """The rows of a date range. Other partitions are not even listed."""
         rows = self.read(self.partitions_between(first, last))
-        return rows.where(self._day.between(date_literal(first), date_literal(last)))
+        return rows.where(F.expr(self._day).between(date_literal(first), date_literal(last)))
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of the given days."""
@@ -212,4 +222,5 @@ class DatedTable(Table):
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:
     """An empty DataFrame that the optimizer knows to be empty."""
-    return spark.createDataFrame([], schema).limit(0)
+    nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in column_types(schema).items())
+    return spark.sql(f"SELECT {', '.join(nulls)} LIMIT 0")

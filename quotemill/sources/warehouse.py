@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill import schemas
+from quotemill.functions.dates import date_literal
 from quotemill.sources import csv_formats
 from quotemill.sources.day_folders import DayFolders
 from quotemill.sources.scratch import new_folder
@@ -42,7 +43,7 @@ class Warehouse:
 
     def open_history(self, snapshot: DataFrame) -> None:
         """Store, unchanged, the history that precedes the first daily run."""
-        opening = snapshot.withColumn("run_date", F.lit(str(OPENING)).cast("date"))
+        opening = snapshot.withColumn("run_date", date_literal(OPENING))
         self.history.replace_days([OPENING], opening)
 
     def history_as_of(self, run_date: date = date.max) -> DataFrame:
@@ -54,7 +55,8 @@ class Warehouse:
 
     def quarantine(self, kind: str) -> Table:
         """Rejected input of one kind, partitioned by the day, batch or job that rejected it."""
-        return Table(self.spark, f"{self.root}/quarantine/{kind}", schemas.REJECT, "by", "scope")
+        path = f"{self.root}/quarantine/{kind}"
+        return Table(self.spark, path, schemas.REJECT, "rejected_by", "scope")
 
     def reject(self, kind: str, scope: str, rejects: DataFrame) -> None:
         """Quarantine rows of origin, reason and record, in place of earlier ones of ``scope``."""

@@ -6,11 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import date_literal, dayoff_tag
-from quotemill.operators.enrich import enrich
 from quotemill.operators.history import distinct_dates, latest_date
-from quotemill.plans.late_quotes import merge_late_quotes, rows_since, warehouse_with_quotes
+from quotemill.plans.current import facts_since
+from quotemill.plans.late_quotes import (
+    earliest_per_symbol,
+    merge_late_quotes,
+    rows_since,
+    warehouse_with_quotes,
+)
 from quotemill.plans.loading import add_dates
-from quotemill.plans.processing import current_quotes, tag_drop_rows
+from quotemill.plans.processing import tag_drop_rows
 from quotemill.schemas import QUOTE, QUOTE_KEY, column_names
 from quotemill.sources import board, drops
 from quotemill.sources.inputs import DELIVERIES, HISTORY, LATE_QUOTES, RESPONSES
@@ -69,19 +74,19 @@ class DailyFacts(StreamJob):
         history = self.warehouse.history
         added = tag_drop_rows(drops.valid_lines(lines)).select(history.columns)
         history.rewrite(history.partitions_of(added), lambda stored: stored.union(added), batch_id)
-        self._refresh_facts(added.groupBy("symbol").agg(F.min("date").alias("since")))
+        self._refresh_facts(added)
 
     def result(self) -> DataFrame:
         return self.warehouse.data_fact.read()
 
-    def _refresh_facts(self, affected: DataFrame) -> None:
+    def _refresh_facts(self, added: DataFrame) -> None:
         first_new_day = F.date_add(date_literal(self._opened_through), 1)
-        affected = materialize(affected.withColumn("since", F.greatest("since", first_new_day)))
+        affected = earliest_per_symbol(added.withColumn("date", F.greatest("date", first_new_day)))
         earliest = affected.agg(F.min("since")).first()[0]
         if earliest is None:
             return
-        quotes = current_quotes(self.warehouse, symbols=affected)
-        facts = materialize(rows_since(enrich(quotes), affected))
+        recent = facts_since(self.warehouse, earliest, symbols=affected)
+        facts = materialize(rows_since(recent, affected))
         days = distinct_dates(facts)
         add_dates(self.warehouse, days)
 
