@@ -92,6 +92,7 @@ def find_volume_spikes(sessions: DataFrame) -> DataFrame:
     lower, upper = (
         F.get("ordered", USUAL_VOLUME_SESSIONS // 2 - back).cast("double") for back in (1, 0)
     )
+    ratio = volume / usual
     move = F.when(close > previous, "up").when(close < previous, "down").otherwise("flat")
     return (
         sessions.where(volume > 0)
@@ -100,7 +101,7 @@ def find_volume_spikes(sessions: DataFrame) -> DataFrame:
         .withColumn("ordered", F.sort_array("earlier"))
         .withColumn("usual_volume", (lower + upper) / 2)
         .where(volume >= SPIKE_FACTOR * usual)
-        .select(*QUOTE_KEY, volume, usual, (volume / usual).alias("ratio"), move.alias("price_move"))
+        .select(*QUOTE_KEY, volume, usual, ratio.alias("ratio"), move.alias("price_move"))
     )
 
 

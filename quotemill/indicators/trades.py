@@ -34,7 +34,9 @@ def find_trades(sessions: DataFrame) -> DataFrame:
         *QUOTE_KEY, "close", crosses.alias("crosses")
     )
     trades = walk_symbols(
-        signals, _walk_trades, "entry_date date, entry_close bigint, exit_date date, exit_close bigint"
+        signals,
+        _walk_trades,
+        "entry_date date, entry_close bigint, exit_date date, exit_close bigint",
     )
     return trades.withColumn("growth", F.col("exit_close") / F.col("entry_close"))
 

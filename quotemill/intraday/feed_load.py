@@ -44,7 +44,8 @@ def distinct_by_period(ticks: DataFrame) -> DataFrame:
     """
     items = {"symbols": F.xxhash64("symbol"), "price_levels": F.xxhash64("symbol", "last_price")}
     hour = F.col("hour")
-    starts = {"hour": hour, "day": midnight(hour), "week": midnight(F.trunc(hour.cast("date"), "week"))}
+    monday = F.trunc(hour.cast("date"), "week")
+    starts = {"hour": hour, "day": midnight(hour), "week": midnight(monday)}
 
     def estimate(sketches: str) -> Column:
         return F.hll_sketch_estimate(F.hll_union_agg(sketches)).alias(sketches)

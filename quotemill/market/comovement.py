@@ -23,6 +23,7 @@ LINK_CORRELATION = 0.7
 BLOCK_SYMBOLS = 256
 
 _TILE = ["list_id", "low_block", "high_block"]
+_PAIR = "one string, other string, common_dates bigint, correlation double"
 
 # Below this share of the sum of squares, a one-pass variance has lost too many digits to be used.
 _CANCELLATION = 1e-4
@@ -49,7 +50,7 @@ def correlate_members(
         spread_join(placed, series, ["symbol"], weight=block_symbols)
         .repartition(shuffle_width(members), *_TILE)
         .groupBy(_TILE)
-        .applyInArrow(correlate, "one string, other string, common_dates bigint, correlation double")
+        .applyInArrow(correlate, _PAIR)
     )
     return pairs.groupBy(
         F.least("one", "other").alias("symbol_a"), F.greatest("one", "other").alias("symbol_b")

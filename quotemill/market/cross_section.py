@@ -73,8 +73,9 @@ def summarise_by_calendar(sessions: DataFrame, date_dim: DataFrame) -> DataFrame
 
 
 def return_quantiles(sessions: DataFrame) -> DataFrame:
-    """Estimated quantiles of all symbols' returns per month and overall, from mergeable sketches."""
-    estimates = F.percentile_approx("daily_return", list(RETURN_QUANTILES.values()), RETURN_ACCURACY)
+    """Estimated quantiles of all returns per month and overall, from mergeable sketches."""
+    quantiles = list(RETURN_QUANTILES.values())
+    estimates = F.percentile_approx("daily_return", quantiles, RETURN_ACCURACY)
     period = F.coalesce(F.date_format("month", "yyyy-MM"), F.lit(ALL))
     return (
         returns_of(sessions)

@@ -1,6 +1,7 @@
 WITH
 -- include moving_averages
-SELECT date, ma_length, MAP {10: 'short', 20: 'medium', 50: 'long'}[ma_length] AS term, lesser, greater
+SELECT date, ma_length, MAP {10: 'short', 20: 'medium', 50: 'long'}[ma_length] AS term,
+       lesser, greater
 FROM (SELECT date, ma_length, -count(*) AS lesser FROM standings WHERE close < ma GROUP BY ALL)
 LEFT JOIN (
     SELECT date, ma_length, count(*) AS greater FROM standings WHERE close >= ma GROUP BY ALL

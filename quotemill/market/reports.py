@@ -1,6 +1,6 @@
 """The two standing reports, read from the fact table: who moved, and how broad the trend is."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import date_literal
@@ -8,10 +8,13 @@ from quotemill.functions.trend import change_color
 from quotemill.operators.breadth import count_sides, with_sides
 from quotemill.operators.enrich import enrich
 from quotemill.operators.history import distinct_dates, settle, start_of_last_trading_dates
+from quotemill.operators.membership import per_list
 from quotemill.operators.ranking import with_position
 from quotemill.operators.reshape import one_row_each
+from quotemill.operators.series import Arrange, over_series
 from quotemill.schemas import MA_LENGTHS, MA_TERMS, QUOTE_KEY
-from quotemill.sources.inputs import HISTORY
+from quotemill.sources.inputs import HISTORY, WATCHLISTS
+from quotemill.sources.scratch import materialize
 from quotemill.sources.table import DatedTable
 from quotemill.sources.warehouse import new_warehouse
 
@@ -34,18 +37,34 @@ def last_sessions(data_fact: DatedTable, count: int) -> DataFrame:
 
 def rank_changes(session: DataFrame) -> DataFrame:
     """One session's symbols from biggest fall to biggest rise, per horizon, ready for a chart."""
-    changes = one_row_each(
+    changes = session.select(*QUOTE_KEY, _change_per_horizon())
+    return with_position(changes, ["horizon"], _chart_order()).select(_chart_columns())
+
+
+def rank_changes_per_list(session: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """Like ``rank_changes``, among the members that each watchlist had on that session."""
+
+    def rank(changes: DataFrame, arrange: Arrange) -> DataFrame:
+        return arrange(changes).rows.select("list_id", *_chart_columns())
+
+    changes = per_list(session, watchlists).select("list_id", *QUOTE_KEY, _change_per_horizon())
+    return over_series(materialize(changes), ["list_id", "horizon"], _chart_order(), 0, rank)
+
+
+def _change_per_horizon() -> Column:
+    return one_row_each(
         {"horizon": horizon, "price_change": F.col(f"price_change_in_{horizon}")}
         for horizon in REPORT_HORIZONS
     )
-    order = [F.asc_nulls_last("price_change"), "symbol"]
-    return with_position(session.select(*QUOTE_KEY, changes), ["horizon"], order).select(
-        "horizon",
-        *QUOTE_KEY,
-        "price_change",
-        F.col("position").cast("int"),
-        change_color(F.col("price_change")).alias("color"),
-    )
+
+
+def _chart_order() -> list[Column]:
+    return [F.asc_nulls_last("price_change"), F.asc("symbol")]
+
+
+def _chart_columns() -> list[Column | str]:
+    color = change_color(F.col("price_change")).alias("color")
+    return ["horizon", *QUOTE_KEY, "price_change", F.col("position").cast("int"), color]
 
 
 def count_breadth(facts: DataFrame) -> DataFrame:
@@ -83,6 +102,12 @@ def price_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return rank_changes(last_sessions(data_fact, 1))
 
 
+def watchlist_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rank the members of every watchlist by their price changes on the latest session."""
+    data_fact = recent_fact_table(HISTORY.read(spark, data_dir), 1)
+    return rank_changes_per_list(last_sessions(data_fact, 1), WATCHLISTS.read(spark, data_dir))
+
+
 def market_breadth_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the symbols on each side of their moving averages on the last ten sessions."""
     data_fact = recent_fact_table(HISTORY.read(spark, data_dir), BREADTH_SESSIONS)

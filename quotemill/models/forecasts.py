@@ -40,14 +40,14 @@ _MOVE_LIMIT = 0.1
 def chance_of_rise(sessions: DataFrame) -> DataFrame:
     """For the held-out sessions, whether the next close was higher and the probability given."""
     series = by_symbol()
-    move, log_volume = F.col("move"), F.log1p(positive_part("volume"))
+    close, move, log_volume = F.col("close"), F.col("move"), F.log1p(positive_part("volume"))
     moves = with_return(with_averages(sessions, MA_LENGTHS)).withColumn(
         "move", clip(F.col("daily_return"), -_MOVE_LIMIT, _MOVE_LIMIT)
     )
     neighbours = {
         "move_before": F.zeroifnull(F.lag(move).over(series)),
         "next_date": F.lead("date").over(series),
-        "label": (F.lead("close").over(series) > F.col("close")).cast("int"),
+        "label": (F.lead(close).over(series) > close).cast("int"),
     }
     habits = {
         "moving_share": ((move != 0).cast("double"), 20),
@@ -62,7 +62,7 @@ def chance_of_rise(sessions: DataFrame) -> DataFrame:
         "moving_share": F.col("moving_share"),
         "expected_follow_on": F.col("persistence") * move,
         "volume_surprise": clip(log_volume - F.col("usual_log_volume"), -3, 3),
-        **{f"over_ma{n}": clip(F.col("close") / F.col(f"ma{n}") - 1, -0.5, 0.5) for n in MA_LENGTHS},
+        **{f"over_ma{n}": clip(close / F.col(f"ma{n}") - 1, -0.5, 0.5) for n in MA_LENGTHS},
     }
     rows = with_trailing_means(moves.withColumns(neighbours), series, habits).withColumns(features)
     training, held_out = _split_by_date(

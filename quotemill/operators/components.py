@@ -28,9 +28,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     components = passes.pop()
     for earlier in reversed(passes):
-        components = earlier.join(components.toDF("component", "merged"), "component", "left").select(
-            "node", F.coalesce("merged", "component").alias("component")
-        )
+        followed = earlier.join(components.toDF("component", "merged"), "component", "left")
+        components = followed.select("node", F.coalesce("merged", "component").alias("component"))
     return components
 
 

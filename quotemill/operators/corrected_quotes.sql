@@ -7,7 +7,9 @@ late AS (
 ),
 winners AS (
     SELECT * FROM late
-    QUALIFY row_number() OVER (PARTITION BY symbol, date ORDER BY arrived_at DESC, quote_id DESC) = 1
+    QUALIFY row_number() OVER (
+        PARTITION BY symbol, date ORDER BY arrived_at DESC, quote_id DESC
+    ) = 1
 ),
 corrected AS (
     SELECT symbol, date, w.close, w.volume,

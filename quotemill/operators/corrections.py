@@ -1,9 +1,10 @@
 """Late quotes: which of them count, and what they do to settled quotes."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import dayoff_tag
+from quotemill.operators.history import first_of_each_day, precedence, thin_out
 from quotemill.operators.skew import first_per_key
 from quotemill.schemas import CORRECTION, QUOTE_KEY, column_names
 
@@ -34,6 +35,24 @@ def newest_corrections(late_quotes: DataFrame) -> DataFrame:
     return winners.select(column_names(CORRECTION))
 
 
+def settle_with_corrections(history: DataFrame, corrections: DataFrame) -> DataFrame:
+    """Like ``settle``, but a correction supplies the close and volume of its symbol and date.
+
+    Corrections are sorted in ahead of the stored rows, so the one shuffle by symbol serves both.
+    A correction keeps the tag of the row that it displaces.
+    """
+    late = corrections.select(*QUOTE_KEY, *_VALUES).withColumns(
+        {"dayoff": dayoff_tag("date"), "is_late": F.lit(True)}
+    )
+    in_order = Window.partitionBy("symbol").orderBy("date", F.desc("is_late"), *precedence())
+    displaces = F.col("is_late") & (F.lead("date").over(in_order) == F.col("date"))
+    tag = F.when(displaces, F.lead("dayoff").over(in_order)).otherwise(F.col("dayoff"))
+    rows = thin_out(history).unionByName(late, allowMissingColumns=True).withColumn("tag", tag)
+    return first_of_each_day(rows, in_order).select(
+        *QUOTE_KEY, *_VALUES, F.col("tag").alias("dayoff")
+    )
+
+
 def as_uncorrected(quotes: DataFrame) -> DataFrame:
     """Add the columns in which a stored quote remembers its last correction."""
     return quotes.withColumns(

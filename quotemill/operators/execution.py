@@ -7,13 +7,7 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# The most rows of a narrow table that may be sent to every executor.
-BROADCAST_ROWS = 1_000_000
-
-
-def broadcast_if_small(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark a counted join side for broadcast; beyond the limit the join shuffles as usual."""
-    return F.broadcast(rows) if row_count <= BROADCAST_ROWS else rows
+_JOBS_AT_ONCE = 8
 
 
 def computed_once(value: Column) -> Column:
@@ -33,7 +27,7 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 
 def together(spark: SparkSession, *steps: Callable[[], object]) -> None:
     """Run steps that do not depend on each other side by side; wait for all, raise any failure."""
-    with ThreadPoolExecutor(len(steps)) as pool:
+    with ThreadPoolExecutor(_JOBS_AT_ONCE) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(step)) for step in steps]
     for step in running:
         step.result()

@@ -47,14 +47,30 @@ def settle(history: DataFrame) -> DataFrame:
 
     Volume accumulates through the day, so the highest marks the latest crawl. The result is
     partitioned by symbol and sorted by date, and windows ``by_symbol`` add no shuffle or sort.
-    A symbol swollen by repeats is thinned out beforehand, day by day and map-side first.
     """
-    precedence = [F.desc_nulls_last("volume"), F.desc_nulls_last("close"), F.asc("dayoff")]
+    in_order = Window.partitionBy("symbol").orderBy("date", *precedence())
+    return first_of_each_day(thin_out(history), in_order)
+
+
+def precedence() -> list[Column]:
+    """The order of the rows stored for one symbol and date; the first is the one that counts."""
+    return [F.desc_nulls_last("volume"), F.desc_nulls_last("close"), F.asc("dayoff")]
+
+
+def thin_out(history: DataFrame) -> DataFrame:
+    """The rows with symbol and date, in a form that is safe to shuffle by symbol.
+
+    A symbol swollen by repeats is settled here already, day by day and map-side first.
+    """
     rows, crowded = split_crowded(history.where(has_key()), ["symbol"])
-    if crowded is not None:
-        rows = rows.unionByName(first_per_key(crowded, QUOTE_KEY, precedence))
-    day_before = F.lag("date").over(Window.partitionBy("symbol").orderBy("date", *precedence))
-    is_repeat = day_before.eqNullSafe(F.col("date"))
+    if crowded is None:
+        return rows
+    return rows.unionByName(first_per_key(crowded, QUOTE_KEY, precedence()))
+
+
+def first_of_each_day(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
+    """The rows that open a date when each symbol's rows are ``in_order``."""
+    is_repeat = F.lag("date").over(in_order).eqNullSafe(F.col("date"))
     return rows.withColumn("is_repeat", is_repeat).where(~F.col("is_repeat")).drop("is_repeat")
 
 
@@ -63,9 +79,14 @@ def trading_rows(quotes: DataFrame) -> DataFrame:
     return quotes.where(is_trading())
 
 
+def is_session() -> Column:
+    """Whether a row is a trading row with a positive close."""
+    return is_trading() & (F.col("close") > 0)
+
+
 def sessions_of(quotes: DataFrame) -> DataFrame:
     """The trading rows with a positive close."""
-    return quotes.where(is_trading() & (F.col("close") > 0)).drop("dayoff")
+    return quotes.where(is_session()).drop("dayoff")
 
 
 def with_return(sessions: DataFrame) -> DataFrame:

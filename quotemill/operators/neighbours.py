@@ -96,7 +96,8 @@ def _probes_needed(units: DataFrame, centres: np.ndarray, count: int) -> int:
                 found[:] = np.partition(reached, -count)[:, -count:]
         yield pa.record_batch({"search": np.arange(best.size) // count, "similarity": best.ravel()})
 
-    partial = _route(units, centres, 1).mapInArrow(best_per_trial, "search bigint, similarity double")
+    members = _route(units, centres, probes=1)
+    partial = members.mapInArrow(best_per_trial, "search bigint, similarity double")
     merged = top_per_key(partial, ["search"], [F.desc("similarity")], count).toArrow()
     in_order = merged.sort_by([("search", "ascending"), ("place", "ascending")])
     best = in_order["similarity"].to_numpy().reshape(len(trials), -1)

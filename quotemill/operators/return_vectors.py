@@ -31,7 +31,8 @@ def unpack(packed: pa.Table | pa.RecordBatch, calendar: np.ndarray | None = None
     The calendar is sorted, and by default holds all dates that the rows have.
     """
     dates, returns = (
-        pc.list_flatten(packed[name]).to_numpy(zero_copy_only=False) for name in ("dates", "returns")
+        pc.list_flatten(packed[name]).to_numpy(zero_copy_only=False)
+        for name in ("dates", "returns")
     )
     rows = np.repeat(np.arange(packed.num_rows), pc.list_value_length(packed["dates"]))
     if calendar is None:

@@ -7,7 +7,7 @@ blocks of a series as on the whole of it. Crowded keys are cut into such blocks.
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.operators.ranking import with_position
@@ -32,7 +32,7 @@ Arrange = Callable[[DataFrame], Series]
 def over_series(
     rows: DataFrame,
     key: Sequence[str],
-    order: Sequence[str],
+    order: Sequence[Column | str],
     reach: int,
     compute: Callable[[DataFrame, Arrange], DataFrame],
 ) -> DataFrame:

@@ -54,12 +54,12 @@ def spread_join(many: DataFrame, few: DataFrame, key: list[str], weight: int = 1
     """Inner join in which a key may be crowded in ``many`` but has a bounded count in ``few``.
 
     Crowded keys are salted, and only their rows of ``few`` are copied. The salt is a hash of the
-    row, so a retried task sends every row to the same place.
+    row and its input partition, so copies are spread too and a retried task salts alike.
     """
     pieces = key_pieces(many, key, weight)
     if pieces is None:
         return many.join(few, key)
-    salted = many.withColumn("salt", F.pmod(F.hash(*many.columns), pieces))
+    salted = many.withColumn("salt", F.pmod(F.hash(*many.columns, F.spark_partition_id()), pieces))
     copied = few.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
     return salted.join(copied, [*key, "salt"]).drop("salt")
 

@@ -14,13 +14,17 @@ PRICE_CEILING = 1e9
 TICK_ORDER = ["quoted_at", "tick_id"]
 
 
+def is_usable() -> Column:
+    """Whether a tick has a symbol, a time and a possible price."""
+    return F.isnotnull("symbol") & F.isnotnull("quoted_at") & _has_price()
+
+
 def usable_ticks(ticks: DataFrame) -> DataFrame:
-    """The ticks with a symbol, a time and a possible price, plus ``date`` and scaled ``price``.
+    """The usable ticks, with their ``date`` and scaled ``price``.
 
     Redeliveries stay, since many uses do not mind them and removing them costs a shuffle.
     """
-    usable = F.isnotnull("symbol") & F.isnotnull("quoted_at") & _has_price()
-    return ticks.where(usable).withColumns(
+    return ticks.where(is_usable()).withColumns(
         {"date": F.col("quoted_at").cast("date"), "price": scale_price(F.col("last_price"))}
     )
 
@@ -30,9 +34,9 @@ def rejected_ticks(ticks: DataFrame) -> DataFrame:
     reason = (
         F.when(F.isnull("symbol"), "no_symbol")
         .when(F.isnull("quoted_at"), "no_time")
-        .when(F.isnull("last_price") | ~_has_price(), "impossible_price")
+        .otherwise("impossible_price")
     )
-    return ticks.where(reason.isNotNull()).select(
+    return ticks.where(~is_usable()).select(
         F.concat_ws("/", F.lit("tick"), "tick_id").alias("origin"),
         reason.alias("reason"),
         F.to_json(F.struct("*")).alias("record"),
@@ -45,4 +49,5 @@ def last_tick_per(ticks: DataFrame, key: Sequence[str]) -> DataFrame:
 
 
 def _has_price() -> Column:
-    return (F.col("last_price") > 0) & (F.col("last_price") < PRICE_CEILING)
+    price = F.col("last_price")
+    return price.isNotNull() & (price > 0) & (price < PRICE_CEILING)

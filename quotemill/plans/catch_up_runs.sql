@@ -15,6 +15,7 @@ SELECT run_date,
            SELECT count(*) FROM board_quotes WHERE date <= run_date AND date IN (FROM runs)
        ) AS history_rows,
        (
-           SELECT count(DISTINCT symbol) FROM board_quotes WHERE date = run_date AND isodow(date) <= 5
+           SELECT count(DISTINCT symbol) FROM board_quotes
+           WHERE date = run_date AND isodow(date) <= 5
        ) AS fact_rows
 FROM runs

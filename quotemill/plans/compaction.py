@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.dates import month_number
 from quotemill.operators.corrections import as_uncorrected
-from quotemill.operators.execution import broadcast_if_small
 from quotemill.operators.history import by_symbol, has_key, settle
+from quotemill.operators.lookup import Lookup
 from quotemill.plans.loading import keyless_rows
 from quotemill.schemas import COMPACT_QUOTE, QUOTE, QUOTE_KEY, column_names
 from quotemill.sources.csv_formats import SNAPSHOT
@@ -50,11 +50,10 @@ def compact(history: DataFrame) -> DataFrame:
 def superseded_rows(history: DataFrame, compacted: DataFrame) -> DataFrame:
     """The rows that lost to another, ready for quarantine; equal ones are listed once, counted."""
     columns = column_names(QUOTE)
-    contested = compacted.where(F.col("copies") > 1).select(columns)
-    keys = broadcast_if_small(contested.select(QUOTE_KEY), contested.count())
-    rivals = history.join(keys, QUOTE_KEY, "semi").select(*columns, F.lit(1).alias("rows"))
+    contested = Lookup.of(compacted.where(F.col("copies") > 1).select(QUOTE_KEY), QUOTE_KEY)
+    stored = history.where(has_key()).select(*columns, F.lit(1).alias("rows"))
     lost = (
-        rivals.union(contested.withColumn("rows", F.lit(-1)))
+        contested.narrow(stored.union(compacted.select(*columns, F.lit(-1))))
         .groupBy(columns)
         .agg(F.sum("rows").alias("rows"))
         .where(F.col("rows") > 0)

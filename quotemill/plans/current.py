@@ -6,11 +6,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import date_literal
-from quotemill.operators.corrections import apply_corrections, as_uncorrected
+from quotemill.operators.corrections import settle_with_corrections
 from quotemill.operators.enrich import enrich, enrich_tail
-from quotemill.operators.execution import broadcast_if_small
 from quotemill.operators.history import settle
-from quotemill.schemas import QUOTE, column_names
+from quotemill.operators.lookup import Lookup
 from quotemill.sources.scratch import materialize
 from quotemill.sources.warehouse import Warehouse
 
@@ -25,7 +24,7 @@ def current_quotes(
     warehouse: Warehouse,
     as_of: date = date.max,
     since: date = date.min,
-    symbols: DataFrame | None = None,
+    symbols: Lookup | None = None,
 ) -> DataFrame:
     """The settled history after the run of ``as_of``, with all recorded corrections applied.
 
@@ -34,17 +33,18 @@ def current_quotes(
 
     def wanted(rows: DataFrame) -> DataFrame:
         rows = rows.where(F.col("date") >= date_literal(since))
-        return rows if symbols is None else rows.join(symbols, "symbol", "semi")
+        return rows if symbols is None else symbols.narrow(rows)
 
-    quotes = settle(wanted(warehouse.history_as_of(as_of)))
-    if not warehouse.corrections.partitions():
-        return quotes
-    corrected = apply_corrections(as_uncorrected(quotes), wanted(warehouse.corrections.read()))
-    return corrected.select(column_names(QUOTE))
+    history = wanted(warehouse.history_as_of(as_of))
+    if warehouse.corrections.partitions():
+        quotes = settle_with_corrections(history, wanted(warehouse.corrections.read()))
+    else:
+        quotes = settle(history)
+    return quotes if symbols is None else symbols.matching(quotes)
 
 
 def facts_since(
-    warehouse: Warehouse, first: date, as_of: date = date.max, symbols: DataFrame | None = None
+    warehouse: Warehouse, first: date, as_of: date = date.max, symbols: Lookup | None = None
 ) -> DataFrame:
     """The fact rows from ``first`` on, without shuffling years of history that cannot affect them.
 
@@ -57,8 +57,8 @@ def facts_since(
     if older.count() < WORTH_SKIPPING:
         return enrich(current_quotes(warehouse, as_of, symbols=symbols)).where(is_wanted)
 
-    tail = materialize(enrich_tail(current_quotes(warehouse, as_of, start, symbols)).where(is_wanted))
-    short = materialize(tail.where(~F.col("saw_enough")).select("symbol").distinct())
-    short = broadcast_if_small(short, short.count())
+    recent = current_quotes(warehouse, as_of, start, symbols)
+    tail = materialize(enrich_tail(recent).where(is_wanted))
+    short = Lookup.of(tail.where(~F.col("saw_enough")).select("symbol").distinct(), ["symbol"])
     redone = enrich(current_quotes(warehouse, as_of, symbols=short)).where(is_wanted)
-    return tail.drop("saw_enough").join(short, "symbol", "anti").unionByName(redone)
+    return tail.drop("saw_enough").join(short.rows, "symbol", "anti").unionByName(redone)

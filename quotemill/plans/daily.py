@@ -13,7 +13,7 @@ from quotemill.functions.dates import date_literal, day_range, is_weekend, is_we
 from quotemill.operators.history import distinct_dates, latest_date, so_far
 from quotemill.plans.intake import extract_drops
 from quotemill.plans.loading import date_rows, load_processed
-from quotemill.plans.processing import process_day, store_drops, write_processed
+from quotemill.plans.processing import first_open_day, process_day, store_drops, write_processed
 from quotemill.sources.board import HTTP_OK, crawl_date, fetched_on
 from quotemill.sources.inputs import HISTORY, RESPONSES
 from quotemill.sources.warehouse import Warehouse, new_warehouse
@@ -36,12 +36,14 @@ class RunReport:
 
 
 def run_day(
-    warehouse: Warehouse, responses: DataFrame, run_date: date, since: date = date.min
+    warehouse: Warehouse, responses: DataFrame, run_date: date, since: date | None = None
 ) -> RunReport:
     """Extract the responses from ``since`` through ``run_date``, process them and load the day.
 
-    A day without a successful response is reported, and the run goes on with what there is.
+    By default ``since`` is the ``first_open_day``. A run date without a successful response is
+    reported, and the run goes on with what there is.
     """
+    since = since or first_open_day(warehouse, run_date)
     answers = responses.where(
         (crawl_date() == date_literal(run_date)) & (F.col("http_status") == HTTP_OK)
     )

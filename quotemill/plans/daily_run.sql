@@ -1,6 +1,8 @@
 WITH
 -- include board_entries,
-stored AS (SELECT symbol, date, close, volume, dayoff FROM board_quotes UNION ALL FROM quote_history),
+stored AS (
+    SELECT symbol, date, close, volume, dayoff FROM board_quotes UNION ALL FROM quote_history
+),
 -- include settled_quotes,
 -- include fact_rows
 SELECT * FROM facts

@@ -10,8 +10,9 @@ from quotemill.operators.corrections import (
     valid_late_quotes,
 )
 from quotemill.operators.enrich import enrich
-from quotemill.operators.execution import broadcast_if_small
+from quotemill.operators.execution import together
 from quotemill.operators.history import distinct_dates, settle
+from quotemill.operators.lookup import Lookup, broadcast_if_small
 from quotemill.operators.series import Arrange, over_series
 from quotemill.plans.compaction import store_compacted
 from quotemill.plans.current import current_quotes
@@ -62,15 +63,14 @@ def restate_facts(warehouse: Warehouse, late_quotes: DataFrame) -> DataFrame:
     return changed
 
 
-def earliest_per_symbol(quotes: DataFrame) -> DataFrame:
-    """Each symbol of ``quotes`` with the date ``since`` which they affect it, ready for joins."""
-    starts = materialize(quotes.groupBy("symbol").agg(F.min("date").alias("since")))
-    return broadcast_if_small(starts, starts.count())
+def earliest_per_symbol(quotes: DataFrame) -> Lookup:
+    """Each symbol of ``quotes`` with the date ``since`` which they affect it."""
+    return Lookup.of(quotes.groupBy("symbol").agg(F.min("date").alias("since")), ["symbol"])
 
 
-def rows_since(rows: DataFrame, starts: DataFrame) -> DataFrame:
+def rows_since(rows: DataFrame, starts: Lookup) -> DataFrame:
     """The rows of the symbols in ``starts`` that are dated on or after that symbol's ``since``."""
-    return rows.join(starts, "symbol").where(F.col("date") >= F.col("since")).drop("since")
+    return rows.join(starts.rows, "symbol").where(F.col("date") >= F.col("since")).drop("since")
 
 
 def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -90,8 +90,8 @@ def quote_versions(history: DataFrame, late_quotes: DataFrame) -> DataFrame:
     version.
     """
     messages = valid_late_quotes(late_quotes)
-    keys = broadcast_if_small(messages.select(QUOTE_KEY).distinct(), messages.count())
-    originals = settle(materialize(history.join(keys, QUOTE_KEY, "semi"))).drop("dayoff")
+    corrected = Lookup.of(messages.select(QUOTE_KEY).distinct(), QUOTE_KEY)
+    originals = corrected.matching(settle(corrected.narrow(history))).drop("dayoff")
     lined_up = materialize(messages.distinct().unionByName(originals, allowMissingColumns=True))
     return over_series(lined_up, QUOTE_KEY, ["arrived_at", "quote_id"], 1, _number_versions)
 
@@ -137,8 +137,11 @@ def restate_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact table, correct it for the late quotes, and return the rows that changed."""
     history = HISTORY.read(spark, data_dir)
     warehouse = new_warehouse(spark, period_for(history))
-    warehouse.open_history(history)
-    rebuild_star(warehouse, current_quotes(warehouse))
+    together(
+        spark,
+        lambda: warehouse.open_history(history),
+        lambda: rebuild_star(warehouse, settle(history)),
+    )
     return restate_facts(warehouse, LATE_QUOTES.read(spark, data_dir))
 
 

@@ -9,11 +9,22 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import date_array, is_weekend, is_weekend_day, weekday_name
 from quotemill.operators.enrich import enrich, enrich_keeping_repeats
 from quotemill.operators.execution import together
-from quotemill.operators.history import distinct_dates, has_key, settle, trading_rows
+from quotemill.operators.history import (
+    distinct_dates,
+    has_key,
+    is_session,
+    load_quotes,
+    settle,
+    trading_rows,
+)
 from quotemill.plans.processing import store_drops, warehouse_with_drops, write_processed
-from quotemill.sources.inputs import DELIVERIES, HISTORY
+from quotemill.sources.inputs import DELIVERIES, HISTORY, WATCHLISTS
+from quotemill.sources.scratch import materialize
 from quotemill.sources.warehouse import Warehouse, new_warehouse, period_for
 
+# A symbol is inactive once the market has traded without it for longer than this.
+ACTIVE_DAYS = 14
+
 
 def date_rows(spark: SparkSession, days: Collection[date]) -> DataFrame:
     """The rows of the date dimension for ``days``."""
@@ -58,6 +69,35 @@ def rebuild_star(warehouse: Warehouse, quotes: DataFrame) -> None:
     warehouse.date_dim.rebuild(date_rows(warehouse.spark, fact_dates))
 
 
+def describe_symbols(quotes: DataFrame, watchlists: DataFrame) -> DataFrame:
+    """The rows of the symbol dimension: every symbol that is quoted or was ever on a list."""
+    session_date = F.when(is_session(), F.col("date"))
+    quoted = quotes.groupBy("symbol").agg(
+        F.min(session_date).alias("first_session"),
+        F.max(session_date).alias("last_session"),
+        F.count(session_date).alias("sessions"),
+        F.max_by("close", session_date).alias("last_close"),
+    )
+    current_list = F.when(F.isnull("removed_on"), F.col("list_id"))
+    listed = watchlists.groupBy("symbol").agg(F.count_distinct(current_list).alias("lists"))
+    symbols = materialize(quoted.join(listed, "symbol", "full").fillna(0, ["sessions", "lists"]))
+    idle_days = F.datediff(symbols.agg(F.max("last_session")).scalar(), "last_session")
+    status = (
+        F.when(F.isnull("last_session"), "never_traded")
+        .when(idle_days <= ACTIVE_DAYS, "active")
+        .otherwise("inactive")
+    )
+    return symbols.withColumn("status", status)
+
+
+def load_symbol_dim(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the symbol dimension, which tells trading symbols from delisted and unknown ones."""
+    dimension = new_warehouse(spark).symbol_dim
+    watchlists = WATCHLISTS.read(spark, data_dir)
+    dimension.rebuild(describe_symbols(load_quotes(spark, data_dir), watchlists))
+    return dimension.read()
+
+
 def load_date_dim(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the date dimension from the history, then add the date of every weekday run."""
     warehouse = new_warehouse(spark)

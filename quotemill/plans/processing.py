@@ -1,7 +1,7 @@
 """The weekday and weekend jobs: add the drops to the history and, on weekdays, enrich them."""
 
 from collections.abc import Collection
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +17,9 @@ from quotemill.sources.inputs import DELIVERIES, HISTORY
 from quotemill.sources.scratch import materialize
 from quotemill.sources.warehouse import OPENING, Warehouse, new_warehouse
 
+# Drops land up to this long after their day, so each run reads that many days again.
+LATE_DROPS = timedelta(days=7)
+
 
 def tag_drop_rows(quotes: DataFrame) -> DataFrame:
     """History rows for quotes found in day folders. The folder decides the tag, not the date."""
@@ -55,11 +58,19 @@ def write_processed(warehouse: Warehouse, run_dates: Collection[date], as_of: da
         warehouse.processed.replace(run_dates, facts)
 
 
-def process_day(warehouse: Warehouse, run_date: date, since: date = date.min) -> None:
-    """Run the weekday or the weekend job, as ``run_date`` demands.
+def first_open_day(warehouse: Warehouse, run_date: date) -> date:
+    """From which day on a run must read drops: after the last stored run, and at least a week."""
+    stored = map(date.fromisoformat, warehouse.history.partitions())
+    closed = max((day for day in stored if run_date - day > LATE_DROPS), default=OPENING)
+    return closed + timedelta(days=1)
+
+
+def process_day(warehouse: Warehouse, run_date: date, since: date | None = None) -> None:
+    """Run the weekday or the weekend job, as ``run_date`` demands, on the drops ``since`` a day.
 
-    Files land days late, so all drop folders from ``since`` through the run date are read again.
+    That is the ``first_open_day`` by default. Give an earlier one for a file that came later still.
     """
+    since = since or first_open_day(warehouse, run_date)
     with_drops = {*warehouse.extracted.days(), *warehouse.delivered.days()}
     store_drops(warehouse, sorted(day for day in with_drops if since <= day <= run_date))
     if not is_weekend_day(run_date):

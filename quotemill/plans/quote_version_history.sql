@@ -4,7 +4,8 @@ versions AS (
     SELECT * FROM (
         FROM late
         UNION ALL
-        SELECT symbol, date, close, volume, NULL, NULL FROM settled SEMI JOIN late USING (symbol, date)
+        SELECT symbol, date, close, volume, NULL, NULL
+        FROM settled SEMI JOIN late USING (symbol, date)
     )
     WINDOW in_order AS (PARTITION BY symbol, date ORDER BY arrived_at NULLS FIRST, quote_id)
     QUALIFY [close, volume] IS DISTINCT FROM lag([close, volume]) OVER in_order

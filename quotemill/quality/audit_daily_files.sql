@@ -11,7 +11,8 @@ SELECT file_id, files.header, files.header = 'Symbol,Close,Volume,Date' AS usual
        count(*) FILTER (NOT is_data) AS repeated_headers,
        count(*) FILTER (is_data) AS data_lines,
        data_lines - count(DISTINCT line) FILTER (is_data) AS repeated_lines,
-       count(*) FILTER (record[list_position(names, 'Date')] <> folder_date::TEXT) AS off_date_lines,
+       count(*) FILTER (record[list_position(names, 'Date')] <> folder_date::TEXT)
+           AS off_date_lines,
        CASE WHEN count(close) = 0 THEN NULL
             WHEN bool_and(regexp_full_match(close, '-?[0-9]+')) THEN 'integer'
             WHEN bool_and(regexp_full_match(close, '-?[0-9]+(\.[0-9]+)?')) THEN 'double'

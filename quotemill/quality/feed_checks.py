@@ -7,6 +7,7 @@ from quotemill.functions.prices import scale_price_exactly
 from quotemill.operators.history import so_far
 from quotemill.operators.membership import MEMBER_KEY, in_spell, merged_spells
 from quotemill.operators.reshape import one_row_each
+from quotemill.operators.skew import spread_join
 from quotemill.schemas import QUOTE_KEY
 from quotemill.sources import board, drops
 from quotemill.sources.csv_formats import DROP_HEADER
@@ -25,6 +26,7 @@ def audit_files(deliveries: DataFrame) -> DataFrame:
         return F.forall("closes", lambda close: close.rlike(rf"\A{pattern}\z"))
 
     split_lines = F.transform(data, lambda line: F.split(line, ","))
+    records = F.filter(split_lines, lambda fields: F.size(fields) == F.size(names))
     off_dates = F.filter(column("Date"), lambda day: day != F.col("folder_text"))
     counts = {
         "repeated_headers": F.size("later") - F.size(data),
@@ -48,7 +50,7 @@ def audit_files(deliveries: DataFrame) -> DataFrame:
             }
         )
         .withColumns({"names": F.split(header, ","), "data": F.array_remove("later", header)})
-        .withColumn("records", F.filter(split_lines, lambda fields: F.size(fields) == F.size(names)))
+        .withColumn("records", records)
         .withColumn("closes", F.filter(column("Close"), lambda close: close != ""))
         .select(
             "file_id",
@@ -69,9 +71,9 @@ def check_responses(responses: DataFrame, watchlists: DataFrame) -> DataFrame:
             "payload_id", "list_id", "date", "problem", symbols.alias("symbols")
         )
     )
+    answered = answers.select("payload_id", "list_id", "date", F.explode("symbols").alias("symbol"))
     matched = (
-        answers.select("payload_id", "list_id", "date", F.explode("symbols").alias("symbol"))
-        .join(spells, MEMBER_KEY)
+        spread_join(answered, spells, MEMBER_KEY)
         .where(in_spell())
         .groupBy("payload_id")
         .agg(F.count("*").alias("matched"))
@@ -80,7 +82,7 @@ def check_responses(responses: DataFrame, watchlists: DataFrame) -> DataFrame:
     returned = F.zeroifnull(F.array_size("symbols")).cast("bigint")
     outcome = F.coalesce("problem", F.when(missing > 0, "incomplete").otherwise("complete"))
     return (
-        answers.join(_list_sizes(spells, answers), ["list_id", "date"])
+        spread_join(answers, _list_sizes(spells, answers), ["list_id", "date"])
         .join(matched, "payload_id", "left")
         .select(
             "payload_id",

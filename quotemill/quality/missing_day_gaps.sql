@@ -1,7 +1,8 @@
 WITH
 -- include settled_history,
 missing AS (
-    SELECT symbol, date AS last_seen, unnest(range(date + 1, next_date, INTERVAL 1 DAY))::DATE AS day
+    SELECT symbol, date AS last_seen,
+           unnest(range(date + 1, next_date, INTERVAL 1 DAY))::DATE AS day
     FROM (SELECT *, lead(date) OVER (PARTITION BY symbol ORDER BY date) AS next_date FROM settled)
 )
 SELECT symbol, min(day) AS gap_start, max(day) AS gap_end, count(*)::INT AS missing_days,

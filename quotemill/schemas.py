@@ -48,6 +48,10 @@ FACT = (
     "price_change_in_6month float, price_change_in_year float"
 )
 DATE_DIM = "date date, weekday string, day int, month int, year int"
+SYMBOL_DIM = (
+    "symbol string, first_session date, last_session date, sessions bigint, last_close bigint, "
+    "lists bigint, status string"
+)
 RUN = (
     "run_date date, branch string, responses bigint, quotes bigint, "
     "history_rows bigint, fact_rows bigint"

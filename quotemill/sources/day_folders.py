@@ -2,10 +2,12 @@
 
 from collections.abc import Collection
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.operators.execution import together
 from quotemill.sources.csv_formats import CsvFormat
 from quotemill.sources.files import Files
 
@@ -51,10 +53,10 @@ class DayFolders:
         rows = rows.withColumn("folder", F.col(day_column)).hint("rebalance", "folder")
         with self._files.staging(self.root) as staging:
             self._format.writer(rows, partition_by=["folder"]).save(f"{staging}/rows")
-            for day in days:
-                self._publish(f"{staging}/rows/folder={day}", self.folder(day))
+            together(self.spark, *(partial(self._publish, staging, day) for day in days))
 
-    def _publish(self, staged: str, folder: str) -> None:
+    def _publish(self, staging: str, day: date) -> None:
+        staged, folder = f"{staging}/rows/folder={day}", self.folder(day)
         has_rows = self._files.exists(staged)
         if self._files.exists(folder):
             rows = self._format.read(self.spark, [staged] if has_rows else [])

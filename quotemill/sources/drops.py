@@ -7,7 +7,8 @@ therefore declared as text, matched with their file's header, and only then chec
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.operators.execution import broadcast_if_small, computed_once, on_all_cores
+from quotemill.operators.execution import computed_once, on_all_cores
+from quotemill.operators.lookup import broadcast_if_small
 from quotemill.sources.csv_formats import DROP_HEADER, UNQUOTED, whole_number
 from quotemill.sources.day_folders import folder_date, path_from_year
 

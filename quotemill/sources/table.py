@@ -8,14 +8,14 @@ next writer finishes publishing it if this one could not. A table has one writer
 
 import json
 import uuid
-from collections.abc import Callable, Collection, Iterable
+from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import date_literal, is_among
-from quotemill.operators.execution import BROADCAST_ROWS
+from quotemill.operators.lookup import is_small
 from quotemill.schemas import column_names, column_types
 from quotemill.sources.files import Files
 
@@ -23,10 +23,19 @@ Change = Callable[[DataFrame], DataFrame]
 
 
 class Table:
-    """Files in ``<path>/<folder_key>=<partition>``; the SQL ``partition_by`` places a row."""
+    """Files in ``<path>/<folder_key>=<partition>``; the SQL ``partition_by`` places a row.
+
+    With ``sort_by``, each file is in that order, so filters on it skip most of the file.
+    """
 
     def __init__(
-        self, spark: SparkSession, path: str, schema: str, folder_key: str, partition_by: str
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        folder_key: str,
+        partition_by: str,
+        sort_by: Sequence[str] = (),
     ):
         self.spark = spark
         self.path = path
@@ -34,6 +43,7 @@ class Table:
         self.columns = column_names(schema)
         self._folder_key = folder_key
         self._partition_by = partition_by
+        self._sort_by = sort_by
         self._files = Files(spark, path)
         self._pending_note = f"{path}/_pending.json"
 
@@ -68,13 +78,13 @@ class Table:
         """
         rows = rows.select(self.columns)
         touched = self.partitions_of(rows)
-        is_small = sum(touched.values()) <= BROADCAST_ROWS
-        keys = F.broadcast(rows.select(key)) if is_small else rows.select(key)
-        added = self._regrouped(rows) if is_small else rows
+        are_few = is_small(sum(touched.values()))
+        keys = F.broadcast(rows.select(key)) if are_few else rows.select(key)
+        added = self._regrouped(rows) if are_few else rows
         self.rewrite(
             touched,
             lambda stored: stored.join(keys, key, "anti").unionByName(added),
-            regroup=not is_small,
+            regroup=not are_few,
         )
 
     def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
@@ -164,7 +174,8 @@ class Table:
         return self._placed(rows).hint("rebalance", self._folder_key).drop(self._folder_key)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return self._placed(rows).write.partitionBy(self._folder_key)
+        in_order = self._placed(rows).sortWithinPartitions(self._folder_key, *self._sort_by)
+        return in_order.write.partitionBy(self._folder_key)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*self.columns, f"{self._partition_by} AS {self._folder_key}")
@@ -183,12 +194,13 @@ class DatedTable(Table):
         schema: str,
         date_column: str = "date",
         period: str = "day",
+        sort_by: Sequence[str] = (),
     ):
         self._day = f"date({date_column})"
         layouts = {"day": self._day, "month": f"trunc({self._day}, 'month')"}
         in_use = layouts.keys() & {name.split("=")[0] for name in Files(spark, path).children(path)}
         self.period = min(in_use, default=period)
-        super().__init__(spark, path, schema, self.period, layouts[self.period])
+        super().__init__(spark, path, schema, self.period, layouts[self.period], sort_by)
 
     def partitions_for(self, days: Iterable[date]) -> list[str]:
         """The partitions that hold the given days."""

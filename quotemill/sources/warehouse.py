@@ -30,9 +30,12 @@ class Warehouse:
         self.extracted = DayFolders(spark, f"{root}/drops/extracted", csv_formats.EXTRACTED_DROP)
         self.delivered = DayFolders(spark, f"{root}/drops/delivered", csv_formats.DELIVERED_DROP)
         self.processed = DayFolders(spark, f"{root}/processed", csv_formats.PROCESSED)
-        self.history = DatedTable(spark, f"{root}/history", schemas.HISTORY, "run_date")
+        self.history = DatedTable(
+            spark, f"{root}/history", schemas.HISTORY, "run_date", sort_by=["date"]
+        )
         self.runs = DatedTable(spark, f"{root}/runs", schemas.RUN, "run_date", "month")
         self.date_dim = Table(spark, f"{root}/date_dim", schemas.DATE_DIM, "of_year", "year(date)")
+        self.symbol_dim = Table(spark, f"{root}/symbol_dim", schemas.SYMBOL_DIM, "part", "status")
         self.data_fact = self.dated_table("data_fact", schemas.FACT)
         self.quotes = self.dated_table("quotes", schemas.STORED_QUOTE)
         self.corrections = self.dated_table("corrections", schemas.CORRECTION)
@@ -53,6 +56,19 @@ class Warehouse:
         """
         return self.history.read_between(last=run_date).drop("run_date")
 
+    def create_views(self) -> None:
+        """Make the tables available to ``spark.sql`` under their names, as they are now."""
+        tables = {
+            "data_fact": self.data_fact,
+            "date_dim": self.date_dim,
+            "symbol_dim": self.symbol_dim,
+            "history": self.history,
+            "quotes": self.quotes,
+            "runs": self.runs,
+        }
+        for name, table in tables.items():
+            table.read().createOrReplaceTempView(name)
+
     def quarantine(self, kind: str) -> Table:
         """Rejected input of one kind, partitioned by the day, batch or job that rejected it."""
         path = f"{self.root}/quarantine/{kind}"

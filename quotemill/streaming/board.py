@@ -19,7 +19,9 @@ BAR_MINUTES = 5
 LATE_AFTER = timedelta(seconds=60)
 PAUSE_MINUTES = 15
 
-LATEST_QUOTE = "symbol string, tick_id bigint, quoted_at timestamp_ntz, last_price double, lot bigint"
+LATEST_QUOTE = (
+    "symbol string, tick_id bigint, quoted_at timestamp_ntz, last_price double, lot bigint"
+)
 BAR = (
     "symbol string, bar_start timestamp_ntz, open double, high double, low double, close double, "
     "ticks bigint, late_ticks bigint"
@@ -27,7 +29,9 @@ BAR = (
 SPELL = "symbol string, started_at timestamp_ntz, ended_at timestamp_ntz, ticks bigint"
 
 # A bar remembers which ticks opened and closed it, so that a late one can take their place.
-_STORED_BAR = f"{BAR}, first_at timestamp_ntz, first_id bigint, last_at timestamp_ntz, last_id bigint"
+_STORED_BAR = (
+    f"{BAR}, first_at timestamp_ntz, first_id bigint, last_at timestamp_ntz, last_id bigint"
+)
 
 
 class LatestQuotes(StreamJob):

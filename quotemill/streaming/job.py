@@ -1,8 +1,8 @@
 """What all streaming jobs share: a file source, a checkpoint, and replay of a recorded feed.
 
 Input may be any number of days late and must still count, so no watermark could ever release state
-held by Spark. The jobs keep their state in date-partitioned tables instead, and each batch touches
-only the dates in it.
+held by Spark. State that grows with the input is kept in date-partitioned tables instead, and each
+batch touches only the dates in it.
 """
 
 from abc import ABC, abstractmethod
@@ -26,10 +26,15 @@ class StreamJob(ABC):
 
     name: ClassVar[str]
     feed: ClassVar[Input]
+    output_mode: ClassVar[str] = "append"
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
 
+    def prepare(self, arrivals: DataFrame) -> DataFrame:
+        """The stream whose batches the job absorbs; by default, the feed's rows as they land."""
+        return arrivals
+
     @abstractmethod
     def absorb(self, batch: DataFrame, batch_id: str) -> None:
         """Apply one batch. After a stop, Spark offers the last batch again under the same id."""
@@ -46,9 +51,9 @@ class StreamJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         arrivals = self.feed.read_stream(self.warehouse.spark, inbox, BATCH_BYTES)
         return (
-            arrivals.writeStream.foreachBatch(
-                lambda batch, number: self.absorb(batch, f"{self.name}-{number}")
-            )
+            self.prepare(arrivals)
+            .writeStream.outputMode(self.output_mode)
+            .foreachBatch(lambda batch, number: self.absorb(batch, f"{self.name}-{number}"))
             .option("checkpointLocation", f"{self.warehouse.root}/checkpoints/{self.name}")
             .trigger(**trigger)
             .start()

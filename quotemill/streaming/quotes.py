@@ -82,7 +82,7 @@ class DailyFacts(StreamJob):
     def _refresh_facts(self, added: DataFrame) -> None:
         first_new_day = F.date_add(date_literal(self._opened_through), 1)
         affected = earliest_per_symbol(added.withColumn("date", F.greatest("date", first_new_day)))
-        earliest = affected.agg(F.min("since")).first()[0]
+        earliest = affected.rows.agg(F.min("since")).first()[0]
         if earliest is None:
             return
         recent = facts_since(self.warehouse, earliest, symbols=affected)
@@ -92,7 +92,7 @@ class DailyFacts(StreamJob):
 
         def with_fresh_facts(stored: DataFrame) -> DataFrame:
             still_valid = F.isnull("since") | (F.col("date") < F.col("since"))
-            kept = stored.join(affected, "symbol", "left").where(still_valid).drop("since")
+            kept = stored.join(affected.rows, "symbol", "left").where(still_valid).drop("since")
             return kept.unionByName(facts)
 
         table = self.warehouse.data_fact

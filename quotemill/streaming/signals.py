@@ -1,7 +1,5 @@
 """Streams that hold live ticks against the stored history: breadth and price alerts."""
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from quotemill.operators.breadth import count_sides, with_sides
 from quotemill.operators.history import distinct_dates, load_quotes, sessions_of
 from quotemill.operators.skew import spread_join
 from quotemill.operators.ticks import TICK_ORDER, last_tick_per, usable_ticks
+from quotemill.plans.current import current_quotes
 from quotemill.schemas import MA_LENGTHS, QUOTE_KEY, column_names
 from quotemill.sources.inputs import TICKS
 from quotemill.sources.scratch import materialize
@@ -30,22 +29,32 @@ _AVERAGES = "symbol string, date date, ma10 double, ma20 double, ma50 double"
 _BASE = "symbol string, date date, base bigint"
 _DAY_PRICE = "symbol string, date date, quoted_at timestamp_ntz, tick_id bigint, price bigint"
 
-# Gives the settled quotes as they are now; called whenever the ticks reach a new day.
-QuoteSource = Callable[[], DataFrame]
 
+class SignalJob(StreamJob):
+    """A tick stream that needs settled quotes: the given ``quotes``, or else the warehouse's."""
+
+    feed = TICKS
+
+    def __init__(self, warehouse: Warehouse, quotes: DataFrame | None = None):
+        super().__init__(warehouse)
+        self._quotes = quotes
+
+    def quotes(self) -> DataFrame:
+        """The settled quotes as they are now; asked for whenever the ticks reach a new day."""
+        return current_quotes(self.warehouse) if self._quotes is None else self._quotes
 
-class LiveBreadth(StreamJob):
+
+class LiveBreadth(SignalJob):
     """Each day's breadth and direction, from the latest prices and the averages stored before."""
 
     name = "live_breadth"
-    feed = TICKS
 
-    def __init__(self, warehouse: Warehouse, quotes: QuoteSource):
-        super().__init__(warehouse)
+    def __init__(self, warehouse: Warehouse, quotes: DataFrame | None = None):
+        super().__init__(warehouse, quotes)
         self.table = warehouse.dated_table(self.name, BREADTH)
         self._prices = warehouse.dated_table("day_prices", _DAY_PRICE)
         self._averages = DailyBaselines(
-            warehouse, self.name, _AVERAGES, lambda: averaged_trading_rows(quotes())
+            warehouse, self.name, _AVERAGES, lambda: averaged_trading_rows(self.quotes())
         )
 
     def absorb(self, batch: DataFrame, batch_id: str) -> None:
@@ -63,21 +72,20 @@ class LiveBreadth(StreamJob):
         return self.table.read()
 
 
-class PriceAlerts(StreamJob):
+class PriceAlerts(SignalJob):
     """One alert per symbol, day and side once the price is five percent off the last close."""
 
     name = "price_alerts"
-    feed = TICKS
 
-    def __init__(self, warehouse: Warehouse, quotes: QuoteSource):
-        super().__init__(warehouse)
+    def __init__(self, warehouse: Warehouse, quotes: DataFrame | None = None):
+        super().__init__(warehouse, quotes)
         self.table = warehouse.dated_table(self.name, f"{ALERT}, first_id bigint")
         self._log = TickLog(warehouse, self.name)
         self._bases = DailyBaselines(
             warehouse,
             self.name,
             _BASE,
-            lambda: sessions_of(quotes()).withColumnRenamed("close", "base"),
+            lambda: sessions_of(self.quotes()).withColumnRenamed("close", "base"),
         )
 
     def absorb(self, batch: DataFrame, batch_id: str) -> None:
@@ -118,11 +126,9 @@ def merge_alerts(parts: DataFrame) -> DataFrame:
 
 def stream_live_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ticks into each day's breadth counts and market direction."""
-    quotes = load_quotes(spark, data_dir)
-    return LiveBreadth(new_warehouse(spark), lambda: quotes).replay(data_dir)
+    return LiveBreadth(new_warehouse(spark), load_quotes(spark, data_dir)).replay(data_dir)
 
 
 def stream_price_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the ticks into alerts on moves of five percent from the last stored close."""
-    quotes = load_quotes(spark, data_dir)
-    return PriceAlerts(new_warehouse(spark), lambda: quotes).replay(data_dir)
+    return PriceAlerts(new_warehouse(spark), load_quotes(spark, data_dir)).replay(data_dir)

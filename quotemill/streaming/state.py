@@ -23,7 +23,9 @@ class TickLog:
         self._path = f"{warehouse.root}/tick_logs/{name}"
         self._files = Files(self._spark, self._path)
 
-    def first_deliveries(self, ticks: DataFrame, days: Collection[date], batch_id: str) -> DataFrame:
+    def first_deliveries(
+        self, ticks: DataFrame, days: Collection[date], batch_id: str
+    ) -> DataFrame:
         """Log and return, once each, the ticks that no other batch has brought.
 
         ``days`` are the dates in ``ticks``. A repeated batch gets the same answer.
@@ -31,7 +33,7 @@ class TickLog:
         fresh = ticks.distinct()
         earlier = self._read(ticks, days).where(F.col("batch") != batch_id)
         # Narrowing the log to this batch's ids first spares it a shuffle when the batch is small.
-        known = earlier.select("tick_id").join(ticks, "tick_id", "semi")
+        known = earlier.select("tick_id").join(fresh, "tick_id", "semi")
         writer = fresh.join(known, "tick_id", "anti").withColumn("batch", F.lit(batch_id)).write
         writer.partitionBy("date", "batch").option("partitionOverwriteMode", "dynamic")
         writer.mode("overwrite").parquet(self._path)
