@@ -1,8 +1,11 @@
 WITH
--- include board_entries
-SELECT trunc(price::DECIMAL(34, 18) * 1000::DECIMAL(4, 0))::BIGINT AS exact_close,
-       close AS stored_close, count(*) AS quotes, count(DISTINCT symbol) AS symbols,
+-- include board_entries,
+scaled AS (
+    SELECT symbol, date, close AS stored_close,
+           trunc(price::DECIMAL(34, 18) * 1000::DECIMAL(4, 0))::BIGINT AS exact_close
+    FROM board_quotes
+)
+SELECT exact_close, stored_close, count(*) AS quotes, count(DISTINCT symbol) AS symbols,
        min(date) AS first_date, max(date) AS last_date
-FROM board_quotes
-GROUP BY ALL
-HAVING exact_close <> max(close)
+FROM scaled WHERE exact_close <> stored_close
+GROUP BY exact_close, stored_close

@@ -1,13 +1,19 @@
 """Comparing results with each other and with the SQL that defines them."""
 
+from collections.abc import Iterable, Iterator
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import contextmanager
+
 import duckdb
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pytest
+from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.sources import inputs
+from quotemill.catalog import all_queries, sql_for
+from tests.builders import INPUTS
 
-INPUTS = [each for each in vars(inputs).values() if isinstance(each, inputs.Input)]
+_QUERIES_AT_ONCE = 6
 
 
 def run_sql(sql: str, data_dir: str) -> pa.Table:
@@ -18,12 +24,37 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
         return database.sql(sql).to_arrow_table()
 
 
+def sessions_by_symbol(data_dir: str) -> dict[str, list[dict]]:
+    """Each symbol's sessions in date order, found without Spark."""
+    sql = f"WITH {sql_for('sessions')} SELECT symbol, list(s ORDER BY date) FROM sessions s"
+    symbols, series = run_sql(f"{sql} GROUP BY symbol", data_dir).to_pydict().values()
+    return dict(zip(symbols, series, strict=True))
+
+
+def selected_cases(request: pytest.FixtureRequest) -> list[dict]:
+    """The parameters of the requesting module's tests that this run has selected."""
+    tests = (item for item in request.session.items if item.module is request.module)
+    return [test.callspec.params for test in tests if hasattr(test, "callspec")]
+
+
+@contextmanager
+def started_queries(
+    spark: SparkSession, cases: Iterable[tuple[str, str]]
+) -> Iterator[dict[tuple[str, str], Future]]:
+    """Start each query on its folder. One small query alone would leave most cores idle."""
+
+    def run(name: str, data_dir: str) -> pa.Table:
+        return all_queries()[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(_QUERIES_AT_ONCE) as pool:
+        yield {case: pool.submit(run, *case) for case in dict.fromkeys(cases)}
+        pool.shutdown(cancel_futures=True)
+
+
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same columns, types and rows in any order. Only doubles may differ, by one in a billion."""
     actual, expected = _in_order(actual), _in_order(expected)
-    assert list(zip(actual.column_names, actual.schema.types, strict=True)) == list(
-        zip(expected.column_names, expected.schema.types, strict=True)
-    )
+    assert column_types(actual) == column_types(expected)
     assert actual.num_rows == expected.num_rows
     for name in actual.column_names:
         got, wanted = actual[name], expected[name]
@@ -35,9 +66,20 @@ def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Tabl
             assert actual.slice(row, 1).to_pylist() == expected.slice(row, 1).to_pylist()
 
 
+def assert_has_rows(actual: pa.Table, expected: Iterable[tuple]) -> None:
+    """Like ``assert_same_rows``, against plain tuples."""
+    records = [dict(zip(actual.column_names, row, strict=True)) for row in expected]
+    assert_same_rows(actual, pa.Table.from_pylist(records, actual.schema))
+
+
+def column_types(rows: pa.Table) -> list[tuple[str, pa.DataType]]:
+    return list(zip(rows.column_names, rows.schema.types, strict=True))
+
+
 def as_tuples(rows: DataFrame) -> list[tuple]:
     """The rows as plain tuples, sorted with nulls first."""
-    return sorted(map(tuple, rows.collect()), key=lambda row: [(v is not None, v) for v in row])
+    tuples = (tuple(row.values()) for row in rows.toArrow().to_pylist())
+    return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
