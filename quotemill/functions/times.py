@@ -19,9 +19,11 @@ def at_minute(day: Column, minute_of_day: Column) -> Column:
 
 
 def span_start(moment: Column, minutes: int) -> Column:
-    """The start of the span holding ``moment`` when each day is cut into spans of ``minutes``."""
-    minute_of_day = F.hour(moment) * 60 + F.minute(moment)
-    return at_minute(moment, minute_of_day - minute_of_day % minutes)
+    """The start of the span holding ``moment`` when each day is cut into spans of ``minutes``.
+
+    As with any time window, Spark leaves out the rows whose ``moment`` is null.
+    """
+    return F.window(moment, f"{minutes} minutes")["start"]
 
 
 def seconds_between(earlier: Column, later: Column) -> Column:

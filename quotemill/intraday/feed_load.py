@@ -71,16 +71,14 @@ def busiest_by_day(ticks: DataFrame) -> DataFrame:
     Partial counts shrink the ticks to one row per symbol and task, so the counts can be exact. The
     day totals have one row per date and are broadcast.
     """
-    received = ticks.where(F.isnotnull("symbol")).select(
-        F.col("received_at").cast("date").alias("date"), "symbol"
-    )
-    totals = received.groupBy("date").agg(F.count("*").alias("day_rows"))
-    return (
-        received.groupBy("date", "symbol")
+    counts = (
+        ticks.where(F.isnotnull("symbol"))
+        .groupBy(F.col("received_at").cast("date").alias("date"), "symbol")
         .agg(F.count("*").alias("estimated_rows"))
-        .join(F.broadcast(totals), "date")
-        .where(F.col("estimated_rows") * BUSY_ONE_IN >= F.col("day_rows"))
     )
+    totals = counts.groupBy("date").agg(F.sum("estimated_rows").alias("day_rows"))
+    is_busy = F.col("estimated_rows") * BUSY_ONE_IN >= F.col("day_rows")
+    return counts.join(F.broadcast(totals), "date").where(is_busy)
 
 
 def approx_feed_delay(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,14 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import date_literal
 from quotemill.functions.trend import change_color
 from quotemill.operators.breadth import count_sides, with_sides
-from quotemill.operators.enrich import enrich
-from quotemill.operators.history import distinct_dates, settle, start_of_last_trading_dates
+from quotemill.operators.history import distinct_dates, start_of_last_trading_dates
 from quotemill.operators.membership import per_list
 from quotemill.operators.ranking import with_position
 from quotemill.operators.reshape import one_row_each
 from quotemill.operators.series import Arrange, over_series
+from quotemill.plans.current import History
 from quotemill.schemas import MA_LENGTHS, MA_TERMS, QUOTE_KEY
 from quotemill.sources.inputs import HISTORY, WATCHLISTS
 from quotemill.sources.scratch import materialize
@@ -92,7 +91,7 @@ def recent_fact_table(history: DataFrame, sessions: int) -> DatedTable:
     """A new ``data_fact`` table loaded with at least the history's latest ``sessions`` dates."""
     since = start_of_last_trading_dates(history, sessions)
     data_fact = new_warehouse(history.sparkSession).data_fact
-    data_fact.rebuild(enrich(settle(history)).where(F.col("date") >= date_literal(since)))
+    data_fact.rebuild(History(history).facts_since(since))
     return data_fact
 
 

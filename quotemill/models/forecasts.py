@@ -20,6 +20,7 @@ from quotemill.operators.history import (
     latest_date,
     load_sessions,
     settle,
+    settle_by_day,
     start_of_last_trading_dates,
     trading_rows,
     with_return,
@@ -146,7 +147,7 @@ def forecast_watchlist_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Forecast each watchlist's medium-term breadth five sessions ahead."""
     history = HISTORY.read(spark, data_dir)
     since = start_of_last_trading_dates(history, HELD_OUT_DATES)
-    recent = trading_rows(settle(history.where(F.col("date") >= date_literal(since))))
+    recent = trading_rows(settle_by_day(history.where(F.col("date") >= date_literal(since))))
     held_out_from = min(distinct_dates(recent)[-HELD_OUT_DATES:], default=date.max)
     breadth = breadth_per_list(settle(history), WATCHLISTS.read(spark, data_dir))
     return future_breadth(breadth, held_out_from)

@@ -52,6 +52,15 @@ def settle(history: DataFrame) -> DataFrame:
     return first_of_each_day(thin_out(history), in_order)
 
 
+def settle_by_day(history: DataFrame) -> DataFrame:
+    """The same rows as ``settle``, from a shuffle by symbol and date.
+
+    It needs no look at the data first, so it is the cheaper way for a small selection of a large
+    history, and wherever no window per symbol follows.
+    """
+    return first_per_key(history.where(has_key()), QUOTE_KEY, precedence())
+
+
 def precedence() -> list[Column]:
     """The order of the rows stored for one symbol and date; the first is the one that counts."""
     return [F.desc_nulls_last("volume"), F.desc_nulls_last("close"), F.asc("dayoff")]
@@ -63,9 +72,7 @@ def thin_out(history: DataFrame) -> DataFrame:
     A symbol swollen by repeats is settled here already, day by day and map-side first.
     """
     rows, crowded = split_crowded(history.where(has_key()), ["symbol"])
-    if crowded is None:
-        return rows
-    return rows.unionByName(first_per_key(crowded, QUOTE_KEY, precedence()))
+    return rows if crowded is None else rows.unionByName(settle_by_day(crowded))
 
 
 def first_of_each_day(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
@@ -74,6 +81,16 @@ def first_of_each_day(rows: DataFrame, in_order: WindowSpec) -> DataFrame:
     return rows.withColumn("is_repeat", is_repeat).where(~F.col("is_repeat")).drop("is_repeat")
 
 
+def as_rejects(left_out: DataFrame) -> DataFrame:
+    """History rows that settling leaves out, each with the reason, ready for quarantine."""
+    reason = F.when(F.isnull("symbol"), "no_symbol").when(F.isnull("date"), "no_date")
+    return left_out.select(
+        F.lit("history").alias("origin"),
+        reason.otherwise("superseded").alias("reason"),
+        F.to_json(F.struct("*")).alias("record"),
+    )
+
+
 def trading_rows(quotes: DataFrame) -> DataFrame:
     """The rows tagged as trading days, whatever their close."""
     return quotes.where(is_trading())

@@ -15,6 +15,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.operators.execution import computed_once
 from quotemill.operators.kernels import as_matrix, as_vectors
 from quotemill.operators.skew import shuffle_width, top_per_key
 from quotemill.sources.scratch import materialize
@@ -36,7 +37,7 @@ def nearest_neighbours(vectors: DataFrame, count: int) -> DataFrame:
     """For each ``symbol`` with a non-zero ``vector``, ``count`` others and their true cosine."""
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
     units = materialize(
-        vectors.withColumn("norm", norm)
+        vectors.withColumn("norm", computed_once(norm))
         .where(F.col("norm") > 0)
         .select("symbol", F.transform("vector", lambda v: v / F.col("norm")).alias("vector"))
     )

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.dates import month_number
 from quotemill.operators.corrections import as_uncorrected
-from quotemill.operators.history import by_symbol, has_key, settle
-from quotemill.operators.lookup import Lookup
-from quotemill.plans.loading import keyless_rows
+from quotemill.operators.history import as_rejects, by_symbol, has_key, settle
+from quotemill.operators.lookup import Lookup, is_small
 from quotemill.schemas import COMPACT_QUOTE, QUOTE, QUOTE_KEY, column_names
 from quotemill.sources.csv_formats import SNAPSHOT
 from quotemill.sources.inputs import HISTORY
@@ -47,22 +46,19 @@ def compact(history: DataFrame) -> DataFrame:
     )
 
 
-def superseded_rows(history: DataFrame, compacted: DataFrame) -> DataFrame:
-    """The rows that lost to another, ready for quarantine; equal ones are listed once, counted."""
+def left_out_rows(history: DataFrame, compacted: DataFrame) -> DataFrame:
+    """The rows of ``history`` that are not in ``compacted``; equal ones are listed once, counted.
+
+    Few days have rival rows, so as a rule only those and the keyless rows are shuffled.
+    """
     columns = column_names(QUOTE)
-    contested = Lookup.of(compacted.where(F.col("copies") > 1).select(QUOTE_KEY), QUOTE_KEY)
-    stored = history.where(has_key()).select(*columns, F.lit(1).alias("rows"))
-    lost = (
-        contested.narrow(stored.union(compacted.select(*columns, F.lit(-1))))
-        .groupBy(columns)
-        .agg(F.sum("rows").alias("rows"))
-        .where(F.col("rows") > 0)
-    )
-    return lost.select(
-        F.lit("history").alias("origin"),
-        F.lit("superseded").alias("reason"),
-        F.to_json(F.struct("*")).alias("record"),
-    )
+    stored = history.select(*columns, F.lit(1).alias("rows"))
+    signed = stored.union(compacted.select(*columns, F.lit(-1)))
+    contested = Lookup.of(compacted.where("copies > 1").select(*QUOTE_KEY, "copies"), QUOTE_KEY)
+    if is_small(contested.count):
+        may_be_lost = F.isnotnull("copies") | ~has_key()
+        signed = signed.join(contested.rows, QUOTE_KEY, "left").where(may_be_lost)
+    return signed.groupBy(columns).agg(F.sum("rows").alias("rows")).where(F.col("rows") > 0)
 
 
 def store_compacted(warehouse: Warehouse, history: DataFrame) -> None:
@@ -74,8 +70,8 @@ def compact_snapshot(warehouse: Warehouse, snapshot_path: str) -> None:
     """Build the ``quotes`` table from a full-history CSV and quarantine the rows left out."""
     history = SNAPSHOT.read(warehouse.spark, [snapshot_path])
     store_compacted(warehouse, history)
-    left_out = keyless_rows(history).union(superseded_rows(history, warehouse.quotes.read()))
-    warehouse.reject("history", "compaction", left_out)
+    left_out = left_out_rows(history, warehouse.quotes.read())
+    warehouse.reject("history", "compaction", as_rejects(left_out))
 
 
 def states_at_month_ends(quotes: DataFrame, last_day: Column) -> DataFrame:

@@ -1,6 +1,9 @@
-"""What a warehouse's stored history says now: its settled quotes and their recent fact rows."""
+"""What a stored history says now: its settled quotes and their recent fact rows."""
 
+from collections.abc import Callable
+from dataclasses import dataclass
 from datetime import date, timedelta
+from typing import Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -20,45 +23,49 @@ LOOK_BACK = timedelta(days=400)
 WORTH_SKIPPING = 10_000_000
 
 
-def current_quotes(
-    warehouse: Warehouse,
-    as_of: date = date.max,
-    since: date = date.min,
-    symbols: Lookup | None = None,
-) -> DataFrame:
-    """The settled history after the run of ``as_of``, with all recorded corrections applied.
-
-    ``since`` and ``symbols`` narrow it down before anything is shuffled.
-    """
-
-    def wanted(rows: DataFrame) -> DataFrame:
-        rows = rows.where(F.col("date") >= date_literal(since))
-        return rows if symbols is None else symbols.narrow(rows)
-
-    history = wanted(warehouse.history_as_of(as_of))
-    if warehouse.corrections.partitions():
-        quotes = settle_with_corrections(history, wanted(warehouse.corrections.read()))
-    else:
-        quotes = settle(history)
-    return quotes if symbols is None else symbols.matching(quotes)
-
-
-def facts_since(
-    warehouse: Warehouse, first: date, as_of: date = date.max, symbols: Lookup | None = None
-) -> DataFrame:
-    """The fact rows from ``first`` on, without shuffling years of history that cannot affect them.
-
-    Only the last 400 days before ``first`` are enriched. The few symbols that prove to have too few
-    rows in that stretch are then enriched again from their whole history, so the result is exact.
-    """
-    is_wanted = F.col("date") >= date_literal(first)
-    start = max(first, date.min + LOOK_BACK) - LOOK_BACK
-    older = warehouse.history_as_of(as_of).where(F.col("date") < date_literal(start))
-    if older.count() < WORTH_SKIPPING:
-        return enrich(current_quotes(warehouse, as_of, symbols=symbols)).where(is_wanted)
-
-    recent = current_quotes(warehouse, as_of, start, symbols)
-    tail = materialize(enrich_tail(recent).where(is_wanted))
-    short = Lookup.of(tail.where(~F.col("saw_enough")).select("symbol").distinct(), ["symbol"])
-    redone = enrich(current_quotes(warehouse, as_of, symbols=short)).where(is_wanted)
-    return tail.drop("saw_enough").join(short.rows, "symbol", "anti").unionByName(redone)
+@dataclass(frozen=True)
+class History:
+    """Raw history ``rows``, repeats included, and the ``corrections`` that overrule them."""
+
+    rows: DataFrame
+    corrections: DataFrame | None = None
+
+    @classmethod
+    def of(cls, warehouse: Warehouse, as_of: date = date.max) -> Self:
+        """A warehouse's history after the run of ``as_of``, with all recorded corrections."""
+        corrections = warehouse.corrections.read() if warehouse.corrections.partitions() else None
+        return cls(warehouse.history_as_of(as_of), corrections)
+
+    def quotes(self, symbols: Lookup | None = None) -> DataFrame:
+        """The settled quotes. ``symbols`` narrows them down before anything is shuffled."""
+        if symbols is not None:
+            return symbols.matching(self._only(symbols.narrow).quotes())
+        if self.corrections is None:
+            return settle(self.rows)
+        return settle_with_corrections(self.rows, self.corrections)
+
+    def facts_since(self, first: date, symbols: Lookup | None = None) -> DataFrame:
+        """The fact rows from ``first`` on, without shuffling the years that cannot affect them.
+
+        Only the last 400 days before ``first`` are enriched. The symbols that prove to have too few
+        rows in that stretch are then enriched again from their whole history, so it is exact.
+        """
+        is_wanted = F.col("date") >= date_literal(first)
+        is_recent = F.col("date") >= date_literal(max(first, date.min + LOOK_BACK) - LOOK_BACK)
+        if self.rows.where(~is_recent).count() < WORTH_SKIPPING:
+            return enrich(self.quotes(symbols)).where(is_wanted)
+
+        recent = self._only(lambda rows: rows.where(is_recent))
+        tail = materialize(enrich_tail(recent.quotes(symbols)).where(is_wanted))
+        short = Lookup.of(tail.where(~F.col("saw_enough")).select("symbol").distinct(), ["symbol"])
+        redone = enrich(self.quotes(short)).where(is_wanted)
+        return tail.drop("saw_enough").join(short.rows, "symbol", "anti").unionByName(redone)
+
+    def _only(self, select: Callable[[DataFrame], DataFrame]) -> Self:
+        corrections = None if self.corrections is None else select(self.corrections)
+        return type(self)(select(self.rows), corrections)
+
+
+def current_quotes(warehouse: Warehouse) -> DataFrame:
+    """The settled and corrected quotes of all that a warehouse has stored."""
+    return History.of(warehouse).quotes()

@@ -9,12 +9,12 @@ from itertools import batched
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import date_literal, day_range, is_weekend, is_weekend_day
+from quotemill.functions.dates import day_range, is_weekend, is_weekend_day
 from quotemill.operators.history import distinct_dates, latest_date, so_far
 from quotemill.plans.intake import extract_drops
 from quotemill.plans.loading import date_rows, load_processed
 from quotemill.plans.processing import first_open_day, process_day, store_drops, write_processed
-from quotemill.sources.board import HTTP_OK, crawl_date, fetched_on
+from quotemill.sources.board import HTTP_OK, crawl_date, fetched_between, fetched_on
 from quotemill.sources.inputs import HISTORY, RESPONSES
 from quotemill.sources.warehouse import Warehouse, new_warehouse
 
@@ -44,16 +44,13 @@ def run_day(
     reported, and the run goes on with what there is.
     """
     since = since or first_open_day(warehouse, run_date)
-    answers = responses.where(
-        (crawl_date() == date_literal(run_date)) & (F.col("http_status") == HTTP_OK)
-    )
+    answers = fetched_on(responses, [run_date]).where(F.col("http_status") == HTTP_OK)
     branch = WEEKEND if is_weekend_day(run_date) else WEEKDAY
     report = RunReport(run_date, branch, board_answered=not answers.isEmpty())
     if not report.board_answered:
         log.warning("the price board gave no successful response on %s", run_date)
 
-    is_due = crawl_date().between(date_literal(since), date_literal(run_date))
-    extract_drops(warehouse, responses.where(is_due))
+    extract_drops(warehouse, fetched_between(responses, since, run_date))
     process_day(warehouse, run_date, since)
     if branch == WEEKDAY:
         load_processed(warehouse, [run_date])

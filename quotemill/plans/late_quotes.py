@@ -11,11 +11,11 @@ from quotemill.operators.corrections import (
 )
 from quotemill.operators.enrich import enrich
 from quotemill.operators.execution import together
-from quotemill.operators.history import distinct_dates, settle
+from quotemill.operators.history import distinct_dates, settle, settle_by_day
 from quotemill.operators.lookup import Lookup, broadcast_if_small
 from quotemill.operators.series import Arrange, over_series
 from quotemill.plans.compaction import store_compacted
-from quotemill.plans.current import current_quotes
+from quotemill.plans.current import History
 from quotemill.plans.loading import add_dates, rebuild_star
 from quotemill.schemas import QUOTE, QUOTE_KEY, column_names
 from quotemill.sources.inputs import HISTORY, LATE_QUOTES
@@ -54,7 +54,7 @@ def restate_facts(warehouse: Warehouse, late_quotes: DataFrame) -> DataFrame:
         lambda stored: newest_corrections(stored.unionByName(corrections)),
     )
     affected = earliest_per_symbol(corrections)
-    after = enrich(current_quotes(warehouse, symbols=affected))
+    after = enrich(History.of(warehouse).quotes(affected))
     changed = materialize(
         changed_rows(rows_since(warehouse.data_fact.read(), affected), rows_since(after, affected))
     )
@@ -91,7 +91,7 @@ def quote_versions(history: DataFrame, late_quotes: DataFrame) -> DataFrame:
     """
     messages = valid_late_quotes(late_quotes)
     corrected = Lookup.of(messages.select(QUOTE_KEY).distinct(), QUOTE_KEY)
-    originals = corrected.matching(settle(corrected.narrow(history))).drop("dayoff")
+    originals = corrected.matching(settle_by_day(corrected.narrow(history))).drop("dayoff")
     lined_up = materialize(messages.distinct().unionByName(originals, allowMissingColumns=True))
     return over_series(lined_up, QUOTE_KEY, ["arrived_at", "quote_id"], 1, _number_versions)
 

@@ -10,6 +10,7 @@ from quotemill.functions.dates import date_array, is_weekend, is_weekend_day, we
 from quotemill.operators.enrich import enrich, enrich_keeping_repeats
 from quotemill.operators.execution import together
 from quotemill.operators.history import (
+    as_rejects,
     distinct_dates,
     has_key,
     is_session,
@@ -50,16 +51,7 @@ def load_processed(warehouse: Warehouse, run_dates: Collection[date]) -> None:
     A date that was loaded before has its facts replaced; other dates are left alone.
     """
     add_dates(warehouse, run_dates)
-    warehouse.data_fact.replace_days(run_dates, warehouse.processed.read(run_dates))
-
-
-def keyless_rows(history: DataFrame) -> DataFrame:
-    """The history rows without symbol or date, ready for quarantine."""
-    return history.where(~has_key()).select(
-        F.lit("history").alias("origin"),
-        F.when(F.isnull("symbol"), "no_symbol").otherwise("no_date").alias("reason"),
-        F.to_json(F.struct("*")).alias("record"),
-    )
+    warehouse.data_fact.replace_days(run_dates, warehouse.processed.read(run_dates), regroup=False)
 
 
 def rebuild_star(warehouse: Warehouse, quotes: DataFrame) -> None:
@@ -124,7 +116,7 @@ def backfill_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     together(
         spark,
         lambda: rebuild_star(warehouse, settle(history)),
-        lambda: warehouse.reject("history", "backfill", keyless_rows(history)),
+        lambda: warehouse.reject("history", "backfill", as_rejects(history.where(~has_key()))),
     )
     return warehouse.data_fact.read()
 

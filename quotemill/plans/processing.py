@@ -10,7 +10,7 @@ from quotemill import schemas
 from quotemill.functions.dates import dayoff_tag, is_among, is_weekend_day
 from quotemill.operators.execution import together
 from quotemill.operators.history import distinct_dates
-from quotemill.plans.current import facts_since
+from quotemill.plans.current import History
 from quotemill.plans.intake import land_deliveries
 from quotemill.sources import drops
 from quotemill.sources.inputs import DELIVERIES, HISTORY
@@ -32,18 +32,19 @@ def store_drops(warehouse: Warehouse, days: Collection[date]) -> None:
     """Add the drops in the folders of ``days`` to the history, repeats kept.
 
     Each day's rows replace those that the same day added before, so a rerun adds nothing. Invalid
-    lines and repeated headers of delivered files go to quarantine.
+    lines and repeated headers of delivered files go to quarantine. The folders already hold each
+    day's rows together, so these are never shuffled.
     """
     added = tag_drop_rows(warehouse.extracted.read(days).withColumn("folder_date", F.col("date")))
     delivered = warehouse.delivered.existing(days)
     if not delivered:
-        warehouse.history.replace_days(days, added)
+        warehouse.history.replace_days(days, added, regroup=False)
         return
     lines = materialize(drops.judge(drops.read_lines(warehouse.spark, delivered)))
     added = added.union(tag_drop_rows(drops.valid_lines(lines)))
     together(
         warehouse.spark,
-        lambda: warehouse.history.replace_days(days, added),
+        lambda: warehouse.history.replace_days(days, added, regroup=False),
         lambda: warehouse.reject_by_day("drops", days, drops.rejected_lines(lines), "folder_date"),
     )
 
@@ -54,8 +55,8 @@ def write_processed(warehouse: Warehouse, run_dates: Collection[date], as_of: da
     No fact row depends on later dates, so any number of runs share one pass over the history.
     """
     if run_dates:
-        facts = facts_since(warehouse, min(run_dates), as_of).where(is_among("date", run_dates))
-        warehouse.processed.replace(run_dates, facts)
+        facts = History.of(warehouse, as_of).facts_since(min(run_dates))
+        warehouse.processed.replace(run_dates, facts.where(is_among("date", run_dates)))
 
 
 def first_open_day(warehouse: Warehouse, run_date: date) -> date:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.dates import is_among
 from quotemill.functions.prices import percent_change
-from quotemill.operators.history import distinct_dates, has_key, settle
+from quotemill.operators.history import distinct_dates, has_key, settle_by_day
 from quotemill.operators.ticks import last_tick_per, usable_ticks
 from quotemill.schemas import QUOTE_KEY
 from quotemill.sources.inputs import DELIVERIES, HISTORY, TICKS
@@ -61,7 +61,7 @@ def compare_closing_ticks(ticks: DataFrame, history: DataFrame) -> DataFrame:
     )
     return (
         closing.withColumnsRenamed({"price": "tick_close", "quoted_at": "last_tick_at"})
-        .join(settle(overlap).withColumnRenamed("close", "stored_close"), QUOTE_KEY, "full")
+        .join(settle_by_day(overlap).withColumnRenamed("close", "stored_close"), QUOTE_KEY, "full")
         .select(
             *QUOTE_KEY,
             "last_tick_at",

@@ -5,7 +5,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quotemill.operators.history import before_now, by_symbol, load_sessions, settle
+from quotemill.operators.history import before_now, by_symbol, load_sessions, settle_by_day
 from quotemill.operators.lookup import Lookup
 from quotemill.quality.price_checks import LEVEL_SHIFT, SPIKE, with_jump_kind
 from quotemill.schemas import QUOTE_KEY
@@ -49,7 +49,7 @@ def find_misspellings(history: DataFrame) -> DataFrame:
     """
     values = F.struct("close", "volume")
     misspelt = materialize(
-        settle(history.where(F.col("symbol") != proper_spelling("symbol"))).select(
+        settle_by_day(history.where(F.col("symbol") != proper_spelling("symbol"))).select(
             F.col("symbol").alias("spelling"),
             proper_spelling("symbol").alias("symbol"),
             "date",
@@ -57,7 +57,7 @@ def find_misspellings(history: DataFrame) -> DataFrame:
         )
     )
     meant = Lookup.of(misspelt.select(QUOTE_KEY).distinct(), QUOTE_KEY)
-    proper = settle(meant.narrow(history)).select(*QUOTE_KEY, values.alias("proper"))
+    proper = settle_by_day(meant.narrow(history)).select(*QUOTE_KEY, values.alias("proper"))
     return (
         misspelt.join(proper, QUOTE_KEY, "left")
         .groupBy("spelling", "symbol")

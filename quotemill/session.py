@@ -8,6 +8,10 @@ DEFAULTS = {
     # Partitioned writes count on adaptive execution to split large partitions and merge small ones.
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A small load that spans many day folders is then still written by all cores.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "64k",
+    # Batches and catch-up steps repeat their plans, so their compiled code is worth keeping.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Long-running streams checkpoint every batch; Spark drops those files once they are unused.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording the Python line behind every column expression makes large plans slow to build.

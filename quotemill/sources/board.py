@@ -1,12 +1,12 @@
 """Price-board responses: JSON arrays of entries with ``sym``, ``lastPrice`` and ``lot``."""
 
-from collections.abc import Iterable
+from collections.abc import Collection
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import is_among
+from quotemill.functions.dates import date_literal, is_among
 from quotemill.functions.prices import scale_price
 from quotemill.operators.execution import computed_once, on_all_cores
 
@@ -33,9 +33,15 @@ def crawl_date() -> Column:
     return F.col("fetched_at").cast("date")
 
 
-def fetched_on(responses: DataFrame, days: Iterable[date]) -> DataFrame:
-    """The responses of some crawl dates."""
-    return responses.where(is_among("date(fetched_at)", days))
+def fetched_between(responses: DataFrame, first: date, last: date) -> DataFrame:
+    """The responses of the crawl dates from ``first`` through ``last``."""
+    return responses.where(crawl_date().between(date_literal(first), date_literal(last)))
+
+
+def fetched_on(responses: DataFrame, days: Collection[date]) -> DataFrame:
+    """The responses of one or more crawl dates. Only their range can be pushed into the scan."""
+    in_range = fetched_between(responses, min(days), max(days))
+    return in_range.where(is_among("date(fetched_at)", days))
 
 
 def with_entries(responses: DataFrame) -> DataFrame:

@@ -87,9 +87,9 @@ class Table:
             regroup=not are_few,
         )
 
-    def replace(self, partitions: Collection[str], rows: DataFrame) -> None:
+    def replace(self, partitions: Collection[str], rows: DataFrame, regroup: bool = True) -> None:
         """Make ``rows`` the content of the given partitions."""
-        self.rewrite(partitions, lambda _: rows)
+        self.rewrite(partitions, lambda _: rows, regroup=regroup)
 
     def rewrite(
         self,
@@ -220,16 +220,14 @@ class DatedTable(Table):
         """The rows of the given days."""
         return self.read(self.partitions_for(days)).where(is_among(self._day, days))
 
-    def replace_days(self, days: Collection[date], rows: DataFrame) -> None:
+    def replace_days(self, days: Collection[date], rows: DataFrame, regroup: bool = True) -> None:
         """Make ``rows`` the content of the given days, leaving all other days as they are."""
-        rows = rows.select(self.columns)
+        partitions, rows = self.partitions_for(days), rows.select(self.columns)
         if self.period == "day":
-            self.replace(self.partitions_for(days), rows)
+            self.replace(partitions, rows, regroup)
         else:
-            other_day = ~is_among(self._day, days)
-            self.rewrite(
-                self.partitions_for(days), lambda stored: stored.where(other_day).union(rows)
-            )
+            stays = ~is_among(self._day, days)
+            self.rewrite(partitions, lambda old: old.where(stays).union(rows), regroup=regroup)
 
 
 def no_rows(spark: SparkSession, schema: str) -> DataFrame:

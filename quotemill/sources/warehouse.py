@@ -33,6 +33,8 @@ class Warehouse:
         self.history = DatedTable(
             spark, f"{root}/history", schemas.HISTORY, "run_date", sort_by=["date"]
         )
+        # Kept apart, because a run replaces its day of ``history`` by what the drop folders hold.
+        self.streamed = DatedTable(spark, f"{root}/streamed_history", schemas.HISTORY, "run_date")
         self.runs = DatedTable(spark, f"{root}/runs", schemas.RUN, "run_date", "month")
         self.date_dim = Table(spark, f"{root}/date_dim", schemas.DATE_DIM, "of_year", "year(date)")
         self.symbol_dim = Table(spark, f"{root}/symbol_dim", schemas.SYMBOL_DIM, "part", "status")
@@ -54,7 +56,8 @@ class Warehouse:
 
         Each run stores only the rows that it adds, so no day needs a copy of its own.
         """
-        return self.history.read_between(last=run_date).drop("run_date")
+        stored = self.history.read_between(last=run_date)
+        return stored.union(self.streamed.read_between(last=run_date)).drop("run_date")
 
     def create_views(self) -> None:
         """Make the tables available to ``spark.sql`` under their names, as they are now."""
@@ -62,12 +65,13 @@ class Warehouse:
             "data_fact": self.data_fact,
             "date_dim": self.date_dim,
             "symbol_dim": self.symbol_dim,
-            "history": self.history,
             "quotes": self.quotes,
+            "corrections": self.corrections,
             "runs": self.runs,
         }
         for name, table in tables.items():
             table.read().createOrReplaceTempView(name)
+        self.history_as_of().createOrReplaceTempView("history")
 
     def quarantine(self, kind: str) -> Table:
         """Rejected input of one kind, partitioned by the day, batch or job that rejected it."""

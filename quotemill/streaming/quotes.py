@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.dates import date_literal, dayoff_tag
 from quotemill.operators.history import distinct_dates, latest_date
-from quotemill.plans.current import facts_since
+from quotemill.plans.current import History
 from quotemill.plans.late_quotes import (
     earliest_per_symbol,
     merge_late_quotes,
@@ -71,7 +71,7 @@ class DailyFacts(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: str) -> None:
         lines = materialize(drops.parse_deliveries(batch).drop("text"))
         self.warehouse.reject("drops", batch_id, drops.rejected_lines(lines))
-        history = self.warehouse.history
+        history = self.warehouse.streamed
         added = tag_drop_rows(drops.valid_lines(lines)).select(history.columns)
         history.rewrite(history.partitions_of(added), lambda stored: stored.union(added), batch_id)
         self._refresh_facts(added)
@@ -85,7 +85,7 @@ class DailyFacts(StreamJob):
         earliest = affected.rows.agg(F.min("since")).first()[0]
         if earliest is None:
             return
-        recent = facts_since(self.warehouse, earliest, symbols=affected)
+        recent = History.of(self.warehouse).facts_since(earliest, affected)
         facts = materialize(rows_since(recent, affected))
         days = distinct_dates(facts)
         add_dates(self.warehouse, days)

@@ -20,7 +20,6 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "6g",
             # Tiny jobs never run long enough to repay the optimising compiler.
             "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=1g",
-            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             # A zone with daylight saving, which no result may depend on.
             "spark.sql.session.timeZone": "America/New_York",
