@@ -14,7 +14,8 @@ from quotemill.catalog import all_queries
 from quotemill.functions.dates import date_literal, is_weekend_day
 from quotemill.market import reports
 from quotemill.plans import compaction, daily, intake, late_quotes, loading, processing
-from quotemill.plans.current import current_quotes
+from quotemill.plans.current import History, current_quotes
+from quotemill.quality.fact_checks import audit_facts
 from quotemill.session import build_session
 from quotemill.sources.csv_formats import SNAPSHOT
 from quotemill.sources.inputs import DELIVERIES, HISTORY, LATE_QUOTES, RESPONSES, WATCHLISTS
@@ -115,11 +116,25 @@ def _restate(args: Namespace) -> None:
     _deliver(late_quotes.restate_facts(warehouse, late), args)
 
 
+def _audit(args: Namespace) -> None:
+    """List the dates on which the stored facts are not those that the history gives."""
+    warehouse = _warehouse(args)
+    stored = warehouse.data_fact.read_between(first=args.since)
+    expected = History.of(warehouse).facts_since(args.since)
+    _deliver(audit_facts(stored, expected), args, order_by=["date"])
+
+
 def _compact(args: Namespace) -> None:
     """Build the quotes table, with one row per symbol and day, from a full-history CSV."""
     compaction.compact_snapshot(_warehouse(args), args.snapshot)
 
 
+def _merge(args: Namespace) -> None:
+    """Merge the late quotes into the quotes table."""
+    warehouse = _warehouse(args)
+    late_quotes.merge_late_quotes(warehouse, LATE_QUOTES.read(warehouse.spark, args.data))
+
+
 def _export(args: Namespace) -> None:
     """Write the full history as it stood after a run as CSV, into a new folder."""
     SNAPSHOT.writer(_warehouse(args).history_as_of(args.date)).save(args.snapshot)
@@ -205,7 +220,10 @@ def _parser() -> argparse.ArgumentParser:
     add("process", _process, stored, dated).add_argument("--data", help=data_help)
     add("backfill", _backfill, stored).add_argument("--data", help=data_help)
     add("restate", _restate, stored, raw, result)
+    audit = add("audit", _audit, stored, result)
+    audit.add_argument("--since", type=day, default=date.min, help="first date; all by default")
     add("compact", _compact, stored).add_argument("--snapshot", required=True, help=snapshot_help)
+    add("merge", _merge, stored, raw)
     export = add("export", _export, stored)
     export.add_argument("--snapshot", required=True, help=snapshot_help)
     export.add_argument("--date", type=day, default=date.max, help="the latest run by default")

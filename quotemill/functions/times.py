@@ -29,3 +29,8 @@ def span_start(moment: Column, minutes: int) -> Column:
 def seconds_between(earlier: Column, later: Column) -> Column:
     """Elapsed seconds with their fraction, negative if ``later`` comes first."""
     return (later - earlier).cast("decimal(18,6)").cast("double")
+
+
+def epoch_seconds(moment: Column) -> Column:
+    """Wall-clock seconds since the start of 1970."""
+    return seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), moment)

@@ -39,24 +39,29 @@ def bars(sessions: DataFrame) -> DataFrame:
 
 
 def bands(sessions: DataFrame) -> DataFrame:
-    """The medium average with a band of two standard deviations on either side."""
-    series = by_symbol()
-    frame = series.rowsBetween(-BAND_LENGTH, 0)
-    average, width = F.col(f"ma{BAND_LENGTH}"), BAND_DEVIATIONS * F.col("deviation")
-    # Measured from the first close, the deviation does not depend on the price level at all.
-    moved = F.col("close") - F.first("close").over(so_far(series))
+    """The medium average with a band of two standard deviations on either side.
+
+    Earlier closes are measured from the row's own. The deviation thus does not depend on the price
+    level at all, and loses no precision to a misprint outside its frame.
+    """
+    close, average = F.col("close"), F.col(f"ma{BAND_LENGTH}")
+    offsets = {
+        f"offset{back}": (F.lag(close, back).over(by_symbol()) - close).cast("double")
+        for back in range(1, BAND_LENGTH + 1)
+    }
+    mean = sum(map(F.col, offsets)) / (BAND_LENGTH + 1)
+    mean_square = sum(F.col(name) * F.col(name) for name in offsets) / (BAND_LENGTH + 1)
+    width = BAND_DEVIATIONS * F.col("deviation")
     return (
-        sessions.withColumns({"moved": moved, "row_no": F.row_number().over(series)})
+        sessions.withColumns(offsets)
+        .where(F.isnotnull(f"offset{BAND_LENGTH}"))
         .select(
             *QUOTE_KEY,
-            "close",
-            "row_no",
-            F.avg("close").over(frame).alias(f"ma{BAND_LENGTH}"),
-            F.stddev_pop("moved").over(frame).alias("deviation"),
+            close,
+            (close + mean).alias(f"ma{BAND_LENGTH}"),
+            F.sqrt(mean_square - mean * mean).alias("deviation"),
         )
-        .where(F.col("row_no") > BAND_LENGTH)
         .withColumns({"lower_band": average - width, "upper_band": average + width})
-        .drop("row_no")
     )
 
 

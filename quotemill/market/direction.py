@@ -4,6 +4,8 @@ Symbols are first reduced to one row per date. The windows that follow run over
 calendar bounds them.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -25,21 +27,21 @@ def daily_direction(quotes: DataFrame) -> DataFrame:
     return sides.select("date", "ma_length", above, below, share, "direction")
 
 
-def trend_spells(directions: DataFrame) -> DataFrame:
-    """The runs of dates with one direction among the rows of ``daily_direction``."""
-    per_average = Window.partitionBy("ma_length")
-    by_date = per_average.orderBy("date")
+def trend_spells(directions: DataFrame, key: Sequence[str] = ("ma_length",)) -> DataFrame:
+    """The runs of dates with one ``direction``, given one row per ``key`` and date."""
+    series = Window.partitionBy(*key)
+    by_date = series.orderBy("date")
     return (
         directions.withColumn("turned", F.col("direction") != F.lag("direction").over(by_date))
         .withColumn("spell", F.count_if("turned").over(so_far(by_date)))
-        .groupBy("ma_length", "spell")
+        .groupBy(*key, "spell")
         .agg(
             F.min("date").alias("start_date"),
             F.max("date").alias("end_date"),
             F.max("direction").alias("direction"),
             F.count("*").alias("sessions"),
         )
-        .withColumn("next_direction", F.lead("direction").over(per_average.orderBy("spell")))
+        .withColumn("next_direction", F.lead("direction").over(series.orderBy("spell")))
         .drop("spell")
     )
 

@@ -1,11 +1,14 @@
-"""Breadth and a price index for every watchlist, with the members that it had on each day."""
+"""Breadth, trend and a price index for every watchlist, with the members it had on each day."""
 
 from pyspark.sql import DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quotemill.functions.trend import direction_label
+from quotemill.market.direction import trend_spells
 from quotemill.operators.averages import averaged_trading_rows
 from quotemill.operators.history import load_quotes, load_sessions, returns_of, so_far
 from quotemill.operators.membership import per_list
+from quotemill.operators.reshape import one_row_each
 from quotemill.schemas import MA_LENGTHS, QUOTE_KEY
 from quotemill.sources.inputs import WATCHLISTS
 
@@ -28,6 +31,14 @@ def breadth_per_list(quotes: DataFrame, watchlists: DataFrame) -> DataFrame:
     )
 
 
+def direction_per_list(breadth: DataFrame) -> DataFrame:
+    """Per list, date and average, the direction that the rows of ``breadth_per_list`` indicate."""
+    above = F.col("above")
+    sides = one_row_each({"ma_length": n, "above": F.col(f"above_ma{n}")} for n in MA_LENGTHS)
+    counts = breadth.select("list_id", "date", "quoted", sides)
+    return counts.withColumn("direction", direction_label(above, F.col("quoted") - above))
+
+
 def index_per_list(sessions: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Per list and date, the members' mean growth and the equal-weight index that it chains to."""
     returns = returns_of(sessions).select(*QUOTE_KEY, "daily_return")
@@ -44,6 +55,12 @@ def watchlist_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     return breadth_per_list(load_quotes(spark, data_dir), WATCHLISTS.read(spark, data_dir))
 
 
+def watchlist_trend_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Date every watchlist's own uptrends and downtrends, for those who trade that list alone."""
+    directions = direction_per_list(watchlist_breadth(spark, data_dir))
+    return trend_spells(directions, ["list_id", "ma_length"])
+
+
 def watchlist_index(spark: SparkSession, data_dir: str) -> DataFrame:
     """An equal-weight price index for every watchlist, following its changes of membership."""
     return index_per_list(load_sessions(spark, data_dir), WATCHLISTS.read(spark, data_dir))

@@ -32,18 +32,18 @@ def land_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Gather the many small files delivered for each day into that day's drop folder.
 
     Fields are put into the usual column order and otherwise left for the daily job to judge.
-    Malformed lines have no columns to order, so they go to quarantine here. A day's folder is
+    Lines that cannot be written back in that order go to quarantine here. A day's folder is
     replaced, so ``deliveries`` must hold all files of the days that it covers.
     """
     days = distinct_dates(deliveries, "folder_date")
     lines = drops.delivered_lines(deliveries)
-    is_malformed = F.col("status").eqNullSafe(drops.MALFORMED)
-    ordered = lines.where(~is_malformed).select("folder_date", "text.*")
-    malformed = drops.rejected_lines(lines.where(is_malformed))
+    is_writable = F.isnull("status") | (F.col("status") == drops.HEADER)
+    ordered = lines.where(is_writable).select("folder_date", "text.*")
+    unwritable = drops.rejected_lines(lines.where(~is_writable))
     together(
         warehouse.spark,
         lambda: warehouse.delivered.replace(days, ordered, "folder_date"),
-        lambda: warehouse.reject_by_day("deliveries", days, malformed, "folder_date"),
+        lambda: warehouse.reject_by_day("deliveries", days, unwritable, "folder_date"),
     )
 
 

@@ -28,7 +28,7 @@ QUOTE_VERSION = (
 )
 
 
-def merge_late_quotes(warehouse: Warehouse, late_quotes: DataFrame, scope: str) -> None:
+def merge_late_quotes(warehouse: Warehouse, late_quotes: DataFrame, scope: str = "merge") -> None:
     """Merge late quotes into the ``quotes`` table, rewriting only the partitions that they touch.
 
     Invalid ones are quarantined under ``scope``. Merging the same quotes again changes nothing.
@@ -48,6 +48,7 @@ def restate_facts(warehouse: Warehouse, late_quotes: DataFrame) -> DataFrame:
     The corrections are recorded first, so that later daily runs start from the corrected past.
     Only corrected symbols are enriched again, and compared from their earliest correction on.
     """
+    warehouse.reject("late_quotes", "restatement", rejected_late_quotes(late_quotes))
     corrections = materialize(newest_corrections(late_quotes))
     warehouse.corrections.rewrite(
         warehouse.corrections.partitions_of(corrections),
@@ -129,7 +130,7 @@ def warehouse_with_quotes(spark: SparkSession, data_dir: str) -> Warehouse:
 def upsert_late_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the late quotes into the stored history; return all of it, with each row's outcome."""
     warehouse = warehouse_with_quotes(spark, data_dir)
-    merge_late_quotes(warehouse, LATE_QUOTES.read(spark, data_dir), scope="all")
+    merge_late_quotes(warehouse, LATE_QUOTES.read(spark, data_dir))
     return warehouse.quotes.read().select(*column_names(QUOTE), "outcome")
 
 

@@ -93,6 +93,35 @@ def changes_by_calendar(quotes: DataFrame) -> DataFrame:
     )
 
 
+def measure_base_drift(quotes: DataFrame) -> DataFrame:
+    """Per date and horizon, the fact rows whose base is older than the horizon's number of days.
+
+    Rows with too short a history take their symbol's first close instead, and are not ``compared``.
+    """
+    extra_days = {
+        f"extra_{horizon}": F.datediff("date", F.lag("date", rows).over(by_symbol())) - rows
+        for horizon, rows in CHANGE_HORIZONS.items()
+    }
+    drifts = (
+        F.struct(
+            F.lit(horizon).alias("horizon"),
+            F.count(extra).alias("compared"),
+            F.count_if(F.col(extra) > 0).alias("shifted"),
+            F.avg(extra).alias("mean_extra_days"),
+            F.max(extra).alias("max_extra_days"),
+        )
+        for horizon, extra in zip(CHANGE_HORIZONS, extra_days, strict=True)
+    )
+    return (
+        quotes.withColumns(extra_days)
+        .where(is_trading())
+        .groupBy("date")
+        .agg(F.array(*drifts).alias("drifts"))
+        .select("date", F.inline("drifts"))
+        .where(F.col("compared") > 0)
+    )
+
+
 def missing_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """List each symbol's missing days, and tell crawl outages from gaps of its own."""
     return find_gaps(HISTORY.read(spark, data_dir))
@@ -109,3 +138,8 @@ def fill_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def calendar_price_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Price changes whose base is not shifted by missing days."""
     return changes_by_calendar(load_quotes(spark, data_dir))
+
+
+def change_base_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many stored price changes reach back further than their name says, and how far."""
+    return measure_base_drift(load_quotes(spark, data_dir))

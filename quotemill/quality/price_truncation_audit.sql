@@ -2,7 +2,8 @@ WITH
 -- include board_entries,
 scaled AS (
     SELECT symbol, date, close AS stored_close,
-           trunc(price::DECIMAL(34, 18) * 1000::DECIMAL(4, 0))::BIGINT AS exact_close
+           trunc(regexp_extract(price, '[0-9]+(\.[0-9]{1,18})?')::DECIMAL(34, 18)
+                 * 1000::DECIMAL(4, 0))::BIGINT AS exact_close
     FROM board_quotes
 )
 SELECT exact_close, stored_close, count(*) AS quotes, count(DISTINCT symbol) AS symbols,

@@ -17,16 +17,16 @@ PROCESSED_HEADER = (
     "Price_change_in_month,Price_change_in_6mongth,Price_change_in_year"
 )
 
-# A file with quoted line breaks cannot be split, so files are kept to one task's worth.
-ROWS_PER_FILE = 2_000_000
+# Code points that Unicode keeps out of exchanged text. The first is for options that cannot be
+# switched off. The others stand in for line breaks in a symbol: a file in which every line is a row
+# can be read in splits, whereas one with quoted line breaks would fall to a single task.
+_NONCHARACTER = "\ufdd0"
+_LINE_BREAKS, _STAND_INS = "\n\r", "\ufdd1\ufdd2"
 
 _UNTRIMMED = {"header": True, "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 
-# Any text survives this dialect, and an empty string stays apart from a null.
-QUOTED = {**_UNTRIMMED, "escape": '"', "multiLine": True}
-
-# A code point that Unicode keeps out of exchanged text, for options that cannot be switched off.
-_NONCHARACTER = chr(0xFDD0)
+# Commas and quotation marks survive this dialect, and an empty string stays apart from a null.
+QUOTED = {**_UNTRIMMED, "escape": '"'}
 
 # What crawlers deliver: fields are split at commas and a quotation mark means nothing.
 UNQUOTED = {**_UNTRIMMED, "quote": _NONCHARACTER, "emptyValue": "", "lineSep": "\r\n"}
@@ -49,14 +49,14 @@ class CsvFormat:
         reader = spark.read.schema(self.schema.replace("bigint", "string"))
         # An empty field is null anyway; the default marker would also null a quoted empty string.
         rows = reader.options(**self.options, nullValue=_NONCHARACTER).csv(paths)
-        return rows.withColumns(numbers)
+        return rows.withColumns({**numbers, "symbol": with_line_breaks(F.col("symbol"))})
 
     def writer(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrameWriter:
         """A writer of the schema's columns under the header's names."""
-        columns = rows.select(*schemas.column_names(self.schema), *partition_by)
+        unbroken = rows.withColumn("symbol", _swap(F.col("symbol"), _LINE_BREAKS, _STAND_INS))
+        columns = unbroken.select(*schemas.column_names(self.schema), *partition_by)
         named = columns.toDF(*self.header.split(","), *partition_by)
-        writer = named.write.format("csv").options(**self.options, maxRecordsPerFile=ROWS_PER_FILE)
-        return writer.partitionBy(*partition_by)
+        return named.write.format("csv").options(**self.options).partitionBy(*partition_by)
 
 
 def whole_number(text: Column) -> Column:
@@ -65,6 +65,17 @@ def whole_number(text: Column) -> Column:
     return digits.try_cast("bigint")
 
 
+def with_line_breaks(symbol: Column) -> Column:
+    """A symbol read from CSV as it was before it was written."""
+    return _swap(symbol, _STAND_INS, _LINE_BREAKS)
+
+
+def _swap(text: Column, old: str, new: str) -> Column:
+    for before, after in zip(old, new, strict=True):
+        text = F.replace(text, F.lit(before), F.lit(after))
+    return text
+
+
 EXTRACTED_DROP = CsvFormat(
     DROP_HEADER, "symbol string, close bigint, volume bigint, date date", QUOTED
 )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.execution import computed_once, on_all_cores
 from quotemill.operators.lookup import broadcast_if_small
-from quotemill.sources.csv_formats import DROP_HEADER, UNQUOTED, whole_number
+from quotemill.sources.csv_formats import DROP_HEADER, UNQUOTED, whole_number, with_line_breaks
 from quotemill.sources.day_folders import folder_date, path_from_year
 
 DROP_COLUMNS = DROP_HEADER.split(",")
@@ -54,7 +54,7 @@ def read_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
     """
     dialect = {**UNQUOTED, "lineSep": "\n", "columnNameOfCorruptRecord": "misfit"}
     records = spark.read.schema(LINE_SCHEMA).options(**dialect).csv(folders)
-    four = (F.col("first"), F.col("second"), F.col("third"), _without_cr(F.col("fourth")))
+    four = with_line_breaks(F.col("first")), "second", "third", _without_cr(F.col("fourth"))
     fields = F.coalesce(
         F.split(_without_cr(F.col("misfit")), ","),
         F.array(*(F.coalesce(field, F.lit("")) for field in four)),
@@ -128,7 +128,9 @@ def _name_fields(lines: DataFrame) -> DataFrame:
     """Add the fields by name as ``text``, and a ``status`` where a line's shape decides it."""
     names, fields = F.col("names"), F.col("fields")
     is_misshapen = ~F.col("header_known") | (F.size(fields) != len(DROP_COLUMNS))
-    status = F.when(fields == names, HEADER).when(is_misshapen, MALFORMED)
+    # Left by a file cut off inside a CRLF. Written out again, this CR would pass for a line's end.
+    ends_in_cr = named_field(names, fields, DROP_COLUMNS[-1]).endswith("\r")
+    status = F.when(fields == names, HEADER).when(is_misshapen, MALFORMED).when(ends_in_cr, INVALID)
     text = F.struct(*(named_field(names, fields, name).alias(name) for name in DROP_COLUMNS))
     return (
         lines.withColumn("status", computed_once(status))

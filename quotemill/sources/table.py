@@ -21,6 +21,9 @@ from quotemill.sources.files import Files
 
 Change = Callable[[DataFrame], DataFrame]
 
+# A change of at most this many partitions is not worth a shuffle: each task writes into them all.
+_FILES_PER_TASK = 8
+
 
 class Table:
     """Files in ``<path>/<folder_key>=<partition>``; the SQL ``partition_by`` places a row.
@@ -109,7 +112,7 @@ class Table:
         if not partitions or self._files.exists(self._applied_note(change_id)):
             return
         rows = change(self.read(partitions))
-        if regroup and len(partitions) > 1:
+        if regroup and len(partitions) > _FILES_PER_TASK:
             rows = self._regrouped(rows)
         with self._files.staging(self.path) as folder:
             staged = f"{folder}/rows"

@@ -2,6 +2,7 @@
 
 from collections.abc import Collection
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,6 +17,9 @@ from quotemill.sources.table import DatedTable, Table
 # The run date under which the history that a warehouse starts from is stored.
 OPENING = date.min
 
+# The kinds of input that can end up in quarantine.
+REJECTS = ("board", "deliveries", "drops", "history", "late_quotes", "ticks")
+
 # Below this many rows a day, daily partitions would mean many small files.
 _ROWS_FOR_DAILY_PARTITIONS = 1_000_000
 
@@ -72,6 +76,8 @@ class Warehouse:
         for name, table in tables.items():
             table.read().createOrReplaceTempView(name)
         self.history_as_of().createOrReplaceTempView("history")
+        rejects = (self.quarantine(kind).read().withColumn("kind", F.lit(kind)) for kind in REJECTS)
+        reduce(DataFrame.union, rejects).createOrReplaceTempView("quarantine")
 
     def quarantine(self, kind: str) -> Table:
         """Rejected input of one kind, partitioned by the day, batch or job that rejected it."""

@@ -6,14 +6,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.times import span_start
-from quotemill.operators.history import before_now, distinct_dates
+from quotemill.operators.history import before_now
 from quotemill.operators.ticks import TICK_ORDER, last_tick_per, rejected_ticks, usable_ticks
 from quotemill.schemas import QUOTE_KEY, column_names
 from quotemill.sources.inputs import TICKS
 from quotemill.sources.table import Table
 from quotemill.sources.warehouse import Warehouse, new_warehouse
 from quotemill.streaming.job import StreamJob
-from quotemill.streaming.state import TickLog
+from quotemill.streaming.state import TickLog, arrival_second
 
 BAR_MINUTES = 5
 LATE_AFTER = timedelta(seconds=60)
@@ -69,10 +69,10 @@ class TickBars(StreamJob):
     def absorb(self, batch: DataFrame, batch_id: str) -> None:
         is_late = F.col("received_at") - F.col("quoted_at") > F.lit(LATE_AFTER)
         ticks = usable_ticks(batch).select(
-            *QUOTE_KEY, *TICK_ORDER, "last_price", is_late.alias("is_late")
+            *QUOTE_KEY, *TICK_ORDER, arrival_second(), "last_price", is_late.alias("is_late")
         )
-        days = distinct_dates(ticks)
-        one_tick_bars = self._log.first_deliveries(ticks, days, batch_id).select(
+        days, fresh = self._log.first_deliveries(ticks, batch_id)
+        one_tick_bars = fresh.select(
             "symbol",
             span_start(F.col("quoted_at"), BAR_MINUTES).alias("bar_start"),
             *(F.col("last_price").alias(name) for name in ("open", "high", "low", "close")),
@@ -103,14 +103,13 @@ class FeedActivity(StreamJob):
         self._log = TickLog(warehouse, self.name)
 
     def absorb(self, batch: DataFrame, batch_id: str) -> None:
-        ticks = usable_ticks(batch).select(*QUOTE_KEY, *TICK_ORDER)
-        days = distinct_dates(ticks)
+        ticks = usable_ticks(batch).select(*QUOTE_KEY, *TICK_ORDER, arrival_second())
+        days, fresh = self._log.first_deliveries(ticks, batch_id)
         if not days:
             return
         # Ticks within one pause-long span always share a spell, so they are combined first.
         spans = (
-            self._log.first_deliveries(ticks, days, batch_id)
-            .groupBy("symbol", span_start(F.col("quoted_at"), PAUSE_MINUTES))
+            fresh.groupBy("symbol", span_start(F.col("quoted_at"), PAUSE_MINUTES))
             .agg(
                 F.min("quoted_at").alias("started_at"),
                 F.max("quoted_at").alias("ended_at"),

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.functions.times import seconds_between
+from quotemill.functions.times import epoch_seconds
 from quotemill.sources.files import Files
 from quotemill.sources.inputs import Input
 from quotemill.sources.warehouse import Warehouse
@@ -80,6 +80,6 @@ class StreamJob(ABC):
 
 def _wave(recorded: DataFrame, arrival: str, waves: int) -> Column:
     """In which of ``waves`` equal stretches of the recording a row arrived."""
-    second = seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), F.col(arrival))
+    second = epoch_seconds(F.col(arrival))
     first, last = recorded.agg(F.min(second), F.max(second)).first()
     return F.floor((second - first) * waves / (F.lit(last) - first + 1))

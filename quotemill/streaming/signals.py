@@ -15,7 +15,7 @@ from quotemill.sources.inputs import TICKS
 from quotemill.sources.scratch import materialize
 from quotemill.sources.warehouse import Warehouse, new_warehouse
 from quotemill.streaming.job import StreamJob
-from quotemill.streaming.state import DailyBaselines, TickLog
+from quotemill.streaming.state import DailyBaselines, TickLog, arrival_second
 
 ALERT_PERCENT = 5
 
@@ -89,18 +89,19 @@ class PriceAlerts(SignalJob):
         )
 
     def absorb(self, batch: DataFrame, batch_id: str) -> None:
-        ticks = usable_ticks(batch).select(*QUOTE_KEY, *TICK_ORDER, "price")
-        days = distinct_dates(ticks)
+        ticks = usable_ticks(batch).select(*QUOTE_KEY, *TICK_ORDER, arrival_second(), "price")
+        bases = self._bases.on(distinct_dates(ticks))
         price, base = F.col("price"), F.col("base")
         side = F.when(margin_over(price, base, 100 + ALERT_PERCENT) >= 0, "up").when(
             margin_over(price, base, 100 - ALERT_PERCENT) <= 0, "down"
         )
-        compared = spread_join(ticks, self._bases.on(days), QUOTE_KEY).withColumn("side", side)
+        compared = spread_join(ticks, bases, QUOTE_KEY).withColumn("side", side)
         breaches = materialize(compared.where(F.isnotnull("side")))
+        days, fresh = self._log.first_deliveries(breaches, batch_id)
         one_tick_alerts = (
-            self._log.first_deliveries(breaches, days, batch_id)
-            .withColumnsRenamed({"quoted_at": "first_at", "tick_id": "first_id"})
+            fresh.withColumnsRenamed({"quoted_at": "first_at", "tick_id": "first_id"})
             .withColumn("breaches", F.lit(1))
+            .drop("arrival_second")
         )
         self.table.rewrite(
             self.table.partitions_for(days),

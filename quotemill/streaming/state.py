@@ -3,19 +3,27 @@
 from collections.abc import Callable, Collection
 from datetime import date
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.times import epoch_seconds
 from quotemill.operators.history import latest_before
+from quotemill.operators.lookup import Lookup
 from quotemill.sources.files import Files
 from quotemill.sources.table import DatedTable
 from quotemill.sources.warehouse import Warehouse
 
 
+def arrival_second() -> Column:
+    """When a tick first arrived, as a plain number, by which a Parquet scan can skip files."""
+    return epoch_seconds(F.col("received_at")).cast("bigint").alias("arrival_second")
+
+
 class TickLog:
     """The ticks that a job has counted, by date and batch, so that none is counted twice.
 
-    A redelivery repeats the whole row and so has the same date: only a batch's own dates are read.
+    A redelivery repeats the whole row, with its date and the time of its first arrival. So a batch
+    reads only its own dates, and of these only the files that reach past its earliest arrival.
     """
 
     def __init__(self, warehouse: Warehouse, name: str):
@@ -23,21 +31,23 @@ class TickLog:
         self._path = f"{warehouse.root}/tick_logs/{name}"
         self._files = Files(self._spark, self._path)
 
-    def first_deliveries(
-        self, ticks: DataFrame, days: Collection[date], batch_id: str
-    ) -> DataFrame:
-        """Log and return, once each, the ticks that no other batch has brought.
+    def first_deliveries(self, ticks: DataFrame, batch_id: str) -> tuple[list[date], DataFrame]:
+        """The dates in ``ticks`` and, once each, those of them that no other batch has brought.
 
-        ``days`` are the dates in ``ticks``. A repeated batch gets the same answer.
+        These are logged, so ``ticks`` must have the column ``arrival_second()``. A repeated batch
+        gets the same answer.
         """
+        arrivals = dict(ticks.groupBy("date").agg(F.min("arrival_second")).collect())
+        days, earliest = sorted(arrivals), min(arrivals.values(), default=None)
+        may_recur = (F.col("batch") != batch_id) & (F.col("arrival_second") >= earliest)
+        earlier = self._read(ticks, days).where(may_recur).select("tick_id")
         fresh = ticks.distinct()
-        earlier = self._read(ticks, days).where(F.col("batch") != batch_id)
-        # Narrowing the log to this batch's ids first spares it a shuffle when the batch is small.
-        known = earlier.select("tick_id").join(fresh, "tick_id", "semi")
-        writer = fresh.join(known, "tick_id", "anti").withColumn("batch", F.lit(batch_id)).write
-        writer.partitionBy("date", "batch").option("partitionOverwriteMode", "dynamic")
-        writer.mode("overwrite").parquet(self._path)
-        return self._read(ticks, days).where(F.col("batch") == batch_id).drop("batch")
+        if not earlier.isEmpty():
+            repeated = earlier.join(ticks.select("tick_id").distinct(), "tick_id")
+            fresh = fresh.join(Lookup.of(repeated, ["tick_id"]).rows, "tick_id", "anti")
+        writer = fresh.withColumn("batch", F.lit(batch_id)).write.partitionBy("date", "batch")
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self._path)
+        return days, self._read(ticks, days).where(F.col("batch") == batch_id).drop("batch")
 
     def _read(self, like: DataFrame, days: Collection[date]) -> DataFrame:
         logged = like.withColumn("batch", F.lit(""))

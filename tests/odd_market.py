@@ -111,6 +111,7 @@ def _files() -> list[tuple]:
         (2, 2, f"Volume,Date,Symbol,Close\r\n9,{day(2)},AAA,19000\r\n{USUAL}\r\n9,{day(2)},BB"),
         (3, 3, ""),
         (3, 3, USUAL),
+        (3, 3, usual(3, "\r\n")[:-1]),
         (3, 3, f"\n{USUAL}\nAAA,1,1,{day(3)}\n"),
         (3, 3, f"Symbol,Close,Close,Date\nAAA,1,x,{day(3)}\n"),
         (3, 3, f"symbol,close,volume,date\nAAA,1,1,{day(3)}\n"),

@@ -1,4 +1,4 @@
-"""The command line, through the life of a small warehouse."""
+"""The command line, through the life of a small warehouse. All input is made up for the test."""
 
 from pathlib import Path
 
@@ -21,12 +21,12 @@ def test_an_unknown_query_is_refused_before_spark_starts():
         main(["query", "no_such_query", "--data", "anywhere"])
 
 
-def test_from_a_csv_history_to_the_reports(spark, tmp_path, capsys):
+def test_from_a_csv_history_to_the_reports(spark, tmp_path, tmp_path_factory, capsys):
     def run(command, *options):
         return main([command, "--warehouse", str(tmp_path / "warehouse"), *map(str, options)])
 
     def result_of(command, *options):
-        output = tmp_path / command
+        output = tmp_path_factory.mktemp(command) / "result"
         assert run(command, "--output", output, *options) == 0
         return sorted(tuple(row.values()) for row in pq.read_table(output).to_pylist())
 
@@ -44,14 +44,16 @@ def test_from_a_csv_history_to_the_reports(spark, tmp_path, capsys):
     )
     crawled = Path(tmp_path, "warehouse/drops/delivered/2024/1/3")
     crawled.mkdir(parents=True)
-    (crawled / "crawl.csv").write_text(f"Close,Symbol,Volume,Date\n3000,A,5,{day(2)}\n")
+    (crawled / "crawl.csv").write_text(f"Close,Symbol,Volume,Date\n3000,A,5,{day(2)}\n30")
 
     assert run("open", "--snapshot", snapshot) == 0
+    assert result_of("audit") == [(day(0), 2, 2, 0, 0, 0, 0)]
     assert run("backfill") == 0
     assert run("daily", "--data", data, "--date", day(1)) == 0
     assert run("process", "--date", day(2)) == 0
     assert run("daily", "--data", data, "--date", day(5)) == BOARD_SILENT
     assert [row[:3] for row in result_of("restate", "--data", data)] == [("B", day(2), 125)]
+    assert result_of("audit") == []
 
     assert result_of("changes")[:2] == [
         ("day", "A", day(2), 50.0, 1, "green"),
@@ -65,3 +67,6 @@ def test_from_a_csv_history_to_the_reports(spark, tmp_path, capsys):
     assert run("export", "--snapshot", tmp_path / "export", "--date", day(1)) == 0
     assert run("compact", "--snapshot", tmp_path / "export") == 0
     assert result_of("sql", "SELECT count(*) AS n, max(date) AS last FROM quotes") == [(4, day(1))]
+    assert run("merge", "--data", data) == 0
+    assert result_of("sql", "SELECT close FROM quotes WHERE outcome = 'inserted'") == [(125,)]
+    assert result_of("sql", "SELECT kind, record FROM quarantine") == [("drops", "30")]

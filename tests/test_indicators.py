@@ -2,9 +2,12 @@
 
 from fractions import Fraction
 from itertools import pairwise
+from statistics import pstdev
+
+import pytest
 
 from quotemill import schemas
-from quotemill.indicators import oscillators, trades
+from quotemill.indicators import oscillators, ranges, trades
 from tests.builders import daily_rows, day, frame
 from tests.compare import as_tuples, assert_has_rows, sessions_by_symbol
 
@@ -91,3 +94,10 @@ def test_a_move_of_exactly_ten_percent_confirms_a_swing(spark):
         ("A", day(0), "peak", 100, day(3)),
         ("A", day(3), "trough", 90, day(5)),
     ]
+
+
+def test_a_misprint_costs_the_bands_after_it_no_precision(spark):
+    closes = [10**15, *range(100, 121), *[7] * 21]
+    found = as_tuples(ranges.bands(frame(spark, schemas.QUOTE, daily_rows("A", closes))))
+    deviations = [pstdev(closes[end - 21 : end]) for end in range(21, len(closes) + 1)]
+    assert [row[4] for row in found] == pytest.approx(deviations, rel=1e-12, abs=0)

@@ -13,6 +13,7 @@ from quotemill.plans import compaction, daily, intake, late_quotes, loading, pro
 from quotemill.plans.current import current_quotes
 from quotemill.sources.csv_formats import DROP_HEADER, PROCESSED_HEADER, SNAPSHOT
 from quotemill.sources.warehouse import Warehouse
+from quotemill.streaming.quotes import DailyFacts
 from tests.builders import board_body, daily_rows, day, frame, moment
 from tests.compare import as_tuples, assert_same_rows
 
@@ -144,6 +145,14 @@ def test_delivered_files_are_tagged_by_folder_and_their_faults_quarantined(spark
     assert reasons(opened, "drops") == ["header", "invalid"]
 
 
+def test_a_run_keeps_the_drops_that_the_stream_has_added(spark, opened, responses):
+    file = (1, 1, day(FRIDAY), moment(FRIDAY), f"{DROP_HEADER}\nB,250,9,{day(FRIDAY)}")
+    DailyFacts(opened).absorb(frame(spark, schemas.DAILY_FILES, [file]), "first")
+    daily.run_day(opened, responses, day(FRIDAY))
+    closes = as_tuples(opened.data_fact.read().select("symbol", "close"))
+    assert closes == [("A", 1_400), ("B", 250)]
+
+
 def test_loading_a_date_again_replaces_only_its_facts(opened):
     processing.write_processed(opened, [day(2), day(3)], as_of=day(3))
     loading.load_processed(opened, [day(2), day(3)])

@@ -81,7 +81,8 @@ def test_each_symbol_is_in_the_cluster_nearest_to_it(spark, data_dir):
     traits = run_sql(
         f"""WITH {sql_for("sessions")}
         SELECT symbol, avg(abs(daily_return)) AS mean_move,
-               avg((daily_return > 0)::INT) AS up_share, avg(ln(1 + greatest(volume, 0))) AS liquidity
+               avg((daily_return > 0)::INT) AS up_share,
+               avg(ln(1 + greatest(volume, 0))) AS liquidity
         FROM sessions WHERE daily_return IS NOT NULL GROUP BY 1 HAVING count(*) >= 60""",
         data_dir,
     )

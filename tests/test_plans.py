@@ -30,6 +30,7 @@ SHUFFLES = {
     "trailing_stop_trades": 1,
     "volatility_bands": 1,
     "volume_spikes": 1,
+    "change_base_drift": 2,
     "market_direction": 2,
     "new_highs_lows": 2,
     "top_movers_by_session": 2,

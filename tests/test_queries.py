@@ -1,10 +1,15 @@
 """Every query against the SQL that states its result, and on tables without any row."""
 
+from inspect import getdoc
+from pathlib import Path
+
 import pytest
 
 from quotemill.catalog import all_queries, has_sql, sql_for
 from tests.compare import assert_same_rows, run_sql, selected_cases, started_queries
 
+GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
+
 
 @pytest.fixture(scope="module")
 def results(request, spark, datasets):
@@ -25,3 +30,11 @@ def test_query_matches_its_sql(results, datasets, name, dataset):
 @pytest.mark.parametrize("name", all_queries())
 def test_query_finds_nothing_in_empty_tables(results, datasets, name, dataset):
     assert results[name, datasets[dataset]].result().num_rows == 0
+
+
+@pytest.mark.parametrize("dataset", ["empty"])
+@pytest.mark.parametrize("name", all_queries())
+def test_the_guide_gives_each_querys_purpose_and_columns(results, datasets, name, dataset):
+    columns = ", ".join(results[name, datasets[dataset]].result().column_names)
+    entry = f"| `{name}` | {getdoc(all_queries()[name])} | {columns} |"
+    assert entry in GUIDE.read_text(encoding="utf-8").splitlines()

@@ -1,6 +1,7 @@
 """Reading board responses and CSV files. The corrupted inputs here are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from quotemill import schemas
 from quotemill.sources import board, drops
@@ -75,6 +76,18 @@ def test_any_history_survives_a_csv_snapshot(spark, tmp_path):
     assert as_tuples(SNAPSHOT.read(spark, [str(tmp_path / "snapshot")])) == as_tuples(history)
 
 
+def test_a_large_snapshot_is_read_in_splits(spark, tmp_path):
+    snapshot = tmp_path / "history.csv"
+    lines = [SNAPSHOT.header, *(f"A,{day(0)},{close},1,No" for close in range(2_000))]
+    snapshot.write_text("\n".join(lines))
+    small_splits = spark.newSession()
+    small_splits.conf.set("spark.sql.files.maxPartitionBytes", 4_000)
+    history = SNAPSHOT.read(small_splits, [str(snapshot)])
+    closes, tasks = zip(*as_tuples(history.select("close", F.spark_partition_id())), strict=True)
+    assert closes == tuple(range(2_000))
+    assert len(set(tasks)) > 1
+
+
 def test_processed_files_load_by_position_whatever_their_header(spark, tmp_path):
     file = tmp_path / "processed.csv"
     file.write_text(f"a,b,c,d,e,f,g,h,i,j,k,l\nA,{day(0)},81000.0,,1.5,,3,0.25,,,,-4\n")
