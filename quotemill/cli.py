@@ -17,6 +17,7 @@ from quotemill.plans import compaction, daily, intake, late_quotes, loading, pro
 from quotemill.plans.current import History, current_quotes
 from quotemill.quality.fact_checks import audit_facts
 from quotemill.session import build_session
+from quotemill.sources.board import read_saved_responses
 from quotemill.sources.csv_formats import SNAPSHOT
 from quotemill.sources.inputs import DELIVERIES, HISTORY, LATE_QUOTES, RESPONSES, WATCHLISTS
 from quotemill.sources.warehouse import Warehouse
@@ -26,6 +27,7 @@ from quotemill.streaming.quotes import BoardIngest, DailyFacts, LateQuoteMerge
 from quotemill.streaming.signals import LiveBreadth, PriceAlerts
 
 # The exit status of a daily run whose date had no successful response, for a scheduler to alert on.
+# Such a run is not recorded as finished, so a later catch-up makes it again.
 BOARD_SILENT = 3
 
 STREAMS = {
@@ -76,20 +78,21 @@ def _open(args: Namespace) -> None:
 
 def _daily(args: Namespace) -> int:
     """Make one day's run, from the board's responses to the fact table."""
-    responses = RESPONSES.read(_session(args), args.data)
-    report = daily.run_day(_warehouse(args), responses, args.date, args.since)
-    return 0 if report.board_answered else BOARD_SILENT
+    warehouse, responses = _warehouse(args), _responses(args)
+    if not daily.run_day(warehouse, responses, args.date, args.since).board_answered:
+        return BOARD_SILENT
+    daily.record_runs(warehouse, responses, [args.date])
+    return 0
 
 
 def _catch_up(args: Namespace) -> None:
     """Make all runs of a date range that are not finished yet."""
-    responses = RESPONSES.read(_session(args), args.data)
-    daily.catch_up(_warehouse(args), responses, args.first, args.last)
+    daily.catch_up(_warehouse(args), _responses(args), args.first, args.last)
 
 
 def _process(args: Namespace) -> None:
     """Make one day's run from CSV drops, landing those of the files table first if it is given."""
-    warehouse = _warehouse(args)
+    warehouse = _warehouse(args, args.drops)
     since = args.since or processing.first_open_day(warehouse, args.date)
     if args.data:
         is_due = F.col("folder_date").between(date_literal(since), date_literal(args.date))
@@ -168,8 +171,14 @@ def _session(args: Namespace) -> SparkSession:
     return build_session(f"quotemill {args.command}")
 
 
-def _warehouse(args: Namespace) -> Warehouse:
-    return Warehouse(_session(args), args.warehouse, args.period)
+def _warehouse(args: Namespace, drops: str | None = None) -> Warehouse:
+    return Warehouse(_session(args), args.warehouse, args.period, drops)
+
+
+def _responses(args: Namespace) -> DataFrame:
+    if args.responses:
+        return read_saved_responses(_session(args), args.responses)
+    return RESPONSES.read(_session(args), args.data)
 
 
 def _deliver(rows: DataFrame, args: Namespace, order_by: Sequence[str] = ()) -> None:
@@ -192,6 +201,10 @@ def _parser() -> argparse.ArgumentParser:
     )
     raw = argparse.ArgumentParser(add_help=False)
     raw.add_argument("--data", required=True, help=data_help)
+    answered = argparse.ArgumentParser(add_help=False)
+    answers = answered.add_mutually_exclusive_group(required=True)
+    answers.add_argument("--data", help=data_help)
+    answers.add_argument("--responses", help="root of year/month/day folders of saved JSON bodies")
     dated = argparse.ArgumentParser(add_help=False)
     dated.add_argument("--date", type=day, default=date.today(), help="run date; today by default")
     dated.add_argument("--since", type=day, help="read input again from this day on")
@@ -213,11 +226,13 @@ def _parser() -> argparse.ArgumentParser:
     source = add("open", _open, stored).add_mutually_exclusive_group(required=True)
     source.add_argument("--snapshot", help=snapshot_help)
     source.add_argument("--data", help=data_help)
-    add("daily", _daily, stored, raw, dated)
-    catch_up = add("catch-up", _catch_up, stored, raw)
+    add("daily", _daily, stored, answered, dated)
+    catch_up = add("catch-up", _catch_up, stored, answered)
     catch_up.add_argument("--first", type=day, required=True)
     catch_up.add_argument("--last", type=day, required=True)
-    add("process", _process, stored, dated).add_argument("--data", help=data_help)
+    delivered = add("process", _process, stored, dated).add_mutually_exclusive_group()
+    delivered.add_argument("--data", help=data_help)
+    delivered.add_argument("--drops", help="root of year/month/day folders of CSV files to read")
     add("backfill", _backfill, stored).add_argument("--data", help=data_help)
     add("restate", _restate, stored, raw, result)
     audit = add("audit", _audit, stored, result)

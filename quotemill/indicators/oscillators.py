@@ -1,11 +1,12 @@
 """Indicators built on exponential smoothing.
 
 Each value depends on the one before, which no window function can express, so the smoothing runs
-vectorised inside the task that already holds the symbol's sessions.
+inside the task that already holds the symbol's sessions.
 """
 
+from itertools import accumulate
+
 import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,12 +42,13 @@ def convergence_divergence(sessions: DataFrame) -> DataFrame:
 
 def _smooth(values: np.ndarray, weight: float) -> np.ndarray:
     """Start at the first value, and move towards each later one by ``weight``."""
-    return pd.Series(values, dtype=float).ewm(alpha=weight, adjust=False).mean().to_numpy()
+    levels = accumulate(values.tolist(), lambda level, value: level + weight * (value - level))
+    return np.fromiter(levels, float)
 
 
 def _smooth_gains_and_losses(dates: np.ndarray, closes: np.ndarray) -> Columns:
     if len(closes) <= RSI_LENGTH:
-        return {"date": [], "avg_gain": [], "avg_loss": []}
+        return {"date": dates[:0], "avg_gain": np.empty(0), "avg_loss": np.empty(0)}
 
     def average(moves: np.ndarray) -> np.ndarray:
         seeded = np.append(moves[:RSI_LENGTH].mean(), moves[RSI_LENGTH:])

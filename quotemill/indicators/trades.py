@@ -36,9 +36,11 @@ def find_trades(sessions: DataFrame) -> DataFrame:
     trades = walk_symbols(
         signals,
         _walk_trades,
-        "entry_date date, entry_close bigint, exit_date date, exit_close bigint",
+        "entry_date date, entry_close bigint, exit_date date, exit_close bigint, is_sold boolean",
     )
-    return trades.withColumn("growth", F.col("exit_close") / F.col("entry_close"))
+    sales = {name: F.when(F.col("is_sold"), F.col(name)) for name in ("exit_date", "exit_close")}
+    growth = F.col("exit_close") / F.col("entry_close")
+    return trades.withColumns(sales).withColumn("growth", growth).drop("is_sold")
 
 
 def _walk_swings(dates: np.ndarray, closes: np.ndarray) -> Columns:
@@ -55,7 +57,7 @@ def _walk_swings(dates: np.ndarray, closes: np.ndarray) -> Columns:
             leg, extreme = -leg, now
     return {
         "date": dates[extremes],
-        "kind": [("peak", "trough")[turn % 2] for turn in range(len(extremes))],
+        "kind": np.where(np.arange(len(extremes)) % 2, "trough", "peak"),
         "close": closes[extremes],
         "confirmed_on": dates[confirmations],
     }
@@ -74,12 +76,13 @@ def _walk_trades(dates: np.ndarray, closes: np.ndarray, crosses: np.ndarray) ->
         elif price * 100 <= best * (100 - STOP_PERCENT):
             exits.append(now)
             best = None
-    still_open = [None] * (len(entries) - len(exits))
+    ends = exits + entries[len(exits) :]
     return {
         "entry_date": dates[entries],
         "entry_close": closes[entries],
-        "exit_date": dates[exits].tolist() + still_open,
-        "exit_close": closes[exits].tolist() + still_open,
+        "exit_date": dates[ends],
+        "exit_close": closes[ends],
+        "is_sold": np.arange(len(entries)) < len(exits),
     }
 
 

@@ -7,8 +7,13 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.prices import clip
 from quotemill.models.fitting import with_trailing_means
-from quotemill.operators.history import before_now, by_symbol, load_quotes, trading_rows
+from quotemill.operators.history import before_now, by_symbol, load_quotes, settle, trading_rows
+from quotemill.operators.lookup import Lookup
+from quotemill.plans.processing import tag_drop_rows
 from quotemill.schemas import QUOTE_KEY
+from quotemill.sources.drops import parse_deliveries, valid_lines
+from quotemill.sources.inputs import DELIVERIES, HISTORY
+from quotemill.sources.scratch import materialize
 
 # A quote this many standard deviations from normal is held for review.
 REVIEW_SCORE = 6.0
@@ -78,6 +83,18 @@ def score_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
+def screen_quotes(history: DataFrame, incoming: DataFrame) -> DataFrame:
+    """The scores that the symbols and days of ``incoming`` would get if it joined the history."""
+    scored = score_quotes(settle(history.unionByName(incoming.select(history.columns))))
+    return Lookup.of(incoming.select(QUOTE_KEY).distinct(), QUOTE_KEY).matching(scored)
+
+
 def score_quote_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each symbol's normal price and volume behaviour, and score its quotes for review."""
     return score_quotes(load_quotes(spark, data_dir))
+
+
+def screen_pending_drops(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the quotes in the drops that are not loaded yet, to hold back the suspect ones."""
+    incoming = tag_drop_rows(valid_lines(parse_deliveries(DELIVERIES.read(spark, data_dir))))
+    return screen_quotes(HISTORY.read(spark, data_dir), materialize(incoming))

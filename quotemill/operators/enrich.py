@@ -11,6 +11,7 @@ from quotemill.functions.prices import stored_percent_change
 from quotemill.operators.averages import Mean, running_totals, trailing_totals, with_trailing_totals
 from quotemill.operators.history import by_symbol, has_key, is_trading, so_far, trading_rows
 from quotemill.operators.series import Arrange, over_series
+from quotemill.operators.skew import tiled_join
 from quotemill.schemas import CHANGE_HORIZONS, MA_LENGTHS, QUOTE_KEY
 
 
@@ -50,9 +51,11 @@ def _join_averages_and_changes(rows: DataFrame, arrange: Arrange) -> DataFrame:
     trading, every = arrange(trading_rows(rows)), arrange(rows)
     averages = with_trailing_totals(trading.rows, MA_LENGTHS, trading.window).where("is_own")
     changes = every.rows.withColumns(_look_backs(every.window)).where("is_own")
-    return averages.select(*QUOTE_KEY, "close", "volume", *_averages()).join(
-        changes.select(*QUOTE_KEY, *_changes()).hint("merge"), QUOTE_KEY
-    )
+    averages = averages.select(*QUOTE_KEY, "close", "volume", *_averages())
+    changes = changes.select(*QUOTE_KEY, *_changes()).hint("merge")
+    if every.is_crowded:
+        return tiled_join(averages, changes, QUOTE_KEY)
+    return averages.join(changes, QUOTE_KEY)
 
 
 def _look_backs(series: WindowSpec) -> dict[str, Column]:

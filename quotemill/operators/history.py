@@ -71,7 +71,8 @@ def thin_out(history: DataFrame) -> DataFrame:
 
     A symbol swollen by repeats is settled here already, day by day and map-side first.
     """
-    rows, crowded = split_crowded(history.where(has_key()), ["symbol"])
+    ordinary, crowded = split_crowded(history, ["symbol"])
+    rows = ordinary.where(has_key())
     return rows if crowded is None else rows.unionByName(settle_by_day(crowded))
 
 

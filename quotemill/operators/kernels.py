@@ -1,37 +1,60 @@
 """Running NumPy code inside tasks, for the few steps that SQL expressions cannot state."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
 
 import quotemill
+from quotemill.schemas import QUOTE_KEY, column_names
 
 # Task functions travel with the job, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(quotemill)
 
-Columns = Mapping[str, np.ndarray | Sequence]
+Columns = Mapping[str, np.ndarray]
 
 
 def walk_symbols(rows: DataFrame, walk: Callable[..., Columns], schema: str) -> DataFrame:
     """Apply a step-by-step rule to each symbol's settled rows, which the calendar bounds.
 
     ``walk`` gets the columns other than ``symbol`` as NumPy arrays in date order, and returns the
-    columns of ``schema``. The symbol is put in front of them.
+    columns of ``schema``. The symbol is put in front of them. Many symbols share an Arrow batch,
+    because a grouped map would cost more per symbol than most rules do.
     """
-    result = to_arrow_schema(StructType.fromDDL(schema))
+    names = column_names(schema)
 
-    def apply(group: pa.Table) -> pa.Table:
-        series = group.drop_columns("symbol").sort_by("date")
-        found = pa.table(walk(*(column.to_numpy() for column in series.columns)), schema=result)
-        return found.add_column(0, "symbol", pa.repeat(group["symbol"][0], found.num_rows))
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_symbols(batches):
+            runs = pc.run_end_encode(table["symbol"].combine_chunks())
+            columns = [column.to_numpy() for column in table.drop_columns("symbol").columns]
+            found = [
+                walk(*(column[start:end] for column in columns))
+                for start, end in pairwise([0, *runs.run_ends.to_pylist()])
+            ]
+            owners = np.repeat(np.arange(len(found)), [len(each[names[0]]) for each in found])
+            joined = {name: np.concatenate([each[name] for each in found]) for name in names}
+            yield pa.record_batch({"symbol": runs.values.take(owners), **joined})
 
-    return rows.groupBy("symbol").applyInArrow(apply, f"symbol string, {schema}")
+    # Settled rows already lie like this, and Spark then drops both the shuffle and the sort.
+    in_order = rows.repartition("symbol").sortWithinPartitions(QUOTE_KEY)
+    return in_order.mapInArrow(apply, f"symbol string, {schema}")
+
+
+def _whole_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Cut batches that are sorted by symbol anew, so that no symbol is split between two."""
+    unfinished = []
+    for batch in batches:
+        table = pa.Table.from_batches([*unfinished, batch])
+        last_start = pc.index(table["symbol"], table["symbol"][-1]).as_py()
+        unfinished = table.slice(last_start).to_batches()
+        if last_start:
+            yield table.slice(0, last_start)
+    if unfinished:
+        yield pa.Table.from_batches(unfinished)
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

@@ -24,6 +24,7 @@ class Series(NamedTuple):
 
     rows: DataFrame
     window: WindowSpec
+    is_crowded: bool
 
 
 Arrange = Callable[[DataFrame], Series]
@@ -41,7 +42,7 @@ def over_series(
     def whole(part: DataFrame) -> Series:
         window = Window.partitionBy(*key).orderBy(*order)
         marks = {"position": F.row_number().over(window) - 1, "is_own": F.lit(True)}
-        return Series(part.withColumns(marks), window)
+        return Series(part.withColumns(marks), window, is_crowded=False)
 
     def in_blocks(part: DataFrame) -> Series:
         first, own, last = (
@@ -52,7 +53,8 @@ def over_series(
             .withColumn("block", F.explode(F.sequence(first, last)))
             .withColumn("is_own", F.col("block") == own)
         )
-        return Series(blocks, Window.partitionBy(*key, "block").orderBy("position"))
+        window = Window.partitionBy(*key, "block").orderBy("position")
+        return Series(blocks, window, is_crowded=True)
 
     ordinary, crowded = split_crowded(rows, key)
     result = compute(ordinary, whole)

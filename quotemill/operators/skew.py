@@ -8,6 +8,7 @@ on the crowded keys alone.
 import math
 from collections import defaultdict
 from collections.abc import Sequence
+from statistics import median
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,7 +29,9 @@ def key_pieces(rows: DataFrame, key: Sequence[str], weight: int = 1) -> Column |
     bucket_sizes = dict(rows.groupBy(bucket).count().collect())
     total = sum(bucket_sizes.values())
     limit = max(MIN_CROWD / weight, total / shuffle_width(rows) / 2)
-    heavy = [each for each, size in bucket_sizes.items() if size - total / _PROBE_BUCKETS > limit]
+    # The median, because one giant key would lift a mean so far that lesser ones went unnoticed.
+    usual = median(bucket_sizes.get(each, 0) for each in range(_PROBE_BUCKETS))
+    heavy = [each for each, size in bucket_sizes.items() if size - usual > limit]
     if not heavy:
         return None
 
@@ -59,11 +62,35 @@ def spread_join(many: DataFrame, few: DataFrame, key: list[str], weight: int = 1
     pieces = key_pieces(many, key, weight)
     if pieces is None:
         return many.join(few, key)
-    salted = many.withColumn("salt", F.pmod(F.hash(*many.columns, F.spark_partition_id()), pieces))
-    copied = few.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
+    salted, copied = _salted(many, few, pieces, "salt")
     return salted.join(copied, [*key, "salt"]).drop("salt")
 
 
+def tiled_join(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
+    """Inner join in which a key may be crowded on either side, or on both.
+
+    Each side's crowded keys are cut into pieces, and every two pieces meet in a task of their own.
+    """
+    left_pieces, right_pieces = (key_pieces(side, key) for side in (left, right))
+    salts = []
+    if left_pieces is not None:
+        left, right = _salted(left, right, left_pieces, "left_salt")
+        salts.append("left_salt")
+    if right_pieces is not None:
+        right, left = _salted(right, left, right_pieces, "right_salt")
+        salts.append("right_salt")
+    return left.join(right, [*key, *salts]).drop(*salts)
+
+
+def _salted(
+    many: DataFrame, other: DataFrame, pieces: Column, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """``many`` with one of its key's salts in each row, and ``other`` once for every salt."""
+    one = F.pmod(F.hash(*many.columns, F.spark_partition_id()), pieces)
+    every = F.explode(F.sequence(F.lit(0), pieces - 1))
+    return many.withColumn(name, one), other.withColumn(name, every)
+
+
 def top_per_key(
     rows: DataFrame, key: Sequence[str], order: Sequence[Column], count: int
 ) -> DataFrame:

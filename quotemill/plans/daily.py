@@ -1,6 +1,7 @@
 """The daily run from board responses to the warehouse, and making up for missed runs."""
 
 import logging
+from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
 from functools import reduce
@@ -74,8 +75,7 @@ def catch_up(
     finished = set(distinct_dates(warehouse.runs.read(), "run_date"))
     pending = [day for day in day_range(first, last) if day not in finished]
     for days in batched(pending, runs_per_step):
-        fetched = fetched_on(responses, days)
-        extract_drops(warehouse, fetched)
+        extract_drops(warehouse, fetched_on(responses, days))
         store_drops(warehouse, days)
         if stop_at in days:
             log.info("stopping before the facts of %s to %s", days[0], days[-1])
@@ -83,27 +83,28 @@ def catch_up(
         weekdays = [day for day in days if not is_weekend_day(day)]
         write_processed(warehouse, weekdays, as_of=days[-1])
         load_processed(warehouse, weekdays)
-        warehouse.runs.replace_days(days, _account_for(warehouse, fetched, days))
+        record_runs(warehouse, responses, days)
 
 
-def _account_for(warehouse: Warehouse, responses: DataFrame, days: tuple[date, ...]) -> DataFrame:
-    """The rows of the ``runs`` table for ``days``, counted from what was really written."""
+def record_runs(warehouse: Warehouse, responses: DataFrame, days: Collection[date]) -> None:
+    """List ``days`` as finished in the ``runs`` table, with counts of what was really written."""
     dated = {
         "runs": date_rows(warehouse.spark, days).select("date"),
-        "responses": responses.select(crawl_date()),
-        "quotes": warehouse.history.read_between(last=days[-1]).select("run_date"),
+        "responses": fetched_on(responses, days).select(crawl_date()),
+        "quotes": warehouse.history.read_between(last=max(days)).select("run_date"),
         "fact_rows": warehouse.data_fact.read_days(days).select("date"),
     }
     marked = (rows.toDF("run_date").withColumn("kind", F.lit(kind)) for kind, rows in dated.items())
     counts = (F.count_if(F.col("kind") == kind).alias(kind) for kind in dated)
     per_day = reduce(DataFrame.union, marked).groupBy("run_date").agg(*counts)
     # One row per run date is left, so the running total is small enough for one task.
-    return per_day.withColumns(
+    accounts = per_day.withColumns(
         {
             "history_rows": F.sum("quotes").over(so_far(Window.orderBy("run_date"))),
             "branch": F.when(is_weekend("run_date"), WEEKEND).otherwise(WEEKDAY),
         }
-    ).where(F.col("runs") > 0)
+    )
+    warehouse.runs.replace_days(days, accounts.where(F.col("runs") > 0))
 
 
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:

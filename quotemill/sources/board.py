@@ -3,12 +3,14 @@
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import date_literal, is_among
 from quotemill.functions.prices import scale_price
+from quotemill.functions.times import midnight
 from quotemill.operators.execution import computed_once, on_all_cores
+from quotemill.sources.day_folders import folder_date, path_from_year
 
 HTTP_OK = 200
 
@@ -28,6 +30,17 @@ _PRICE = r"\A[0-9]+(\.[0-9]+)?\z"
 _LOT = r"\A[0-9]+\z"
 
 
+def read_saved_responses(spark: SparkSession, root: str) -> DataFrame:
+    """Responses from bodies saved one per file in ``year/month/day`` folders, which date them."""
+    path = path_from_year("_metadata.file_path")
+    return spark.read.text(f"{root}/[0-9]*/[0-9]*/[0-9]*", wholetext=True).select(
+        F.xxhash64(path).alias("payload_id"),
+        midnight(folder_date(path)).alias("fetched_at"),
+        F.lit(HTTP_OK).alias("http_status"),
+        F.col("value").alias("body"),
+    )
+
+
 def crawl_date() -> Column:
     """The day that dates a response and its quotes."""
     return F.col("fetched_at").cast("date")

@@ -25,14 +25,21 @@ _ROWS_FOR_DAILY_PARTITIONS = 1_000_000
 
 
 class Warehouse:
-    """Everything stored under ``root``. ``period`` is the partition size of new quote tables."""
+    """Everything stored under ``root``. ``period`` is the partition size of new quote tables.
 
-    def __init__(self, spark: SparkSession, root: str, period: str = "day"):
+    ``drops`` names the day folders into which a crawler delivers CSV files, if they lie elsewhere.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, period: str = "day", drops: str | None = None
+    ):
         self.spark = spark
         self.root = root = root.rstrip("/")
         self.period = period
         self.extracted = DayFolders(spark, f"{root}/drops/extracted", csv_formats.EXTRACTED_DROP)
-        self.delivered = DayFolders(spark, f"{root}/drops/delivered", csv_formats.DELIVERED_DROP)
+        self.delivered = DayFolders(
+            spark, drops or f"{root}/drops/delivered", csv_formats.DELIVERED_DROP
+        )
         self.processed = DayFolders(spark, f"{root}/processed", csv_formats.PROCESSED)
         self.history = DatedTable(
             spark, f"{root}/history", schemas.HISTORY, "run_date", sort_by=["date"]

@@ -8,6 +8,7 @@ import pytest
 from quotemill.catalog import all_queries
 from quotemill.cli import BOARD_SILENT, main
 from tests.builders import board_body, day, moment, write_inputs
+from tests.compare import as_tuples
 
 
 def test_every_query_is_listed_with_its_purpose(capsys):
@@ -42,7 +43,7 @@ def test_from_a_csv_history_to_the_reports(spark, tmp_path, tmp_path_factory, ca
             "late_quotes": [(1, "B", day(2), 125, 5, moment(3))],
         },
     )
-    crawled = Path(tmp_path, "warehouse/drops/delivered/2024/1/3")
+    crawled = Path(tmp_path, "crawled/2024/1/3")
     crawled.mkdir(parents=True)
     (crawled / "crawl.csv").write_text(f"Close,Symbol,Volume,Date\n3000,A,5,{day(2)}\n30")
 
@@ -50,7 +51,7 @@ def test_from_a_csv_history_to_the_reports(spark, tmp_path, tmp_path_factory, ca
     assert result_of("audit") == [(day(0), 2, 2, 0, 0, 0, 0)]
     assert run("backfill") == 0
     assert run("daily", "--data", data, "--date", day(1)) == 0
-    assert run("process", "--date", day(2)) == 0
+    assert run("process", "--drops", tmp_path / "crawled", "--date", day(2)) == 0
     assert run("daily", "--data", data, "--date", day(5)) == BOARD_SILENT
     assert [row[:3] for row in result_of("restate", "--data", data)] == [("B", day(2), 125)]
     assert result_of("audit") == []
@@ -70,3 +71,26 @@ def test_from_a_csv_history_to_the_reports(spark, tmp_path, tmp_path_factory, ca
     assert run("merge", "--data", data) == 0
     assert result_of("sql", "SELECT close FROM quotes WHERE outcome = 'inserted'") == [(125,)]
     assert result_of("sql", "SELECT kind, record FROM quarantine") == [("drops", "30")]
+
+
+def test_catching_up_from_saved_responses_redoes_only_unfinished_runs(warehouse, tmp_path):
+    def save_response(number, price):
+        folder = tmp_path / "saved" / "2024" / "1" / str(day(number).day)
+        folder.mkdir(parents=True, exist_ok=True)
+        (folder / "board.json").write_text(board_body(("A", price, "5")) + "\n")
+
+    def run(command, *options):
+        places = "--warehouse", warehouse.root, "--responses", tmp_path / "saved"
+        return main([command, *map(str, places + options)])
+
+    save_response(5, "1")
+    assert run("daily", "--date", day(5)) == 0
+    assert run("daily", "--date", day(6)) == BOARD_SILENT
+    save_response(5, "9")
+    save_response(6, "2")
+    assert run("catch-up", "--first", day(5), "--last", day(6)) == 0
+    assert as_tuples(warehouse.history_as_of().select("close")) == [(1_000,), (2_000,)]
+    assert as_tuples(warehouse.runs.read()) == [
+        (day(5), "weekend", 1, 1, 1, 0),
+        (day(6), "weekend", 1, 1, 2, 0),
+    ]

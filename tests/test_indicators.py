@@ -88,6 +88,13 @@ def test_trailing_stops(spark, data_dir):
     assert_has_rows(found, expected_rows(trade_rows, data_dir))
 
 
+def test_a_symbol_may_span_many_arrow_batches(spark, datasets):
+    small_batches = spark.newSession()
+    small_batches.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", 7)
+    found = oscillators.ema_macd(small_batches, datasets["odd"]).toArrow()
+    assert_has_rows(found, expected_rows(macd_rows, datasets["odd"]))
+
+
 def test_a_move_of_exactly_ten_percent_confirms_a_swing(spark):
     sessions = frame(spark, schemas.QUOTE, daily_rows("A", [100, 100, 91, 90, 98, 99]))
     assert as_tuples(trades.find_swings(sessions)) == [

@@ -9,7 +9,8 @@ from quotemill import schemas
 from quotemill.catalog import sql_for
 from quotemill.models import anomalies, autoregression, forecasts, regimes, structure
 from quotemill.operators.history import load_sessions
-from tests.builders import daily_rows, day, frame
+from quotemill.sources.csv_formats import DROP_HEADER
+from tests.builders import daily_rows, day, frame, moment, write_inputs
 from tests.compare import as_tuples, assert_has_rows, run_sql, sessions_by_symbol
 
 
@@ -184,3 +185,17 @@ def test_planted_faults_are_held_for_review_and_nothing_else(spark):
         (day(160), "impossible_volume"),
         (day(180), "unusual_price"),
     ]
+
+
+def test_pending_drops_are_scored_against_the_history(spark, tmp_path):
+    history = [row for symbol in "AB" for row in daily_rows(symbol, [1_000, 1_010] * 15, start=-30)]
+    # The misprint and the corrupted line are made up for the test.
+    quotes = [("A", 1_005), ("A", 1_005), ("B", 10_050), ("NEW", 0), ("BAD", "N/A")]
+    text = "\n".join([DROP_HEADER, *(f"{symbol},{close},100,{day(0)}" for symbol, close in quotes)])
+    tables = {"quote_history": history, "daily_files": [(1, 1, day(0), moment(0), text)]}
+    scored = anomalies.screen_pending_drops(spark, write_inputs(tmp_path, tables))
+    assert as_tuples(scored.select("symbol", "reason")) == [
+        ("A", None),
+        ("B", "unusual_price"),
+        ("NEW", "impossible_close"),
+    ]

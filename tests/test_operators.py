@@ -35,6 +35,15 @@ def test_only_the_heavy_key_counts_as_crowded(lopsided):
     assert skew.split_crowded(ordinary, ["key"])[1] is None
 
 
+def test_a_giant_key_does_not_hide_a_lesser_one(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MIN_CROWD", 1)
+    wide = spark.newSession()
+    wide.conf.set("spark.sql.shuffle.partitions", 2_000)
+    rows = wide.range(800_000).selectExpr("if(id < 400000, 0, greatest(id, 400400)) AS key")
+    _, crowded = skew.split_crowded(rows, ["key"])
+    assert set(crowded.toArrow()["key"].to_pylist()) == {0, 400_400}
+
+
 def test_a_join_spreads_copies_of_one_row_over_tasks(spark, lopsided):
     known = spark.range(90_000).select(F.col("id").alias("key")).hint("merge")
     joined = skew.spread_join(lopsided, known, ["key"])
@@ -43,6 +52,15 @@ def test_a_join_spreads_copies_of_one_row_over_tasks(spark, lopsided):
     assert len(set(as_tuples(tasks))) > 1
 
 
+def test_a_join_spreads_the_crowded_keys_of_both_sides(lopsided):
+    swapped = lopsided.selectExpr("if(key < 2, 1 - key, key) AS key").hint("merge")
+    joined = skew.tiled_join(lopsided, swapped, ["key"])
+    assert as_tuples(joined) == as_tuples(lopsided.join(swapped, "key"))
+    placed = set(as_tuples(joined.withColumn("task", F.spark_partition_id())))
+    tasks = Counter(key for key, _ in placed)
+    assert min(tasks[0], tasks[1]) > 1
+
+
 def test_positions_and_medians_span_slices(spark):
     rng = random.Random(0)
     sizes = enumerate([1, 2, 901])
