@@ -16,13 +16,12 @@ from quotemill.sources.scratch import materialize
 
 def packed_returns(sessions: DataFrame, last: int | None = None) -> DataFrame:
     """Per symbol, the parallel arrays ``dates`` and ``returns``; with ``last``, only that many."""
-    series = F.sort_array(F.collect_list(F.struct("date", "daily_return")), asc=False)
-    if last is not None:
-        series = F.slice(series, 1, last)
-    packed = returns_of(sessions).groupBy("symbol").agg(series.alias("series"))
-    return packed.select(
-        "symbol", F.col("series.date").alias("dates"), F.col("series.daily_return").alias("returns")
-    )
+    arrays = F.collect_list("date").alias("dates"), F.collect_list("daily_return").alias("returns")
+    packed = returns_of(sessions).groupBy("symbol").agg(*arrays)
+    if last is None:
+        return packed
+    latest = F.slice(F.sort_array(F.arrays_zip("dates", "returns"), asc=False), 1, last)
+    return packed.withColumn("latest", latest).select("symbol", "latest.dates", "latest.returns")
 
 
 def unpack(packed: pa.Table | pa.RecordBatch, calendar: np.ndarray | None = None) -> np.ndarray:

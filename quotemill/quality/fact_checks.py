@@ -1,10 +1,9 @@
 """Holding a fact table against the facts that the history gives."""
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.functions.hashing import fingerprint, varies
 from quotemill.operators.enrich import enrich, enrich_keeping_repeats
 from quotemill.operators.history import settle
 from quotemill.schemas import CHANGE_HORIZONS, MA_LENGTHS, QUOTE_KEY
@@ -24,14 +23,14 @@ def audit_facts(stored: DataFrame, expected: DataFrame) -> DataFrame:
     one for each expected row. The ``wrong_*`` columns count the expected rows of which some stored
     copy has other values. Copies are combined before the shuffle, so there may be any number.
     """
-    prints = [_fingerprint(columns).alias(name) for name, columns in _COMPARED.items()]
+    prints = [fingerprint(*columns).alias(name) for name, columns in _COMPARED.items()]
     both = stored.select(*QUOTE_KEY, *prints, F.lit(True).alias("is_stored")).union(
         expected.select(*QUOTE_KEY, *prints, F.lit(False))
     )
     per_quote = both.groupBy(QUOTE_KEY).agg(
         F.count_if("is_stored").alias("copies"),
         F.bool_or(~F.col("is_stored")).alias("is_expected"),
-        *((F.min(name) != F.max(name)).alias(name) for name in _COMPARED),
+        *(varies(name).alias(name) for name in _COMPARED),
     )
     is_matched = F.col("is_expected") & (F.col("copies") > 0)
     per_date = per_quote.groupBy("date").agg(
@@ -43,11 +42,6 @@ def audit_facts(stored: DataFrame, expected: DataFrame) -> DataFrame:
     return per_date.where(F.greatest("missing", "surplus", *_COMPARED) > 0)
 
 
-def _fingerprint(columns: Sequence[str]) -> Column:
-    """A 64-bit hash of some values. Spark's hash skips nulls, so their places are hashed too."""
-    return F.xxhash64(*columns, *map(F.isnull, columns))
-
-
 def audit_unsettled_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, date by date, what is wrong in a fact table that was loaded with the repeats kept."""
     history = HISTORY.read(spark, data_dir)

@@ -4,9 +4,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import dayoff_tag, is_weekend
+from quotemill.functions.hashing import fingerprint, varies
 from quotemill.operators.history import by_symbol, is_trading, load_quotes
 from quotemill.operators.reshape import one_row_each
-from quotemill.operators.skew import key_pieces
 from quotemill.schemas import DAY_OFF, QUOTE_KEY
 from quotemill.sources.inputs import HISTORY
 
@@ -28,24 +28,24 @@ def profile_history(history: DataFrame) -> DataFrame:
         "odd_symbols": ~F.col("symbol").rlike(_PLAIN_SYMBOL),
         "mistagged": F.isnotnull("date") & (F.col("dayoff") != dayoff_tag("date")),
     }
-    if key_pieces(history, QUOTE_KEY) is None:
-        # Without a crowded key, one shuffle serves the next two groupings.
-        history = history.repartition(*QUOTE_KEY)
-    variants = history.groupBy(history.columns).count()
-    per_symbol = variants.groupBy(QUOTE_KEY).agg(
-        F.count("*").alias("variants"),
-        *(
-            F.sum(F.when(applies, F.col("count")).otherwise(0)).alias(name)
-            for name, applies in faults.items()
-        ),
+    of_rows = history.groupBy("date").agg(
+        *(F.count_if(applies).alias(name) for name, applies in faults.items())
     )
-    named = F.isnotnull("symbol")
-    return per_symbol.groupBy("date").agg(
-        *(F.sum(name).alias(name) for name in faults),
-        F.count_if(named).alias("symbols"),
-        F.count_if(named & (F.col("row_count") > 1)).alias("repeated_symbols"),
-        F.count_if(named & (F.col("variants") > 1)).alias("conflicting_symbols"),
+    of_symbols = (
+        history.where(F.isnotnull("symbol"))
+        .withColumn("values", fingerprint("close", "volume", "dayoff"))
+        .groupBy(QUOTE_KEY)
+        .agg(F.count("*").alias("copies"), varies("values").alias("conflicting"))
+        .groupBy("date")
+        .agg(
+            F.count("*").alias("symbols"),
+            F.count_if(F.col("copies") > 1).alias("repeated_symbols"),
+            F.count_if("conflicting").alias("conflicting_symbols"),
+        )
     )
+    counts = of_rows.unionByName(of_symbols, allowMissingColumns=True)
+    totals = (F.zeroifnull(F.sum(name)).alias(name) for name in counts.drop("date").columns)
+    return counts.groupBy("date").agg(*totals)
 
 
 def find_tag_problems(quotes: DataFrame) -> DataFrame:
