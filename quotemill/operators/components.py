@@ -1,32 +1,40 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
 
-from itertools import count
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.operators.kernels import group_leaders
 from quotemill.sources.scratch import materialize
 
+# Contraction ends when no more edges are left than this, which one task can then hold.
+EDGES_PER_TASK = 500_000
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` of the edges ``(a, b)``, with a ``component`` that connected nodes share.
 
     In every pass each node joins whichever of itself and its neighbours draws the lowest lot. That
-    shrinks any graph by a constant factor on average, so even long chains take few passes.
+    shrinks any graph by a constant factor on average, so even long chains take few passes. A
+    component is named after one of its nodes.
     """
+    edges = materialize(edges.select("a", "b"))
     passes = []
-    for seed in count():
-        both_ways = edges.select("a", "b").union(edges.select("b", "a"))
+    while edges.count() > EDGES_PER_TASK:
+        seed = len(passes)
+        both_ways = edges.union(edges.select("b", "a"))
         leader = F.min(F.least(_lot("a", seed), _lot("b", seed)))["node"]
         leaders = materialize(
             both_ways.groupBy(F.col("a").alias("node")).agg(leader.alias("component"))
         )
         passes.append(leaders)
         edges = materialize(_between_leaders(edges, leaders))
-        if edges.isEmpty():
-            break
 
-    components = passes.pop()
+    schema = edges.toDF("node", "component").schema
+    components = edges.repartition(1).mapInArrow(_join_remainder, schema)
     for earlier in reversed(passes):
         followed = earlier.join(components.toDF("component", "merged"), "component", "left")
         components = followed.select("node", F.coalesce("merged", "component").alias("component"))
@@ -46,3 +54,12 @@ def _between_leaders(edges: DataFrame, leaders: DataFrame) -> DataFrame:
         .where(F.col("a") != F.col("b"))
         .distinct()
     )
+
+
+def _join_remainder(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    if batches := list(batches):
+        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in batches])
+        numbered = ends.dictionary_encode()
+        nodes = numbered.dictionary
+        leaders = group_leaders(len(nodes), *numbered.indices.to_numpy().reshape(2, -1))
+        yield pa.record_batch({"node": nodes, "component": nodes.take(leaders)})

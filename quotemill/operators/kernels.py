@@ -66,3 +66,14 @@ def as_vectors(matrix: np.ndarray) -> pa.Array:
     """The rows of a matrix as a column of arrays."""
     offsets = np.arange(len(matrix) + 1, dtype=np.int32) * matrix.shape[1]
     return pa.ListArray.from_arrays(offsets, matrix.ravel())
+
+
+def group_leaders(node_count: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each numbered node, the lowest one that the edges from ``a`` to ``b`` connect it with."""
+    leaders = np.arange(node_count)
+    while (leaders[a] != leaders[b]).any():
+        ends = leaders[a], leaders[b]
+        np.minimum.at(leaders, np.maximum(*ends), np.minimum(*ends))
+        while (leaders[leaders] != leaders).any():
+            leaders = leaders[leaders]
+    return leaders

@@ -6,6 +6,7 @@ from typing import Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.operators.skew import spread_join
 from quotemill.sources.scratch import materialize
 
 # The most rows of a narrow table that may be sent to every executor.
@@ -37,6 +38,12 @@ class Lookup:
         count = rows.count()
         return cls(broadcast_if_small(rows, count), key, count)
 
+    def attach_to(self, rows: DataFrame, how: str = "left") -> DataFrame:
+        """Join to ``rows``, in which a key may be crowded: by broadcast, or else with salt."""
+        if is_small(self.count):
+            return rows.join(self.rows, self.key, how)
+        return spread_join(rows, self.rows, self.key, how=how)
+
     def matching(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` whose key is here. No key may be crowded in them.
 

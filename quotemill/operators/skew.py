@@ -53,17 +53,19 @@ def split_crowded(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataF
     return rows.where(pieces == 1), rows.where(pieces > 1)
 
 
-def spread_join(many: DataFrame, few: DataFrame, key: list[str], weight: int = 1) -> DataFrame:
-    """Inner join in which a key may be crowded in ``many`` but has a bounded count in ``few``.
+def spread_join(
+    many: DataFrame, few: DataFrame, key: list[str], weight: int = 1, how: str = "inner"
+) -> DataFrame:
+    """Inner or left join in which a key may be crowded in ``many`` but is bounded in ``few``.
 
     Crowded keys are salted, and only their rows of ``few`` are copied. The salt is a hash of the
     row and its input partition, so copies are spread too and a retried task salts alike.
     """
     pieces = key_pieces(many, key, weight)
     if pieces is None:
-        return many.join(few, key)
+        return many.join(few, key, how)
     salted, copied = _salted(many, few, pieces, "salt")
-    return salted.join(copied, [*key, "salt"]).drop("salt")
+    return salted.join(copied, [*key, "salt"], how).drop("salt")
 
 
 def tiled_join(left: DataFrame, right: DataFrame, key: list[str]) -> DataFrame:
