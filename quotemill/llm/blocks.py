@@ -22,6 +22,8 @@ cloudpickle.register_pickle_by_value(quotemill)
 
 # A block holds this much text, plus at most one more document.
 BLOCK_BYTES = 2 << 20
+# What a row counts for besides its text, which bounds the rows of a block too.
+_ROW_BYTES = 64
 
 Columns = Mapping[str, np.ndarray | pa.Array | list]
 Batches = Iterable[pa.RecordBatch]
@@ -57,7 +59,8 @@ def blocks_of(
 ) -> Iterator[pa.RecordBatch]:
     """Cut batches between rows by the size of one column."""
     for batch in batches:
-        block_numbers = np.cumsum(pc.binary_length(batch[column]).to_numpy()) // block_bytes
+        sizes = pc.binary_length(batch[column]).to_numpy().astype(np.int64) + _ROW_BYTES
+        block_numbers = np.cumsum(sizes) // block_bytes
         for start, end in pairwise([*run_starts(block_numbers), len(batch)]):
             yield batch.slice(start, end - start)
 

@@ -1,8 +1,9 @@
 """Toxicity as an expected severity grade, from ordinal regression on sparse text features.
 
-A feature is the presence of a word or of its first letters, so a single insult counts in a text of
-any length, also in an inflection that no example had. Spark tests every feature of the examples for
-a link with toxicity, and the regression is fitted on those that pass.
+A feature says that a text has a word, or one, two or three words with the same first letters. So a
+single insult counts in a text of any length, also in an inflection that no example had. Spark tests
+every feature of the examples for a link with toxicity, and the regression is fitted on those that
+pass and on the size of the vocabulary, since long texts hold more of any word by chance.
 """
 
 from collections.abc import Iterator
@@ -24,6 +25,8 @@ from quotemill.llm.blocks import (
     map_blocks,
     map_tasks,
     owners,
+    part_sums,
+    run_starts,
     sorted_distinct,
 )
 from quotemill.llm.ordinal import OrdinalModel, fit_ordinal
@@ -33,10 +36,15 @@ from quotemill.llm.words import Words, hash_slices
 from quotemill.operators.lookup import Lookup
 
 # The model is fitted on at most this many labelled ids, drawn by hash, and on so many features.
-MAX_EXAMPLES = 100_000
+MAX_EXAMPLES = 50_000
 MAX_FEATURES = 20_000
 
-_STEM_LETTERS = (4, 5)
+_STEM_LETTERS = (4, 5, 7)
+_MAX_FORMS = 3
+# Feature n, for the first few n, says that a text has at least 2**n distinct words.
+_SIZE_FEATURES = np.arange(5, 14)
+# The low bits of a feature's hash make room for the number of a text in its block.
+_TEXT_BITS = 20
 # A feature needs this G statistic, which one in 200,000 unrelated features reaches by chance.
 _MIN_EVIDENCE = 19.5
 _RIDGE = 0.05
@@ -76,7 +84,7 @@ def learn_severity(
     graded = graded.agg(F.max("grade").cast("int").alias("grade"))
     drawn = graded.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
     examples = Lookup.of(drawn, ["doc_id"]).attach_to(texts_of(docs), "inner")
-    features, letters = _telling_features(examples), script_table()
+    features, letters = np.union1d(_SIZE_FEATURES, _telling_features(examples)), script_table()
 
     def describe(block: pa.RecordBatch) -> Columns:
         present = _present(block["text"], features, letters)
@@ -126,15 +134,12 @@ def _telling_features(examples: DataFrame) -> np.ndarray:
 
     def count(batches: Batches) -> Iterator[Columns]:
         for block in blocks_of(batches):
-            hashes, positions, text_of_word = _word_features(block["text"], letters)
-            features, numbers = np.unique(hashes, return_inverse=True)
-            word, text = _distinct_pairs(positions, text_of_word)
-            feature, text = _distinct_pairs(numbers[:, word], text)
-            is_toxic = block["grade"].to_numpy() > 0
+            features, texts = _word_features(block["text"], letters)[:2]
+            bounds = np.append(run_starts(features), len(features))
             yield {
-                "feature": features,
-                "texts": np.bincount(feature, minlength=len(features)),
-                "toxic": np.bincount(feature[is_toxic[text]], minlength=len(features)),
+                "feature": features[bounds[:-1]],
+                "texts": np.diff(bounds),
+                "toxic": part_sums((block["grade"].to_numpy() > 0)[texts], bounds),
             }
 
     total, total_toxic = examples.agg(F.count("*"), F.count_if(F.col("grade") > 0)).first()
@@ -151,7 +156,7 @@ def _telling_features(examples: DataFrame) -> np.ndarray:
         .where((toxic * total > texts * total_toxic) & (evidence >= _MIN_EVIDENCE))
         .orderBy(evidence.desc(), "feature")
     )
-    return np.sort(np.array([row.feature for row in telling.take(MAX_FEATURES)], np.int64))
+    return np.array([row.feature for row in telling.take(MAX_FEATURES)], np.int64)
 
 
 def _log_likelihood(hits: Column, trials: Column) -> Column:
@@ -161,27 +166,37 @@ def _log_likelihood(hits: Column, trials: Column) -> Column:
 
 
 def _word_features(texts: pa.Array, letters: np.ndarray) -> tuple[np.ndarray, ...]:
-    """A column of feature hashes per distinct word; and for each word, its column and its text."""
+    """Pairs of a feature and a text that has it, grouped by feature; and the vocabulary sizes."""
     words = Words.of_kinds(texts, letters)
     vocabulary, positions = words.vocabulary()
+    uses = sorted_distinct(_paired(positions.astype(np.int64), owners(words.bounds)))
+    word, text = _unpaired(uses)
     forms = [vocabulary, *(pc.utf8_slice_codeunits(vocabulary, 0, size) for size in _STEM_LETTERS)]
-    hashes = [
-        hash_slices(data, bounds[:-1], bounds[1:]) + np.uint64(kind)
-        for kind, (data, bounds) in enumerate(map(from_binaries, forms))
-    ]
-    return np.array(hashes).view(np.int64), positions, owners(words.bounds)
-
-
-def _present(texts: pa.Array, features: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The numbers of the ``features`` that each text has, and their bounds by text."""
-    hashes, positions, text_of_word = _word_features(texts, letters)
-    numbers = pc.index_in(hashes.ravel(), pa.array(features)).fill_null(-1).to_numpy()
-    found = numbers.reshape(hashes.shape).take(positions, axis=1)
-    kind, word = np.nonzero(found >= 0)
-    text, feature = _distinct_pairs(text_of_word[word], found[kind, word])
-    return feature, text.searchsorted(np.arange(len(texts) + 1))
-
-
-def _distinct_pairs(first: np.ndarray, second: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    pairs = sorted_distinct((first.astype(np.int64) << 32 | second).ravel())
-    return pairs >> 32, pairs & 0xFFFFFFFF
+    found = []
+    for data, bounds in map(from_binaries, forms):
+        hashes = hash_slices(data, bounds[:-1], bounds[1:]).view(np.int64)
+        pairs = np.sort(_paired(hashes[word], text))
+        for _ in range(_MAX_FORMS):
+            firsts = run_starts(pairs)
+            found.append(pairs[firsts] + (len(found) << _TEXT_BITS))
+            pairs = np.delete(pairs, firsts)
+    return *_unpaired(np.concatenate(found)), np.bincount(text, minlength=len(texts))
+
+
+def _present(texts: pa.Array, known: np.ndarray, letters: np.ndarray) -> tuple[np.ndarray, ...]:
+    """The positions among the ``known`` features of those that each text has, and their bounds."""
+    features, holders, sizes = _word_features(texts, letters)
+    large, size_features = np.nonzero(sizes[:, None] >= 1 << _SIZE_FEATURES)
+    features = np.concatenate([features, _SIZE_FEATURES[size_features]])
+    numbers = pc.index_in(features, pa.array(known)).fill_null(-1).to_numpy()
+    holders, numbers = np.concatenate([holders, large])[numbers >= 0], numbers[numbers >= 0]
+    order = np.lexsort([numbers, holders])
+    return numbers[order], holders[order].searchsorted(np.arange(len(texts) + 1))
+
+
+def _paired(values: np.ndarray, texts: np.ndarray) -> np.ndarray:
+    return values << _TEXT_BITS | texts
+
+
+def _unpaired(pairs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    return pairs >> _TEXT_BITS, pairs & (1 << _TEXT_BITS) - 1
