@@ -123,21 +123,26 @@ def _furniture(elements: list[Element]) -> list[bool]:
 
 
 def _with_headline(articles: list[Element], elements: list[Element]) -> list[Element]:
-    before = bounds_of([element.tag == "h1" for element in elements])
-    return [each for each in articles if before[min(each.end, len(elements))] > before[each.number]]
+    headlines = _totals_inside(elements, [element.tag == "h1" for element in elements])
+    return [article for article in articles if headlines[article.number]]
+
+
+def _totals_inside(elements: list[Element], amounts: np.ndarray | list[int]) -> np.ndarray:
+    """For each element, the sum of its own amount and those of all elements inside it."""
+    before = bounds_of(amounts)
+    return before.take([element.end for element in elements], mode="clip") - before[:-1]
 
 
 def _content_region(lines: list[Line], elements: list[Element], weights: np.ndarray) -> Element:
     """The container of most of the weight, widened to its article or to sections like it."""
     numbers = [line.element.number for line in lines]
-    before = bounds_of(np.bincount(numbers, weights, len(elements)).astype(int))
-    held = [before[min(each.end, len(elements))] - before[each.number] for each in elements]
-    region = next(
-        each
-        for each in reversed(elements)
-        if held[each.number] >= _REGION_SHARE * held[0]
-        and (each.tag in CONTAINERS and each.end > each.number + 1 or each.tag == "article")
+    held, line_counts = (
+        _totals_inside(elements, np.bincount(numbers, each, len(elements)).astype(int))
+        for each in (weights, None)
     )
+    # An element with a single line is a paragraph, whatever its tag.
+    wide_enough = np.flatnonzero((held >= _REGION_SHARE * held[0]) & (line_counts > 1))
+    region = elements[max((at for at in wide_enough if elements[at].tag in CONTAINERS), default=0)]
     for outer in _upwards(region):
         if outer.tag == "article":
             return outer
@@ -154,7 +159,7 @@ def _belongs(line: Line, is_dense: bool, region: Element) -> bool:
     if element.tag in _PROSE:
         return True
     is_menu = line.link_chars > _MAX_LINK_SHARE * len(line.text)
-    return not is_menu and (is_dense or region.tag not in _WHOLE_PAGE)
+    return not is_menu and (is_dense or element is region or region.tag not in _WHOLE_PAGE)
 
 
 def _upwards(element: Element | None) -> Iterator[Element]:
