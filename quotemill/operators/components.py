@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.kernels import group_leaders
-from quotemill.sources.scratch import materialize
+from quotemill.sources.scratch import materialize, written
 
 # Contraction ends when no more edges are left than this, which one task can then hold.
 EDGES_PER_TASK = 500_000
@@ -31,7 +31,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
             both_ways.groupBy(F.col("a").alias("node")).agg(leader.alias("component"))
         )
         passes.append(leaders)
-        edges = materialize(_between_leaders(edges, leaders))
+        edges = written(_between_leaders(edges, leaders))
 
     schema = edges.toDF("node", "component").schema
     components = edges.repartition(1).mapInArrow(_join_remainder, schema)
