@@ -3,15 +3,16 @@
 from collections.abc import Iterable, Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
 from contextlib import contextmanager
+from pathlib import Path
 
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.catalog import all_queries, sql_for
-from tests.builders import INPUTS
 
 _QUERIES_AT_ONCE = 6
 
@@ -19,8 +20,8 @@ _QUERIES_AT_ONCE = 6
 def run_sql(sql: str, data_dir: str) -> pa.Table:
     """Run DuckDB SQL with the input tables of ``data_dir`` as views."""
     with duckdb.connect() as database:
-        for table in INPUTS:
-            database.read_parquet(f"{data_dir}/{table.name}.parquet").create_view(table.name)
+        for file in Path(data_dir).glob("*.parquet"):
+            database.read_parquet(str(file)).create_view(file.stem)
         return database.sql(sql).to_arrow_table()
 
 
@@ -82,6 +83,11 @@ def as_tuples(rows: DataFrame) -> list[tuple]:
     return sorted(tuples, key=lambda row: [(value is not None, value) for value in row])
 
 
+def rows_by_file(folder: str) -> dict[Path, int]:
+    """Every Parquet file under ``folder``, with its number of rows."""
+    return {file: pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet")}
+
+
 def _in_order(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows.toArrow() if isinstance(rows, DataFrame) else rows
     exact_first = sorted(table.schema, key=lambda field: field.type == pa.float64())
