@@ -28,33 +28,51 @@ def walk_symbols(rows: DataFrame, walk: Callable[..., Columns], schema: str) ->
     names = column_names(schema)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in _whole_symbols(batches):
-            runs = pc.run_end_encode(table["symbol"].combine_chunks())
+        for table, bounds in whole_groups(batches, "symbol"):
+            symbols = table["symbol"].take(bounds[:-1]).combine_chunks()
             columns = [column.to_numpy() for column in table.drop_columns("symbol").columns]
             found = [
                 walk(*(column[start:end] for column in columns))
-                for start, end in pairwise([0, *runs.run_ends.to_pylist()])
+                for start, end in pairwise(bounds)
             ]
             owners = np.repeat(np.arange(len(found)), [len(each[names[0]]) for each in found])
             joined = {name: np.concatenate([each[name] for each in found]) for name in names}
-            yield pa.record_batch({"symbol": runs.values.take(owners), **joined})
+            yield pa.record_batch({"symbol": symbols.take(owners), **joined})
 
     # Settled rows already lie like this, and Spark then drops both the shuffle and the sort.
     in_order = rows.repartition("symbol").sortWithinPartitions(QUOTE_KEY)
     return in_order.mapInArrow(apply, f"symbol string, {schema}")
 
 
-def _whole_symbols(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
-    """Cut batches that are sorted by symbol anew, so that no symbol is split between two."""
+def with_computed(
+    rows: DataFrame, compute: Callable[[pa.RecordBatch], pa.Array], column: str
+) -> DataFrame:
+    """Add a ``column``, given as name and type, that ``compute`` derives from batches of rows."""
+    [name] = column_names(column)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return (batch.append_column(name, compute(batch)) for batch in batches)
+
+    return rows.mapInArrow(apply, f"{rows.schema.toDDL()}, {column}")
+
+
+def whole_groups(
+    batches: Iterator[pa.RecordBatch], key: str
+) -> Iterator[tuple[pa.Table, list[int]]]:
+    """Cut batches that are sorted by ``key`` anew between groups, and give the groups' bounds."""
+
+    def bounded(table: pa.Table) -> tuple[pa.Table, list[int]]:
+        return table, [0, *pc.run_end_encode(table[key].combine_chunks()).run_ends.to_pylist()]
+
     unfinished = []
     for batch in batches:
         table = pa.Table.from_batches([*unfinished, batch])
-        last_start = pc.index(table["symbol"], table["symbol"][-1]).as_py()
+        last_start = pc.index(table[key], table[key][-1]).as_py()
         unfinished = table.slice(last_start).to_batches()
         if last_start:
-            yield table.slice(0, last_start)
+            yield bounded(table.slice(0, last_start))
     if unfinished:
-        yield pa.Table.from_batches(unfinished)
+        yield bounded(pa.Table.from_batches(unfinished))
 
 
 def as_matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:

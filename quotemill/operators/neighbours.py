@@ -1,39 +1,41 @@
-"""Approximate nearest neighbours by cosine, through an inverted file of k-means cells.
+"""Approximate nearest neighbours by cosine, through NN-descent (Dong, Charikar and Li, WWW 2011).
 
-Each vector belongs to its nearest cell and is compared only with the members of its few nearest
-cells. How many cells it takes depends on the data, so it is measured: a fixed-size sample is
-searched exactly, and the smallest number that serves the sample well enough is used for all.
+Each vector keeps a list of the best candidates found so far. Random hyperplanes give the first
+ones. Then, round by round, the vectors that share a neighbour are compared with each other. Every
+group has a fixed largest size, so a round costs the same per vector however many there are.
 """
 
-import math
+import logging
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.operators.execution import computed_once
-from quotemill.operators.kernels import as_matrix, as_vectors
-from quotemill.operators.skew import shuffle_width, top_per_key
-from quotemill.sources.scratch import materialize
+from quotemill.operators.kernels import as_matrix, as_vectors, whole_groups
+from quotemill.operators.ranking import with_position
+from quotemill.operators.skew import shuffle_width, spread_join, top_per_key
+from quotemill.sources.scratch import materialize, written
 
-# At least this share of the sample's neighbours must be within the tolerance of the true ones.
-SERVED_SHARE = 0.97
-TOLERANCE = 0.04
-SAMPLE_SIZE = 256
+log = logging.getLogger(__name__)
 
-MIN_CELL_SIZE = 128
-MAX_CELLS = 8192
-TILE_SIZE = 4096
+# The candidates kept per vector. Vectors with less structure, or many more of them, need more.
+BREADTH = 24
 
-_TILE = ["cell", "seeker_shard", "member_shard"]
-_CHUNK_ROWS = 1024
+# The first groups: this many orders of all vectors, cut into runs of one to two times this size.
+FIRST_ORDERS = 4
+FIRST_GROUP_SIZE = 64
 
+# The search ends when a round raises the mean similarity of the results by less than this.
+MIN_GAIN = 0.002
 
-def nearest_neighbours(vectors: DataFrame, count: int) -> DataFrame:
+_HYPERPLANES = 40
+
+
+def nearest_neighbours(vectors: DataFrame, count: int, breadth: int = BREADTH) -> DataFrame:
     """For each ``symbol`` with a non-zero ``vector``, ``count`` others and their true cosine."""
     norm = F.sqrt(F.aggregate("vector", F.lit(0.0), lambda total, value: total + value * value))
     units = materialize(
@@ -41,128 +43,76 @@ def nearest_neighbours(vectors: DataFrame, count: int) -> DataFrame:
         .where(F.col("norm") > 0)
         .select("symbol", F.transform("vector", lambda v: v / F.col("norm")).alias("vector"))
     )
-    centres = _cell_centres(units, min_members=4 * (count + 1))
-    if len(centres) > 1:
-        routed = materialize(_route(units, centres, _probes_needed(units, centres, count)))
-    else:
-        routed = units.withColumn("cells", F.array(F.lit(0).cast("bigint")))
-    best_first = [F.desc("similarity"), F.asc("neighbour")]
-    nearest = top_per_key(_search(routed, count), ["symbol"], best_first, count)
-    return nearest.select("symbol", "place", "neighbour", "similarity")
-
-
-def _cell_centres(units: DataFrame, min_members: int) -> np.ndarray:
-    """Centres of cells that each hold enough members to fill a result on their own."""
-    total = units.count()
-    cells = min(total // MIN_CELL_SIZE, math.isqrt(total), MAX_CELLS)
-    if cells < 2:
-        return np.empty(0)
-    points = units.select(array_to_vector("vector").alias("features"))
-    model = KMeans(k=cells, initMode="random", maxIter=8, seed=0).fit(points)
-    centres = np.array(model.clusterCenters())
-    return centres[np.array(model.summary.clusterSizes[: len(centres)]) >= min_members]
-
-
-def _nearest_cells(matrix: np.ndarray, centres: np.ndarray) -> np.ndarray:
-    return np.argsort((centres**2).sum(axis=1) / 2 - matrix @ centres.T, axis=1)
-
-
-def _route(units: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
-    """Add the ``cells`` to search, nearest first; the first is the one the vector belongs to."""
-
-    def route(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    breadth = max(breadth, count)
+    found = _compare(_first_groups(units), units.withColumn("bar", F.lit(-2.0)), breadth)
+    quality = -1.0
+    while True:
+        best = written(_best(found, breadth))
+        results = best.where(F.col("place") <= count)
+        before, quality = quality, results.agg(F.avg("similarity")).first()[0]
+        log.info("mean similarity of the neighbours: %s", quality)
+        if quality is None or quality - before < MIN_GAIN:
+            return results.select("symbol", "place", "neighbour", "similarity")
+        # Only what beats a vector's last candidate is worth reporting.
+        bars = best.groupBy("symbol").agg(F.min("similarity").alias("bar"))
+        better = _compare(_neighbourhoods(best, breadth), units.join(bars, "symbol"), count)
+        found = best.drop("place").union(better)
+
+
+def _first_groups(units: DataFrame) -> DataFrame:
+    """Runs of vectors in the order of the sides on which they lie of some random hyperplanes."""
+
+    def code(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for chunk in pa.Table.from_batches([batch]).to_batches(_CHUNK_ROWS):
-                cells = _nearest_cells(as_matrix(chunk["vector"]), centres)[:, :probes]
-                yield chunk.append_column("cells", as_vectors(cells))
-
-    return units.mapInArrow(route, "symbol string, vector array<double>, cells array<bigint>")
-
-
-def _probes_needed(units: DataFrame, centres: np.ndarray, count: int) -> int:
-    """The smallest of some trial numbers of cells with which the sample is served well enough."""
-    sample = units.orderBy(F.xxhash64("symbol")).limit(SAMPLE_SIZE).toArrow()
-    seekers, names = as_matrix(sample["vector"]), sample["symbol"].to_numpy()
-    depth_of_cell = np.argsort(_nearest_cells(seekers, centres), axis=1)
-    trials = np.unique(np.geomspace(1, len(centres), 16).round().astype(int))
-
-    def best_per_trial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        best = np.full((len(trials), len(seekers), count), -np.inf)
-        for batch in batches:
-            similarity = seekers @ as_matrix(batch["vector"]).T
-            similarity[names[:, None] == batch["symbol"].to_numpy(zero_copy_only=False)] = -np.inf
-            depth = depth_of_cell[:, as_matrix(batch["cells"])[:, 0]]
-            for found, probes in zip(best, trials, strict=True):
-                reached = np.hstack([found, np.where(depth < probes, similarity, -np.inf)])
-                found[:] = np.partition(reached, -count)[:, -count:]
-        yield pa.record_batch({"search": np.arange(best.size) // count, "similarity": best.ravel()})
-
-    members = _route(units, centres, probes=1)
-    partial = members.mapInArrow(best_per_trial, "search bigint, similarity double")
-    merged = top_per_key(partial, ["search"], [F.desc("similarity")], count).toArrow()
-    in_order = merged.sort_by([("search", "ascending"), ("place", "ascending")])
-    best = in_order["similarity"].to_numpy().reshape(len(trials), -1)
-    served = (best >= best[-1] - TOLERANCE).mean(axis=1)
-    return int(trials[np.argmax(served >= SERVED_SHARE)])
-
-
-def _search(routed: DataFrame, count: int) -> DataFrame:
-    """Each vector's best candidates from each of its cells. Large cells are cut into tiles."""
-    seekers = routed.select("symbol", "vector", F.explode("cells").alias("cell"))
-    # Of any number of equal vectors, ``count`` + 1 are all that a result can use.
-    members = top_per_key(routed, ["vector"], [F.asc("symbol")], count + 1).select(
-        "symbol", "vector", F.get("cells", 0).alias("cell")
-    )
-    # One row per cell, so the shard counts can be broadcast.
-    shards = F.broadcast(
-        routed.select(F.posexplode("cells").alias("depth", "cell"))
-        .groupBy("cell")
-        .agg(
-            _tiles_for(F.count("*")).alias("seeker_shards"),
-            _tiles_for(F.count_if(F.col("depth") == 0)).alias("member_shards"),
-        )
+            matrix = as_matrix(batch["vector"])
+            shape = FIRST_ORDERS, matrix.shape[1], _HYPERPLANES
+            sides = matrix @ np.random.default_rng(0).normal(size=shape) > 0
+            codes = sides @ (1 << np.arange(_HYPERPLANES))
+            yield pa.record_batch({"symbol": batch["symbol"], "codes": as_vectors(codes.T)})
+
+    coded = units.mapInArrow(code, "symbol string, codes array<bigint>")
+    orders = materialize(coded.select("symbol", F.posexplode("codes").alias("order", "code")))
+    runs = F.greatest(F.floor(F.col("group_size") / FIRST_GROUP_SIZE), F.lit(1))
+    run = F.floor(F.col("position") / F.col("group_size") * runs)
+    placed = with_position(orders, ["order"], ["code", "symbol"])
+    return placed.select(F.xxhash64("order", run).alias("group"), "symbol")
+
+
+def _neighbourhoods(best: DataFrame, breadth: int) -> DataFrame:
+    """Around each vector: its candidates, and the closest of those that have it as a candidate."""
+    admirers = top_per_key(best, ["neighbour"], [F.desc("similarity"), F.asc("symbol")], breadth)
+    both_ways = best.select("symbol", "neighbour").union(admirers.select("neighbour", "symbol"))
+    return materialize(
+        both_ways.distinct().select(F.xxhash64("symbol"), "neighbour").toDF("group", "symbol")
     )
 
-    def in_tiles(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return (
-            rows.join(shards, "cell")
-            .withColumn(own, F.pmod(F.xxhash64("symbol"), F.col(f"{own}s")))
-            .withColumn(other, F.explode(F.sequence(F.lit(0), F.col(f"{other}s") - 1)))
-            # Both sides stem from one DataFrame; aliasing gives each its own column identities.
-            .select(*(F.col(name).alias(name) for name in (*_TILE, "symbol", "vector")))
-            .repartition(shuffle_width(rows), *_TILE)
-        )
-
-    return (
-        in_tiles(seekers, "seeker_shard", "member_shard")
-        .groupBy(_TILE)
-        .cogroup(in_tiles(members, "member_shard", "seeker_shard").groupBy(_TILE))
-        .applyInArrow(
-            lambda left, right: _best_in_tile(left, right, count),
-            "symbol string, neighbour string, similarity double",
-        )
-        .where(F.col("symbol") != F.col("neighbour"))
+
+def _compare(groups: DataFrame, units: DataFrame, count: int) -> DataFrame:
+    """For each member of a group, its ``count`` most similar others that clear its ``bar``."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table, bounds in whole_groups(batches, "group"):
+            matrix, bars, found = as_matrix(table["vector"]), table["bar"].to_numpy(), []
+            for start, end in pairwise(bounds):
+                cosines = matrix[start:end] @ matrix[start:end].T
+                np.fill_diagonal(cosines, -np.inf)
+                closest = np.argsort(cosines, kind="stable")[:, -count:]
+                cosines = np.take_along_axis(cosines, closest, axis=1)
+                rows, places = np.nonzero(cosines > bars[start:end, None])
+                found.append((start + rows, start + closest[rows, places], cosines[rows, places]))
+            rows, others, cosines = map(np.concatenate, zip(*found, strict=True))
+            symbols = table["symbol"].combine_chunks()
+            columns = [symbols.take(rows), symbols.take(others), cosines]
+            yield pa.record_batch(columns, ["symbol", "neighbour", "similarity"])
+
+    members = spread_join(groups, units, ["symbol"]).repartition(shuffle_width(groups), "group")
+    return members.sortWithinPartitions("group", "symbol").mapInArrow(
+        compare, "symbol string, neighbour string, similarity double"
     )
 
 
-def _tiles_for(rows: Column) -> Column:
-    return F.floor(rows / TILE_SIZE) + 1
-
-
-def _best_in_tile(seekers: pa.Table, members: pa.Table, count: int) -> pa.Table:
-    """Each seeker's ``count`` + 1 most similar members, since one of them may be itself."""
-    keep = min(count + 1, members.num_rows)
-    rows = np.repeat(np.arange(seekers.num_rows), keep)
-    if rows.size:
-        similarity = as_matrix(seekers["vector"]) @ as_matrix(members["vector"]).T
-        columns = np.argpartition(similarity, -keep)[:, -keep:].ravel()
-        found = similarity[rows, columns]
-    else:
-        columns, found = rows, np.empty(0)
-    return pa.table(
-        {
-            "symbol": seekers["symbol"].take(rows),
-            "neighbour": members["symbol"].take(columns),
-            "similarity": found,
-        }
-    )
+def _best(found: DataFrame, breadth: int) -> DataFrame:
+    once = found.groupBy("symbol", "neighbour").agg(F.max("similarity").alias("similarity"))
+    # Ties are broken by lot, so that equal vectors do not all choose the same few.
+    best_first = [F.desc("similarity"), F.xxhash64("symbol", "neighbour")]
+    return top_per_key(once, ["symbol"], best_first, breadth)

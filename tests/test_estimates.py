@@ -80,8 +80,7 @@ def test_busiest_symbols(spark, data_dir):
 
 
 @pytest.mark.parametrize("copies", [0, 700])
-def test_neighbours_are_nearly_the_true_ones(spark, monkeypatch, copies):
-    monkeypatch.setattr(neighbours, "TILE_SIZE", 150)
+def test_neighbours_are_nearly_the_true_ones(spark, copies):
     rng = np.random.default_rng(0)
     sectors = rng.normal(size=(12, 30))
     vectors = sectors[rng.integers(12, size=1_400)] + 0.8 * rng.normal(size=(1_400, 30))
