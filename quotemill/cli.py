@@ -5,21 +5,39 @@ import inspect
 import logging
 from argparse import Namespace
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quotemill.catalog import all_queries
-from quotemill.functions.dates import date_literal, is_weekend_day
+from quotemill.functions.dates import is_between
 from quotemill.market import reports
-from quotemill.plans import compaction, daily, intake, late_quotes, loading, processing
+from quotemill.operators.history import distinct_dates
+from quotemill.plans import (
+    compaction,
+    daily,
+    holidays,
+    intake,
+    late_quotes,
+    loading,
+    processing,
+    refresh,
+    runs,
+    star,
+)
 from quotemill.plans.current import History, current_quotes
 from quotemill.quality.fact_checks import audit_facts
 from quotemill.session import build_session
 from quotemill.sources.board import read_saved_responses
 from quotemill.sources.csv_formats import SNAPSHOT
-from quotemill.sources.inputs import DELIVERIES, HISTORY, LATE_QUOTES, RESPONSES, WATCHLISTS
+from quotemill.sources.inputs import (
+    DELIVERIES,
+    HISTORY,
+    HOLIDAYS,
+    LATE_QUOTES,
+    RESPONSES,
+    WATCHLISTS,
+)
 from quotemill.sources.warehouse import Warehouse
 from quotemill.streaming.board import FeedActivity, LatestQuotes, TickBars
 from quotemill.streaming.health import FeedHealth
@@ -79,9 +97,9 @@ def _open(args: Namespace) -> None:
 def _daily(args: Namespace) -> int:
     """Make one day's run, from the board's responses to the fact table."""
     warehouse, responses = _warehouse(args), _responses(args)
-    if not daily.run_day(warehouse, responses, args.date, args.since).board_answered:
+    if not daily.run_day(warehouse, responses, args.date).board_answered:
         return BOARD_SILENT
-    daily.record_runs(warehouse, responses, [args.date])
+    runs.record_runs(warehouse, responses, [args.date])
     return 0
 
 
@@ -93,20 +111,33 @@ def _catch_up(args: Namespace) -> None:
 def _process(args: Namespace) -> None:
     """Make one day's run from CSV drops, landing those of the files table first if it is given."""
     warehouse = _warehouse(args, args.drops)
-    since = args.since or processing.first_open_day(warehouse, args.date)
     if args.data:
-        is_due = F.col("folder_date").between(date_literal(since), date_literal(args.date))
+        is_due = is_between("folder_date", date.min, args.date)
         intake.land_deliveries(warehouse, DELIVERIES.read(warehouse.spark, args.data).where(is_due))
-    processing.process_day(warehouse, args.date, since)
-    if not is_weekend_day(args.date):
-        loading.load_processed(warehouse, [args.date])
+    processing.process_day(warehouse, args.date)
+    star.load_processed(warehouse, warehouse.trading_days([args.date]))
+
+
+def _refresh(args: Namespace) -> None:
+    """Load all files and late quotes that are new, and show the fact rows that this changes."""
+    warehouse = _warehouse(args)
+    feeds = {feed: feed.read(warehouse.spark, args.data) for feed in (DELIVERIES, LATE_QUOTES)}
+    _deliver(refresh.refresh(warehouse, feeds, args.until).drop("before"), args)
+
+
+def _calendar(args: Namespace) -> None:
+    """Tag the exchange's holidays as days off, and show the fact rows that this changes."""
+    warehouse = _warehouse(args)
+    days = distinct_dates(HOLIDAYS.read(warehouse.spark, args.data), "holiday_date")
+    holidays.compare_calendar(warehouse, days)
+    _deliver(holidays.apply_calendar(warehouse, days).drop("before"), args)
 
 
 def _backfill(args: Namespace) -> None:
     """Rebuild the facts and dates from the stored history; with watchlists, the symbols too."""
     warehouse = _warehouse(args)
     quotes = current_quotes(warehouse)
-    loading.rebuild_star(warehouse, quotes)
+    star.rebuild_star(warehouse, quotes)
     if args.data:
         watchlists = WATCHLISTS.read(warehouse.spark, args.data)
         warehouse.symbol_dim.rebuild(loading.describe_symbols(quotes, watchlists))
@@ -128,12 +159,15 @@ def _audit(args: Namespace) -> None:
 
 
 def _compact(args: Namespace) -> None:
-    """Build the quotes table, with one row per symbol and day, from a full-history CSV."""
-    compaction.compact_snapshot(_warehouse(args), args.snapshot)
+    """Fold recent changes into the tables' files; from a snapshot, build the quotes table too."""
+    warehouse = _warehouse(args)
+    compaction.fold_layers(warehouse)
+    if args.snapshot:
+        compaction.compact_snapshot(warehouse, args.snapshot)
 
 
 def _merge(args: Namespace) -> None:
-    """Merge the late quotes into the quotes table."""
+    """Record the late quotes as corrections; the next run refreshes the facts."""
     warehouse = _warehouse(args)
     late_quotes.merge_late_quotes(warehouse, LATE_QUOTES.read(warehouse.spark, args.data))
 
@@ -207,7 +241,6 @@ def _parser() -> argparse.ArgumentParser:
     answers.add_argument("--responses", help="root of year/month/day folders of saved JSON bodies")
     dated = argparse.ArgumentParser(add_help=False)
     dated.add_argument("--date", type=day, default=date.today(), help="run date; today by default")
-    dated.add_argument("--since", type=day, help="read input again from this day on")
     result = argparse.ArgumentParser(add_help=False)
     result.add_argument("--output", help="new folder for the result; printed by default")
     result.add_argument("--format", choices=("parquet", "csv", "json"), default="parquet")
@@ -233,11 +266,15 @@ def _parser() -> argparse.ArgumentParser:
     delivered = add("process", _process, stored, dated).add_mutually_exclusive_group()
     delivered.add_argument("--data", help=data_help)
     delivered.add_argument("--drops", help="root of year/month/day folders of CSV files to read")
+    add("refresh", _refresh, stored, raw, result).add_argument(
+        "--until", type=datetime.fromisoformat, default=datetime.max, help="ignore later arrivals"
+    )
+    add("calendar", _calendar, stored, raw, result)
     add("backfill", _backfill, stored).add_argument("--data", help=data_help)
     add("restate", _restate, stored, raw, result)
     audit = add("audit", _audit, stored, result)
     audit.add_argument("--since", type=day, default=date.min, help="first date; all by default")
-    add("compact", _compact, stored).add_argument("--snapshot", required=True, help=snapshot_help)
+    add("compact", _compact, stored).add_argument("--snapshot", help=snapshot_help)
     add("merge", _merge, stored, raw)
     export = add("export", _export, stored)
     export.add_argument("--snapshot", required=True, help=snapshot_help)

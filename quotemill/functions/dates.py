@@ -1,4 +1,4 @@
-"""Calendar rules. The market trades from Monday to Friday; holidays are not modelled."""
+"""Calendar rules. The market trades from Monday to Friday, except on the holidays it is given."""
 
 from collections.abc import Iterable
 from datetime import date, timedelta
@@ -33,6 +33,12 @@ def date_array(days: Iterable[date]) -> Column:
     return F.array_remove(F.split(F.lit(" ".join(map(str, days))), " "), "").cast("array<date>")
 
 
+def is_between(day: Column | str, first: date, last: date) -> Column:
+    """Whether a date lies from ``first`` through ``last``."""
+    column = F.expr(day) if isinstance(day, str) else day
+    return column.between(date_literal(first), date_literal(last))
+
+
 def is_among(day: str, days: Iterable[date]) -> Column:
     """Whether the SQL expression ``day`` is one of ``days``, in a form that reaches the scan."""
     literals = ", ".join(f"DATE '{each}'" for each in days)
@@ -44,9 +50,9 @@ def is_weekend(day: Column | str) -> Column:
     return F.weekday(day) >= WORKING_DAYS
 
 
-def dayoff_tag(day: Column | str) -> Column:
-    """The ``dayoff`` value that a run on this date gives its rows."""
-    return F.when(is_weekend(day), DAY_OFF).otherwise(TRADING)
+def dayoff_tag(day: str, holidays: Iterable[date] = ()) -> Column:
+    """The ``dayoff`` value that a run on the date in this column gives its rows."""
+    return F.when(is_weekend(day) | is_among(day, holidays), DAY_OFF).otherwise(TRADING)
 
 
 def weekday_name(day: Column | str) -> Column:

@@ -9,6 +9,11 @@ def fingerprint(*columns: str) -> Column:
     return F.xxhash64(*columns, *map(F.isnull, columns))
 
 
+def set_fingerprint(*columns: Column | str) -> Column:
+    """An aggregate: a 64-bit hash of a group's rows that does not depend on their order."""
+    return F.xxhash64(F.sum(F.xxhash64(*columns).cast("decimal(20)")))
+
+
 def varies(values: Column | str) -> Column:
     """An aggregate: whether a group has more than one distinct value."""
     return F.min(values) != F.max(values)

@@ -16,7 +16,7 @@ from quotemill.operators.history import (
     with_return,
 )
 from quotemill.operators.ranking import exact_median, with_position
-from quotemill.plans.loading import add_dates
+from quotemill.plans.star import add_dates
 from quotemill.schemas import QUOTE_KEY
 from quotemill.sources.inputs import HISTORY
 from quotemill.sources.scratch import materialize

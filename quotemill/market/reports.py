@@ -91,7 +91,7 @@ def recent_fact_table(history: DataFrame, sessions: int) -> DatedTable:
     """A new ``data_fact`` table loaded with at least the history's latest ``sessions`` dates."""
     since = start_of_last_trading_dates(history, sessions)
     data_fact = new_warehouse(history.sparkSession).data_fact
-    data_fact.rebuild(History(history).facts_since(since))
+    data_fact.rebuild(History.of_rows(history).facts_since(since))
     return data_fact
 
 

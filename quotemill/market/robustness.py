@@ -8,7 +8,7 @@ from quotemill.market.direction import daily_direction
 from quotemill.operators.averages import averaged_trading_rows
 from quotemill.operators.breadth import count_sides
 from quotemill.operators.corrections import newest_corrections, settle_with_corrections
-from quotemill.operators.history import by_symbol, load_quotes, settle
+from quotemill.operators.history import by_symbol, load_quotes, settle_thinned, thin_out
 from quotemill.schemas import MA_LENGTHS
 from quotemill.sources.inputs import HISTORY, LATE_QUOTES
 
@@ -67,7 +67,7 @@ def traded_market_direction(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def direction_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days whose breadth the late quotes change, and whether their direction flips."""
-    history = HISTORY.read(spark, data_dir)
+    history = thin_out(HISTORY.read(spark, data_dir))
     corrections = newest_corrections(LATE_QUOTES.read(spark, data_dir))
     corrected = settle_with_corrections(history, corrections)
-    return revised_directions(daily_direction(settle(history)), daily_direction(corrected))
+    return revised_directions(daily_direction(settle_thinned(history)), daily_direction(corrected))

@@ -1,14 +1,17 @@
 """Scoring each quote against what its symbol's earlier quotes had shown to be normal."""
 
 import math
+from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.prices import clip
 from quotemill.models.fitting import with_trailing_means
-from quotemill.operators.history import before_now, by_symbol, load_quotes, settle, trading_rows
+from quotemill.operators.history import before_now, by_symbol, load_quotes, so_far, trading_rows
 from quotemill.operators.lookup import Lookup
+from quotemill.operators.skew import spread_join
+from quotemill.plans.current import History, Reach
 from quotemill.plans.processing import tag_drop_rows
 from quotemill.schemas import QUOTE_KEY
 from quotemill.sources.drops import parse_deliveries, valid_lines
@@ -18,6 +21,7 @@ from quotemill.sources.scratch import materialize
 # A quote this many standard deviations from normal is held for review.
 REVIEW_SCORE = 6.0
 LEARNING_ROWS = 60
+_LEARNING_REACH = Reach(rows=0, trading_rows=LEARNING_ROWS + 10, days=120)
 
 # What is assumed of a new symbol, and how many of its own rows that assumption is worth.
 _PRIOR_MOVE, _PRIOR_VOLUME_VARIANCE, _PRIOR_ROWS = 0.02, 1.0, 5
@@ -34,34 +38,64 @@ def score_quotes(quotes: DataFrame) -> DataFrame:
     is measured from the nearer of the two closes before it; the return from a misprint is then not
     flagged, and a split only once. ``reason`` is null on quotes that can be loaded unseen.
     """
-    series = by_symbol()
-    price, volume, move = F.col("log_close"), F.col("log_volume"), F.col("move")
-    last_price = F.last(price, ignorenulls=True).over(before_now(series))
-    price_before = F.last(F.when(price.isNotNull(), F.col("last_price")), ignorenulls=True)
-    moves = (
-        trading_rows(quotes)
-        .withColumns({f"log_{name}": F.log(name) for name in ("close", "volume")})
-        .withColumn("last_price", last_price)
-        .withColumn("price_before", price_before.over(before_now(series)))
-        .withColumn("move", F.abs(price - F.col("last_price")))
+    learned = _with_habits(trading_rows(quotes))
+    known = learned.withColumn("habits", F.lag("habits").over(by_symbol()))
+    return _scored(known, [*QUOTE_KEY, "close", "volume"])
+
+
+def screen_lines(history: DataFrame, lines: DataFrame) -> DataFrame:
+    """Like ``score_quotes``, for every one of some valid ``lines``, days off and rivals included.
+
+    A line is held against what its symbol's trading rows before its date have shown, in the history
+    and in the other lines. Only those symbols and the months that they learn from are shuffled.
+    """
+    first = lines.agg(F.min("date")).first()[0] or date.max
+    symbols = Lookup.of(lines.select("symbol").distinct(), ["symbol"])
+    stored = History.of_rows(history.unionByName(tag_drop_rows(lines).select(history.columns)))
+    learned = _with_habits(trading_rows(stored.quotes_reaching(first, _LEARNING_REACH, symbols)))
+
+    asked = lines.select(QUOTE_KEY).distinct()
+    both = asked.unionByName(learned.select(*QUOTE_KEY, "habits"), allowMissingColumns=True)
+    asked_first = Window.partitionBy("symbol").orderBy("date", F.desc("is_asked"))
+    known = (
+        both.withColumn("is_asked", F.isnull("habits"))
+        .withColumn("habits", F.last("habits", ignorenulls=True).over(so_far(asked_first)))
+        .where("is_asked")
     )
-    habits = {
+    columns = ["file_id", "line_no", *QUOTE_KEY, "close", "volume"]
+    return _scored(spread_join(lines.select(columns), known, QUOTE_KEY), columns)
+
+
+def _with_habits(trading: DataFrame) -> DataFrame:
+    """Add the ``habits`` that a symbol has shown up to and including each row."""
+    series = by_symbol()
+    price, volume, move = F.log("close"), F.log("volume"), F.col("move")
+    moves = trading.withColumn(
+        "earlier", F.last(price, ignorenulls=True).over(before_now(series))
+    ).withColumn("move", F.abs(price - F.col("earlier")))
+    means = {
         "mean_move": (clip(move, 0, _MOVE_LIMIT), LEARNING_ROWS),
         "mean_volume": (volume, LEARNING_ROWS),
         "mean_square": (volume * volume, LEARNING_ROWS),
     }
-    learned = with_trailing_means(moves, series, habits).withColumns(
-        {
-            "seen": F.least(F.count(price).over(before_now(series)), F.lit(LEARNING_ROWS)),
-            **{name: F.lag(name).over(series) for name in habits},
-        }
+    price_before = F.last(F.when(price.isNotNull(), F.col("earlier")), ignorenulls=True)
+    habits = F.struct(
+        *means,
+        F.coalesce(price, "earlier").alias("last_price"),
+        price_before.over(so_far(series)).alias("price_before"),
+        F.least(F.count(price).over(so_far(series)), F.lit(LEARNING_ROWS)).alias("seen"),
     )
+    return with_trailing_means(moves, series, means).withColumn("habits", habits)
+
 
+def _scored(quotes: DataFrame, columns: list[str]) -> DataFrame:
+    """These ``columns`` of quotes that have their symbol's earlier ``habits``, and the scores."""
+    price, volume = F.log("close"), F.log("volume")
     trust = F.col("seen") / (F.col("seen") + _PRIOR_ROWS)
     own_variance = F.col("mean_square") - F.col("mean_volume") ** 2
     usual_move = _PRIOR_MOVE + trust * F.zeroifnull(F.col("mean_move") - _PRIOR_MOVE)
     variance = _PRIOR_VOLUME_VARIANCE + trust * (own_variance - _PRIOR_VOLUME_VARIANCE)
-    surprise = F.least(move, F.abs(price - F.col("price_before")))
+    surprise = F.least(*(F.abs(price - F.col(name)) for name in ("last_price", "price_before")))
     scores = {
         "price_score": surprise / (usual_move * _DEVIATION_PER_MEAN_MOVE),
         "volume_score": F.abs(volume - F.col("mean_volume")) / F.sqrt(variance),
@@ -72,10 +106,9 @@ def score_quotes(quotes: DataFrame) -> DataFrame:
         .when(F.col("price_score") >= REVIEW_SCORE, "unusual_price")
         .when(F.col("volume_score") >= REVIEW_SCORE, "unusual_volume")
     )
-    return learned.withColumns(scores).select(
-        *QUOTE_KEY,
-        "close",
-        "volume",
+    scored = quotes.select(*columns, "habits.*").withColumns(scores)
+    return scored.select(
+        *columns,
         *scores,
         F.greatest(*scores, F.lit(0.0)).alias("score"),
         reason.alias("reason"),
@@ -83,18 +116,12 @@ def score_quotes(quotes: DataFrame) -> DataFrame:
     )
 
 
-def screen_quotes(history: DataFrame, incoming: DataFrame) -> DataFrame:
-    """The scores that the symbols and days of ``incoming`` would get if it joined the history."""
-    scored = score_quotes(settle(history.unionByName(incoming.select(history.columns))))
-    return Lookup.of(incoming.select(QUOTE_KEY).distinct(), QUOTE_KEY).matching(scored)
-
-
 def score_quote_anomalies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Learn each symbol's normal price and volume behaviour, and score its quotes for review."""
     return score_quotes(load_quotes(spark, data_dir))
 
 
 def screen_pending_drops(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score the quotes in the drops that are not loaded yet, to hold back the suspect ones."""
-    incoming = tag_drop_rows(valid_lines(parse_deliveries(DELIVERIES.read(spark, data_dir))))
-    return screen_quotes(HISTORY.read(spark, data_dir), materialize(incoming))
+    """Score every valid line of the drops that are not loaded yet, to hold back suspect ones."""
+    lines = valid_lines(parse_deliveries(DELIVERIES.read(spark, data_dir)))
+    return screen_lines(HISTORY.read(spark, data_dir), materialize(lines))

@@ -1,10 +1,14 @@
 """Late quotes: which of them count, and what they do to settled quotes."""
 
+from collections.abc import Collection
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import dayoff_tag
-from quotemill.operators.history import first_of_each_day, precedence, thin_out
+from quotemill.operators.history import first_of_each_day, precedence
+from quotemill.operators.lookup import Lookup
 from quotemill.operators.skew import first_per_key
 from quotemill.schemas import CORRECTION, QUOTE_KEY, column_names
 
@@ -20,9 +24,11 @@ def valid_late_quotes(late_quotes: DataFrame) -> DataFrame:
 
 
 def rejected_late_quotes(late_quotes: DataFrame) -> DataFrame:
-    """All other late quotes, with the reason."""
-    return late_quotes.where(_fault().isNotNull()).select(
+    """All other late quotes, with the reason; once each, however often they were delivered."""
+    invalid = late_quotes.where(_fault().isNotNull()).distinct()
+    return invalid.select(
         F.concat_ws("/", F.lit("late_quote"), "quote_id").alias("origin"),
+        F.col("arrived_at").alias("delivered_at"),
         _fault().alias("reason"),
         F.to_json(F.struct("*")).alias("record"),
     )
@@ -35,60 +41,48 @@ def newest_corrections(late_quotes: DataFrame) -> DataFrame:
     return winners.select(column_names(CORRECTION))
 
 
-def settle_with_corrections(history: DataFrame, corrections: DataFrame) -> DataFrame:
-    """Like ``settle``, but a correction supplies the close and volume of its symbol and date.
+def settle_with_corrections(
+    thinned: DataFrame, corrections: DataFrame, holidays: Collection[date] = ()
+) -> DataFrame:
+    """Like ``settle_thinned``, but a correction supplies the close and volume of its day.
 
     Corrections are sorted in ahead of the stored rows, so the one shuffle by symbol serves both.
     A correction keeps the tag of the row that it displaces.
     """
     late = corrections.select(*QUOTE_KEY, *_VALUES).withColumns(
-        {"dayoff": dayoff_tag("date"), "is_late": F.lit(True)}
+        {"dayoff": dayoff_tag("date", holidays), "is_late": F.lit(True)}
     )
     in_order = Window.partitionBy("symbol").orderBy("date", F.desc("is_late"), *precedence())
     displaces = F.col("is_late") & (F.lead("date").over(in_order) == F.col("date"))
     tag = F.when(displaces, F.lead("dayoff").over(in_order)).otherwise(F.col("dayoff"))
-    rows = thin_out(history).unionByName(late, allowMissingColumns=True).withColumn("tag", tag)
+    rows = thinned.unionByName(late, allowMissingColumns=True).withColumn("tag", tag)
     return first_of_each_day(rows, in_order).select(
         *QUOTE_KEY, *_VALUES, F.col("tag").alias("dayoff")
     )
 
 
-def as_uncorrected(quotes: DataFrame) -> DataFrame:
-    """Add the columns in which a stored quote remembers its last correction."""
-    return quotes.withColumns(
-        {
-            "outcome": F.lit(UNCHANGED),
-            "arrived_at": F.lit(None).cast("timestamp_ntz"),
-            "quote_id": F.lit(None).cast("bigint"),
-        }
-    )
-
-
-def apply_corrections(stored: DataFrame, corrections: DataFrame) -> DataFrame:
+def apply_corrections(
+    stored: DataFrame, corrections: DataFrame, holidays: Collection[date] = ()
+) -> DataFrame:
     """Overwrite close and volume from ``corrections``, and insert the days that ``stored`` lacks.
 
-    Both have one row per symbol and date. A correction applies only if it is newer than the one
-    a row remembers, so neither redelivery nor the order of merges matters. ``outcome`` says what
-    the last applied correction did.
+    Both have one row per symbol and date. Each row gets the ``quote_id`` of its correction, if any,
+    and the ``outcome``. As long as the corrections can be broadcast, no stored row is shuffled.
     """
-    late = corrections.select(*QUOTE_KEY, F.struct(*_VALUES, *_VERSION).alias("late"))
-    is_newer = F.struct("late.arrived_at", "late.quote_id") > F.struct(*_VERSION)
-    applies = F.isnotnull("late") & (F.isnull("quote_id") | is_newer)
-    outcome = (
-        F.when(F.isnull("outcome"), INSERTED)
-        .when(F.struct("late.close", "late.volume") == F.struct(*_VALUES), UNCHANGED)
-        .otherwise(UPDATED)
-    )
-    replacements = {name: F.col(f"late.{name}") for name in (*_VALUES, *_VERSION)}
-    corrected = {
-        name: F.when(applies, value).otherwise(F.col(name))
-        for name, value in {**replacements, "outcome": outcome}.items()
-    }
-    return (
-        stored.join(late, QUOTE_KEY, "full")
-        .withColumns({**corrected, "dayoff": F.coalesce("dayoff", dayoff_tag("date"))})
-        .drop("late")
+    late = corrections.select(*QUOTE_KEY, "quote_id", F.struct(*_VALUES).alias("late"))
+    late = Lookup.of(late, QUOTE_KEY)
+    is_corrected = F.isnotnull("quote_id")
+    values = {n: F.when(is_corrected, F.col(f"late.{n}")).otherwise(F.col(n)) for n in _VALUES}
+    outcome = F.when(F.col("late") != F.struct(*_VALUES), UPDATED).otherwise(UNCHANGED)
+    updated = stored.join(late.rows, QUOTE_KEY, "left").withColumns({**values, "outcome": outcome})
+    inserted = late.rows.join(late.matching(stored.select(QUOTE_KEY)), QUOTE_KEY, "anti").select(
+        *QUOTE_KEY,
+        "late.*",
+        "quote_id",
+        dayoff_tag("date", holidays).alias("dayoff"),
+        F.lit(INSERTED).alias("outcome"),
     )
+    return updated.drop("late").unionByName(inserted, allowMissingColumns=True)
 
 
 def _fault() -> Column:

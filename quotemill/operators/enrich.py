@@ -8,58 +8,22 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.functions.prices import stored_percent_change
-from quotemill.operators.averages import Mean, running_totals, trailing_totals, with_trailing_totals
-from quotemill.operators.history import by_symbol, has_key, is_trading, so_far, trading_rows
-from quotemill.operators.series import Arrange, over_series
-from quotemill.operators.skew import tiled_join
+from quotemill.operators.averages import Mean, running_totals, trailing_totals
+from quotemill.operators.history import by_symbol, is_trading, so_far, trading_rows
 from quotemill.schemas import CHANGE_HORIZONS, MA_LENGTHS, QUOTE_KEY
 
 
 def enrich(quotes: DataFrame) -> DataFrame:
     """The fact rows of settled quotes, from one sort per symbol and without a join."""
-    return enrich_tail(quotes).drop("saw_enough")
-
-
-def enrich_tail(quotes: DataFrame) -> DataFrame:
-    """Like ``enrich``, for the recent end of a history.
-
-    ``saw_enough`` marks the rows with so many rows before them that older ones cannot matter.
-    """
     series = by_symbol()
     totals = running_totals(F.when(is_trading(), F.col("close")), series)
-    rows = trading_rows(quotes.withColumns({**_look_backs(series), **totals}))
-    saw_enough = (F.col("rows_before") >= max(CHANGE_HORIZONS.values())) & (
-        F.row_number().over(series) > max(MA_LENGTHS)
-    )
-    rows = rows.withColumns({**trailing_totals(MA_LENGTHS, series), "saw_enough": saw_enough})
-    return rows.select(*QUOTE_KEY, "close", "volume", *_averages(), *_changes(), "saw_enough")
-
-
-def enrich_keeping_repeats(history: DataFrame) -> DataFrame:
-    """The fact rows that result when the stored history's repeats are not settled first.
-
-    Averages and changes are computed apart and joined on symbol and date, so a day stored twice
-    gives four rows. That fan-out is the point: it reproduces what older warehouses hold.
-    """
-    rows = history.where(has_key()).withColumn("copy_id", F.monotonically_increasing_id())
-    order = ["date", "volume", "close", "dayoff", "copy_id"]
-    reach = max(*CHANGE_HORIZONS.values(), *MA_LENGTHS)
-    return over_series(rows, ["symbol"], order, reach, _join_averages_and_changes)
-
-
-def _join_averages_and_changes(rows: DataFrame, arrange: Arrange) -> DataFrame:
-    trading, every = arrange(trading_rows(rows)), arrange(rows)
-    averages = with_trailing_totals(trading.rows, MA_LENGTHS, trading.window).where("is_own")
-    changes = every.rows.withColumns(_look_backs(every.window)).where("is_own")
-    averages = averages.select(*QUOTE_KEY, "close", "volume", *_averages())
-    changes = changes.select(*QUOTE_KEY, *_changes()).hint("merge")
-    if every.is_crowded:
-        return tiled_join(averages, changes, QUOTE_KEY)
-    return averages.join(changes, QUOTE_KEY)
+    rows = trading_rows(quotes.withColumns({**look_backs(series), **totals}))
+    rows = rows.withColumns(trailing_totals(MA_LENGTHS, series))
+    return rows.select(*QUOTE_KEY, "close", "volume", *average_columns(), *change_columns())
 
 
-def _look_backs(series: WindowSpec) -> dict[str, Column]:
-    """The columns from which ``_changes`` takes its bases."""
+def look_backs(series: WindowSpec) -> dict[str, Column]:
+    """The columns from which ``change_columns`` takes its bases."""
     return {
         "rows_before": F.row_number().over(series) - 1,
         "first_close": F.first("close").over(so_far(series)),
@@ -67,11 +31,12 @@ def _look_backs(series: WindowSpec) -> dict[str, Column]:
     }
 
 
-def _averages() -> list[Column]:
+def average_columns() -> list[Column]:
+    """The three averages as they are stored, from the columns of ``trailing_totals``."""
     return [Mean.trailing(length).rounded().alias(f"ma{length}") for length in MA_LENGTHS]
 
 
-def _changes() -> list[Column]:
+def change_columns() -> list[Column]:
     """Each horizon's change from the close that many rows back, or the first if too few."""
     changes = []
     for horizon, rows in CHANGE_HORIZONS.items():

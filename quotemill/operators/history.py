@@ -48,8 +48,12 @@ def settle(history: DataFrame) -> DataFrame:
     Volume accumulates through the day, so the highest marks the latest crawl. The result is
     partitioned by symbol and sorted by date, and windows ``by_symbol`` add no shuffle or sort.
     """
-    in_order = Window.partitionBy("symbol").orderBy("date", *precedence())
-    return first_of_each_day(thin_out(history), in_order)
+    return settle_thinned(thin_out(history))
+
+
+def settle_thinned(rows: DataFrame) -> DataFrame:
+    """Like ``settle``, for the result of ``thin_out`` or other rows that are as safe to shuffle."""
+    return first_of_each_day(rows, Window.partitionBy("symbol").orderBy("date", *precedence()))
 
 
 def settle_by_day(history: DataFrame) -> DataFrame:
@@ -87,6 +91,7 @@ def as_rejects(left_out: DataFrame) -> DataFrame:
     reason = F.when(F.isnull("symbol"), "no_symbol").when(F.isnull("date"), "no_date")
     return left_out.select(
         F.lit("history").alias("origin"),
+        F.lit(None).alias("delivered_at"),
         reason.otherwise("superseded").alias("reason"),
         F.to_json(F.struct("*")).alias("record"),
     )

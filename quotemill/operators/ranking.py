@@ -60,8 +60,13 @@ def with_position(
     )
 
 
+def middle_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row in the middle of each of a few large groups, or the two if their number is even."""
+    is_middle = F.abs(2 * F.col("position") + 1 - F.col("group_size")) <= 1
+    return with_position(rows, group, order).where(is_middle)
+
+
 def exact_median(rows: DataFrame, group: Sequence[str], value: str, tie_break: str) -> DataFrame:
     """The ``median`` of each of a few large groups: its middle value, or the mean of the two."""
-    placed = with_position(rows.select(*group, value, tie_break), group, [value, tie_break])
-    is_middle = F.abs(2 * F.col("position") + 1 - F.col("group_size")) <= 1
-    return placed.where(is_middle).groupBy(*group).agg(F.avg(value).alias("median"))
+    middle = middle_rows(rows.select(*group, value, tie_break), group, [value, tie_break])
+    return middle.groupBy(*group).agg(F.avg(value).alias("median"))

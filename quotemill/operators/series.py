@@ -24,12 +24,22 @@ class Series(NamedTuple):
 
     rows: DataFrame
     window: WindowSpec
-    is_crowded: bool
 
 
 Arrange = Callable[[DataFrame], Series]
 
 
+def whole_series(key: Sequence[str], order: Sequence[Column | str]) -> Arrange:
+    """The arrangement for keys that are not crowded: each series in one piece."""
+
+    def whole(part: DataFrame) -> Series:
+        window = Window.partitionBy(*key).orderBy(*order)
+        marks = {"position": F.row_number().over(window) - 1, "is_own": F.lit(True)}
+        return Series(part.withColumns(marks), window)
+
+    return whole
+
+
 def over_series(
     rows: DataFrame,
     key: Sequence[str],
@@ -39,11 +49,6 @@ def over_series(
 ) -> DataFrame:
     """Call ``compute(rows, arrange)`` for ordinary and for crowded keys, and unite the results."""
 
-    def whole(part: DataFrame) -> Series:
-        window = Window.partitionBy(*key).orderBy(*order)
-        marks = {"position": F.row_number().over(window) - 1, "is_own": F.lit(True)}
-        return Series(part.withColumns(marks), window, is_crowded=False)
-
     def in_blocks(part: DataFrame) -> Series:
         first, own, last = (
             F.floor((F.col("position") + shift) / BLOCK_ROWS) for shift in (-reach, 0, reach)
@@ -54,8 +59,8 @@ def over_series(
             .withColumn("is_own", F.col("block") == own)
         )
         window = Window.partitionBy(*key, "block").orderBy("position")
-        return Series(blocks, window, is_crowded=True)
+        return Series(blocks, window)
 
     ordinary, crowded = split_crowded(rows, key)
-    result = compute(ordinary, whole)
+    result = compute(ordinary, whole_series(key, order))
     return result if crowded is None else result.unionByName(compute(crowded, in_blocks))

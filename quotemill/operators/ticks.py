@@ -38,6 +38,7 @@ def rejected_ticks(ticks: DataFrame) -> DataFrame:
     )
     return ticks.where(~is_usable()).select(
         F.concat_ws("/", F.lit("tick"), "tick_id").alias("origin"),
+        F.col("received_at").alias("delivered_at"),
         reason.alias("reason"),
         F.to_json(F.struct("*")).alias("record"),
     )

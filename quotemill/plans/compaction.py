@@ -4,13 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import month_number
-from quotemill.operators.corrections import as_uncorrected
+from quotemill.operators.execution import together
 from quotemill.operators.history import as_rejects, by_symbol, has_key, settle
 from quotemill.operators.lookup import Lookup, is_small
-from quotemill.schemas import COMPACT_QUOTE, QUOTE, QUOTE_KEY, column_names
+from quotemill.schemas import QUOTE, QUOTE_KEY, column_names
 from quotemill.sources.csv_formats import SNAPSHOT
 from quotemill.sources.inputs import HISTORY
-from quotemill.sources.warehouse import Warehouse, new_warehouse, period_for
+from quotemill.sources.warehouse import Warehouse, new_warehouse
 
 
 def compact(history: DataFrame) -> DataFrame:
@@ -62,8 +62,14 @@ def left_out_rows(history: DataFrame, compacted: DataFrame) -> DataFrame:
 
 
 def store_compacted(warehouse: Warehouse, history: DataFrame) -> None:
-    """Replace the ``quotes`` table by the compacted ``history``."""
-    warehouse.quotes.rebuild(as_uncorrected(compact(history)))
+    """Replace the ``quotes`` table by the compacted ``history``. Corrections stay in force."""
+    warehouse.quotes.rebuild(compact(history))
+
+
+def fold_layers(warehouse: Warehouse) -> None:
+    """Rewrite the partitions that have layers, so that plain Parquet readers see all changes."""
+    tables = warehouse.history, warehouse.corrections, warehouse.data_fact
+    together(warehouse.spark, *(table.compact for table in tables))
 
 
 def compact_snapshot(warehouse: Warehouse, snapshot_path: str) -> None:
@@ -107,11 +113,11 @@ def states_at_month_ends(quotes: DataFrame, last_day: Column) -> DataFrame:
 def compact_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the history's CSV snapshot into a stored table with one row per symbol and day."""
     history = HISTORY.read(spark, data_dir)
-    warehouse = new_warehouse(spark, period_for(history))
+    warehouse = new_warehouse(spark, "month")
     snapshot_path = f"{warehouse.root}/snapshot"
     SNAPSHOT.writer(history).save(snapshot_path)
     compact_snapshot(warehouse, snapshot_path)
-    return warehouse.quotes.read().select(column_names(COMPACT_QUOTE))
+    return warehouse.quotes.read()
 
 
 def month_end_snapshots(spark: SparkSession, data_dir: str) -> DataFrame:

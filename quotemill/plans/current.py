@@ -1,71 +1,118 @@
 """What a stored history says now: its settled quotes and their recent fact rows."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
-from typing import Self
+from typing import NamedTuple, Self
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import date_literal
+from quotemill.functions.dates import is_among, is_between
+from quotemill.operators import skew
 from quotemill.operators.corrections import settle_with_corrections
-from quotemill.operators.enrich import enrich, enrich_tail
-from quotemill.operators.history import settle
-from quotemill.operators.lookup import Lookup
+from quotemill.operators.enrich import enrich
+from quotemill.operators.history import has_key, settle_by_day, settle_thinned, thin_out
+from quotemill.operators.lookup import Lookup, broadcast_if_small
+from quotemill.schemas import CHANGE_HORIZONS, MA_LENGTHS, TRADING
 from quotemill.sources.scratch import materialize
 from quotemill.sources.warehouse import Warehouse
 
-# A fact row looks back 365 rows. This many days hold them unless a symbol has long gaps.
-LOOK_BACK = timedelta(days=400)
+# Gives the rows that are dated from one day through another.
+Reader = Callable[[date, date], DataFrame]
 
-# Leaving out older rows costs a second pass, which pays only if there are this many of them.
-WORTH_SKIPPING = 10_000_000
+
+class Reach(NamedTuple):
+    """How many earlier rows a computation needs, and how many ``days`` usually hold them."""
+
+    rows: int
+    trading_rows: int
+    days: int
+
+
+FACT_REACH = Reach(max(CHANGE_HORIZONS.values()), max(MA_LENGTHS), days=400)
 
 
 @dataclass(frozen=True)
 class History:
     """Raw history ``rows``, repeats included, and the ``corrections`` that overrule them."""
 
-    rows: DataFrame
-    corrections: DataFrame | None = None
+    rows: Reader
+    corrections: Reader | None = None
+    holidays: Collection[date] = ()
 
     @classmethod
-    def of(cls, warehouse: Warehouse, as_of: date = date.max) -> Self:
-        """A warehouse's history after the run of ``as_of``, with all recorded corrections."""
-        corrections = warehouse.corrections.read() if warehouse.corrections.partitions() else None
-        return cls(warehouse.history_as_of(as_of), corrections)
-
-    def quotes(self, symbols: Lookup | None = None) -> DataFrame:
-        """The settled quotes. ``symbols`` narrows them down before anything is shuffled."""
-        if symbols is not None:
-            return symbols.matching(self._only(symbols.narrow).quotes())
-        if self.corrections is None:
-            return settle(self.rows)
-        return settle_with_corrections(self.rows, self.corrections)
+    def of(cls, warehouse: Warehouse) -> Self:
+        """All that a warehouse has stored, with all recorded corrections."""
+        late = warehouse.corrections
+        corrections = late.read_between if late.partitions() else None
+        return cls(warehouse.history.read_quotes, corrections, warehouse.known_holidays())
 
-    def facts_since(self, first: date, symbols: Lookup | None = None) -> DataFrame:
-        """The fact rows from ``first`` on, without shuffling the years that cannot affect them.
+    @classmethod
+    def of_rows(cls, rows: DataFrame) -> Self:
+        """A history that lies in no warehouse."""
+        return cls(lambda first, last: rows.where(is_between("date", first, last)))
 
-        Only the last 400 days before ``first`` are enriched. The symbols that prove to have too few
-        rows in that stretch are then enriched again from their whole history, so it is exact.
-        """
-        is_wanted = F.col("date") >= date_literal(first)
-        is_recent = F.col("date") >= date_literal(max(first, date.min + LOOK_BACK) - LOOK_BACK)
-        if self.rows.where(~is_recent).count() < WORTH_SKIPPING:
-            return enrich(self.quotes(symbols)).where(is_wanted)
+    def quotes(self) -> DataFrame:
+        """All settled quotes."""
+        return self._settled(thin_out(self.rows(date.min, date.max)), date.min, date.max)
 
-        recent = self._only(lambda rows: rows.where(is_recent))
-        tail = materialize(enrich_tail(recent.quotes(symbols)).where(is_wanted))
-        short = Lookup.of(tail.where(~F.col("saw_enough")).select("symbol").distinct(), ["symbol"])
-        redone = enrich(self.quotes(short)).where(is_wanted)
-        return tail.drop("saw_enough").join(short.rows, "symbol", "anti").unionByName(redone)
+    def quotes_on(self, days: Collection[date]) -> DataFrame:
+        """The settled quotes of one or more days."""
+        span, is_wanted = (min(days), max(days)), is_among("date", days)
+        rows = settle_by_day(self.rows(*span).where(is_wanted))
+        return self._settled(rows, *span).where(is_wanted)
 
-    def _only(self, select: Callable[[DataFrame], DataFrame]) -> Self:
-        corrections = None if self.corrections is None else select(self.corrections)
-        return type(self)(select(self.rows), corrections)
+    def facts_since(self, first: date, symbols: Lookup | None = None) -> DataFrame:
+        """The fact rows from ``first`` on, of all or of some ``symbols``."""
+        facts = enrich(self.quotes_reaching(first, FACT_REACH, symbols))
+        return facts.where(is_between("date", first, date.max))
+
+    def quotes_reaching(self, first: date, reach: Reach, symbols: Lookup | None) -> DataFrame:
+        """Settled quotes from ``first`` on, with as many rows before them as ``reach`` asks for.
+
+        Only the usual days before ``first`` are read. Older partitions are opened only if a symbol
+        has too few rows in them, and only those symbols' older rows are shuffled.
+        """
+        start = date.fromordinal(max(first.toordinal() - reach.days, 1))
+        rows = self.rows(start, date.max).where(has_key())
+        rows = symbols.narrow(rows) if symbols else rows
+        census = materialize(_census(rows, first, reach))
+        short_count, most_rows = census.agg(F.count_if("is_short"), F.max("rows")).first()
+        if (most_rows or 0) > skew.MIN_CROWD:
+            rows = thin_out(rows)
+        if short_count and start > date.min:
+            short = broadcast_if_small(census.where("is_short"), short_count)
+            older = self.rows(date.min, start - timedelta(days=1))
+            older = Lookup(short, ["symbol"], short_count).narrow(older)
+            rows, start = rows.unionByName(settle_by_day(older)), date.min
+        quotes = self._settled(rows, start, date.max)
+        return symbols.matching(quotes) if symbols else quotes
+
+    def _settled(self, thinned: DataFrame, first: date, last: date) -> DataFrame:
+        if self.corrections is None:
+            return settle_thinned(thinned)
+        return settle_with_corrections(thinned, self.corrections(first, last), self.holidays)
 
 
 def current_quotes(warehouse: Warehouse) -> DataFrame:
     """The settled and corrected quotes of all that a warehouse has stored."""
     return History.of(warehouse).quotes()
+
+
+def _census(rows: DataFrame, first: date, reach: Reach) -> DataFrame:
+    """Each symbol's number of raw ``rows``, and whether it ``is_short`` of days before ``first``.
+
+    Days are gathered as bits, which needs no shuffle of the rows. A day surely counts as trading if
+    none of its rows says otherwise.
+    """
+    ago = f"(datediff(DATE '{first}', date) - 1)"
+    days, days_off = [], []
+    for word in range(reach.days // 64 + 1):
+        bit = f"if(shiftright({ago}, 6) = {word}, shiftleft(1L, {ago}), 0L)"
+        days.append(f"bit_count(bit_or({bit}))")
+        days_off.append(f"bit_count(bit_or(if(dayoff <=> '{TRADING}', 0L, {bit})))")
+    seen, off = " + ".join(days), " + ".join(days_off)
+    too_few = f"{seen} < {reach.rows} OR {seen} - ({off}) < {reach.trading_rows}"
+    is_short = F.expr(f"max(date) >= DATE '{first}' AND ({too_few})")
+    return rows.groupBy("symbol").agg(F.count("*").alias("rows"), is_short.alias("is_short"))

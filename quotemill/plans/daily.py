@@ -1,28 +1,25 @@
 """The daily run from board responses to the warehouse, and making up for missed runs."""
 
 import logging
-from collections.abc import Collection
 from dataclasses import dataclass
 from datetime import date, timedelta
-from functools import reduce
 from itertools import batched
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import day_range, is_weekend, is_weekend_day
-from quotemill.operators.history import distinct_dates, latest_date, so_far
-from quotemill.plans.intake import extract_drops
-from quotemill.plans.loading import date_rows, load_processed
-from quotemill.plans.processing import first_open_day, process_day, store_drops, write_processed
+from quotemill.functions.dates import day_range, is_weekend_day
+from quotemill.operators.history import latest_date
+from quotemill.plans.intake import extract_new_responses
+from quotemill.plans.processing import process_day, store_drops, write_processed
+from quotemill.plans.runs import WEEKDAY, WEEKEND, finished_runs, record_runs
+from quotemill.plans.star import load_processed
 from quotemill.sources.board import HTTP_OK, crawl_date, fetched_between, fetched_on
 from quotemill.sources.inputs import HISTORY, RESPONSES
 from quotemill.sources.warehouse import Warehouse, new_warehouse
 
 log = logging.getLogger(__name__)
 
-WEEKDAY, WEEKEND = "weekday", "weekend"
-
 # Runs that are made up together share one pass over the history; a stop loses at most this many.
 RUNS_PER_STEP = 31
 
@@ -36,25 +33,21 @@ class RunReport:
     board_answered: bool
 
 
-def run_day(
-    warehouse: Warehouse, responses: DataFrame, run_date: date, since: date | None = None
-) -> RunReport:
-    """Extract the responses from ``since`` through ``run_date``, process them and load the day.
+def run_day(warehouse: Warehouse, responses: DataFrame, run_date: date) -> RunReport:
+    """Extract the responses through ``run_date`` that are new, process them and load the day.
 
-    By default ``since`` is the ``first_open_day``. A run date without a successful response is
-    reported, and the run goes on with what there is.
+    Late responses for earlier days count too, and the facts that they change are refreshed. A run
+    date without a successful response is reported, and the run goes on with what there is.
     """
-    since = since or first_open_day(warehouse, run_date)
     answers = fetched_on(responses, [run_date]).where(F.col("http_status") == HTTP_OK)
     branch = WEEKEND if is_weekend_day(run_date) else WEEKDAY
     report = RunReport(run_date, branch, board_answered=not answers.isEmpty())
     if not report.board_answered:
         log.warning("the price board gave no successful response on %s", run_date)
 
-    extract_drops(warehouse, fetched_between(responses, since, run_date))
-    process_day(warehouse, run_date, since)
-    if branch == WEEKDAY:
-        load_processed(warehouse, [run_date])
+    extract_new_responses(warehouse, fetched_between(responses, date.min, run_date))
+    process_day(warehouse, run_date)
+    load_processed(warehouse, warehouse.trading_days([run_date]))
     return report
 
 
@@ -70,43 +63,23 @@ def catch_up(
 
     A run is listed only when all its writes are done, and each write replaces that of an earlier
     attempt, so the job may be stopped anywhere. ``stop_at`` drills this: the job ends after it has
-    written the history of that day, before loading its facts.
+    written the history of that day, before loading its facts. The facts of finished runs that come
+    after a made-up day are refreshed.
     """
-    finished = set(distinct_dates(warehouse.runs.read(), "run_date"))
+    finished = finished_runs(warehouse)
     pending = [day for day in day_range(first, last) if day not in finished]
     for days in batched(pending, runs_per_step):
-        extract_drops(warehouse, fetched_on(responses, days))
-        store_drops(warehouse, days)
+        extract_new_responses(warehouse, fetched_on(responses, days))
+        store_drops(warehouse, days[-1])
         if stop_at in days:
             log.info("stopping before the facts of %s to %s", days[0], days[-1])
             return
-        weekdays = [day for day in days if not is_weekend_day(day)]
-        write_processed(warehouse, weekdays, as_of=days[-1])
+        weekdays = warehouse.trading_days(days)
+        write_processed(warehouse, weekdays)
         load_processed(warehouse, weekdays)
         record_runs(warehouse, responses, days)
 
 
-def record_runs(warehouse: Warehouse, responses: DataFrame, days: Collection[date]) -> None:
-    """List ``days`` as finished in the ``runs`` table, with counts of what was really written."""
-    dated = {
-        "runs": date_rows(warehouse.spark, days).select("date"),
-        "responses": fetched_on(responses, days).select(crawl_date()),
-        "quotes": warehouse.history.read_between(last=max(days)).select("run_date"),
-        "fact_rows": warehouse.data_fact.read_days(days).select("date"),
-    }
-    marked = (rows.toDF("run_date").withColumn("kind", F.lit(kind)) for kind, rows in dated.items())
-    counts = (F.count_if(F.col("kind") == kind).alias(kind) for kind in dated)
-    per_day = reduce(DataFrame.union, marked).groupBy("run_date").agg(*counts)
-    # One row per run date is left, so the running total is small enough for one task.
-    accounts = per_day.withColumns(
-        {
-            "history_rows": F.sum("quotes").over(so_far(Window.orderBy("run_date"))),
-            "branch": F.when(is_weekend("run_date"), WEEKEND).otherwise(WEEKDAY),
-        }
-    )
-    warehouse.runs.replace_days(days, accounts.where(F.col("runs") > 0))
-
-
 def daily_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Make the daily run for the day of the latest response; return the facts that it loads."""
     warehouse = new_warehouse(spark)

@@ -1,8 +1,12 @@
 """Getting the day's quotes into drop folders, from board responses or from delivered files."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from collections.abc import Collection
+from datetime import date
 
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from quotemill.functions.dates import is_among
+from quotemill.functions.hashing import set_fingerprint
 from quotemill.operators.execution import together
 from quotemill.operators.history import distinct_dates
 from quotemill.sources import board, drops
@@ -11,13 +15,26 @@ from quotemill.sources.scratch import materialize
 from quotemill.sources.warehouse import Warehouse, new_warehouse
 
 
-def extract_drops(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
+def day_fingerprints(feed: DataFrame, day: Column | str, *identity: str) -> dict[date, int]:
+    """A hash of which deliveries each day has. It reads their ``identity`` but not their content."""
+    return dict(feed.groupBy(day).agg(set_fingerprint(*identity)).dropna().collect())
+
+
+def extract_new_responses(warehouse: Warehouse, responses: DataFrame) -> None:
+    """Extract the days whose responses are not those that were extracted last."""
+    identity = "payload_id", "fetched_at", "http_status"
+    found = day_fingerprints(responses, board.crawl_date(), *identity)
+    with warehouse.changed_days("responses", found) as days:
+        if days:
+            extract_drops(warehouse, board.fetched_on(responses, days), days)
+
+
+def extract_drops(warehouse: Warehouse, responses: DataFrame, days: Collection[date]) -> DataFrame:
     """Write the valid quotes of ``responses`` as CSV drops and return them.
 
     Failed responses and invalid entries go to quarantine. Both replace what an earlier extract
-    wrote for the same day, so ``responses`` must hold all responses of the days that it covers.
+    wrote for the same day, so ``responses`` must be all responses of ``days``.
     """
-    days = distinct_dates(responses, board.crawl_date())
     parsed = materialize(board.parse_responses(responses).drop("price_text"))
     quotes = board.valid_quotes(parsed)
     together(
@@ -31,25 +48,28 @@ def extract_drops(warehouse: Warehouse, responses: DataFrame) -> DataFrame:
 def land_deliveries(warehouse: Warehouse, deliveries: DataFrame) -> None:
     """Gather the many small files delivered for each day into that day's drop folder.
 
-    Fields are put into the usual column order and otherwise left for the daily job to judge.
-    Lines that cannot be written back in that order go to quarantine here. A day's folder is
-    replaced, so ``deliveries`` must hold all files of the days that it covers.
+    Faulty lines go to quarantine here, where their file, line number and text are known. Only days
+    with new files are landed. Their folders are replaced, so ``deliveries`` must hold all files of
+    the days that it covers.
     """
-    days = distinct_dates(deliveries, "folder_date")
-    lines = drops.delivered_lines(deliveries)
-    is_writable = F.isnull("status") | (F.col("status") == drops.HEADER)
-    ordered = lines.where(is_writable).select("folder_date", "text.*")
-    unwritable = drops.rejected_lines(lines.where(~is_writable))
-    together(
-        warehouse.spark,
-        lambda: warehouse.delivered.replace(days, ordered, "folder_date"),
-        lambda: warehouse.reject_by_day("deliveries", days, unwritable, "folder_date"),
-    )
+    found = day_fingerprints(deliveries, "folder_date", "file_id", "landed_at")
+    with warehouse.changed_days("deliveries", found) as days:
+        if days:
+            due = deliveries.where(is_among("folder_date", days))
+            lines = materialize(drops.parse_deliveries(due))
+            rejects = drops.rejected_lines(lines)
+            together(
+                warehouse.spark,
+                lambda: warehouse.delivered.replace(days, drops.valid_lines(lines), "folder_date"),
+                lambda: warehouse.reject_by_day("deliveries", days, rejects, "folder_date"),
+            )
 
 
 def extract_board_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Turn the price-board responses into daily CSV drops; one row per valid entry."""
-    return extract_drops(new_warehouse(spark), RESPONSES.read(spark, data_dir))
+    responses = RESPONSES.read(spark, data_dir)
+    days = distinct_dates(responses, board.crawl_date())
+    return extract_drops(new_warehouse(spark), responses, days)
 
 
 def read_daily_files(spark: SparkSession, data_dir: str) -> DataFrame:

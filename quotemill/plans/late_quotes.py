@@ -4,23 +4,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.operators.corrections import (
-    apply_corrections,
     newest_corrections,
     rejected_late_quotes,
     valid_late_quotes,
 )
-from quotemill.operators.enrich import enrich
 from quotemill.operators.execution import together
-from quotemill.operators.history import distinct_dates, settle, settle_by_day
-from quotemill.operators.lookup import Lookup, broadcast_if_small
+from quotemill.operators.history import settle, settle_by_day
+from quotemill.operators.lookup import Lookup
 from quotemill.operators.series import Arrange, over_series
 from quotemill.plans.compaction import store_compacted
-from quotemill.plans.current import History
-from quotemill.plans.loading import add_dates, rebuild_star
-from quotemill.schemas import QUOTE, QUOTE_KEY, column_names
+from quotemill.plans.star import mark_stale, rebuild_star, refresh_facts
+from quotemill.schemas import FACT, QUOTE, QUOTE_KEY, column_names
 from quotemill.sources.inputs import HISTORY, LATE_QUOTES
 from quotemill.sources.scratch import materialize
-from quotemill.sources.warehouse import Warehouse, new_warehouse, period_for
+from quotemill.sources.warehouse import Warehouse, new_warehouse
 
 QUOTE_VERSION = (
     "symbol string, date date, version int, close bigint, volume bigint, "
@@ -28,60 +25,33 @@ QUOTE_VERSION = (
 )
 
 
-def merge_late_quotes(warehouse: Warehouse, late_quotes: DataFrame, scope: str = "merge") -> None:
-    """Merge late quotes into the ``quotes`` table, rewriting only the partitions that they touch.
+def merge_late_quotes(warehouse: Warehouse, late_quotes: DataFrame) -> None:
+    """Record late quotes as corrections, which overrule the stored quotes wherever these are read.
 
-    Invalid ones are quarantined under ``scope``. Merging the same quotes again changes nothing.
+    Only the new winners are written, and an older version never overrules a newer one. Invalid
+    quotes are added to the quarantine. The next run refreshes the facts that the others change.
     """
-    warehouse.reject("late_quotes", scope, rejected_late_quotes(late_quotes))
-    table = warehouse.quotes
-    corrections = materialize(newest_corrections(late_quotes))
-    touched = table.partitions_of(corrections)
-    keys = broadcast_if_small(corrections.select(QUOTE_KEY), sum(touched.values()))
-    concerned = table.read(touched).join(keys, QUOTE_KEY, "semi")
-    table.upsert(materialize(apply_corrections(concerned, corrections)), QUOTE_KEY)
+    table = warehouse.corrections
 
+    def record() -> None:
+        winners = materialize(newest_corrections(late_quotes))
+        if table.partitions():
+            known = table.read(table.partitions_of(winners))
+            winners = materialize(winners.join(known, [*QUOTE_KEY, "quote_id"], "anti"))
+        mark_stale(warehouse, winners)
+        table.add(winners)
 
-def restate_facts(warehouse: Warehouse, late_quotes: DataFrame) -> DataFrame:
-    """Bring ``data_fact`` in line with late quotes; return the rows that were new or changed.
-
-    The corrections are recorded first, so that later daily runs start from the corrected past.
-    Only corrected symbols are enriched again, and compared from their earliest correction on.
-    """
-    warehouse.reject("late_quotes", "restatement", rejected_late_quotes(late_quotes))
-    corrections = materialize(newest_corrections(late_quotes))
-    warehouse.corrections.rewrite(
-        warehouse.corrections.partitions_of(corrections),
-        lambda stored: newest_corrections(stored.unionByName(corrections)),
-    )
-    affected = earliest_per_symbol(corrections)
-    after = enrich(History.of(warehouse).quotes(affected))
-    changed = materialize(
-        changed_rows(rows_since(warehouse.data_fact.read(), affected), rows_since(after, affected))
+    together(
+        warehouse.spark,
+        record,
+        lambda: warehouse.reject_once("late_quotes", rejected_late_quotes(late_quotes)),
     )
-    add_dates(warehouse, distinct_dates(changed.where("is_new")))
-    warehouse.data_fact.upsert(changed, QUOTE_KEY)
-    return changed
-
-
-def earliest_per_symbol(quotes: DataFrame) -> Lookup:
-    """Each symbol of ``quotes`` with the date ``since`` which they affect it."""
-    return Lookup.of(quotes.groupBy("symbol").agg(F.min("date").alias("since")), ["symbol"])
 
 
-def rows_since(rows: DataFrame, starts: Lookup) -> DataFrame:
-    """The rows of the symbols in ``starts`` that are dated on or after that symbol's ``since``."""
-    return rows.join(starts.rows, "symbol").where(F.col("date") >= F.col("since")).drop("since")
-
-
-def changed_rows(before: DataFrame, after: DataFrame) -> DataFrame:
-    """The rows of ``after`` that differ from, or ``is_new`` to, ``before``; null equals null."""
-    values = F.struct(*(name for name in after.columns if name not in QUOTE_KEY))
-    return (
-        after.join(before.select(*QUOTE_KEY, values.alias("before")), QUOTE_KEY, "left")
-        .where(~F.col("before").eqNullSafe(values))
-        .select(*after.columns, F.isnull("before").alias("is_new"))
-    )
+def restate_facts(warehouse: Warehouse, late_quotes: DataFrame) -> DataFrame:
+    """Merge late quotes and refresh ``data_fact`` at once; return the rows that changed."""
+    merge_late_quotes(warehouse, late_quotes)
+    return refresh_facts(warehouse).select(*column_names(FACT), F.isnull("before").alias("is_new"))
 
 
 def quote_versions(history: DataFrame, late_quotes: DataFrame) -> DataFrame:
@@ -121,9 +91,19 @@ def _number_versions(lined_up: DataFrame, arrange: Arrange) -> DataFrame:
 
 def warehouse_with_quotes(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse whose ``quotes`` table holds the compacted history of ``data_dir``."""
-    history = HISTORY.read(spark, data_dir)
-    warehouse = new_warehouse(spark, period_for(history))
-    store_compacted(warehouse, history)
+    warehouse = new_warehouse(spark, "month")
+    store_compacted(warehouse, HISTORY.read(spark, data_dir))
+    return warehouse
+
+
+def warehouse_with_facts(spark: SparkSession, data_dir: str) -> Warehouse:
+    """A new warehouse with the history of ``data_dir`` and the star schema that it gives."""
+    warehouse, history = new_warehouse(spark, "month"), HISTORY.read(spark, data_dir)
+    together(
+        spark,
+        lambda: warehouse.open_history(history),
+        lambda: rebuild_star(warehouse, settle(history)),
+    )
     return warehouse
 
 
@@ -131,25 +111,18 @@ def upsert_late_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the late quotes into the stored history; return all of it, with each row's outcome."""
     warehouse = warehouse_with_quotes(spark, data_dir)
     merge_late_quotes(warehouse, LATE_QUOTES.read(spark, data_dir))
-    return warehouse.quotes.read().select(*column_names(QUOTE), "outcome")
+    return warehouse.merged_quotes().select(*column_names(QUOTE), "outcome")
 
 
 def restate_fact_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the fact table, correct it for the late quotes, and return the rows that changed."""
-    history = HISTORY.read(spark, data_dir)
-    warehouse = new_warehouse(spark, period_for(history))
-    together(
-        spark,
-        lambda: warehouse.open_history(history),
-        lambda: rebuild_star(warehouse, settle(history)),
-    )
-    return restate_facts(warehouse, LATE_QUOTES.read(spark, data_dir))
+    return restate_facts(warehouse_with_facts(spark, data_dir), LATE_QUOTES.read(spark, data_dir))
 
 
 def quote_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every version of the corrected quotes, so that past reports can be explained."""
     history, late_quotes = HISTORY.read(spark, data_dir), LATE_QUOTES.read(spark, data_dir)
-    warehouse = new_warehouse(spark, period_for(late_quotes))
+    warehouse = new_warehouse(spark, "month")
     table = warehouse.dated_table("quote_versions", QUOTE_VERSION)
     table.rebuild(quote_versions(history, late_quotes))
     return table.read()

@@ -1,13 +1,9 @@
-"""Loading the star schema: ``date_dim`` first, so that every fact finds its date."""
-
-from collections.abc import Collection
-from datetime import date
+"""The jobs that load the star schema: its two dimensions and its facts."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import date_array, is_weekend, is_weekend_day, weekday_name
-from quotemill.operators.enrich import enrich, enrich_keeping_repeats
+from quotemill.functions.dates import is_weekend
 from quotemill.operators.execution import together
 from quotemill.operators.history import (
     as_rejects,
@@ -18,49 +14,17 @@ from quotemill.operators.history import (
     settle,
     trading_rows,
 )
+from quotemill.operators.repeats import enrich_keeping_repeats
 from quotemill.plans.processing import store_drops, warehouse_with_drops, write_processed
+from quotemill.plans.star import add_dates, load_processed, rebuild_star
 from quotemill.sources.inputs import DELIVERIES, HISTORY, WATCHLISTS
 from quotemill.sources.scratch import materialize
-from quotemill.sources.warehouse import Warehouse, new_warehouse, period_for
+from quotemill.sources.warehouse import new_warehouse
 
 # A symbol is inactive once the market has traded without it for longer than this.
 ACTIVE_DAYS = 14
 
 
-def date_rows(spark: SparkSession, days: Collection[date]) -> DataFrame:
-    """The rows of the date dimension for ``days``."""
-    dates = spark.sql("SELECT 1").select(F.explode(date_array(days)).alias("date"))
-    return dates.select(
-        "date",
-        weekday_name("date").alias("weekday"),
-        F.dayofmonth("date").alias("day"),
-        F.month("date").alias("month"),
-        F.year("date").alias("year"),
-    )
-
-
-def add_dates(warehouse: Warehouse, days: Collection[date]) -> None:
-    """Insert those of ``days`` that the date dimension lacks."""
-    dimension = warehouse.date_dim
-    dimension.append(date_rows(warehouse.spark, set(days)).join(dimension.read(), "date", "anti"))
-
-
-def load_processed(warehouse: Warehouse, run_dates: Collection[date]) -> None:
-    """Load the processed CSV files of some runs by column position, whatever their header says.
-
-    A date that was loaded before has its facts replaced; other dates are left alone.
-    """
-    add_dates(warehouse, run_dates)
-    warehouse.data_fact.replace_days(run_dates, warehouse.processed.read(run_dates), regroup=False)
-
-
-def rebuild_star(warehouse: Warehouse, quotes: DataFrame) -> None:
-    """Replace ``data_fact`` and ``date_dim`` by what the settled ``quotes`` give."""
-    warehouse.data_fact.rebuild(enrich(quotes))
-    fact_dates = distinct_dates(warehouse.data_fact.read())
-    warehouse.date_dim.rebuild(date_rows(warehouse.spark, fact_dates))
-
-
 def describe_symbols(quotes: DataFrame, watchlists: DataFrame) -> DataFrame:
     """The rows of the symbol dimension: every symbol that is quoted or was ever on a list."""
     session_date = F.when(is_session(), F.col("date"))
@@ -102,9 +66,9 @@ def load_date_dim(spark: SparkSession, data_dir: str) -> DataFrame:
 def load_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Process all pending weekday runs and load their CSV files; return the fact table."""
     warehouse, run_dates = warehouse_with_drops(spark, data_dir)
-    weekdays = [day for day in run_dates if not is_weekend_day(day)]
-    store_drops(warehouse, run_dates)
-    write_processed(warehouse, weekdays, as_of=date.max)
+    weekdays = warehouse.trading_days(run_dates)
+    store_drops(warehouse)
+    write_processed(warehouse, weekdays)
     load_processed(warehouse, weekdays)
     return warehouse.data_fact.read()
 
@@ -112,7 +76,7 @@ def load_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
 def backfill_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild the star schema for every trading day of the history; return the fact table."""
     history = HISTORY.read(spark, data_dir)
-    warehouse = new_warehouse(spark, period_for(history))
+    warehouse = new_warehouse(spark, "month")
     together(
         spark,
         lambda: rebuild_star(warehouse, settle(history)),

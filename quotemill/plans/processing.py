@@ -1,81 +1,99 @@
 """The weekday and weekend jobs: add the drops to the history and, on weekdays, enrich them."""
 
 from collections.abc import Collection
-from datetime import date, timedelta
+from contextlib import ExitStack
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill import schemas
-from quotemill.functions.dates import dayoff_tag, is_among, is_weekend_day
+from quotemill.functions.dates import dayoff_tag, is_among, is_between, is_weekend_day
 from quotemill.operators.execution import together
 from quotemill.operators.history import distinct_dates
 from quotemill.plans.current import History
 from quotemill.plans.intake import land_deliveries
+from quotemill.plans.runs import recount_runs
+from quotemill.plans.star import loaded_dates, mark_stale, refresh_facts
+from quotemill.schemas import QUOTE, column_names
 from quotemill.sources import drops
 from quotemill.sources.inputs import DELIVERIES, HISTORY
 from quotemill.sources.scratch import materialize
 from quotemill.sources.warehouse import OPENING, Warehouse, new_warehouse
 
-# Drops land up to this long after their day, so each run reads that many days again.
-LATE_DROPS = timedelta(days=7)
 
-
-def tag_drop_rows(quotes: DataFrame) -> DataFrame:
+def tag_drop_rows(quotes: DataFrame, holidays: Collection[date] = ()) -> DataFrame:
     """History rows for quotes found in day folders. The folder decides the tag, not the date."""
-    return quotes.withColumns(
-        {"dayoff": dayoff_tag("folder_date"), "run_date": F.col("folder_date")}
-    ).select(schemas.column_names(schemas.HISTORY))
+    tagged = quotes.withColumn("dayoff", dayoff_tag("folder_date", holidays))
+    return tagged.select(*column_names(QUOTE), F.col("folder_date").alias("run_date"))
 
 
-def store_drops(warehouse: Warehouse, days: Collection[date]) -> None:
-    """Add the drops in the folders of ``days`` to the history, repeats kept.
+def store_drops(
+    warehouse: Warehouse, last_folder: date = date.max, facts_through: date | None = None
+) -> DataFrame:
+    """Load every drop folder through ``last_folder`` whose files are new or have changed.
 
-    Each day's rows replace those that the same day added before, so a rerun adds nothing. Invalid
-    lines and repeated headers of delivered files go to quarantine. The folders already hold each
-    day's rows together, so these are never shuffled.
+    Repeats are kept. A folder's rows replace those that it gave before, so a rerun adds nothing,
+    and a file counts however late it lands. The facts that this changes are refreshed as far as
+    ``facts_through``, by default the last loaded date, and returned as by ``refresh_facts``.
     """
-    added = tag_drop_rows(warehouse.extracted.read(days).withColumn("folder_date", F.col("date")))
-    delivered = warehouse.delivered.existing(days)
-    if not delivered:
-        warehouse.history.replace_days(days, added, regroup=False)
-        return
-    lines = materialize(drops.judge(drops.read_lines(warehouse.spark, delivered)))
-    added = added.union(tag_drop_rows(drops.valid_lines(lines)))
-    together(
-        warehouse.spark,
-        lambda: warehouse.history.replace_days(days, added, regroup=False),
-        lambda: warehouse.reject_by_day("drops", days, drops.rejected_lines(lines), "folder_date"),
-    )
-
-
-def write_processed(warehouse: Warehouse, run_dates: Collection[date], as_of: date) -> None:
+    through = facts_through or max(loaded_dates(warehouse), default=None)
+    sources = {
+        "extracted": (warehouse.extracted, _extracted_quotes),
+        warehouse.delivered_source: (warehouse.delivered, _delivered_quotes),
+    }
+    with ExitStack() as loads:
+        reloaded = []
+        for source, (folders, read) in sources.items():
+            found = folders.fingerprints(last_folder)
+            if days := loads.enter_context(warehouse.changed_days(source, found)):
+                rows = tag_drop_rows(read(warehouse, days), warehouse.known_holidays())
+                if through:
+                    changed = _differing(warehouse.history.read_loaded(source, days), rows)
+                    mark_stale(warehouse, changed.where(is_between("date", date.min, through)))
+                # The folders already hold each day's rows together, so these are never shuffled.
+                warehouse.history.load(source, days, rows, regroup=False)
+                reloaded += days
+        changes = refresh_facts(warehouse, through or date.min)
+        if reloaded:
+            recount_runs(warehouse, min(reloaded))
+    return changes
+
+
+def write_processed(warehouse: Warehouse, run_dates: Collection[date]) -> None:
     """Write the fact rows of each run date as CSV into that date's processed folder.
 
     No fact row depends on later dates, so any number of runs share one pass over the history.
     """
     if run_dates:
-        facts = History.of(warehouse, as_of).facts_since(min(run_dates))
+        facts = History.of(warehouse).facts_since(min(run_dates))
         warehouse.processed.replace(run_dates, facts.where(is_among("date", run_dates)))
 
 
-def first_open_day(warehouse: Warehouse, run_date: date) -> date:
-    """From which day on a run must read drops: after the last stored run, and at least a week."""
-    stored = map(date.fromisoformat, warehouse.history.partitions())
-    closed = max((day for day in stored if run_date - day > LATE_DROPS), default=OPENING)
-    return closed + timedelta(days=1)
+def process_day(warehouse: Warehouse, run_date: date) -> None:
+    """Run the weekday or the weekend job, as ``run_date`` demands, on all drops through it."""
+    store_drops(warehouse, run_date)
+    write_processed(warehouse, warehouse.trading_days([run_date]))
 
 
-def process_day(warehouse: Warehouse, run_date: date, since: date | None = None) -> None:
-    """Run the weekday or the weekend job, as ``run_date`` demands, on the drops ``since`` a day.
+def _extracted_quotes(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
+    return warehouse.extracted.read(days).withColumn("folder_date", F.col("date"))
 
-    That is the ``first_open_day`` by default. Give an earlier one for a file that came later still.
-    """
-    since = since or first_open_day(warehouse, run_date)
-    with_drops = {*warehouse.extracted.days(), *warehouse.delivered.days()}
-    store_drops(warehouse, sorted(day for day in with_drops if since <= day <= run_date))
-    if not is_weekend_day(run_date):
-        write_processed(warehouse, [run_date], as_of=run_date)
+
+def _delivered_quotes(warehouse: Warehouse, days: Collection[date]) -> DataFrame:
+    """The valid lines of some days. Invalid lines and repeated headers go to quarantine."""
+    spark, folders = warehouse.spark, warehouse.delivered
+    lines = materialize(drops.judge(drops.read_lines(spark, folders.existing(days))))
+    if faulty := distinct_dates(lines.where(F.col("status") != drops.OK), "folder_date"):
+        numbered = drops.judge(drops.read_numbered_lines(spark, folders.existing(faulty)))
+        warehouse.reject_by_day("drops", faulty, drops.rejected_lines(numbered), "folder_date")
+    return drops.valid_lines(lines)
+
+
+def _differing(before: DataFrame, after: DataFrame) -> DataFrame:
+    """The quotes that only one of the two has. The number of their copies affects no fact."""
+    columns = column_names(QUOTE)
+    both = before.select(*columns, F.lit(1).alias("side")).union(after.select(*columns, F.lit(2)))
+    return both.groupBy(columns).agg(F.bit_or("side").alias("sides")).where("sides != 3")
 
 
 def warehouse_with_drops(spark: SparkSession, data_dir: str) -> tuple[Warehouse, list[date]]:

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.hashing import fingerprint, varies
-from quotemill.operators.enrich import enrich, enrich_keeping_repeats
+from quotemill.operators.enrich import enrich
 from quotemill.operators.history import settle
+from quotemill.operators.repeats import combine_sides
 from quotemill.schemas import CHANGE_HORIZONS, MA_LENGTHS, QUOTE_KEY
 from quotemill.sources.inputs import HISTORY
 
@@ -23,14 +24,31 @@ def audit_facts(stored: DataFrame, expected: DataFrame) -> DataFrame:
     one for each expected row. The ``wrong_*`` columns count the expected rows of which some stored
     copy has other values. Copies are combined before the shuffle, so there may be any number.
     """
-    prints = [fingerprint(*columns).alias(name) for name, columns in _COMPARED.items()]
-    both = stored.select(*QUOTE_KEY, *prints, F.lit(True).alias("is_stored")).union(
-        expected.select(*QUOTE_KEY, *prints, F.lit(False))
-    )
-    per_quote = both.groupBy(QUOTE_KEY).agg(
-        F.count_if("is_stored").alias("copies"),
-        F.bool_or(~F.col("is_stored")).alias("is_expected"),
-        *(varies(name).alias(name) for name in _COMPARED),
+    return _audit(_summarise(stored, *_COMPARED), expected)
+
+
+def _summarise(facts: DataFrame, *compared: str) -> DataFrame:
+    """Per symbol and date, its ``copies`` and each fingerprint that they all share, else null."""
+    prints = {name: fingerprint(*_COMPARED[name]) for name in compared}
+    shared = (F.when(~varies(name), F.min(name)).alias(name) for name in compared)
+    return facts.withColumns(prints).groupBy(QUOTE_KEY).agg(F.count("*").alias("copies"), *shared)
+
+
+def _summarise_pairs(averages: DataFrame, changes: DataFrame) -> DataFrame:
+    """The summary of all pairs of a day's averages and changes, without forming any of them."""
+    left = _summarise(averages, "wrong_quotes", "wrong_averages")
+    right = _summarise(changes, "wrong_changes").withColumnRenamed("copies", "partners")
+    return left.join(right, QUOTE_KEY).withColumn("copies", F.col("copies") * F.col("partners"))
+
+
+def _audit(stored: DataFrame, expected: DataFrame) -> DataFrame:
+    prints = F.struct(*(fingerprint(*columns).alias(name) for name, columns in _COMPARED.items()))
+    both = stored.join(expected.select(*QUOTE_KEY, prints.alias("due")), QUOTE_KEY, "full")
+    per_quote = both.select(
+        "date",
+        F.zeroifnull("copies").alias("copies"),
+        F.isnotnull("due").alias("is_expected"),
+        *((~F.col(name).eqNullSafe(F.col(f"due.{name}"))).alias(name) for name in _COMPARED),
     )
     is_matched = F.col("is_expected") & (F.col("copies") > 0)
     per_date = per_quote.groupBy("date").agg(
@@ -45,4 +63,4 @@ def audit_facts(stored: DataFrame, expected: DataFrame) -> DataFrame:
 def audit_unsettled_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show, date by date, what is wrong in a fact table that was loaded with the repeats kept."""
     history = HISTORY.read(spark, data_dir)
-    return audit_facts(enrich_keeping_repeats(history), enrich(settle(history)))
+    return _audit(combine_sides(history, _summarise_pairs), enrich(settle(history)))

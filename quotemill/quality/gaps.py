@@ -8,7 +8,7 @@ from quotemill.functions.prices import percent_change
 from quotemill.operators.history import by_symbol, has_key, is_trading, load_quotes, settle, so_far
 from quotemill.schemas import CHANGE_HORIZONS, DAY_OFF, QUOTE, QUOTE_KEY, column_names
 from quotemill.sources.inputs import HISTORY
-from quotemill.sources.warehouse import new_warehouse, period_for
+from quotemill.sources.warehouse import new_warehouse
 
 FILLED_QUOTE = f"{QUOTE}, source_date date, filled boolean"
 
@@ -130,7 +130,7 @@ def missing_day_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
 def fill_calendar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the history repaired to one row per calendar day, and return it."""
     history = HISTORY.read(spark, data_dir)
-    table = new_warehouse(spark, period_for(history)).dated_table("filled_quotes", FILLED_QUOTE)
+    table = new_warehouse(spark, "month").dated_table("filled_quotes", FILLED_QUOTE)
     table.rebuild(fill_days(settle(history)))
     return table.read()
 

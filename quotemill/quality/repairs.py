@@ -1,42 +1,19 @@
-"""Two faults that settling leaves in the history: unadjusted splits and misspelt symbols."""
+"""Misspelt symbols, which settling keeps apart from the symbols that were meant."""
 
 from string import ascii_lowercase, ascii_uppercase
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.operators.history import before_now, by_symbol, load_sessions, settle_by_day
+from quotemill.operators.history import settle_by_day
 from quotemill.operators.lookup import Lookup
-from quotemill.quality.price_checks import LEVEL_SHIFT, SPIKE, with_jump_kind
 from quotemill.schemas import QUOTE_KEY
 from quotemill.sources.inputs import HISTORY
 from quotemill.sources.scratch import materialize
 
-# After a longer pause than this, a jump may be real trading and is left alone.
-SPLIT_PAUSE_DAYS = 5
-
 _PADDING = r"[\s\p{Z}]"
 
 
-def adjust_for_splits(sessions: DataFrame) -> DataFrame:
-    """Each session's close on the price scale of the symbol's latest session.
-
-    A split is a lasting jump between neighbouring days. ``factor`` is the product of the ratios of
-    all later splits. A one-day misprint gets no ``adjusted_close``, rather than an invented one.
-    """
-    close, kind = F.col("close"), F.col("kind")
-    pause = F.datediff("date", F.lag("date").over(by_symbol()))
-    is_split = (kind == LEVEL_SHIFT) & F.isnotnull("next_close") & (pause <= SPLIT_PAUSE_DAYS)
-    later = before_now(Window.partitionBy("symbol").orderBy(F.desc("date")))
-    adjusted = F.when(~kind.eqNullSafe(SPIKE), close * F.col("factor"))
-    return (
-        with_jump_kind(sessions)
-        .withColumn("split_ratio", F.when(is_split, close / F.col("previous_close")))
-        .withColumn("factor", F.coalesce(F.product("split_ratio").over(later), F.lit(1.0)))
-        .select(*QUOTE_KEY, close, "split_ratio", "factor", adjusted.alias("adjusted_close"))
-    )
-
-
 def proper_spelling(symbol: Column | str) -> Column:
     """A symbol in upper case and without white space of any kind."""
     return F.translate(F.regexp_replace(symbol, _PADDING, ""), ascii_lowercase, ascii_uppercase)
@@ -71,11 +48,6 @@ def find_misspellings(history: DataFrame) -> DataFrame:
     )
 
 
-def split_adjusted_closes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Scale past closes for later splits, so that long averages and changes compare like prices."""
-    return adjust_for_splits(load_sessions(spark, data_dir))
-
-
 def misspelt_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """Match padded and lower-case symbols with the proper ones, and show if merging is safe."""
     return find_misspellings(HISTORY.read(spark, data_dir))

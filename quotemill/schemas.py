@@ -31,12 +31,16 @@ LATE_QUOTES = (
     "arrived_at timestamp_ntz"
 )
 WATCHLISTS = "list_id bigint, symbol string, added_on date, removed_on date"
+CORPORATE_ACTIONS = (
+    "notice_id bigint, symbol string, ex_date date, old_shares int, new_shares int, "
+    "dividend bigint, announced_at timestamp_ntz"
+)
+EXCHANGE_HOLIDAYS = "holiday_id bigint, holiday_date date, holiday_name string"
 
 # Warehouse tables.
 QUOTE = "symbol string, date date, close bigint, volume bigint, dayoff string"
-HISTORY = f"{QUOTE}, run_date date"
+HISTORY = f"{QUOTE}, run_date date, source string"
 COMPACT_QUOTE = f"{QUOTE}, copies bigint, conflicting boolean"
-STORED_QUOTE = f"{COMPACT_QUOTE}, outcome string, arrived_at timestamp_ntz, quote_id bigint"
 CORRECTION = (
     "symbol string, date date, close bigint, volume bigint, "
     "arrived_at timestamp_ntz, quote_id bigint"
@@ -56,7 +60,9 @@ RUN = (
     "run_date date, branch string, responses bigint, quotes bigint, "
     "history_rows bigint, fact_rows bigint"
 )
-REJECT = "scope string, origin string, reason string, record string"
+LOAD = "day date, fingerprint bigint"
+STALE = "symbol string, since date"
+REJECT = "scope string, origin string, delivered_at timestamp_ntz, reason string, record string"
 
 
 def column_types(schema: str) -> dict[str, str]:

@@ -6,7 +6,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import date_literal, is_among
+from quotemill.functions.dates import is_among, is_between
 from quotemill.functions.prices import scale_price
 from quotemill.functions.times import midnight
 from quotemill.operators.execution import computed_once, on_all_cores
@@ -17,7 +17,6 @@ HTTP_OK = 200
 # ``sym`` is a variant so that a JSON string can be told from a number or an object.
 ENTRY_SCHEMA = "struct<sym: variant, lastPrice: string, lot: string>"
 
-_PARTS_SCHEMA = f"array<array<{ENTRY_SCHEMA}>>"
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
@@ -26,18 +25,19 @@ _STRICT_JSON = {
 _BARE_NUMBER = (
     r'("l(?:astPrice|ot)"\s*:\s*)(-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][-+]?[0-9]+)?)(?=\s*[,}])'
 )
+_STRING = r'"(?:[^"\\]++|\\.)*+"'
 _PRICE = r"\A[0-9]+(\.[0-9]+)?\z"
 _LOT = r"\A[0-9]+\z"
 
 
 def read_saved_responses(spark: SparkSession, root: str) -> DataFrame:
     """Responses from bodies saved one per file in ``year/month/day`` folders, which date them."""
-    path = path_from_year("_metadata.file_path")
-    return spark.read.text(f"{root}/[0-9]*/[0-9]*/[0-9]*", wholetext=True).select(
-        F.xxhash64(path).alias("payload_id"),
+    path = path_from_year("path")
+    return spark.read.load(f"{root}/[0-9]*/[0-9]*/[0-9]*", "binaryFile").select(
+        F.xxhash64(path, "length", "modificationTime").alias("payload_id"),
         midnight(folder_date(path)).alias("fetched_at"),
         F.lit(HTTP_OK).alias("http_status"),
-        F.col("value").alias("body"),
+        F.col("content").cast("string").alias("body"),
     )
 
 
@@ -48,7 +48,7 @@ def crawl_date() -> Column:
 
 def fetched_between(responses: DataFrame, first: date, last: date) -> DataFrame:
     """The responses of the crawl dates from ``first`` through ``last``."""
-    return responses.where(crawl_date().between(date_literal(first), date_literal(last)))
+    return responses.where(is_between(crawl_date(), first, last))
 
 
 def fetched_on(responses: DataFrame, days: Collection[date]) -> DataFrame:
@@ -66,23 +66,46 @@ def with_entries(responses: DataFrame) -> DataFrame:
     succeeded = F.col("http_status").eqNullSafe(HTTP_OK)
     # Quoting keeps a number's text, which Spark would otherwise rewrite through a double.
     text = F.regexp_replace(F.when(succeeded, F.col("body")), _BARE_NUMBER, '$1"$2"')
-    # Spark stops reading after the first JSON value; the closing null makes it read to the end.
-    wrapped = F.concat(F.lit('{"parts":['), text, F.lit(",null]}"))
-    declared = F.from_json("wrapped", f"parts {_PARTS_SCHEMA}, unparsed string", _STRICT_JSON)
-    # An element that is no object fails the declared schema, but must not spoil its neighbours.
-    mixed = F.try_variant_get(F.try_parse_json("wrapped"), "$.parts", _PARTS_SCHEMA)
-    parts = F.when(F.isnull("declared.unparsed"), F.col("declared.parts")).otherwise(mixed)
-    is_one_value = (F.size("parts") == 2) & F.get("parts", 1).isNull()
+    # Spark stops reading after the first JSON value, so the body is put between two seals that it
+    # cannot forge. It is exactly one value if it is the only part between them.
+    seal = F.concat(F.lit('[{"lot":"'), "seal", F.lit('"}]'))
+    wrapped = F.concat(seal, F.lit(","), text, F.lit(","), seal)
+    parts = F.when(F.isnull("declared.unparsed"), F.col("declared.parts")).otherwise(
+        _parts_one_by_one(F.col("wrapped"))
+    )
+    opened, closed = (F.get(F.get("parts", at), 0)["lot"] == F.col("seal") for at in (0, 2))
     problem = F.when(~succeeded, "failed").when(F.isnull("entries"), "unreadable")
     return (
         on_all_cores(responses)
+        .withColumn("seal", F.xxhash64("body").cast("string"))
         .withColumn("wrapped", wrapped)
-        .withColumn("declared", declared)
+        .withColumn("declared", _parsed(F.col("wrapped"), ENTRY_SCHEMA))
         .withColumn("parts", parts)
-        .withColumn("entries", F.when(is_one_value, F.get("parts", 0)))
+        .withColumn("entries", F.when((F.size("parts") == 3) & opened & closed, F.get("parts", 1)))
         .withColumns({"date": crawl_date(), "problem": problem})
-        .withColumn("rejected_body", F.when(F.isnotnull("problem"), F.col("body")))
-        .drop("body", "wrapped", "declared", "parts")
+        .drop("seal", "wrapped", "declared", "parts")
+    )
+
+
+def _parsed(wrapped: Column, element: str) -> Column:
+    record = F.concat(F.lit('{"parts":['), wrapped, F.lit("]}"))
+    return F.from_json(record, f"parts array<array<{element}>>, unparsed string", _STRICT_JSON)
+
+
+def _parts_one_by_one(wrapped: Column) -> Column:
+    """The slower way for a body in which some element does not fit, so that it spoils no other.
+
+    As texts, an object and a string that spells one look alike. A copy in which all strings are
+    emptied tells them apart.
+    """
+
+    def entry(text: Column, emptied: Column) -> Column:
+        return F.when(emptied.startswith("{"), F.from_json(text, ENTRY_SCHEMA, _STRICT_JSON))
+
+    copies = wrapped, F.regexp_replace(wrapped, _STRING, '""')
+    return F.zip_with(
+        *(_parsed(copy, "string")["parts"] for copy in copies),
+        lambda texts, emptied: F.zip_with(texts, emptied, entry),
     )
 
 
@@ -93,19 +116,20 @@ def entry_symbol(entry: Column) -> Column:
 
 
 def parse_responses(responses: DataFrame) -> DataFrame:
-    """One row per entry, and one per response without any.
+    """One row per entry, and one per response that has a problem.
 
     ``reason`` is null on valid quotes. Otherwise it says what is wrong with ``record``.
     """
     price, lot = F.col("entry.lastPrice"), F.col("entry.lot")
     entries = with_entries(responses).select(
         "payload_id",
+        "fetched_at",
         "date",
         "problem",
-        "rejected_body",
+        "body",
         F.posexplode_outer("entries").alias("place", "entry"),
     )
-    typed = entries.withColumns(
+    typed = entries.where("problem IS NOT NULL OR place IS NOT NULL").withColumns(
         {
             "symbol": entry_symbol(F.col("entry")),
             "close": F.when(price.rlike(_PRICE), scale_price(price.try_cast("double"))),
@@ -114,12 +138,12 @@ def parse_responses(responses: DataFrame) -> DataFrame:
     )
     reason = F.coalesce(
         "problem",
-        F.when(F.isnull("place"), "no_entries")
-        .when(F.isnull("symbol"), "invalid_symbol")
+        F.when(F.isnull("symbol"), "invalid_symbol")
         .when(F.isnull("close"), "invalid_price")
         .when(F.isnull("volume"), "invalid_lot"),
     )
-    record = F.when(F.isnotnull("reason"), F.coalesce("rejected_body", F.to_json("entry")))
+    element = F.expr("get_json_object(body, concat('$[', place, ']'))")
+    record = F.when(F.isnotnull("problem"), F.col("body")).when(F.isnotnull("reason"), element)
     return typed.withColumn("reason", computed_once(reason)).select(
         "payload_id",
         (F.col("place") + 1).alias("entry_no"),
@@ -130,17 +154,18 @@ def parse_responses(responses: DataFrame) -> DataFrame:
         price.alias("price_text"),
         "reason",
         record.alias("record"),
+        F.when(F.isnotnull("reason"), F.col("fetched_at")).alias("delivered_at"),
     )
 
 
 def valid_quotes(parsed: DataFrame) -> DataFrame:
     """The quotes among the rows of ``parse_responses``."""
-    return parsed.where(F.isnull("reason")).drop("reason", "record")
+    return parsed.where(F.isnull("reason")).drop("reason", "record", "delivered_at")
 
 
 def rejected_entries(parsed: DataFrame) -> DataFrame:
     """The failed responses and invalid entries among the rows of ``parse_responses``."""
     origin = F.concat_ws("/", F.lit("response"), "payload_id", "entry_no")
     return parsed.where(F.isnotnull("reason")).select(
-        "date", origin.alias("origin"), "reason", "record"
+        "date", origin.alias("origin"), "delivered_at", "reason", "record"
     )

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.functions.hashing import set_fingerprint
 from quotemill.operators.execution import together
 from quotemill.sources.csv_formats import CsvFormat
 from quotemill.sources.files import Files
@@ -38,6 +39,20 @@ class DayFolders:
         """The folders of those of ``days`` that have one."""
         return [folder for folder in map(self.folder, days) if self._files.exists(folder)]
 
+    def fingerprints(self, last: date = date.max) -> dict[date, int]:
+        """For each day through ``last``, a hash of the names, sizes and times of its files."""
+        days = {f"{day.year}/{day.month}/{day.day}": day for day in self.days() if day <= last}
+        months = sorted({self.folder(day).rpartition("/")[0] for day in days.values()})
+        if not months:
+            return {}
+        listed = self.spark.read.format("binaryFile").load(months, recursiveFileLookup=True)
+        path = path_from_year("path")
+        found = listed.groupBy(F.substring_index(path, "/", 3)).agg(
+            set_fingerprint(path, "length", "modificationTime")
+        )
+        by_folder = dict(found.collect())
+        return {day: by_folder.get(folder, 0) for folder, day in days.items()}
+
     def read(self, days: Collection[date]) -> DataFrame:
         """The rows in the folders of ``days``."""
         return self._format.read(self.spark, self.existing(days))

@@ -4,13 +4,14 @@ Spark applies a declared schema by position, but column order differs from file
 therefore declared as text, matched with their file's header, and only then checked and typed.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.operators.execution import computed_once, on_all_cores
 from quotemill.operators.lookup import broadcast_if_small
 from quotemill.sources.csv_formats import DROP_HEADER, UNQUOTED, whole_number, with_line_breaks
 from quotemill.sources.day_folders import folder_date, path_from_year
+from quotemill.sources.scratch import materialize
 
 DROP_COLUMNS = DROP_HEADER.split(",")
 
@@ -40,11 +41,9 @@ def delivered_lines(deliveries: DataFrame) -> DataFrame:
         .withColumn("lines", text_lines("csv_text"))
         .withColumns(_header_columns(F.get("lines", 0)))
         .select("*", F.posexplode_outer("lines").alias("place", "line"))
-        .where((F.col("place") > 0) & (F.col("line") != ""))
-        .withColumns({"line_no": F.col("place") + 1, "fields": F.split("line", ",")})
-        .withColumn("origin", F.concat_ws("/", F.lit("file"), "file_id", "line_no"))
+        .withColumn("line_no", F.col("place") + 1)
     )
-    return _name_fields(lines.drop("csv_text", "lines", "place", "line"))
+    return _split_lines(lines.drop("csv_text", "lines", "place"))
 
 
 def read_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
@@ -64,6 +63,39 @@ def read_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
     return _name_fields(lines.join(headers, "file_path").drop("file_path"))
 
 
+def read_numbered_lines(spark: SparkSession, folders: list[str]) -> DataFrame:
+    """Like ``read_lines``, with each line's ``line_no`` and its file's path as ``file_id``.
+
+    Counting lines across splits costs a stored copy, so this is for folders that have faults.
+    """
+    files = spark.read.text(folders, lineSep="\n")
+    text = materialize(
+        files.select(
+            path_from_year("_metadata.file_path").alias("file_id"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.col("_metadata.file_modification_time").cast("timestamp_ntz").alias("landed_at"),
+            F.monotonically_increasing_id().alias("serial"),
+            _without_cr(F.col("value")).alias("line"),
+        )
+    )
+    splits = text.groupBy("file_id", "split").agg(
+        F.count("*").alias("lines"),
+        F.max("serial").alias("last_serial"),
+        F.min_by("line", "serial").alias("first_line"),
+    )
+    in_file = Window.partitionBy("file_id").orderBy("split")
+    starts = splits.select(
+        "file_id",
+        "split",
+        (F.sum("lines").over(in_file) - F.col("last_serial")).alias("offset"),
+        F.first("first_line").over(in_file).alias("header"),
+    )
+    numbered = text.join(starts, ["file_id", "split"]).withColumns(
+        {"line_no": F.col("serial") + F.col("offset"), **_header_columns(F.col("header"))}
+    )
+    return _split_lines(numbered.withColumn("folder_date", folder_date("file_id")))
+
+
 def judge(lines: DataFrame) -> DataFrame:
     """Settle each line's ``status``, and add the typed quote of those that are ok."""
     symbol, close, volume, day = (F.col(f"text.{name}") for name in DROP_COLUMNS)
@@ -79,7 +111,7 @@ def judge(lines: DataFrame) -> DataFrame:
         lines.withColumns(typed)
         .withColumn("status", computed_once(F.coalesce("status", verdict)))
         .withColumns({name: F.when(is_ok, F.col(name)) for name in typed})
-        .withColumns({name: F.when(~is_ok, F.col(name)) for name in ("origin", "fields")})
+        .withColumn("fields", F.when(~is_ok, F.col("fields")))
         .drop("text")
     )
 
@@ -95,10 +127,11 @@ def valid_lines(judged: DataFrame) -> DataFrame:
 
 
 def rejected_lines(lines: DataFrame) -> DataFrame:
-    """The lines found faulty so far, with their raw text, ready for quarantine."""
+    """The faulty ones of judged and numbered lines, with their raw text, ready for quarantine."""
     return lines.where(F.col("status") != OK).select(
         "folder_date",
-        "origin",
+        F.concat_ws("/", F.lit("file"), "file_id", "line_no").alias("origin"),
+        F.col("landed_at").alias("delivered_at"),
         F.col("status").alias("reason"),
         F.array_join("fields", ",").alias("record"),
     )
@@ -113,8 +146,8 @@ def _read_headers(spark: SparkSession, folders: list[str]) -> DataFrame:
         .select("_metadata.file_path", "value", F.monotonically_increasing_id().alias("read_order"))
         .groupBy("file_path")
         .agg(_without_cr(first_line).alias("header"))
-        .withColumns({"origin": path_from_year("file_path"), **_header_columns(F.col("header"))})
-        .withColumn("folder_date", folder_date("origin"))
+        .withColumns(_header_columns(F.col("header")))
+        .withColumn("folder_date", folder_date(path_from_year("file_path")))
         .drop("header")
     )
 
@@ -124,13 +157,16 @@ def _header_columns(header: Column) -> dict[str, Column]:
     return {"names": names, "header_known": F.sort_array(names) == F.lit(sorted(DROP_COLUMNS))}
 
 
+def _split_lines(numbered: DataFrame) -> DataFrame:
+    filled = numbered.where((F.col("line_no") > 1) & (F.col("line") != ""))
+    return _name_fields(filled.withColumn("fields", F.split("line", ",")).drop("line"))
+
+
 def _name_fields(lines: DataFrame) -> DataFrame:
     """Add the fields by name as ``text``, and a ``status`` where a line's shape decides it."""
     names, fields = F.col("names"), F.col("fields")
     is_misshapen = ~F.col("header_known") | (F.size(fields) != len(DROP_COLUMNS))
-    # Left by a file cut off inside a CRLF. Written out again, this CR would pass for a line's end.
-    ends_in_cr = named_field(names, fields, DROP_COLUMNS[-1]).endswith("\r")
-    status = F.when(fields == names, HEADER).when(is_misshapen, MALFORMED).when(ends_in_cr, INVALID)
+    status = F.when(fields == names, HEADER).when(is_misshapen, MALFORMED)
     text = F.struct(*(named_field(names, fields, name).alias(name) for name in DROP_COLUMNS))
     return (
         lines.withColumn("status", computed_once(status))

@@ -3,6 +3,7 @@
 They go through Hadoop's file system API, so they work on any path that Spark can read.
 """
 
+import re
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -27,6 +28,13 @@ class Files:
             return []
         return [entry.getPath().getName() for entry in self._system.listStatus(self._path(folder))]
 
+    def matching(self, folder: str, pattern: str) -> list[str]:
+        """The paths under ``folder`` that match a glob ``pattern``, relative to the folder."""
+        literal = re.sub(r"[][{}*?]", r"\\\g<0>", folder)
+        found = self._system.globStatus(self._path(f"{literal}/{pattern}")) or ()
+        depth = pattern.count("/") + 1
+        return ["/".join(entry.getPath().toString().split("/")[-depth:]) for entry in found]
+
     def move(self, source: str, target: str) -> None:
         """Rename a file or folder to a path that must not exist yet."""
         if self.exists(target):

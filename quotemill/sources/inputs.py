@@ -35,6 +35,8 @@ class Input:
 
 HISTORY = Input("quote_history", schemas.QUOTE_HISTORY)
 WATCHLISTS = Input("watchlists", schemas.WATCHLISTS)
+ACTIONS = Input("corporate_actions", schemas.CORPORATE_ACTIONS)
+HOLIDAYS = Input("exchange_holidays", schemas.EXCHANGE_HOLIDAYS)
 DELIVERIES = Input("daily_files", schemas.DAILY_FILES, arrival="landed_at")
 RESPONSES = Input("board_payloads", schemas.BOARD_PAYLOADS, arrival="fetched_at")
 TICKS = Input("board_ticks", schemas.BOARD_TICKS, arrival="received_at")

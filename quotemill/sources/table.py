@@ -4,18 +4,18 @@ Spark's dynamic partition overwrite drops an old partition before it moves the n
 between the two would lose rows that exist nowhere else. So a change is first written in full to a
 staging folder and noted in ``_pending.json``. From then on it counts: ``read`` sees it, and the
 next writer finishes publishing it if this one could not. A table has one writer at a time.
+
+Changes to a few scattered rows are not worth whole partitions; ``layers`` is for those.
 """
 
 import json
-import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import date_literal, is_among
-from quotemill.operators.lookup import is_small
+from quotemill.functions.dates import is_among, is_between
 from quotemill.schemas import column_names, column_types
 from quotemill.sources.files import Files
 
@@ -24,6 +24,9 @@ Change = Callable[[DataFrame], DataFrame]
 # A change of at most this many partitions is not worth a shuffle: each task writes into them all.
 _FILES_PER_TASK = 8
 
+# The column by which a row of a layer says that its key is gone.
+REMOVED = "is_removed"
+
 
 class Table:
     """Files in ``<path>/<folder_key>=<partition>``; the SQL ``partition_by`` places a row.
@@ -65,91 +68,72 @@ class Table:
         wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
         return self._scan([folders[partition] for partition in sorted(wanted)])
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without looking at the stored ones."""
-        self._writer(self._regrouped(rows)).mode("append").parquet(self.path)
+    def insert_missing(self, rows: DataFrame, key: list[str]) -> None:
+        """Append those of ``rows`` whose key is not stored. After a stop, call it again."""
+        stored = self.read(self.partitions_of(rows) if self.partitions() else [])
+        missing = rows.join(stored, key, "anti")
+        self._writer(self._regrouped(missing)).mode("append").parquet(self.path)
 
     def rebuild(self, rows: DataFrame) -> None:
-        """Replace the whole table by rows that do not derive from it."""
-        writer = self._writer(self._regrouped(rows)).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").parquet(self.path)
-
-    def upsert(self, rows: DataFrame, key: list[str]) -> None:
-        """Insert ``rows``, replacing stored rows that have the same key.
-
-        If they are few, their keys are broadcast and the stored rows are copied without a shuffle.
-        """
-        rows = rows.select(self.columns)
-        touched = self.partitions_of(rows)
-        are_few = is_small(sum(touched.values()))
-        keys = F.broadcast(rows.select(key)) if are_few else rows.select(key)
-        added = self._regrouped(rows) if are_few else rows
-        self.rewrite(
-            touched,
-            lambda stored: stored.join(keys, key, "anti").unionByName(added),
-            regroup=not are_few,
-        )
+        """Replace the whole table. The old rows stay readable until all new ones are written."""
+        self._commit(self._regrouped(rows), self.partitions())
 
     def replace(self, partitions: Collection[str], rows: DataFrame, regroup: bool = True) -> None:
         """Make ``rows`` the content of the given partitions."""
         self.rewrite(partitions, lambda _: rows, regroup=regroup)
 
-    def rewrite(
-        self,
-        partitions: Collection[str],
-        change: Change,
-        change_id: str | None = None,
-        regroup: bool = True,
-    ) -> None:
+    def rewrite(self, partitions: Collection[str], change: Change, regroup: bool = True) -> None:
         """Replace the rows of some partitions by ``change(rows)``, entirely or not at all.
 
-        The result must stay within those partitions or go to new ones. A change with a
-        ``change_id`` is applied once, however often it is submitted. Turn ``regroup`` off if the
+        The result must stay within those partitions or go to new ones. Turn ``regroup`` off if the
         change keeps each partition's rows together.
         """
         self._publish_pending()
-        change_id = change_id or uuid.uuid4().hex
-        if not partitions or self._files.exists(self._applied_note(change_id)):
-            return
-        rows = change(self.read(partitions))
-        if regroup and len(partitions) > _FILES_PER_TASK:
-            rows = self._regrouped(rows)
+        if partitions:
+            rows = change(self.read(partitions))
+            is_spread = regroup and len(partitions) > _FILES_PER_TASK
+            self._commit(self._regrouped(rows) if is_spread else rows, partitions)
+
+    def _commit(self, rows: DataFrame, replaced: Collection[str], **details: str) -> None:
+        """Stage ``rows``, note them as pending with some ``details``, and publish them."""
+        self._publish_pending()
         with self._files.staging(self.path) as folder:
             staged = f"{folder}/rows"
             self._writer(rows).parquet(staged)
-            stored = self._folders_in(self.path).keys() & set(partitions)
-            emptied = sorted(stored - self._folders_in(staged).keys())
-            note = {"change_id": change_id, "staged": staged, "emptied": emptied}
+            stored = self._folders_in(self.path).keys() & set(replaced)
+            emptied = sorted(stored - self._folders_in(staged).keys()) if stored else []
+            note = {"staged": staged, "emptied": emptied, "receipt": f"{folder}/done", **details}
             self._files.write_text(f"{folder}/note.json", json.dumps(note))
             self._files.move(f"{folder}/note.json", self._pending_note)
             self._publish_pending()
 
     def _publish_pending(self) -> None:
+        if note := self._pending():
+            self._publish(note)
+            self._files.move(self._pending_note, note["receipt"])
+
+    def _publish(self, note: dict) -> None:
         """Bring the staged partitions into place. Any step of this can be repeated."""
-        note = self._pending()
-        if note is None:
-            return
         stored = self._folders_in(self.path)
         replacements = []
         for partition, folder in self._folders_in(note["staged"]).items():
             if partition in stored:
                 replacements.append(folder)
             else:
-                self._files.move(folder, f"{self.path}/{self._folder_key}={partition}")
+                self._files.move(folder, self._folder_of(partition))
         if replacements:
             writer = self._writer(self._scan(replacements)).mode("overwrite")
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         for partition in stored.keys() & set(note["emptied"]):
             self._scan([]).write.mode("overwrite").parquet(stored[partition])
-        self._files.move(self._pending_note, self._applied_note(note["change_id"]))
 
     def _pending(self) -> dict | None:
         if not self._files.exists(self._pending_note):
             return None
         return json.loads(self._files.read_text(self._pending_note))
 
-    def _applied_note(self, change_id: str) -> str:
-        return f"{self.path}/_applied/{change_id}.json"
+    def _folder_of(self, partition: str) -> str:
+        return f"{self.path}/{self._folder_key}={partition}"
 
     def _current_folders(self) -> dict[str, str]:
         folders = self._folders_in(self.path)
@@ -181,7 +165,9 @@ class Table:
         return in_order.write.partitionBy(self._folder_key)
 
     def _placed(self, rows: DataFrame) -> DataFrame:
-        return rows.selectExpr(*self.columns, f"{self._partition_by} AS {self._folder_key}")
+        typed = (f"CAST({name} AS {kind})" for name, kind in column_types(self.schema).items())
+        marks = [REMOVED] if REMOVED in rows.columns else []
+        return rows.selectExpr(*typed, *marks, f"{self._partition_by} AS {self._folder_key}")
 
 
 class DatedTable(Table):
@@ -216,8 +202,9 @@ class DatedTable(Table):
 
     def read_between(self, first: date = date.min, last: date = date.max) -> DataFrame:
         """The rows of a date range. Other partitions are not even listed."""
-        rows = self.read(self.partitions_between(first, last))
-        return rows.where(F.expr(self._day).between(date_literal(first), date_literal(last)))
+        return self.read(self.partitions_between(first, last)).where(
+            is_between(self._day, first, last)
+        )
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of the given days."""

@@ -1,6 +1,7 @@
 """The folders and tables of one warehouse."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import date
 from functools import reduce
 
@@ -8,21 +9,25 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill import schemas
-from quotemill.functions.dates import date_literal
+from quotemill.functions.dates import date_array, date_literal, is_weekend_day
+from quotemill.operators.corrections import apply_corrections, newest_corrections
+from quotemill.operators.history import distinct_dates
 from quotemill.sources import csv_formats
 from quotemill.sources.day_folders import DayFolders
+from quotemill.sources.history_table import HistoryTable
+from quotemill.sources.layers import FoldedTable, KeyedTable
 from quotemill.sources.scratch import new_folder
-from quotemill.sources.table import DatedTable, Table
+from quotemill.sources.table import Change, DatedTable, Table
 
 # The run date under which the history that a warehouse starts from is stored.
 OPENING = date.min
 
+# The only partition of a small table.
+WHOLE = "all"
+
 # The kinds of input that can end up in quarantine.
 REJECTS = ("board", "deliveries", "drops", "history", "late_quotes", "ticks")
 
-# Below this many rows a day, daily partitions would mean many small files.
-_ROWS_FOR_DAILY_PARTITIONS = 1_000_000
-
 
 class Warehouse:
     """Everything stored under ``root``. ``period`` is the partition size of new quote tables.
@@ -40,51 +45,84 @@ class Warehouse:
         self.delivered = DayFolders(
             spark, drops or f"{root}/drops/delivered", csv_formats.DELIVERED_DROP
         )
+        # Each source replaces only its own rows of the history, so the two roots need two names.
+        self.delivered_source = "crawled" if drops else "delivered"
         self.processed = DayFolders(spark, f"{root}/processed", csv_formats.PROCESSED)
-        self.history = DatedTable(
-            spark, f"{root}/history", schemas.HISTORY, "run_date", sort_by=["date"]
+        self.history = HistoryTable(spark, f"{root}/history")
+        self.quotes = self.dated_table("quotes", schemas.COMPACT_QUOTE)
+        self.corrections = self.folded_table("corrections", schemas.CORRECTION, newest_corrections)
+        self.data_fact = KeyedTable(
+            spark, f"{root}/data_fact", schemas.FACT, "date", period, key=schemas.QUOTE_KEY
         )
-        # Kept apart, because a run replaces its day of ``history`` by what the drop folders hold.
-        self.streamed = DatedTable(spark, f"{root}/streamed_history", schemas.HISTORY, "run_date")
-        self.runs = DatedTable(spark, f"{root}/runs", schemas.RUN, "run_date", "month")
         self.date_dim = Table(spark, f"{root}/date_dim", schemas.DATE_DIM, "of_year", "year(date)")
         self.symbol_dim = Table(spark, f"{root}/symbol_dim", schemas.SYMBOL_DIM, "part", "status")
-        self.data_fact = self.dated_table("data_fact", schemas.FACT)
-        self.quotes = self.dated_table("quotes", schemas.STORED_QUOTE)
-        self.corrections = self.dated_table("corrections", schemas.CORRECTION)
+        self.holidays = self._small_table("holidays", "date date")
+        self.runs = DatedTable(spark, f"{root}/runs", schemas.RUN, "run_date", "month")
+        self.stale = self._small_table("stale", schemas.STALE)
 
     def dated_table(self, name: str, schema: str, date_column: str = "date") -> DatedTable:
         """A table of this warehouse that is partitioned by date."""
         return DatedTable(self.spark, f"{self.root}/{name}", schema, date_column, self.period)
 
+    def folded_table(
+        self, name: str, schema: str, fold: Change, date_column: str = "date"
+    ) -> FoldedTable:
+        """Like ``dated_table``, for partial results that are added and that ``fold`` combines."""
+        path = f"{self.root}/{name}"
+        return FoldedTable(self.spark, path, schema, date_column, self.period, fold=fold)
+
     def open_history(self, snapshot: DataFrame) -> None:
         """Store, unchanged, the history that precedes the first daily run."""
         opening = snapshot.withColumn("run_date", date_literal(OPENING))
-        self.history.replace_days([OPENING], opening)
+        self.history.load("opening", [OPENING], opening, regroup=True)
 
     def history_as_of(self, run_date: date = date.max) -> DataFrame:
-        """The full history, repeats included, as it stood after the run of ``run_date``.
+        """The full history, repeats included, with the input of all days through ``run_date``.
 
         Each run stores only the rows that it adds, so no day needs a copy of its own.
         """
-        stored = self.history.read_between(last=run_date)
-        return stored.union(self.streamed.read_between(last=run_date)).drop("run_date")
+        return self.history.read_runs(last=run_date).select(schemas.column_names(schemas.QUOTE))
+
+    def merged_quotes(self, first: date = date.min, last: date = date.max) -> DataFrame:
+        """The ``quotes`` table as the corrections leave it, with ``quote_id`` and ``outcome``."""
+        stored, late = (table.read_between(first, last) for table in (self.quotes, self.corrections))
+        return apply_corrections(stored, late, self.known_holidays())
+
+    def known_holidays(self) -> list[date]:
+        """The holidays of the calendar that was last applied; none if there has been none."""
+        return distinct_dates(self.holidays.read()) if self.holidays.partitions() else []
+
+    def trading_days(self, days: Collection[date]) -> list[date]:
+        """Those of ``days`` that are neither on a weekend nor known holidays."""
+        holidays = set(self.known_holidays())
+        return [day for day in days if not is_weekend_day(day) and day not in holidays]
+
+    @contextmanager
+    def changed_days(self, feed: str, found: Mapping[date, int]) -> Iterator[list[date]]:
+        """The days whose input, by its fingerprint, is not what was last loaded, however old.
+
+        They are recorded under ``loads/`` only when the block has ended well.
+        """
+        record = self._small_table(f"loads/{feed}", schemas.LOAD)
+        loaded = dict(record.read().collect()) if record.partitions() else {}
+        days = sorted(day for day, fingerprint in found.items() if loaded.get(day) != fingerprint)
+        yield days
+        if days:
+            rows = ", ".join(f"('{day}', {value}L)" for day, value in {**loaded, **found}.items())
+            record.replace([WHOLE], self.spark.sql(f"VALUES {rows}").toDF(*record.columns))
 
     def create_views(self) -> None:
         """Make the tables available to ``spark.sql`` under their names, as they are now."""
-        tables = {
-            "data_fact": self.data_fact,
-            "date_dim": self.date_dim,
-            "symbol_dim": self.symbol_dim,
-            "quotes": self.quotes,
-            "corrections": self.corrections,
-            "runs": self.runs,
-        }
-        for name, table in tables.items():
-            table.read().createOrReplaceTempView(name)
+        for name in "data_fact date_dim symbol_dim corrections holidays runs".split():
+            getattr(self, name).read().createOrReplaceTempView(name)
+        self.merged_quotes().createOrReplaceTempView("quotes")
         self.history_as_of().createOrReplaceTempView("history")
-        rejects = (self.quarantine(kind).read().withColumn("kind", F.lit(kind)) for kind in REJECTS)
-        reduce(DataFrame.union, rejects).createOrReplaceTempView("quarantine")
+        self.rejects(*REJECTS).createOrReplaceTempView("quarantine")
+
+    def rejects(self, *kinds: str) -> DataFrame:
+        """What is in quarantine of some kinds, with its ``kind``."""
+        found = (self.quarantine(kind).read().withColumn("kind", F.lit(kind)) for kind in kinds)
+        return reduce(DataFrame.union, found)
 
     def quarantine(self, kind: str) -> Table:
         """Rejected input of one kind, partitioned by the day, batch or job that rejected it."""
@@ -92,24 +130,25 @@ class Warehouse:
         return Table(self.spark, path, schemas.REJECT, "rejected_by", "scope")
 
     def reject(self, kind: str, scope: str, rejects: DataFrame) -> None:
-        """Quarantine rows of origin, reason and record, in place of earlier ones of ``scope``."""
+        """Quarantine the rejects of one input, named ``scope``, in place of its earlier ones."""
         self.quarantine(kind).replace([scope], rejects.withColumn("scope", F.lit(scope)))
 
     def reject_by_day(
         self, kind: str, days: Collection[date], rejects: DataFrame, day_column: str
     ) -> None:
-        """Like ``reject``, with each of ``days`` as a scope of its own."""
+        """Like ``reject``, with the whole input of each of ``days`` as a scope of its own."""
         scoped = rejects.withColumn("scope", F.col(day_column).cast("string"))
         self.quarantine(kind).replace([str(day) for day in days], scoped)
 
+    def reject_once(self, kind: str, rejects: DataFrame) -> None:
+        """Quarantine those rejects whose ``origin`` is not there yet. Nothing is replaced."""
+        scoped = rejects.withColumn("scope", F.date_format("delivered_at", "yyyy-MM"))
+        self.quarantine(kind).insert_missing(scoped, ["origin"])
+
+    def _small_table(self, name: str, schema: str) -> Table:
+        return Table(self.spark, f"{self.root}/{name}", schema, "part", f"'{WHOLE}'")
+
 
 def new_warehouse(spark: SparkSession, period: str = "day") -> Warehouse:
     """An empty warehouse in the cluster's shared folder."""
     return Warehouse(spark, new_folder(spark, "warehouse"), period)
-
-
-def period_for(history: DataFrame) -> str:
-    """The partition size that suits a history: days if they fill files, else months."""
-    span = F.datediff(F.max("date"), F.min("date")) + 1
-    rows_per_day = history.agg(F.count("*") / span).first()[0] or 0
-    return "day" if rows_per_day >= _ROWS_FOR_DAILY_PARTITIONS else "month"

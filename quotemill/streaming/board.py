@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.times import span_start
+from quotemill.operators.execution import together
 from quotemill.operators.history import before_now
 from quotemill.operators.ticks import TICK_ORDER, last_tick_per, rejected_ticks, usable_ticks
 from quotemill.schemas import QUOTE_KEY, column_names
 from quotemill.sources.inputs import TICKS
-from quotemill.sources.table import Table
 from quotemill.sources.warehouse import Warehouse, new_warehouse
 from quotemill.streaming.job import StreamJob
 from quotemill.streaming.state import TickLog, arrival_second
@@ -43,13 +43,14 @@ class LatestQuotes(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         # Most symbols tick in every batch, so the board is a single partition of many files.
-        path = f"{warehouse.root}/{self.name}"
-        self.table = Table(warehouse.spark, path, LATEST_QUOTE, "board", "'current'")
+        self.table = warehouse.folded_table(self.name, LATEST_QUOTE, _latest, "DATE '1970-01-01'")
 
     def absorb(self, batch: DataFrame, batch_id: str) -> None:
-        self.warehouse.reject("ticks", batch_id, rejected_ticks(batch))
-        ticks = usable_ticks(batch).select(self.table.columns)
-        self.table.rewrite(["current"], lambda board: last_tick_per(board.union(ticks), ["symbol"]))
+        together(
+            self.warehouse.spark,
+            lambda: self.warehouse.reject("ticks", batch_id, rejected_ticks(batch)),
+            lambda: self.table.add(_latest(usable_ticks(batch).select(self.table.columns))),
+        )
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -63,7 +64,7 @@ class TickBars(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.table = warehouse.dated_table(self.name, _STORED_BAR, "bar_start")
+        self.table = warehouse.folded_table(self.name, _STORED_BAR, merge_bars, "bar_start")
         self._log = TickLog(warehouse, self.name)
 
     def absorb(self, batch: DataFrame, batch_id: str) -> None:
@@ -71,7 +72,7 @@ class TickBars(StreamJob):
         ticks = usable_ticks(batch).select(
             *QUOTE_KEY, *TICK_ORDER, arrival_second(), "last_price", is_late.alias("is_late")
         )
-        days, fresh = self._log.first_deliveries(ticks, batch_id)
+        fresh = self._log.first_deliveries(ticks, batch_id)
         one_tick_bars = fresh.select(
             "symbol",
             span_start(F.col("quoted_at"), BAR_MINUTES).alias("bar_start"),
@@ -81,11 +82,7 @@ class TickBars(StreamJob):
             *(F.col("quoted_at").alias(name) for name in ("first_at", "last_at")),
             *(F.col("tick_id").alias(name) for name in ("first_id", "last_id")),
         )
-        self.table.rewrite(
-            self.table.partitions_for(days),
-            lambda stored: merge_bars(stored.unionByName(one_tick_bars)),
-            batch_id,
-        )
+        self.table.add(merge_bars(one_tick_bars), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().select(column_names(BAR))
@@ -99,14 +96,12 @@ class FeedActivity(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.table = warehouse.dated_table(self.name, SPELL, "ended_at")
+        self.table = warehouse.folded_table(self.name, SPELL, merge_spells, "ended_at")
         self._log = TickLog(warehouse, self.name)
 
     def absorb(self, batch: DataFrame, batch_id: str) -> None:
         ticks = usable_ticks(batch).select(*QUOTE_KEY, *TICK_ORDER, arrival_second())
-        days, fresh = self._log.first_deliveries(ticks, batch_id)
-        if not days:
-            return
+        fresh = self._log.first_deliveries(ticks, batch_id)
         # Ticks within one pause-long span always share a spell, so they are combined first.
         spans = (
             fresh.groupBy("symbol", span_start(F.col("quoted_at"), PAUSE_MINUTES))
@@ -117,16 +112,15 @@ class FeedActivity(StreamJob):
             )
             .select(self.table.columns)
         )
-        # No tick reaches a spell that ended before the day preceding it.
-        reachable = self.table.partitions_between(first=days[0] - timedelta(days=1))
-        self.table.rewrite(
-            {*reachable, *self.table.partitions_for(days)},
-            lambda stored: merge_spells(stored.union(spans)),
-            batch_id,
-        )
+        self.table.add(merge_spells(spans), batch_id)
 
     def result(self) -> DataFrame:
-        return self.table.read()
+        """A spell across midnight may lie in two partitions, so the stored ones are joined again."""
+        return merge_spells(self.table.read())
+
+
+def _latest(ticks: DataFrame) -> DataFrame:
+    return last_tick_per(ticks, ["symbol"])
 
 
 def merge_bars(parts: DataFrame) -> DataFrame:

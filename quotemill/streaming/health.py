@@ -6,8 +6,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.times import seconds_between, span_start
 from quotemill.operators.ticks import is_usable
 from quotemill.sources.inputs import TICKS
-from quotemill.sources.scratch import materialize
-from quotemill.sources.table import DatedTable
+from quotemill.sources.layers import KeyedTable
 from quotemill.sources.warehouse import Warehouse, new_warehouse
 from quotemill.streaming.job import StreamJob
 
@@ -36,7 +35,9 @@ class FeedHealth(StreamJob):
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
         path = f"{warehouse.root}/{self.name}"
-        self.table = DatedTable(warehouse.spark, path, HEALTH, "span_start", "month")
+        self.table = KeyedTable(
+            warehouse.spark, path, HEALTH, "span_start", "month", key=["span_start"]
+        )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         distinct = {
@@ -53,7 +54,7 @@ class FeedHealth(StreamJob):
         return arrivals.groupBy(span).agg(*estimates, F.max(delay).alias("max_delay"))
 
     def absorb(self, batch: DataFrame, batch_id: str) -> None:
-        self.table.upsert(materialize(batch), ["span_start"])
+        self.table.add(batch)
 
     def result(self) -> DataFrame:
         return self.table.read()

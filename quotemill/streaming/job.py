@@ -2,7 +2,7 @@
 
 Input may be any number of days late and must still count, so no watermark could ever release state
 held by Spark. State that grows with the input is kept in date-partitioned tables instead, and each
-batch touches only the dates in it.
+batch adds only its own partial results to them.
 """
 
 from abc import ABC, abstractmethod

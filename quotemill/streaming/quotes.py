@@ -1,21 +1,15 @@
 """Streams that maintain the daily tables: from board responses, CSV drops and late quotes."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import date_literal, dayoff_tag
-from quotemill.operators.history import distinct_dates, latest_date
-from quotemill.plans.current import History
-from quotemill.plans.late_quotes import (
-    earliest_per_symbol,
-    merge_late_quotes,
-    rows_since,
-    warehouse_with_quotes,
-)
-from quotemill.plans.loading import add_dates
+from quotemill.functions.dates import dayoff_tag
+from quotemill.operators.history import latest_date
+from quotemill.plans.late_quotes import merge_late_quotes, warehouse_with_quotes
 from quotemill.plans.processing import tag_drop_rows
+from quotemill.plans.star import mark_stale, refresh_facts
 from quotemill.schemas import QUOTE, QUOTE_KEY, column_names
 from quotemill.sources import board, drops
 from quotemill.sources.inputs import DELIVERIES, HISTORY, LATE_QUOTES, RESPONSES
@@ -34,21 +28,15 @@ class BoardIngest(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        self.table = warehouse.dated_table(self.name, BOARD_QUOTE)
+        self.table = warehouse.folded_table(self.name, BOARD_QUOTE, merge_sightings)
 
     def absorb(self, batch: DataFrame, batch_id: str) -> None:
         parsed = materialize(board.parse_responses(batch).drop("price_text"))
         self.warehouse.reject("board", batch_id, board.rejected_entries(parsed))
-        sightings = (
-            board.valid_quotes(parsed)
-            .withColumns({"dayoff": dayoff_tag("date"), "sightings": F.lit(1)})
-            .select(self.table.columns)
-        )
-        self.table.rewrite(
-            self.table.partitions_of(sightings),
-            lambda stored: merge_sightings(stored.union(sightings)),
-            batch_id,
+        sightings = board.valid_quotes(parsed).withColumns(
+            {"dayoff": dayoff_tag("date"), "sightings": F.lit(1)}
         )
+        self.table.add(merge_sightings(sightings), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read()
@@ -58,59 +46,38 @@ class DailyFacts(StreamJob):
     """Adds delivered CSV files to the history and keeps the facts after the opening history right.
 
     A late file changes the averages and bases of all later days of its symbols, so each symbol in
-    a batch has its facts replaced from its earliest new quote on.
+    a batch has its facts refreshed from its earliest new quote on.
     """
 
     name = "daily_facts"
     feed = DELIVERIES
 
-    def __init__(self, warehouse: Warehouse):
-        super().__init__(warehouse)
-        self._opened_through = latest_date(warehouse.history_as_of(OPENING)) or date.min
-
     def absorb(self, batch: DataFrame, batch_id: str) -> None:
-        lines = materialize(drops.parse_deliveries(batch).drop("text"))
-        self.warehouse.reject("drops", batch_id, drops.rejected_lines(lines))
-        history = self.warehouse.streamed
-        added = tag_drop_rows(drops.valid_lines(lines)).select(history.columns)
-        history.rewrite(history.partitions_of(added), lambda stored: stored.union(added), batch_id)
-        self._refresh_facts(added)
+        warehouse = self.warehouse
+        lines = materialize(drops.parse_deliveries(batch))
+        warehouse.reject("drops", batch_id, drops.rejected_lines(lines))
+        added = tag_drop_rows(drops.valid_lines(lines), warehouse.known_holidays())
+        mark_stale(warehouse, added)
+        warehouse.history.add(added.withColumn("source", F.lit("streamed")), batch_id)
+        refresh_facts(warehouse)
 
     def result(self) -> DataFrame:
-        return self.warehouse.data_fact.read()
-
-    def _refresh_facts(self, added: DataFrame) -> None:
-        first_new_day = F.date_add(date_literal(self._opened_through), 1)
-        affected = earliest_per_symbol(added.withColumn("date", F.greatest("date", first_new_day)))
-        earliest = affected.rows.agg(F.min("since")).first()[0]
-        if earliest is None:
-            return
-        recent = History.of(self.warehouse).facts_since(earliest, affected)
-        facts = materialize(rows_since(recent, affected))
-        days = distinct_dates(facts)
-        add_dates(self.warehouse, days)
-
-        def with_fresh_facts(stored: DataFrame) -> DataFrame:
-            still_valid = F.isnull("since") | (F.col("date") < F.col("since"))
-            kept = stored.join(affected.rows, "symbol", "left").where(still_valid).drop("since")
-            return kept.unionByName(facts)
-
-        table = self.warehouse.data_fact
-        touched = {*table.partitions_between(first=earliest), *table.partitions_for(days)}
-        table.rewrite(touched, with_fresh_facts)
+        opened_through = latest_date(self.warehouse.history_as_of(OPENING))
+        first = opened_through + timedelta(days=1) if opened_through else date.min
+        return self.warehouse.data_fact.read_between(first)
 
 
 class LateQuoteMerge(StreamJob):
-    """Merges late quotes into the ``quotes`` table; an older version never overwrites a newer."""
+    """Merges late quotes into the stored history; an older version never overwrites a newer."""
 
     name = "late_quote_merge"
     feed = LATE_QUOTES
 
     def absorb(self, batch: DataFrame, batch_id: str) -> None:
-        merge_late_quotes(self.warehouse, batch, scope=batch_id)
+        merge_late_quotes(self.warehouse, batch)
 
     def result(self) -> DataFrame:
-        corrected = self.warehouse.quotes.read().where(F.isnotnull("quote_id"))
+        corrected = self.warehouse.merged_quotes().where(F.isnotnull("quote_id"))
         return corrected.select(*column_names(QUOTE), "quote_id")
 
 

@@ -52,7 +52,7 @@ class LiveBreadth(SignalJob):
     def __init__(self, warehouse: Warehouse, quotes: DataFrame | None = None):
         super().__init__(warehouse, quotes)
         self.table = warehouse.dated_table(self.name, BREADTH)
-        self._prices = warehouse.dated_table("day_prices", _DAY_PRICE)
+        self._prices = warehouse.folded_table("day_prices", _DAY_PRICE, _latest_of_each_day)
         self._averages = DailyBaselines(
             warehouse, self.name, _AVERAGES, lambda: averaged_trading_rows(self.quotes())
         )
@@ -60,10 +60,7 @@ class LiveBreadth(SignalJob):
     def absorb(self, batch: DataFrame, batch_id: str) -> None:
         ticks = usable_ticks(batch).select(self._prices.columns)
         days = distinct_dates(ticks)
-        self._prices.rewrite(
-            self._prices.partitions_for(days),
-            lambda stored: last_tick_per(stored.union(ticks), QUOTE_KEY),
-        )
+        self._prices.add(_latest_of_each_day(ticks))
         compared = self._prices.read_days(days).join(self._averages.on(days), QUOTE_KEY)
         sides = with_sides(compared, "price", MA_LENGTHS)
         self.table.replace_days(days, count_sides(sides, MA_LENGTHS))
@@ -79,7 +76,7 @@ class PriceAlerts(SignalJob):
 
     def __init__(self, warehouse: Warehouse, quotes: DataFrame | None = None):
         super().__init__(warehouse, quotes)
-        self.table = warehouse.dated_table(self.name, f"{ALERT}, first_id bigint")
+        self.table = warehouse.folded_table(self.name, f"{ALERT}, first_id bigint", merge_alerts)
         self._log = TickLog(warehouse, self.name)
         self._bases = DailyBaselines(
             warehouse,
@@ -97,22 +94,22 @@ class PriceAlerts(SignalJob):
         )
         compared = spread_join(ticks, bases, QUOTE_KEY).withColumn("side", side)
         breaches = materialize(compared.where(F.isnotnull("side")))
-        days, fresh = self._log.first_deliveries(breaches, batch_id)
+        fresh = self._log.first_deliveries(breaches, batch_id)
         one_tick_alerts = (
             fresh.withColumnsRenamed({"quoted_at": "first_at", "tick_id": "first_id"})
             .withColumn("breaches", F.lit(1))
             .drop("arrival_second")
         )
-        self.table.rewrite(
-            self.table.partitions_for(days),
-            lambda stored: merge_alerts(stored.unionByName(one_tick_alerts)),
-            batch_id,
-        )
+        self.table.add(merge_alerts(one_tick_alerts), batch_id)
 
     def result(self) -> DataFrame:
         return self.table.read().select(column_names(ALERT))
 
 
+def _latest_of_each_day(ticks: DataFrame) -> DataFrame:
+    return last_tick_per(ticks, QUOTE_KEY)
+
+
 def merge_alerts(parts: DataFrame) -> DataFrame:
     """Combine partial alerts: the earliest breach names the alert, and all of them are counted."""
     return (

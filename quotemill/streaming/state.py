@@ -31,8 +31,8 @@ class TickLog:
         self._path = f"{warehouse.root}/tick_logs/{name}"
         self._files = Files(self._spark, self._path)
 
-    def first_deliveries(self, ticks: DataFrame, batch_id: str) -> tuple[list[date], DataFrame]:
-        """The dates in ``ticks`` and, once each, those of them that no other batch has brought.
+    def first_deliveries(self, ticks: DataFrame, batch_id: str) -> DataFrame:
+        """Once each, those of ``ticks`` that no other batch has brought.
 
         These are logged, so ``ticks`` must have the column ``arrival_second()``. A repeated batch
         gets the same answer.
@@ -47,7 +47,7 @@ class TickLog:
             fresh = fresh.join(Lookup.of(repeated, ["tick_id"]).rows, "tick_id", "anti")
         writer = fresh.withColumn("batch", F.lit(batch_id)).write.partitionBy("date", "batch")
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self._path)
-        return days, self._read(ticks, days).where(F.col("batch") == batch_id).drop("batch")
+        return self._read(ticks, days).where(F.col("batch") == batch_id).drop("batch")
 
     def _read(self, like: DataFrame, days: Collection[date]) -> DataFrame:
         logged = like.withColumn("batch", F.lit(""))

@@ -31,14 +31,25 @@ def spark(tmp_path_factory):
     return session
 
 
+class Datasets(dict):
+    """Folders by name. A test that asks for the sample is skipped if ``TEST_DATA_DIR`` is unset."""
+
+    def __missing__(self, name: str) -> str:
+        if name == "sample":
+            pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01")
+        raise KeyError(name)
+
+
 @pytest.fixture(scope="session")
 def datasets(tmp_path_factory):
     """Folders of raw input tables: the sample market, one full of odd rows, and one without any."""
-    return {
-        "sample": str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"),
-        "odd": write_inputs(tmp_path_factory.mktemp("odd"), odd_market.tables()),
-        "empty": write_inputs(tmp_path_factory.mktemp("empty"), {}),
-    }
+    folders = Datasets(
+        odd=write_inputs(tmp_path_factory.mktemp("odd"), odd_market.tables()),
+        empty=write_inputs(tmp_path_factory.mktemp("empty"), {}),
+    )
+    if "TEST_DATA_DIR" in os.environ:
+        folders["sample"] = str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return folders
 
 
 @pytest.fixture(params=["sample", "odd"])

@@ -26,6 +26,8 @@ def tables() -> dict[str, list[tuple]]:
         "board_ticks": _ticks(rng),
         "late_quotes": _late_quotes(rng),
         "watchlists": _watchlists(),
+        "corporate_actions": _actions(),
+        "exchange_holidays": _holidays(),
     }
 
 
@@ -233,6 +235,36 @@ def _late_quotes(rng: random.Random) -> list[tuple]:
     return [*rows, *rows[:5], (999, "AAA", None, 100, 1, moment(0))]
 
 
+def _actions() -> list[tuple]:
+    notices = [
+        ("SPLIT", -99, 1, 3, None),
+        ("SPLIT", -99, 1, 2, 150),
+        ("AAA", -58, 20, 21, None),
+        ("AAA", -57, 50, 51, 300),
+        ("AAA", -56, None, None, 200),
+        ("BBB", -200, 2, 1, None),
+        ("CCC", -30, 1, 2, None),
+        ("CCC", -30, None, None, None),
+        ("DDD", -30, 0, 2, -5),
+        ("DDD", -900, 1, 2, 10),
+        ("DDD", 30, 1, 2, 10),
+        ("FLAT", -21, 11, 10, 0),
+        ("PAUSED", -500, 1, 2, None),
+        ("NEW", -3, 1, 2, None),
+        (None, -3, 1, 2, None),
+    ]
+    rows = [
+        (number, symbol, day(when), *terms, moment(number - 1_000))
+        for number, (symbol, when, *terms) in enumerate(notices)
+    ]
+    return [*rows, *rows[:4], (99, "EEE", None, 1, 2, None, moment(0))]
+
+
+def _holidays() -> list[tuple]:
+    days = [day(-97), day(-97), day(-194), day(-20), day(-1), day(300), None]
+    return [(number, when, "Fête") for number, when in enumerate(days)]
+
+
 def _watchlists() -> list[tuple]:
     spells = [
         *((1, symbol, -500, None) for symbol in [*PLAIN, "BAD", "FLAT", "GONE", "SPLIT", "NEW"]),

@@ -9,7 +9,7 @@ import pytest
 
 from quotemill import schemas
 from quotemill.operators.enrich import enrich
-from quotemill.plans import compaction, daily, intake, late_quotes, loading, processing
+from quotemill.plans import compaction, daily, intake, late_quotes, processing, star
 from quotemill.plans.current import current_quotes
 from quotemill.sources.csv_formats import DROP_HEADER, PROCESSED_HEADER, SNAPSHOT
 from quotemill.sources.warehouse import Warehouse
@@ -100,7 +100,7 @@ def test_a_weekday_run_writes_every_output_and_a_rerun_changes_none(opened, resp
 def test_a_weekend_run_only_adds_to_the_history(opened, responses):
     assert daily.run_day(opened, responses, day(SATURDAY)).branch == "weekend"
     written = stored(opened)
-    assert ("A", day(SATURDAY), 1_400, 5, "Yes", day(SATURDAY)) in written["history"]
+    assert ("A", day(SATURDAY), 1_400, 5, "Yes", day(SATURDAY), "extracted") in written["history"]
     assert written["processed"] == written["data_fact"] == written["date_dim"] == []
     assert opened.history_as_of(day(FRIDAY)).count() == len(HISTORY) + 1
 
@@ -110,13 +110,6 @@ def test_a_day_without_a_successful_response_is_reported(opened, responses, capl
     assert "no successful response on 2024-01-07" in caplog.text
 
 
-def test_a_run_reads_the_last_week_of_drops_and_all_that_no_run_has_stored(opened, responses):
-    assert processing.first_open_day(opened, day(100)) < day(0)
-    daily.run_day(opened, responses, day(SATURDAY))
-    assert processing.first_open_day(opened, day(100)) == day(SATURDAY + 1)
-    assert processing.first_open_day(opened, day(SATURDAY + 7)) == day(SATURDAY)
-
-
 def test_a_stopped_catch_up_ends_like_an_unbroken_one(spark, opened, responses, tmp_path):
     span = day(FRIDAY), day(NEXT_MONDAY)
     unbroken = Warehouse(spark, str(tmp_path / "unbroken"))
@@ -124,7 +117,7 @@ def test_a_stopped_catch_up_ends_like_an_unbroken_one(spark, opened, responses,
     daily.catch_up(unbroken, responses, *span)
 
     daily.catch_up(opened, responses, *span, runs_per_step=2, stop_at=day(NEXT_MONDAY))
-    assert opened.history.read_days([day(NEXT_MONDAY)]).count() == 3
+    assert opened.history.read_runs(day(NEXT_MONDAY)).count() == 3
     assert opened.data_fact.partitions() == [str(day(FRIDAY))]
     finished_files = opened.data_fact.read().inputFiles()
 
@@ -139,10 +132,28 @@ def test_delivered_files_are_tagged_by_folder_and_their_faults_quarantined(spark
     for _ in range(2):
         intake.land_deliveries(opened, files)
         processing.process_day(opened, day(SATURDAY))
-    added = as_tuples(opened.history.read_days([day(SATURDAY)]))
-    assert added == [("A", day(FRIDAY), 9, 9, "Yes", day(SATURDAY))]
-    assert reasons(opened, "deliveries") == ["malformed"]
-    assert reasons(opened, "drops") == ["header", "invalid"]
+    added = as_tuples(opened.history.read_runs(day(SATURDAY)))
+    assert added == [("A", day(FRIDAY), 9, 9, "Yes", day(SATURDAY), "delivered")]
+    assert as_tuples(opened.rejects("deliveries", "drops")["origin", "reason", "record"]) == [
+        ("file/1/3", "header", DROP_HEADER),
+        ("file/1/4", "invalid", f"A,N/A,9,{day(FRIDAY)}"),
+        ("file/1/5", "malformed", "A,9"),
+    ]
+
+
+def test_a_faulty_line_keeps_its_number_in_a_file_that_is_read_in_splits(spark, tmp_path):
+    folder = tmp_path / "crawled/2024/1/6"
+    folder.mkdir(parents=True)
+    lines = ["Volume,Close,Symbol,Date", "", *[f"5,9,A,{day(SATURDAY)}"] * 500, "5,N/A,A,x"]
+    (folder / "crawl.csv").write_text("\r\n".join(lines))
+    narrow = spark.newSession()
+    narrow.conf.set("spark.sql.files.maxPartitionBytes", 2_000)
+    warehouse = Warehouse(narrow, str(tmp_path / "warehouse"), drops=str(tmp_path / "crawled"))
+    processing.process_day(warehouse, day(SATURDAY))
+    assert warehouse.history.read().count() == 500
+    assert as_tuples(warehouse.rejects("drops")["origin", "record"]) == [
+        ("file/2024/1/6/crawl.csv/503", "5,N/A,A,x")
+    ]
 
 
 def test_a_run_keeps_the_drops_that_the_stream_has_added(spark, opened, responses):
@@ -154,11 +165,11 @@ def test_a_run_keeps_the_drops_that_the_stream_has_added(spark, opened, response
 
 
 def test_loading_a_date_again_replaces_only_its_facts(opened):
-    processing.write_processed(opened, [day(2), day(3)], as_of=day(3))
-    loading.load_processed(opened, [day(2), day(3)])
+    processing.write_processed(opened, [day(2), day(3)])
+    star.load_processed(opened, [day(2), day(3)])
     only_a = opened.data_fact.read_days([day(3)]).where("symbol = 'A'")
     opened.processed.replace([day(3)], only_a)
-    loading.load_processed(opened, [day(3)])
+    star.load_processed(opened, [day(3)])
     keys = as_tuples(opened.data_fact.read().select("date", "symbol"))
     assert keys == [(day(2), "A"), (day(2), "B"), (day(3), "A")]
     assert opened.date_dim.read().count() == 2
@@ -166,8 +177,8 @@ def test_loading_a_date_again_replaces_only_its_facts(opened):
 
 def test_a_second_backfill_replaces_both_tables(opened):
     quotes = current_quotes(opened)
-    loading.rebuild_star(opened, quotes)
-    loading.rebuild_star(opened, quotes.where(quotes.date == day(1)))
+    star.rebuild_star(opened, quotes)
+    star.rebuild_star(opened, quotes.where(quotes.date == day(1)))
     assert as_tuples(opened.data_fact.read().select("date")) == [(day(1),)] * 2
     assert as_tuples(opened.date_dim.read().select("date")) == [(day(1),)]
 
@@ -182,17 +193,17 @@ def test_compaction_quarantines_every_row_that_it_leaves_out(spark, warehouse, t
 
 def test_merging_the_same_late_quotes_again_changes_nothing(spark, warehouse, late):
     compaction.store_compacted(warehouse, frame(spark, schemas.QUOTE, HISTORY))
-    untouched = warehouse.quotes.read_days([day(2)]).inputFiles()
-    late_quotes.merge_late_quotes(warehouse, late, scope="night")
-    merged = as_tuples(warehouse.quotes.read())
-    late_quotes.merge_late_quotes(warehouse, late, scope="night")
-    assert as_tuples(warehouse.quotes.read()) == merged
-    assert warehouse.quotes.read_days([day(2)]).inputFiles() == untouched
+    untouched = warehouse.quotes.read().inputFiles()
+    late_quotes.merge_late_quotes(warehouse, late)
+    merged = as_tuples(warehouse.merged_quotes())
+    late_quotes.merge_late_quotes(warehouse, late)
+    assert as_tuples(warehouse.merged_quotes()) == merged
+    assert warehouse.quotes.read().inputFiles() == untouched
     assert reasons(warehouse, "late_quotes") == ["no_positive_close"]
 
 
 def test_restated_facts_equal_a_rebuild_and_later_runs_build_on_them(opened, late, responses):
-    loading.rebuild_star(opened, current_quotes(opened))
+    star.rebuild_star(opened, current_quotes(opened))
     changed = late_quotes.restate_facts(opened, late)
     assert as_tuples(changed.select("symbol", "date", "is_new")) == [
         *(("A", day(number), False) for number in (1, 2, 3)),

@@ -6,8 +6,7 @@ The thresholds are lowered until the odd market counts as such data.
 import pytest
 
 from quotemill.catalog import sql_for
-from quotemill.operators import lookup, series, skew
-from quotemill.plans import current
+from quotemill.operators import components, lookup, repeats, series, skew
 from quotemill.sources.inputs import HISTORY, LATE_QUOTES, TICKS, WATCHLISTS
 from tests.compare import assert_same_rows, run_sql, selected_cases, started_queries
 from tests.odd_market import CROWDED
@@ -23,6 +22,8 @@ QUERIES = [
     "daily_run",
     "upsert_late_quotes",
     "restate_fact_rows",
+    "refresh_warehouse",
+    "audit_unsettled_facts",
     "direction_revisions",
     "quote_version_history",
     "check_board_responses",
@@ -41,7 +42,8 @@ def low_thresholds():
         patch.setattr(skew, "MIN_CROWD", 2)
         patch.setattr(series, "BLOCK_ROWS", 7)
         patch.setattr(lookup, "BROADCAST_ROWS", 0)
-        patch.setattr(current, "WORTH_SKIPPING", 0)
+        patch.setattr(repeats, "TILE_ROWS", 3)
+        patch.setattr(components, "EDGES_PER_TASK", 1)
         yield
 
 

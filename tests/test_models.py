@@ -11,7 +11,7 @@ from quotemill.models import anomalies, autoregression, forecasts, regimes, stru
 from quotemill.operators.history import load_sessions
 from quotemill.sources.csv_formats import DROP_HEADER
 from tests.builders import daily_rows, day, frame, moment, write_inputs
-from tests.compare import as_tuples, assert_has_rows, run_sql, sessions_by_symbol
+from tests.compare import as_tuples, assert_has_rows, assert_same_rows, run_sql, sessions_by_symbol
 
 
 def session_frame(data_dir) -> pd.DataFrame:
@@ -199,3 +199,25 @@ def test_pending_drops_are_scored_against_the_history(spark, tmp_path):
         ("B", "unusual_price"),
         ("NEW", "impossible_close"),
     ]
+
+
+def test_every_pending_line_is_screened_on_days_off_too(spark, tmp_path):
+    sunday, monday = day(-1), day(0)
+    quotes = [(10_000, 100, sunday), (1_000, 99, sunday), (1_010, 100, monday)]
+    text = "\n".join([DROP_HEADER, "A,N/A", *("A,{},{},{}".format(*quote) for quote in quotes)])
+    tables = {
+        "quote_history": daily_rows("A", [1_000, 1_010] * 40, start=-400),
+        "daily_files": [(7, 1, sunday, moment(0), text)],
+    }
+    scored = anomalies.screen_pending_drops(spark, write_inputs(tmp_path, tables))
+    assert as_tuples(scored.select("file_id", "line_no", "reason")) == [
+        (7, 3, "unusual_price"),
+        (7, 4, None),
+        (7, 5, None),
+    ]
+
+
+def test_the_screen_has_one_verdict_per_valid_line(spark, data_dir):
+    valid = f"SELECT file_id, line_no FROM ({sql_for('read_daily_files')}) WHERE status = 'ok'"
+    scored = anomalies.screen_pending_drops(spark, data_dir)
+    assert_same_rows(scored.select("file_id", "line_no"), run_sql(valid, data_dir))

@@ -7,16 +7,18 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from quotemill import schemas
 from quotemill.functions.dates import weekdays_between
 from quotemill.market.comovement import correlate_members, watchlist_correlations
-from quotemill.operators import skew
+from quotemill.operators import components, repeats, skew
 from quotemill.operators.components import connected_components
 from quotemill.operators.history import load_sessions
 from quotemill.operators.membership import current_members
 from quotemill.operators.ranking import exact_median, with_position
+from quotemill.quality.fact_checks import audit_unsettled_facts
 from quotemill.sources.inputs import WATCHLISTS
 from quotemill.sources.scratch import materialize, new_folder
-from tests.builders import day, frame
+from tests.builders import daily_rows, day, frame, write_inputs
 from tests.compare import as_tuples, assert_same_rows
 
 
@@ -52,13 +54,19 @@ def test_a_join_spreads_copies_of_one_row_over_tasks(spark, lopsided):
     assert len(set(as_tuples(tasks))) > 1
 
 
-def test_a_join_spreads_the_crowded_keys_of_both_sides(lopsided):
-    swapped = lopsided.selectExpr("if(key < 2, 1 - key, key) AS key").hint("merge")
-    joined = skew.tiled_join(lopsided, swapped, ["key"])
-    assert as_tuples(joined) == as_tuples(lopsided.join(swapped, "key"))
-    placed = set(as_tuples(joined.withColumn("task", F.spark_partition_id())))
-    tasks = Counter(key for key, _ in placed)
-    assert min(tasks[0], tasks[1]) > 1
+def test_the_pairs_of_a_day_stored_many_times_are_spread_over_tasks(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "TILE_ROWS", 50)
+    history = frame(spark, schemas.QUOTE, [*daily_rows("A", [7]) * 400, *daily_rows("B", [8, 9])])
+    pairs = repeats.enrich_keeping_repeats(history).select(F.spark_partition_id())
+    per_task = Counter(as_tuples(pairs))
+    assert per_task.total() == 400**2 + 2
+    assert max(per_task.values()) < 400**2 / 3
+
+
+def test_the_audit_counts_the_pairs_of_a_repeated_day_without_forming_them(spark, tmp_path):
+    tables = {"quote_history": daily_rows("A", [7]) * 200_000}
+    audit = audit_unsettled_facts(spark, write_inputs(tmp_path, tables))
+    assert as_tuples(audit) == [(day(0), 1, 0, 200_000**2 - 1, 0, 0, 0)]
 
 
 def test_positions_and_medians_span_slices(spark):
@@ -76,7 +84,9 @@ def test_positions_and_medians_span_slices(spark):
     assert as_tuples(exact_median(values, ["grp"], "value", "tie")) == medians
 
 
-def test_components_of_a_long_chain_and_a_star(spark):
+@pytest.mark.parametrize("edges_per_task", [0, 40, 1_000])
+def test_components_of_a_long_chain_and_a_star(spark, monkeypatch, edges_per_task):
+    monkeypatch.setattr(components, "EDGES_PER_TASK", edges_per_task)
     chain = [(f"chain{n}", f"chain{n + 1}") for n in range(150)]
     star = [("star", f"star{n}") for n in range(150)]
     found = connected_components(frame(spark, "a string, b string", [*chain, *star, ("x", "y")]))

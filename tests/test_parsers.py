@@ -22,6 +22,17 @@ from tests.compare import as_tuples, run_sql
 JSON_DEBRIS = [*'[]{}",:\\ \t\n-+.e019é', "null", "true", "NaN", "\\u0041", "[1]", "{}", "/**/"]
 CSV_DEBRIS = [*',"\\ \t\r\n-+.e019#é\0\u2028\u0663', "\r\n", ".0", "Close", "9" * 19]
 
+# Bodies that try to close a wrapper, and neighbours that fit no schema. E stands for a sound entry.
+RARE_SHAPES = [
+    "[E],null]} <html>",
+    '[E],[{"lot":"0"}]]}',
+    '1],"parts":[[],[E]',
+    '[E]],"other":[[1]',
+    '[E,7,{"x":1,"x":2}]',
+    '[E,{"sym":{"a":1,"a":2}}]',
+    r'[E,"{\"sym\":\"CD\",\"lastPrice\":\"1\",\"lot\":\"2\"}"]',
+]
+
 
 class Number(str):
     """A JSON number, as it was written."""
@@ -83,8 +94,7 @@ def typed_quote(fields: dict[str, str]) -> tuple | None:
 
 
 def recorded(datasets, sql: str) -> list[str]:
-    sample, odd = (run_sql(sql, datasets[name])[0].to_pylist() for name in ("sample", "odd"))
-    return sample + odd
+    return [text for folder in datasets.values() for text in run_sql(sql, folder)[0].to_pylist()]
 
 
 @pytest.fixture
@@ -106,6 +116,7 @@ def test_board_responses(spark, datasets):
     plain = board_body(("AB", "2.03", "10"), ("CD", 16.15, 20), ('"lot": 1,', 7, 0))
     mixed = '[3,{"sym":"EF","more":{"lot":5,"x":[1.5]},"lastPrice":0.5,"lot":"007"},"AB",[]]'
     bodies = recorded(datasets, "SELECT body FROM board_payloads")
+    bodies += [shape.replace("E", '{"sym":"AB","lastPrice":1,"lot":2}') for shape in RARE_SHAPES]
     bodies += [body for sound in (plain, mixed) for body in damaged(sound, JSON_DEBRIS, 5_000)]
     rows = [(number, 1, moment(0), 200, body) for number, body in enumerate(bodies)]
     quotes = board.valid_quotes(board.parse_responses(frame(spark, schemas.BOARD_PAYLOADS, rows)))

@@ -23,7 +23,6 @@ SHUFFLES = {
     "period_bars": 1,
     "price_jump_alerts": 1,
     "score_quote_anomalies": 1,
-    "split_adjusted_closes": 1,
     "stale_price_runs": 1,
     "symbol_return_models": 1,
     "ticks_to_daily_quotes": 1,
@@ -35,6 +34,8 @@ SHUFFLES = {
     "new_highs_lows": 2,
     "top_movers_by_session": 2,
     "traded_market_direction": 2,
+    # The other two shuffles are of the notices.
+    "total_returns": 3,
 }
 
 

@@ -13,7 +13,8 @@ GUIDE = Path(__file__).parents[1] / "docs" / "queries.md"
 
 @pytest.fixture(scope="module")
 def results(request, spark, datasets):
-    cases = ((case["name"], datasets[case["dataset"]]) for case in selected_cases(request))
+    present = (case for case in selected_cases(request) if case["dataset"] in datasets)
+    cases = ((case["name"], datasets[case["dataset"]]) for case in present)
     with started_queries(spark, cases) as started:
         yield started
 

@@ -8,6 +8,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from quotemill import schemas
 from quotemill.catalog import sql_for
 from quotemill.plans.compaction import store_compacted
 from quotemill.sources.inputs import HISTORY
@@ -17,7 +18,8 @@ from quotemill.streaming.health import FeedHealth
 from quotemill.streaming.job import StreamJob
 from quotemill.streaming.quotes import BoardIngest, DailyFacts, LateQuoteMerge
 from quotemill.streaming.signals import LiveBreadth, PriceAlerts
-from tests.compare import as_tuples, assert_same_rows, run_sql, selected_cases
+from tests.builders import frame, moment
+from tests.compare import as_tuples, assert_same_rows, rows_by_file, run_sql, selected_cases
 
 STATED_BY = {
     BoardIngest: "stream_board_ingest",
@@ -36,7 +38,7 @@ UNUSABLE_TICKS = """
         IS NOT TRUE
 """
 INVALID_LATE_QUOTES = """
-    SELECT * FROM late_quotes
+    SELECT DISTINCT * FROM late_quotes
     WHERE symbol IS NULL OR quote_date IS NULL OR close_price IS NULL OR close_price <= 0
 """
 
@@ -70,7 +72,8 @@ def run_roughly(spark, job_type: type[StreamJob], data_dir: str, folder: Path) -
 
 @pytest.fixture(scope="module")
 def finished(request, spark, datasets, tmp_path_factory):
-    job_types = dict.fromkeys(case["job_type"] for case in selected_cases(request))
+    cases = (case for case in selected_cases(request) if "job_type" in case)
+    job_types = dict.fromkeys(case["job_type"] for case in cases)
     with ThreadPoolExecutor(len(job_types)) as pool:
         yield {
             each: pool.submit(
@@ -100,6 +103,21 @@ def test_each_faulty_row_is_quarantined_once(finished, datasets, job_type, kind,
     assert quarantined.count() == run_sql(rejects, datasets["odd"]).num_rows > 0
 
 
+@pytest.mark.parametrize("tick_job", [TickBars, FeedActivity, LatestQuotes])
+def test_one_late_tick_writes_one_row(spark, warehouse, tick_job):
+    def ticks(*moments):
+        rows = [(hash(when), "A", 1.0, 1, when, moment(9)) for when in moments]
+        return frame(spark, schemas.BOARD_TICKS, rows).withColumnRenamed("sym", "symbol")
+
+    job = tick_job(warehouse)
+    job.absorb(ticks(*(moment(n, f"{hour}:00") for n in range(3) for hour in (10, 14))), "first")
+    before = rows_by_file(job.table.path)
+    job.absorb(ticks(moment(0, "10:01")), "late")
+    after = rows_by_file(job.table.path)
+    assert before.items() <= after.items()
+    assert sum(after.values()) == sum(before.values()) + 1
+
+
 @pytest.mark.parametrize("job_type", [FeedHealth])
 def test_feed_health_is_close_to_the_exact_counts(finished, datasets, job_type):
     exact = f"""

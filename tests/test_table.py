@@ -6,10 +6,11 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
+from quotemill.sources import layers
 from quotemill.sources.files import Files
-from quotemill.sources.table import DatedTable
+from quotemill.sources.table import REMOVED, DatedTable
 from tests.builders import day, frame
-from tests.compare import as_tuples
+from tests.compare import as_tuples, rows_by_file
 
 SCHEMA = "date date, value bigint"
 STORED = [(day(0), 1), (day(1), 2), (day(40), 3)]
@@ -17,11 +18,15 @@ STORED = [(day(0), 1), (day(1), 2), (day(40), 3)]
 
 @pytest.fixture(params=["day", "month"])
 def table(request, spark, tmp_path):
-    table = DatedTable(spark, str(tmp_path / "table"), SCHEMA, period=request.param)
+    table = layers.KeyedTable(spark, f"{tmp_path}/t", SCHEMA, "date", request.param, key=["date"])
     table.rebuild(frame(spark, SCHEMA, STORED))
     return table
 
 
+def as_plain_parquet(table) -> list[tuple]:
+    return as_tuples(table.spark.read.parquet(table.path).select("date", "value"))
+
+
 def test_replacing_days_leaves_the_others_alone(spark, table):
     rows = frame(spark, SCHEMA, [(day(1), 9), (day(80), 8)])
     table.replace_days([day(1), day(40), day(80)], rows)
@@ -39,33 +44,67 @@ def test_an_existing_table_keeps_its_layout(spark, table):
         assert DatedTable(spark, table.path, SCHEMA, period=period).period == table.period
 
 
-def test_a_change_with_an_id_is_applied_once(table):
-    for _ in range(2):
-        table.rewrite(table.partitions(), lambda rows: rows.union(rows), "doubling")
-    assert as_tuples(table.read()) == sorted(STORED * 2)
+def test_a_layer_rewrites_no_stored_row_and_compaction_changes_none(spark, table):
+    before = rows_by_file(table.path)
+    table.add(frame(spark, SCHEMA, [(day(0), 7), (day(80), 8)]))
+    table.add(frame(spark, SCHEMA, [(day(0), 9)]))
+    table.add(frame(spark, SCHEMA, [(day(40), None)]).withColumn(REMOVED, F.lit(True)))
+    assert before.items() <= rows_by_file(table.path).items()
+
+    changed = [(day(0), 9), (day(1), 2), (day(80), 8)]
+    assert as_tuples(table.read()) == changed
+    table.compact()
+    assert as_tuples(table.read()) == as_plain_parquet(table) == changed
+
+
+def test_layers_are_compacted_before_they_pile_up(spark, table, monkeypatch):
+    monkeypatch.setattr(layers, "MAX_LAYERS", 2)
+    for value in range(5):
+        table.add(frame(spark, SCHEMA, [(day(0), value)]))
+    assert as_tuples(table.read()) == [(day(0), 4), *STORED[1:]]
+    assert sum(rows_by_file(table.path).values()) == len(STORED) + 1
+
+
+def test_replacing_a_day_drops_its_layers(spark, table):
+    table.add(frame(spark, SCHEMA, [(day(0), 7), (day(1), 8)]))
+    table.replace_days([day(0)], frame(spark, SCHEMA, [(day(0), 9)]))
+    assert as_tuples(table.read()) == [(day(0), 9), (day(1), 8), (day(40), 3)]
+
+
+def test_a_change_with_an_id_is_applied_once(spark, table):
+    for value in (7, 8):
+        table.add(frame(spark, SCHEMA, [(day(0), value)]), "same change")
+    assert as_tuples(table.read()) == [(day(0), 7), *STORED[1:]]
 
 
 def test_a_change_that_fails_while_it_is_computed_changes_nothing(table):
     broken = F.when(F.col("value") == 3, F.raise_error("lost")).otherwise(0)
-    with pytest.raises(SparkRuntimeException):
-        table.rewrite(table.partitions(), lambda rows: rows.withColumn("value", broken))
-    assert as_tuples(table.read()) == STORED
+    rows = table.read().withColumn("value", broken)
+    for write in (table.rebuild, table.add, lambda rows: table.replace(table.partitions(), rows)):
+        with pytest.raises(SparkRuntimeException):
+            write(rows)
+        assert as_tuples(table.read()) == STORED
 
 
-def test_a_change_stopped_while_it_is_published_counts_and_gets_finished(spark, table, monkeypatch):
+@pytest.mark.parametrize("as_layer", [False, True])
+def test_a_change_stopped_while_it_is_published_counts_and_gets_finished(
+    spark, table, monkeypatch, as_layer
+):
     move = Files.move
 
     def move_until_stopped(files, source, target):
-        if target.startswith(f"{table.path}/{table.period}="):
+        if target.startswith(f"{table.path}/{table.period}={day(80):%Y-%m}"):
             raise KeyboardInterrupt
         move(files, source, target)
 
+    table.add(frame(spark, SCHEMA, [(day(0), 5)]))
+    rows = frame(spark, SCHEMA, [(day(0), 7), (day(80), 8)])
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Files, "move", move_until_stopped)
-        table.upsert(frame(spark, SCHEMA, [(day(0), 7), (day(80), 8)]), ["date"])
+        table.add(rows) if as_layer else table.replace_days([day(0), day(80)], rows)
 
     changed = [(day(0), 7), *STORED[1:], (day(80), 8)]
     assert as_tuples(table.read()) == changed
-    table.upsert(frame(spark, SCHEMA, [(day(99), 9)]), ["date"])
-    plain_parquet = spark.read.parquet(table.path).select("date", "value")
-    assert as_tuples(plain_parquet) == [*changed, (day(99), 9)]
+    table.add(frame(spark, SCHEMA, [(day(99), 9)]))
+    table.compact()
+    assert as_plain_parquet(table) == [*changed, (day(99), 9)]
