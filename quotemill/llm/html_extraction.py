@@ -2,11 +2,13 @@
 
 Prose spends few tags on much text, and page furniture many tags on little. The ratios of a page's
 lines are smoothed with a Gaussian and split into two clusters. The dense cluster locates the
-content region, and all prose in that region is kept, so headings and short paragraphs survive. What
+content regions, and all prose in these is kept, so headings and short paragraphs survive. What
 the markup itself declares to be furniture, or to lie outside the article, counts as having no text.
 """
 
-from collections.abc import Iterator
+from collections import Counter
+from collections.abc import Iterator, Sequence
+from itertools import compress
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +21,10 @@ from quotemill.llm.tables import read_table, whole_text
 
 SMOOTHING_LINES = 1.0
 
-# The region is the innermost container with this share of the dense lines' text.
-_REGION_SHARE = 2 / 3
+# Dense text counts this many times in the headline's container, and in those beside the headline.
+_HEADLINE_BONUS = 4
+# A container next to the best one continues it if it has this share of its dense text.
+_CONTINUATION_SHARE = 0.3
 _MAX_LINK_SHARE = 0.7
 _PROSE = HEADINGS | {"blockquote", "p", "pre"}
 _WHOLE_PAGE = ("html", "body")
@@ -51,6 +55,8 @@ def main_text_of(column: str = "html") -> Column:
 def main_text(html: str) -> str:
     """The article of one page."""
     lines, elements = parse_page(html)
+    if not lines:
+        return ""
     eligible = _may_be_content(lines, elements)
     plain_chars = eligible * np.array([len(line.text) - line.link_chars for line in lines])
     if not plain_chars.any():
@@ -59,110 +65,144 @@ def main_text(html: str) -> str:
     # On a log scale, or one very long paragraph would be a cluster of its own.
     smoothed = np.log1p(np.convolve(ratios, _GAUSSIAN / _GAUSSIAN.sum())[_RADIUS:-_RADIUS])
     dense = smoothed >= min(two_means_threshold(smoothed), smoothed[plain_chars > 0].max())
-    region = _content_region(lines, elements, dense * plain_chars)
-    return " ".join(
-        line.text
-        for line, is_eligible, is_dense in zip(lines, eligible, dense, strict=True)
-        if is_eligible and _belongs(line, is_dense, region)
-    )
+    weighed = list(compress(zip(lines, dense * plain_chars, strict=True), eligible))
+    return " ".join(line.text for line in _in_content_regions(weighed, elements) if _is_text(line))
 
 
 def two_means_threshold(values: np.ndarray) -> float:
-    """The least value of the upper cluster in the best split of ``values`` into two."""
-    ordered = np.sort(values)
-    if len(ordered) < 2:
-        return ordered[0]
-    lower_sizes = np.arange(1, len(ordered))
-    lower_sums = np.cumsum(ordered - ordered.mean())[:-1]
-    between = lower_sums**2 / (lower_sizes * lower_sizes[::-1])
-    return ordered[between.argmax() + 1]
+    """The least value of the upper cluster in the best split of ``values`` into two.
+
+    The lower cluster's centre is pinned at 0, or a page without furniture would have its prose
+    split in two.
+    """
+    falling = np.sort(values)[::-1]
+    explained = np.cumsum(falling) ** 2 / np.arange(1, len(falling) + 1)
+    return falling[explained.argmax()]
 
 
 def _may_be_content(lines: list[Line], elements: list[Element]) -> np.ndarray:
     """Which lines are no furniture, and lie in the declared content if the page declares any."""
-    furniture = _furniture(elements)
-    in_content = np.array([not furniture[line.element.number] for line in lines], bool)
     numbers = np.array([line.element.number for line in lines], int)
-
-    articles = [each for each in elements if each.tag == "article" and not furniture[each.number]]
-    mains = [each for each in elements if each.tag == "main"]
-    sole_article = articles if len(articles) == 1 else []
-    for declared in (_with_headline(articles, elements), mains, sole_article):
-        inside = np.zeros(len(elements), bool)
-        for element in declared:
-            inside[element.number : element.end] = True
-        if (narrowed := in_content & inside[numbers]).any():
+    in_content = ~_furniture(lines, elements)[numbers]
+    headlines = _totals(elements, numbers, in_content & [_is_headline(line) for line in lines])
+    articles = [each for each in elements if each.tag == "article"]
+    for declared in (
+        [article for article in articles if headlines[article.number]],
+        [each for each in elements if each.tag == "main"],
+        articles if len(articles) == 1 and not headlines[0] else [],
+    ):
+        if (narrowed := in_content & _inside(elements, declared)[numbers]).any():
             return narrowed
     return in_content
 
 
-def _furniture(elements: list[Element]) -> list[bool]:
+def _furniture(lines: list[Line], elements: list[Element]) -> np.ndarray:
     """For each element, whether it is furniture or lies in some.
 
     A wrapper around the content is none, whatever it is called, and neither is the headline in an
     article's own header. An article inside another is a reader's comment.
     """
-    articles = _with_headline([each for each in elements if each.tag == "article"], elements)
-    wrappers = set()
-    for content in (*articles, *(each for each in elements if each.tag in ("main", *_WHOLE_PAGE))):
-        for element in _upwards(content):
-            if element in wrappers:
-                break
-            wrappers.add(element)
+    numbers = [line.element.number for line in lines]
+    has_headline = _totals(elements, numbers, [_is_headline(line) for line in lines]) > 0
+    prose = _totals(elements, numbers, [len(each.text) * _is_prose(each) for each in lines])
+    is_content = [
+        each.tag in ("main", *_WHOLE_PAGE) or each.tag == "article" and has_headline[each.number]
+        for each in elements
+    ]
+    is_wrapper = _totals(elements, range(len(elements)), is_content) > 0
+    has_paragraph = _totals(elements, numbers, [line.element.tag == "p" for line in lines]) > 0
+    is_wrapper |= has_headline & has_paragraph & (2 * prose > prose[0])
 
     furniture, in_article = [False], [False]
     for element in elements[1:]:
         outer = element.parent.number
         is_comment = element.tag == "article" and in_article[outer]
-        is_headline = element.tag == "h1" and in_article[outer]
-        is_marked = (element.is_furniture or is_comment) and element not in wrappers
-        furniture.append((is_marked or furniture[outer]) and not is_headline)
+        is_own_headline = element.tag == "h1" and in_article[outer]
+        is_marked = (element.is_furniture or is_comment) and not is_wrapper[element.number]
+        furniture.append((is_marked or furniture[outer]) and not is_own_headline)
         starts_article = element.tag == "article" and not furniture[-1]
         in_article.append(starts_article or in_article[outer] and element.tag != "aside")
-    return furniture
+    return np.array(furniture)
+
 
+def _in_content_regions(weighed: list[tuple[Line, int]], elements: list[Element]) -> list[Line]:
+    """The lines of the container with the most dense text of its own, or of its whole article.
 
-def _with_headline(articles: list[Element], elements: list[Element]) -> list[Element]:
-    headlines = _totals_inside(elements, [element.tag == "h1" for element in elements])
-    return [article for article in articles if headlines[article.number]]
+    An article's paragraphs share one container, whereas each comment or teaser has its own.
+    """
+    lines = [line for line, _ in weighed]
+    homes = _homes(lines, elements)
+    own_text = Counter()
+    for line, weight in weighed:
+        own_text[homes[line.element.number]] += weight
+    headed = {homes[line.element.number] for line in lines if _is_headline(line)}
+
+    def standing(container: Element) -> int:
+        is_headed = container.tag not in _WHOLE_PAGE and headed & {container, container.parent}
+        return own_text[container] * (_HEADLINE_BONUS if is_headed else 1)
+
+    best = max(own_text, key=standing)
+    if best.tag in _WHOLE_PAGE:
+        return [
+            line
+            for line, weight in weighed
+            if weight or line.element is best or _is_prose(line) and line.element.parent is best
+        ]
+
+    def continues(other: Element) -> bool:
+        is_alike = (other.tag, other.classes) == (best.tag, best.classes)
+        is_section = is_alike and (best.classes or best.tag == "section")
+        return is_section or own_text[other] >= _CONTINUATION_SHARE * own_text[best]
+
+    articles = [outer for outer in _upwards(best) if outer.tag == "article"]
+    siblings = (each for each in elements if each.parent is best.parent)
+    regions = articles[:1] or list(filter(continues, siblings))
+    inside = _inside(elements, regions)
+    return [
+        line
+        for line in lines
+        if inside[line.element.number]
+        or (_is_headline(line) and homes[line.element.number] is regions[0].parent)
+    ]
+
+
+def _homes(lines: list[Line], elements: list[Element]) -> list[Element]:
+    """For each element, the innermost container of several lines. One of a single line is none."""
+    line_counts = _totals(elements, [line.element.number for line in lines], None)
+    homes = [elements[0]]
+    for element in elements[1:]:
+        is_home = element.tag in CONTAINERS and line_counts[element.number] > 1
+        homes.append(element if is_home else homes[element.parent.number])
+    return homes
 
 
-def _totals_inside(elements: list[Element], amounts: np.ndarray | list[int]) -> np.ndarray:
-    """For each element, the sum of its own amount and those of all elements inside it."""
-    before = bounds_of(amounts)
+def _totals(elements: list[Element], numbers: Sequence, amounts: Sequence | None) -> np.ndarray:
+    """For each element, the sum of the amounts whose element number lies in it or inside it."""
+    before = bounds_of(np.bincount(numbers, amounts, len(elements)).astype(int))
     return before.take([element.end for element in elements], mode="clip") - before[:-1]
 
 
-def _content_region(lines: list[Line], elements: list[Element], weights: np.ndarray) -> Element:
-    """The container of most of the weight, widened to its article or to sections like it."""
-    numbers = [line.element.number for line in lines]
-    held, line_counts = (
-        _totals_inside(elements, np.bincount(numbers, each, len(elements)).astype(int))
-        for each in (weights, None)
-    )
-    # An element with a single line is a paragraph, whatever its tag.
-    wide_enough = np.flatnonzero((held >= _REGION_SHARE * held[0]) & (line_counts > 1))
-    region = elements[max((at for at in wide_enough if elements[at].tag in CONTAINERS), default=0)]
-    for outer in _upwards(region):
-        if outer.tag == "article":
-            return outer
-    kind = region.parent, region.tag, region.classes
-    alike = (each for each in elements if (each.parent, each.tag, each.classes) == kind)
-    is_section = (region.classes or region.tag == "section") and sum(1 for _ in alike) > 1
-    return region.parent if is_section else region
-
-
-def _belongs(line: Line, is_dense: bool, region: Element) -> bool:
-    element = line.element
-    if not region.holds(element):
-        return element.tag == "h1" and element.parent is region.parent
-    if element.tag in _PROSE:
-        return True
-    is_menu = line.link_chars > _MAX_LINK_SHARE * len(line.text)
-    return not is_menu and (is_dense or element is region or region.tag not in _WHOLE_PAGE)
+def _inside(elements: list[Element], outer: list[Element]) -> np.ndarray:
+    inside = np.zeros(len(elements), bool)
+    for element in outer:
+        inside[element.number : element.end] = True
+    return inside
 
 
 def _upwards(element: Element | None) -> Iterator[Element]:
     while element:
         yield element
         element = element.parent
+
+
+def _is_headline(line: Line) -> bool:
+    return line.element.tag == "h1"
+
+
+def _is_prose(line: Line) -> bool:
+    return line.element.tag in _PROSE
+
+
+def _is_text(line: Line) -> bool:
+    """Whether a line is more than an entry of a menu."""
+    return _is_prose(line) or line.link_chars <= _MAX_LINK_SHARE * len(line.text)

@@ -37,7 +37,7 @@ _FURNITURE_WORDS = frozenset(
     "recommended related replies reply respond search share sharing side sidebar signup social "
     "sponsor sponsored subscribe toolbar topbar widget widgets".split()
 )
-# A name that starts with one of these describes an element without saying what it is.
+# A name with one of these describes an element without saying what it is.
 _DESCRIBING_WORDS = frozenset("category has is layout no tag with without".split())
 
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
@@ -55,10 +55,6 @@ class Element:
     is_furniture: bool
     end: int = 1 << 62
 
-    def holds(self, other: Self) -> bool:
-        """Whether ``other`` is this element or lies inside it."""
-        return self.number <= other.number < self.end
-
 
 @dataclass(slots=True)
 class Line:
@@ -153,7 +149,7 @@ class _PageParser(HTMLParser):
 def _is_furniture(values: dict[str, str]) -> bool:
     for name in " ".join(values.get(key, "") for key in ("class", "id", "role")).split():
         words = [word.lower() for word in _NAME_WORD.findall(name)]
-        if not _FURNITURE_WORDS.isdisjoint(words) and words[0] not in _DESCRIBING_WORDS:
+        if not _FURNITURE_WORDS.isdisjoint(words) and _DESCRIBING_WORDS.isdisjoint(words):
             return True
     return False
 

@@ -25,6 +25,11 @@ LAYOUTS = {
         <div id="comments">{COMMENT * 3}</div><div id="sidebar">{COMMENT}</div></div>""",
     "unnamed": f"""<div><ul>{MENU}</ul></div><div>{NOTE}</div><div><div>{ARTICLE}</div>
         <div><h3>More</h3><ul>{MENU}</ul><p>{NOTE}</p></div></div><div><p>{NOTE}</p></div>""",
+    "unnamed comments": f"""<div><div>{ARTICLE}</div>
+        <div><h3>Replies</h3>{f"<div><b>Someone</b>{COMMENT}</div>" * 9}</div></div>""",
+    "misleading wrapper": f'<div class="sidebar-left"><ul>{MENU}</ul><div>{ARTICLE}</div></div>',
+    "teaser": f"<div>{ARTICLE}</div><div><article><h2>Next</h2><p>{NOTE}</p></article></div>",
+    "flat": f"<ul>{MENU}</ul>{ARTICLE}<hr><ul>{MENU}</ul><div>Imprint</div>",
     "table": f"<table><tr><td><ul>{MENU}</ul><td>{ARTICLE}<tr><td>{NOTE}</table>",
     "wrapped in a form": f"<form><ul>{MENU}</ul><article>{ARTICLE}</article>{COMMENT}</form>",
     "sections": """<ul>{menu}</ul><div><h1>{}</h1><div class="part"><p>{}<p>{}</div>
