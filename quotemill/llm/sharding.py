@@ -41,28 +41,31 @@ def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFrame:
+def assign_shards(
+    rows: DataFrame, shards: int, key: str = "doc_id", row_id: str = "doc_id"
+) -> DataFrame:
     """Every ``row`` as a struct, with its ``shard`` and its ``slot`` there, gapless from 0.
 
-    Slots follow the hash of the key, so a shard is read in a fixed, shuffled order. To number a
-    shard in many tasks, it is cut into stripes of that order, whose sizes are counted first.
+    Slots follow the hash of ``row_id``, so a shard is read in a fixed, shuffled order. It is cut
+    into stripes of that order, whose sizes are counted first. So many tasks number one shard, even
+    if a single key, such as a source, holds most of it.
 
-    Null is a key like any other. Rows with the same key share a shard and are ordered by a hash of
-    all their values; repeated rows each get a slot. An empty table gives no rows.
+    Null is a key like any other. Rows with the same id are ordered by a hash of all their values,
+    and repeated rows each get a slot. An empty table gives no rows.
     """
     shard = shard_of(F.col(key), shards)
     stripe_bits = math.ceil(_STRIPES_PER_PARTITION * shuffle_width(rows) / shards).bit_length()
     placed = rows.select(
-        F.struct("*").alias("row"), shard.alias("shard"), F.xxhash64(key, F.lit(1)).alias("lot")
+        F.struct("*").alias("row"), shard.alias("shard"), F.xxhash64(row_id, F.lit(1)).alias("lot")
     ).withColumn("stripe", F.shiftright("lot", 64 - stripe_bits))
     earlier = F.sum("count").over(Window.partitionBy("shard").orderBy("stripe")) - F.col("count")
     stripes = placed.groupBy("shard", "stripe").count().withColumn("first_slot", earlier)
     in_stripe = Window.partitionBy("shard", "stripe").orderBy(
         "lot", F.xxhash64(F.col("row").cast("string"))
     )
-    return placed.join(
-        broadcast_if_small(stripes, shards << stripe_bits), ["shard", "stripe"]
-    ).select("row", "shard", (F.col("first_slot") + F.row_number().over(in_stripe) - 1).alias("slot"))
+    slot = F.col("first_slot") + F.row_number().over(in_stripe) - 1
+    offset = placed.join(broadcast_if_small(stripes, shards << stripe_bits), ["shard", "stripe"])
+    return offset.select("row", "shard", slot.alias("slot"))
 
 
 def write_shards(rows: DataFrame, folder: str, shards: int, key: str = "doc_id") -> None:

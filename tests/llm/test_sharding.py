@@ -52,10 +52,21 @@ def test_appended_shards_take_their_share_evenly_and_nothing_else_moves(spark):
 def test_places_do_not_depend_on_the_shuffle_width(spark):
     wide = spark.newSession()
     wide.conf.set("spark.sql.shuffle.partitions", 61)
-    here, there = (sharding.assign_shards(each.range(500), 3, "id") for each in (spark, wide))
+    docs = (each.range(500).toDF("doc_id") for each in (spark, wide))
+    here, there = (sharding.assign_shards(each, 3) for each in docs)
     assert sorted(here.collect()) == sorted(there.collect())
 
 
+def test_a_key_that_holds_all_rows_is_numbered_in_many_tasks(spark):
+    unmerged = spark.newSession()
+    unmerged.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    docs = unmerged.range(2_000).selectExpr("id AS doc_id", "'one' AS source")
+    placed = sharding.assign_shards(docs, 40, "source")
+    rows = as_tuples(placed.selectExpr("shard", "slot", "spark_partition_id()"))
+    assert [slot for _, slot, _ in rows] == list(range(2_000))
+    assert len({task for *_, task in rows}) > 1
+
+
 def test_odd_rows_survive_a_round_trip_through_shard_files(spark, tmp_path):
     docs = documents(spark, odd_rows())
     sharding.write_shards(docs, str(tmp_path / "shards"), 3)
