@@ -15,7 +15,8 @@ WITH texts AS (
         FOR start IN range(1, len(words) - length + 2)], recursive := true)
     FROM worded JOIN lengths ON NOT is_item OR length = least(len(words), 10)
 ), hit_words AS (
-    SELECT doc.id, item.id::VARCHAR AS item_id, unnest(range(doc.start, doc.start + doc.length)) AS word
+    SELECT doc.id, item.id::VARCHAR AS item_id,
+           unnest(range(doc.start, doc.start + doc.length)) AS word
     FROM spans doc JOIN spans item USING (span)
     WHERE item.is_item AND NOT doc.is_item
 ), hits AS (

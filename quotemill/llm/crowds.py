@@ -59,7 +59,7 @@ def pivot_pairs(crowds: DataFrame) -> DataFrame:
 
 
 def remaining_links(crowds: DataFrame, sets: DataFrame, rule: Jaccard) -> DataFrame | None:
-    """Links ``(a, b)`` that connect all that the crowds still can; None if each is one component."""
+    """Links ``(a, b)`` between the components of each crowd; None if each has only one."""
     weight = F.struct("shingles", "component")
     tilings = (
         crowds.groupBy("pivot", "component")

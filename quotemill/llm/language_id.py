@@ -128,9 +128,10 @@ def language_of(
 
     def identify(texts: pa.Array) -> pa.Array:
         fields, scripts = shared.value
+        known = LanguageModel(**fields)
         by_length = pc.sort_indices(pc.binary_length(texts))
         blocks = blocks_of([pa.record_batch({"text": texts.take(by_length)})], block_bytes)
-        found = [_identify(each["text"], LanguageModel(**fields), scripts, penalty) for each in blocks]
+        found = [_identify(block["text"], known, scripts, penalty) for block in blocks]
         return pa.concat_arrays(found).take(pc.sort_indices(by_length))
 
     if not model.languages:
@@ -184,7 +185,9 @@ class _Spelling:
         return scores * known, known
 
 
-def _identify(texts: pa.Array, model: LanguageModel, scripts: np.ndarray, penalty: float) -> pa.Array:
+def _identify(
+    texts: pa.Array, model: LanguageModel, scripts: np.ndarray, penalty: float
+) -> pa.Array:
     words = Words.of_kinds(pc.if_else(pc.match_substring_regex(texts, r"\pL"), texts, ""), scripts)
     vocabulary, positions = words.vocabulary()
     word_scores, known = _Spelling(vocabulary, scripts).scores(model)

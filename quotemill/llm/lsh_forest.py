@@ -83,7 +83,7 @@ class Forest:
         return map_tasks(orders, lambda batches: (self._scan(b, rule) for b in batches), _PLACED)
 
     def _scan(self, batch: pa.RecordBatch, rule: Jaccard) -> Columns:
-        regions, sizes, ids = (batch[name].to_numpy() for name in ("region", "n_shingles", "doc_id"))
+        regions, sizes, ids = map(np.asarray, batch.select(["region", "n_shingles", "doc_id"]))
         paths = from_binaries(batch["path"], _LABEL)[0].reshape(len(batch), -1)
         deeper = np.logical_and.accumulate(paths[1:] == paths[:-1], axis=1).sum(axis=1)
         with_previous = (self.min_depth + deeper) * (regions[1:] == regions[:-1])

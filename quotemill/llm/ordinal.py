@@ -71,7 +71,9 @@ def fit_ordinal(
     return OrdinalModel(weights, levels, thresholds)
 
 
-def _minimise(loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray) -> np.ndarray:
+def _minimise(
+    loss: Callable[[np.ndarray], tuple[float, np.ndarray]], point: np.ndarray
+) -> np.ndarray:
     """Limited-memory BFGS with backtracking, for a convex ``loss`` that also gives its gradient."""
     value, gradient = loss(point)
     history = deque(maxlen=_REMEMBERED_STEPS)

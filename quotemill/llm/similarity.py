@@ -26,7 +26,7 @@ class Jaccard:
 
     def links[Size](self, shared: Size, size_a: Size, size_b: Size) -> Size:
         """Whether two sets that have ``shared`` elements in common are similar enough."""
-        return self.whole * shared >= self.part * (size_a + size_b - shared)
+        return (self.whole + self.part) * shared >= self.part * (size_a + size_b)
 
     def allows_sizes[Size](self, size_a: Size, size_b: Size) -> Size:
         """Whether any two sets of these sizes can be similar enough."""
@@ -45,7 +45,6 @@ def confirmed(pairs: DataFrame, sets: DataFrame, rule: Jaccard) -> DataFrame:
     """The pairs ``(a, b)`` whose full sets are linked. Only ``b`` may be in very many pairs."""
     a, b = (sets.select("doc_id", "shingles").toDF(end, f"set_{end}") for end in "ab")
     both = spread_join(pairs, b, ["b"]).join(a, "a")
-    shared, size_a, size_b = (
-        F.size(each).cast("long") for each in (F.array_intersect("set_a", "set_b"), "set_a", "set_b")
-    )
-    return both.where(rule.links(shared, size_a, size_b)).select("a", "b")
+    measured = F.array_intersect("set_a", "set_b"), "set_a", "set_b"
+    is_link = rule.links(*(F.size(each).cast("long") for each in measured))
+    return both.where(is_link).select("a", "b")

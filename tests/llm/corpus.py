@@ -2,9 +2,9 @@
 
 import os
 import random
-import string
 from collections.abc import Iterable, Mapping
 from pathlib import Path
+from string import ascii_lowercase
 
 import pyarrow.parquet as pq
 import pytest
@@ -24,7 +24,7 @@ CLASHING = (
 ).split()
 
 _RNG = random.Random(0)
-_WORDS = ["".join(_RNG.choices(string.ascii_lowercase, k=_RNG.randint(2, 11))) for _ in range(5_000)]
+_WORDS = ["".join(_RNG.choices(ascii_lowercase, k=_RNG.randint(2, 11))) for _ in range(5_000)]
 
 
 def prose(seed: object, words: int) -> str:

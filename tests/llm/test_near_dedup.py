@@ -15,8 +15,8 @@ from tests.llm.corpus import documents, edited, odd_rows, prose, sample_texts
 
 
 def expected_rows(texts, width, similarity):
-    groups = near_duplicate_groups(texts, width, similarity)
-    return sorted((doc_id, size, first, doc_id == first) for doc_id, (size, first) in groups.items())
+    groups = near_duplicate_groups(texts, width, similarity).items()
+    return sorted((doc_id, size, first, doc_id == first) for doc_id, (size, first) in groups)
 
 
 def crowded_corpus() -> dict[int, str]:

@@ -47,7 +47,7 @@ def test_odd_rows_come_back_whole(spark, order):
 
 def test_the_result_does_not_depend_on_the_partitions(spark):
     docs = documents(spark, [(number // 2, prose(number, number)) for number in range(60)])
-    packed = (pack(each, 64, 1, tokenizer_path()) for each in (docs.coalesce(1), docs.repartition(7)))
+    packed = (pack(docs.repartition(parts), 64, 1, tokenizer_path()) for parts in (1, 7))
     assert as_tuples(next(packed)) == as_tuples(next(packed))
 
 
