@@ -44,7 +44,7 @@ def enrich_keeping_repeats(history: DataFrame) -> DataFrame:
 
 
 def combine_sides(history: DataFrame, combine: Combine) -> DataFrame:
-    """Call ``combine(averages, changes)`` on the two sides of that join, for some symbols at a time.
+    """Call ``combine(averages, changes)`` on the sides of that join, for some symbols at a time.
 
     The first has the close, volume and averages of each trading row, the second the changes of each
     row. Both number a symbol's rows by ``position``.

@@ -16,7 +16,7 @@ from quotemill.sources.warehouse import Warehouse, new_warehouse
 
 
 def day_fingerprints(feed: DataFrame, day: Column | str, *identity: str) -> dict[date, int]:
-    """A hash of which deliveries each day has. It reads their ``identity`` but not their content."""
+    """A hash of which deliveries each day has. It reads their ``identity``, not their content."""
     return dict(feed.groupBy(day).agg(set_fingerprint(*identity)).dropna().collect())
 
 

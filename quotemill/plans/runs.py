@@ -36,7 +36,7 @@ def recount_runs(warehouse: Warehouse, since: date) -> None:
 
 
 def _account(warehouse: Warehouse, since: date, new: Collection[date], answers: DataFrame) -> None:
-    """The total of the last run before ``since`` is carried on, so no older row is counted again."""
+    """The total of the last run before ``since`` is carried on, so no older row is recounted."""
     finished = finished_runs(warehouse)
     days = {*new, *(day for day in finished if day >= since)}
     if not days:

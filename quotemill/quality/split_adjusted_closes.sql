@@ -46,7 +46,8 @@ events AS (
 splits AS (
     SELECT symbol, date, is_jump, 1 / [
         r FOR r IN [announced_ratio] || if(
-            is_jump AND has_neighbours, [1.5, 2, 3, 4, 5, 10, 2 / 3, 1 / 2, 1 / 3, 0.25, 0.2, 0.1], [])
+            is_jump AND has_neighbours,
+            [1.5, 2, 3, 4, 5, 10, 2 / 3, 1 / 2, 1 / 3, 0.25, 0.2, 0.1], [])
         IF abs(own / r - 1) <= 0.1
     ][1] AS split_ratio
     FROM events

@@ -41,7 +41,8 @@ class LayeredTable(Table):
             return
         self.compact(MAX_LAYERS)
         numbers = (int(each[-1].rpartition("/")[2]) for each in self._layers().values())
-        self._commit(self._regrouped(rows), [], layer=f"{max(numbers, default=0) + 1:012}", **details)
+        layer = f"{max(numbers, default=0) + 1:012}"
+        self._commit(self._regrouped(rows), [], layer=layer, **details)
 
     def compact(self, min_layers: int = 1) -> None:
         """Rewrite the partitions that have so many layers as plain files. No row changes."""
@@ -59,7 +60,8 @@ class LayeredTable(Table):
         if note := self._pending():
             staged = self._folders_in(note["staged"])
             if "layer" not in note:
-                return {n: each for n, each in layers.items() if n not in {*staged, *note["emptied"]}}
+                replaced = {*staged, *note["emptied"]}
+                return {name: folders for name, folders in layers.items() if name not in replaced}
             for partition, folder in staged.items():
                 layers[partition].append(folder)
         return layers

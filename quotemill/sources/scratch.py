@@ -35,8 +35,8 @@ def materialize(rows: DataFrame) -> DataFrame:
 def written(rows: DataFrame) -> DataFrame:
     """Like ``materialize``, for the state of a loop with joins in it.
 
-    A checkpoint inherits its plan's size estimate, which every join multiplies. After a dozen passes
-    that number has so many digits that planning stalls. A written table has its true size.
+    A checkpoint inherits its plan's size estimate, which every join multiplies. After a dozen
+    passes that number has so many digits that planning stalls. A written table has its true size.
     """
     folder = new_folder(rows.sparkSession, "pass")
     rows.write.parquet(folder)

@@ -85,7 +85,7 @@ class Warehouse:
 
     def merged_quotes(self, first: date = date.min, last: date = date.max) -> DataFrame:
         """The ``quotes`` table as the corrections leave it, with ``quote_id`` and ``outcome``."""
-        stored, late = (table.read_between(first, last) for table in (self.quotes, self.corrections))
+        stored, late = (each.read_between(first, last) for each in (self.quotes, self.corrections))
         return apply_corrections(stored, late, self.known_holidays())
 
     def known_holidays(self) -> list[date]:

@@ -115,7 +115,7 @@ class FeedActivity(StreamJob):
         self.table.add(merge_spells(spans), batch_id)
 
     def result(self) -> DataFrame:
-        """A spell across midnight may lie in two partitions, so the stored ones are joined again."""
+        """A spell across midnight may lie in two partitions, so stored ones are joined again."""
         return merge_spells(self.table.read())
 
 

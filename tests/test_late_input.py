@@ -62,7 +62,8 @@ def test_a_file_thirty_days_late_reaches_the_history_and_the_facts(spark, loaded
         for folder_day, name, close in files:
             folder = Path(warehouse.delivered.folder(day(folder_day)))
             folder.mkdir(parents=True, exist_ok=True)
-            (folder / f"{name}.csv").write_text(f"{DROP_HEADER}\n{name},{close},5,{day(folder_day)}")
+            line = f"{name},{close},5,{day(folder_day)}"
+            (folder / f"{name}.csv").write_text(f"{DROP_HEADER}\n{line}")
         processing.process_day(warehouse, day(number))
         star.load_processed(warehouse, [day(number)])
 
@@ -84,7 +85,8 @@ def test_catching_up_behind_a_finished_day_restates_that_day(spark, loaded):
     runs.record_runs(loaded, responses(spark, *answered), [day(TUESDAY)])
     assert fact(loaded, "A", TUESDAY, "price_change_in_day") == [300.0]
 
-    daily.catch_up(loaded, responses(spark, *answered, (MONDAY, "A", "2")), day(MONDAY), day(TUESDAY))
+    answered.append((MONDAY, "A", "2"))
+    daily.catch_up(loaded, responses(spark, *answered), day(MONDAY), day(TUESDAY))
     assert fact(loaded, "A", TUESDAY, "price_change_in_day") == [100.0]
     assert runs.finished_runs(loaded) == {day(MONDAY): 10, day(TUESDAY): 11}
     assert_equals_a_rebuild(loaded)
@@ -92,7 +94,8 @@ def test_catching_up_behind_a_finished_day_restates_that_day(spark, loaded):
 
 def test_a_run_without_short_symbols_opens_nothing_older_than_its_look_back(spark, warehouse):
     warehouse.open_history(frame(spark, schemas.QUOTE, daily_rows("A", range(1, 901), start=-900)))
-    old = [file for file in rows_by_file(warehouse.history.path) if file.parent.name[-10:] < "2022-11"]
+    files = rows_by_file(warehouse.history.path)
+    old = [file for file in files if file.parent.name[-10:] < "2022-11"]
     assert len(old) == 16
     for file in old:
         file.write_bytes(b"deliberately unreadable")
