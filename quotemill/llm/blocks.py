@@ -49,7 +49,7 @@ def map_blocks(
     return map_tasks(rows, lambda batches: map(compute, blocks_of(batches)), schema)
 
 
-def array_function(compute: Callable[[pa.Array], pa.Array], kind: str) -> Callable[..., Column]:
+def array_function(compute: Callable[..., pa.Array], kind: str) -> Callable[..., Column]:
     """``compute`` as a function of columns that returns values of the SQL type ``kind``."""
     return F.arrow_udf(compute, kind)
 
