@@ -17,7 +17,7 @@ import numpy as np
 
 WORD_END = 256
 
-# A table that has grown beyond this is started anew, which bounds memory and changes no result.
+# A table that has grown to this size is started anew, which bounds memory and changes no result.
 MAX_TRANSITIONS = 600_000
 
 # The state that is entered, the number of tokens that are emitted, and their ids.
@@ -33,10 +33,11 @@ class MergeTransducer:
         self._unfinished = {token[:size] for token in ids for size in range(len(token))}
         self._by_symbol: list[dict[str, Transition]] = [{} for _ in range(2 * WORD_END)]
         self._shared: dict = {}
+        self._compiled = 0
 
     def count(self, words: Iterable[bytes]) -> np.ndarray:
         """The number of tokens in each word."""
-        by_symbol, totals = self._table(), []
+        by_symbol, totals = self._by_symbol, []
         for word in words:
             state, total = "", 0
             for symbol in (*word[:-1], word[-1] + WORD_END):
@@ -47,7 +48,7 @@ class MergeTransducer:
 
     def encode(self, words: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all words, and their bounds by word."""
-        by_symbol, ids, bounds = self._table(), [], [0]
+        by_symbol, ids, bounds = self._by_symbol, [], [0]
         for word in words:
             state = ""
             for symbol in (*word[:-1], word[-1] + WORD_END):
@@ -56,18 +57,16 @@ class MergeTransducer:
             bounds.append(len(ids))
         return np.array(ids, np.uint32), np.array(bounds)
 
-    def _table(self) -> list[dict[str, Transition]]:
-        if sum(map(len, self._by_symbol)) > MAX_TRANSITIONS:
-            for known in (*self._by_symbol, self._shared):
-                known.clear()
-        return self._by_symbol
-
     def _compile(self, state: str, symbol: int) -> Transition:
         """Emit the tokens with which every way to go on begins.
 
         However the word goes on, the token that holds its next byte starts where the rest of the
         pending bytes is an unfinished token. What lies before that is encoded as if it stood alone.
         """
+        self._compiled += 1
+        if self._compiled % MAX_TRANSITIONS == 0:
+            for known in (*self._by_symbol, self._shared):
+                known.clear()
         pending = state + chr(symbol)
         settled = None
         for cut in range(len(pending) + 1):
