@@ -11,6 +11,7 @@ from quotemill.functions.dates import is_among, is_weekend
 from quotemill.operators.history import so_far
 from quotemill.plans.star import date_rows
 from quotemill.sources.board import crawl_date, fetched_on
+from quotemill.sources.scratch import materialize
 from quotemill.sources.warehouse import Warehouse
 
 WEEKDAY, WEEKEND = "weekday", "weekend"
@@ -57,4 +58,4 @@ def _account(warehouse: Warehouse, since: date, new: Collection[date], answers:
     total = F.sum("quotes").over(so_far(Window.orderBy("run_date"))) + finished.get(base, 0)
     branch = F.when(is_weekend("run_date"), WEEKEND).otherwise(WEEKDAY)
     accounts = per_day.agg(*counts).withColumns({"history_rows": total, "branch": branch})
-    warehouse.runs.replace_days(days, accounts.where(F.col("runs") > 0))
+    warehouse.runs.replace_days(days, materialize(accounts.where(F.col("runs") > 0)))
