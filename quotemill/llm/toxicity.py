@@ -47,6 +47,8 @@ _SIZE_FEATURES = np.arange(5, 14)
 _TEXT_BITS = 20
 # A feature needs this G statistic, which one in 200,000 unrelated features reaches by chance.
 _MIN_EVIDENCE = 19.5
+# It must also be this many times as common in toxic texts, which keeps the examples' rows sparse.
+_MIN_LIFT = 3
 _RIDGE = 0.05
 _SCORED = "doc_id long, severity double, grade int, toxic_probability double, toxic boolean"
 
@@ -149,11 +151,12 @@ def _telling_features(examples: DataFrame) -> np.ndarray:
         + _log_likelihood(total_toxic - toxic, total - texts)
         - _log_likelihood(F.lit(total_toxic), F.lit(total))
     )
+    is_lifted = toxic * (total - total_toxic) > _MIN_LIFT * (texts - toxic) * total_toxic
     telling = (
         map_tasks(examples, count, "feature long, texts int, toxic int")
         .groupBy("feature")
         .agg(F.sum("texts").alias("texts"), F.sum("toxic").alias("toxic"))
-        .where((toxic * total > texts * total_toxic) & (evidence >= _MIN_EVIDENCE))
+        .where(is_lifted & (evidence >= _MIN_EVIDENCE))
         .orderBy(evidence.desc(), "feature")
     )
     return np.array([row.feature for row in telling.take(MAX_FEATURES)], np.int64)
