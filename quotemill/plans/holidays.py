@@ -48,6 +48,9 @@ def apply_calendar(warehouse: Warehouse, holidays: Collection[date]) -> DataFram
 
     The calendar is kept, so that later runs and corrections tag their rows by it too.
     """
+    # A correction for a day that the history lacks takes its tag from the calendar.
+    reclassified = set(holidays) ^ set(warehouse.known_holidays())
+    mark_stale(warehouse, warehouse.corrections.read_days(reclassified))
     warehouse.holidays.rebuild(date_rows(warehouse.spark, holidays))
     history = warehouse.history
     tag = F.when(F.isnull("date"), F.col("dayoff")).otherwise(dayoff_tag("date", holidays))

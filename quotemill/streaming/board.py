@@ -42,7 +42,7 @@ class LatestQuotes(StreamJob):
 
     def __init__(self, warehouse: Warehouse):
         super().__init__(warehouse)
-        # Most symbols tick in every batch, so the board is a single partition of many files.
+        # Most symbols tick in every batch, so a constant date keeps the board in one partition.
         self.table = warehouse.folded_table(self.name, LATEST_QUOTE, _latest, "DATE '1970-01-01'")
 
     def absorb(self, batch: DataFrame, batch_id: str) -> None:

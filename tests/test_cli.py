@@ -41,6 +41,8 @@ def test_from_a_csv_history_to_the_reports(spark, tmp_path, tmp_path_factory, ca
         {
             "board_payloads": [(1, 1, moment(1), 200, answer)],
             "late_quotes": [(1, "B", day(2), 125, 5, moment(3))],
+            "daily_files": [(1, 1, day(3), moment(9), f"Close,Symbol,Volume,Date\n9,A,5,{day(3)}")],
+            "exchange_holidays": [(1, day(3), None)],
         },
     )
     crawled = Path(tmp_path, "crawled/2024/1/3")
@@ -67,11 +69,15 @@ def test_from_a_csv_history_to_the_reports(spark, tmp_path, tmp_path_factory, ca
 
     assert run("export", "--snapshot", tmp_path / "export", "--date", day(1)) == 0
     assert run("compact", "--snapshot", tmp_path / "export") == 0
-    assert result_of("sql", "SELECT count(*) AS n, max(date) AS last FROM quotes") == [(4, day(1))]
+    by_outcome = "SELECT outcome, count(*) AS n, max(date) AS last FROM quotes GROUP BY 1"
+    assert result_of("sql", by_outcome) == [("inserted", 1, day(2)), ("unchanged", 4, day(1))]
     assert run("merge", "--data", data) == 0
     assert result_of("sql", "SELECT close FROM quotes WHERE outcome = 'inserted'") == [(125,)]
     assert result_of("sql", "SELECT kind, record FROM quarantine") == [("drops", "30")]
 
+    assert [row[:3] for row in result_of("refresh", "--data", data)] == [("A", day(3), 9)]
+    assert [row[:3] for row in result_of("calendar", "--data", data)] == [("A", day(3), None)]
+
 
 def test_catching_up_from_saved_responses_redoes_only_unfinished_runs(warehouse, tmp_path):
     def save_response(number, price):

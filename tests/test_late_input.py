@@ -170,7 +170,8 @@ def test_a_calendar_takes_holidays_out_once_and_for_later_runs(spark, warehouse)
     calendar = [day(2), day(FRIDAY)]
     assert holidays.compare_calendar(warehouse, calendar) == ([day(1)], [day(2)])
 
-    assert holidays.apply_calendar(warehouse, calendar).count() == 4
+    restate_facts(warehouse, late_quotes(spark, (1, "C", day(2), 1, 1, moment(9))))
+    assert holidays.apply_calendar(warehouse, calendar).count() == 5
     assert holidays.apply_calendar(warehouse, calendar).isEmpty()
     daily.run_day(warehouse, responses(spark, (FRIDAY, "A", "1")), day(FRIDAY))
     assert warehouse.history.read().where("dayoff = 'Yes'").count() == 3

@@ -195,6 +195,7 @@ def test_pending_drops_are_scored_against_the_history(spark, tmp_path):
     tables = {"quote_history": history, "daily_files": [(1, 1, day(0), moment(0), text)]}
     scored = anomalies.screen_pending_drops(spark, write_inputs(tmp_path, tables))
     assert as_tuples(scored.select("symbol", "reason")) == [
+        ("A", None),
         ("A", None),
         ("B", "unusual_price"),
         ("NEW", "impossible_close"),

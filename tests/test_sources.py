@@ -50,10 +50,11 @@ def test_files_in_one_folder_may_differ_in_column_order_and_line_ending(spark, t
     lines = drops.judge(drops.read_lines(spark, [str(folder)]))
     valid = drops.valid_lines(lines).select("symbol", "close", "volume", "folder_date")
     assert as_tuples(valid) == [("A", 5, 6, day(1)), ("C", 2, 1, day(1))]
-    assert as_tuples(drops.rejected_lines(lines).drop("folder_date")) == [
-        ("2024/1/2/a.csv", "header", usual),
-        ("2024/1/2/a.csv", "malformed", "B,7"),
-        ("2024/1/2/b.csv", "invalid", f"1,x,D,{day(1)}"),
+    numbered = drops.judge(drops.read_numbered_lines(spark, [str(folder)]))
+    assert as_tuples(drops.rejected_lines(numbered).select("origin", "reason", "record")) == [
+        ("file/2024/1/2/a.csv/3", "header", usual),
+        ("file/2024/1/2/a.csv/4", "malformed", "B,7"),
+        ("file/2024/1/2/b.csv/4", "invalid", f"1,x,D,{day(1)}"),
     ]
 
 
