@@ -134,7 +134,8 @@ def _settle_crowds(placed: DataFrame, sets: DataFrame, rule: Jaccard, known: Loo
     if not mixed.count:
         return known
     unsettled = mixed.attach_to(members, "inner").select("doc_id", "component").distinct()
-    gathered = crowds.gather(Lookup.of(unsettled, ["doc_id"]).attach_to(sets, "inner"), rule)
+    sets = materialize(Lookup.of(unsettled, ["doc_id"]).attach_to(sets, "inner"))
+    gathered = crowds.gather(sets, rule)
     known = _merged(known, confirmed(crowds.pivot_pairs(gathered), sets, rule))
     rest = crowds.remaining_links(_with_component(gathered.drop("component"), known), sets, rule)
     return known if rest is None else _merged(known, rest)
