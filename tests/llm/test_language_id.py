@@ -89,6 +89,12 @@ def test_odd_rows(spark, model):
     assert as_tuples(kept) == as_tuples(documents(spark, sound))
 
 
+def test_a_table_in_which_no_text_has_a_letter(spark, model):
+    letterless = {1: None, 2: "", 3: "42"}
+    for each in (model, learn_languages(documents(spark, letterless))):
+        assert {row["lang_pred"] for row in identified(spark, each, letterless).values()} == {"und"}
+
+
 def test_an_empty_table_teaches_no_language(spark, model):
     assert keep_identified(documents(spark, {}), model).isEmpty()
     ignorant = learn_languages(documents(spark, {}))
