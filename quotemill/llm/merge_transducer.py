@@ -9,86 +9,129 @@ Tokens are spelled in symbols: ``chr(byte)``, or ``chr(byte + WORD_END)`` for a
 """
 
 import math
-from collections.abc import Iterable, Mapping
+from array import array
+from collections.abc import Mapping
+from functools import lru_cache
 from itertools import pairwise
 from os.path import commonprefix
 
 import numpy as np
 
+from quotemill.llm.blocks import bounds_of, part_sums, ranges
+
 WORD_END = 256
 
-# A table that has grown to this size is started anew, which bounds memory and changes no result.
-MAX_TRANSITIONS = 600_000
+# A table that has outgrown this is started anew before the next words, which changes no result.
+MAX_TRANSITIONS = 800_000
+
+# A state's number is a multiple of ``_SYMBOLS``, so adding a symbol gives the key of a transition.
+# The transition packs the next state, where its ids begin, and how many it emits, into one number.
+_SYMBOLS = 2 * WORD_END
+_IDS_SHIFT, _COUNT_SHIFT = 32, 56
+_STATE_MASK, _IDS_MASK = (1 << _IDS_SHIFT) - 1, (1 << _COUNT_SHIFT - _IDS_SHIFT) - 1
 
-# The state that is entered, the number of tokens that are emitted, and their ids.
-Transition = tuple[str, int, tuple[int, ...]]
+# Recent transitions are also kept in arrays of this prime size, where NumPy can look them up.
+_SLOTS = 2_097_143
+# With fewer words left than this, stepping through them together no longer pays.
+_MIN_ABREAST = 32
 
 
 class MergeTransducer:
-    """Encodes words by the ``ranks`` of pairs of tokens, giving the ``ids`` of the tokens."""
+    """Encodes words by the ``ranks`` of pairs of tokens, giving the ``ids`` of the tokens.
+
+    Words come as their bytes and bounds, and none is empty.
+    """
 
     def __init__(self, ids: Mapping[str, int], ranks: Mapping[tuple[str, str], int]):
         self._ids = ids
         self._ranks = ranks
         self._unfinished = {token[:size] for token in ids for size in range(len(token))}
-        self._by_symbol: list[dict[str, Transition]] = [{} for _ in range(2 * WORD_END)]
-        self._shared: dict = {}
-        self._compiled = 0
+        self._merged = lru_cache(1 << 16)(self._merge)
+        self._start_anew()
 
-    def count(self, words: Iterable[bytes]) -> np.ndarray:
+    def count(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
         """The number of tokens in each word."""
-        by_symbol, totals = self._by_symbol, []
-        for word in words:
-            state, total = "", 0
-            for symbol in (*word[:-1], word[-1] + WORD_END):
-                state, emitted, _ = by_symbol[symbol].get(state) or self._compile(state, symbol)
-                total += emitted
-            totals.append(total)
-        return np.array(totals, np.int64)
-
-    def encode(self, words: Iterable[bytes]) -> tuple[np.ndarray, np.ndarray]:
+        return part_sums(self._run(data, bounds) >> _COUNT_SHIFT, bounds)
+
+    def encode(self, data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of all words, and their bounds by word."""
-        by_symbol, ids, bounds = self._by_symbol, [], [0]
-        for word in words:
-            state = ""
-            for symbol in (*word[:-1], word[-1] + WORD_END):
-                state, _, emitted = by_symbol[symbol].get(state) or self._compile(state, symbol)
-                ids += emitted
-            bounds.append(len(ids))
-        return np.array(ids, np.uint32), np.array(bounds)
-
-    def _compile(self, state: str, symbol: int) -> Transition:
+        taken = self._run(data, bounds)
+        counts = taken >> _COUNT_SHIFT
+        places = ranges(taken >> _IDS_SHIFT & _IDS_MASK, counts)
+        return np.frombuffer(self._emitted, np.uint32)[places], bounds_of(counts)[bounds]
+
+    def _start_anew(self) -> None:
+        self._pending, self._states = [""], {"": 0}
+        self._emitted, self._emissions = array("I"), {}
+        self._transitions: dict[int, int] = {}
+        self._recent = np.full((_SLOTS, 2), -1)
+
+    def _run(self, data: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+        """The transition that each byte takes."""
+        if len(self._transitions) > MAX_TRANSITIONS:
+            self._start_anew()
+        symbols = data.astype(np.int16)
+        symbols[bounds[1:] - 1] += WORD_END
+        taken = np.empty(len(data), np.int64)
+        at, states = bounds[:-1], np.zeros(len(bounds) - 1, np.int64)
+        while len(at) >= _MIN_ABREAST:
+            taken[at] = found = self._look_up(states + symbols[at])
+            goes_on = symbols[at] < WORD_END
+            at, states = at[goes_on] + 1, found[goes_on] & _STATE_MASK
+        ends = bounds[bounds.searchsorted(at, side="right")]
+        for start, end, state in zip(at, ends, states.tolist(), strict=True):
+            for position, symbol in enumerate(symbols[start:end].tolist(), start):
+                taken[position] = found = self._transition(state + symbol)
+                state = found & _STATE_MASK
+        return taken
+
+    def _look_up(self, keys: np.ndarray) -> np.ndarray:
+        held, found = self._recent.take(keys % _SLOTS, axis=0).T
+        missed = np.flatnonzero(held != keys)
+        wanted, positions = np.unique(keys[missed], return_inverse=True)
+        fetched = np.fromiter(map(self._transition, wanted.tolist()), np.int64)
+        self._recent[wanted % _SLOTS] = np.column_stack([wanted, fetched])
+        found[missed] = fetched[positions]
+        return found
+
+    def _transition(self, key: int) -> int:
+        if key not in self._transitions:
+            state, symbol = divmod(key, _SYMBOLS)
+            self._transitions[key] = self._compile(self._pending[state] + chr(symbol))
+        return self._transitions[key]
+
+    def _compile(self, pending: str) -> int:
         """Emit the tokens with which every way to go on begins.
 
         However the word goes on, the token that holds its next byte starts where the rest of the
         pending bytes is an unfinished token. What lies before that is encoded as if it stood alone.
         """
-        self._compiled += 1
-        if self._compiled % MAX_TRANSITIONS == 0:
-            for known in (*self._by_symbol, self._shared):
-                known.clear()
-        pending = state + chr(symbol)
         settled = None
         for cut in range(len(pending) + 1):
             if pending[cut:] in self._unfinished:
-                tokens = self._merge(pending[:cut])
+                tokens = self._merged(pending[:cut])
                 settled = tokens if settled is None else commonprefix([settled, tokens])
                 if not settled:
                     break
-        rest = pending[sum(map(len, settled)) :]
-        ids = tuple(self._ids[token] for token in settled)
-        transition = self._share((self._share(rest), len(ids), self._share(ids)))
-        self._by_symbol[symbol][state] = transition
-        return transition
-
-    def _merge(self, symbols: str) -> list[str]:
-        tokens = list(symbols)
-        while ranks := [self._ranks.get(pair, math.inf) for pair in pairwise(tokens)]:
-            if (best := min(ranks)) == math.inf:
-                break
+        done = "".join(settled)
+        if done not in self._emissions:
+            self._emissions[done] = len(settled) << _COUNT_SHIFT | len(self._emitted) << _IDS_SHIFT
+            self._emitted.extend(self._ids[token] for token in settled)
+        rest = pending[len(done) :]
+        if rest not in self._states:
+            self._states[rest] = len(self._pending) * _SYMBOLS
+            self._pending.append(rest)
+        return self._emissions[done] | self._states[rest]
+
+    def _merge(self, symbols: str) -> tuple[str, ...]:
+        tokens, rank_of = list(symbols), self._ranks.get
+        ranks = [rank_of(pair, math.inf) for pair in pairwise(tokens)]
+        while ranks and (best := min(ranks)) != math.inf:
             at = ranks.index(best)
             tokens[at] += tokens.pop(at + 1)
-        return tokens
-
-    def _share[Value](self, value: Value) -> Value:
-        return self._shared.setdefault(value, value)
+            del ranks[at]
+            if at:
+                ranks[at - 1] = rank_of((tokens[at - 1], tokens[at]), math.inf)
+            if at < len(ranks):
+                ranks[at] = rank_of((tokens[at], tokens[at + 1]), math.inf)
+        return tuple(tokens)

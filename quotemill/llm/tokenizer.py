@@ -59,14 +59,14 @@ class Tokenizer:
         """The number of tokens in each text."""
         segments, _, text_bounds = self._segments(texts)
         vocabulary, words, segment_bounds = self._words(segments)
-        in_words = part_sums(self._merges.count(vocabulary)[words], segment_bounds[text_bounds])
+        in_words = part_sums(self._merges.count(*vocabulary)[words], segment_bounds[text_bounds])
         return in_words + np.diff(text_bounds) - 1
 
     def encode(self, texts: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts, each text's followed by ``end_id``, and their bounds by text."""
         segments, closers, text_bounds = self._segments(texts, end_id)
         vocabulary, words, segment_bounds = self._words(segments)
-        known, known_bounds = self._merges.encode(vocabulary)
+        known, known_bounds = self._merges.encode(*vocabulary)
         sizes = np.diff(known_bounds)[words]
         ids = known.astype(self.id_type)[ranges(known_bounds[words], sizes)]
         bounds = bounds_of(sizes)[segment_bounds]
@@ -90,17 +90,20 @@ class Tokenizer:
             text = self._unusual.sub(lambda found: self._lower.get(found[0], found[0]), text)
         return text.lower()
 
-    def _words(self, segments: list[bytes]) -> tuple[list[bytes], np.ndarray, np.ndarray]:
-        """The distinct words, each word's position among them, and bounds by segment."""
+    def _words(self, segments: list[bytes]) -> tuple[tuple, np.ndarray, np.ndarray]:
+        """The distinct words' bytes and bounds, each word's position there, and bounds by segment.
+
+        Words keep the space after them until they are distinct, so that the text is not copied.
+        """
         data, bounds = from_binaries(pa.array(segments, pa.large_binary()))
         kinds = kinds_of_bytes(data, self._kinds)
-        visible = kinds != _SPACE
-        kinds[visible & is_continuation(data)] = _CONTINUATION
-        starts = word_starts(kinds)
-        spelled = as_binaries(data[visible], np.flatnonzero(np.append(starts[visible], True)))
-        numbered = spelled.dictionary_encode()
-        word_bounds = np.flatnonzero(starts).searchsorted(bounds)
-        return numbered.dictionary.to_pylist(), numbered.indices.to_numpy(), word_bounds
+        kinds[is_continuation(data)] = _CONTINUATION
+        starts = np.flatnonzero(word_starts(kinds))
+        numbered = as_binaries(data, np.append(starts, len(data))).dictionary_encode()
+        spelled, spelled_bounds = from_binaries(numbered.dictionary)
+        visible = kinds_of_bytes(spelled, self._kinds) != _SPACE
+        vocabulary = spelled[visible], bounds_of(visible)[spelled_bounds]
+        return vocabulary, numbered.indices.to_numpy(), starts.searchsorted(bounds)
 
 
 def shared_tokenizer(spark: SparkSession, path: str | None = None) -> Callable[[], Tokenizer]:

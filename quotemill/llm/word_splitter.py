@@ -13,7 +13,7 @@ import numpy as np
 # The pattern that ``_step`` implements, as tokenizer files state it.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
 
-CHUNK_BYTES = 64
+CHUNK_BYTES = 250
 
 Kind = IntEnum("Kind", "OTHER SPACE CONTINUATION NUMBER APOSTROPHE LETTER STMD RV L E", start=0)
 State = IntEnum("State", "BETWEEN LETTERS OTHERS APOSTROPHE AWAITS_E AWAITS_L", start=0)
