@@ -3,6 +3,7 @@
 The responses, files and corrections here are made up for the tests.
 """
 
+import shutil
 from pathlib import Path
 
 import pytest
@@ -24,13 +25,20 @@ FRIDAY, MONDAY, TUESDAY = 4, 7, 8
 HISTORY = [*daily_rows("A", [700, 800, 900, 950]), *daily_rows("B", [500, 400, 400, 300])]
 
 
-@pytest.fixture
-def loaded(spark, warehouse):
+@pytest.fixture(scope="module")
+def backfilled(spark, tmp_path_factory):
+    warehouse = Warehouse(spark, str(tmp_path_factory.mktemp("backfilled")))
     warehouse.open_history(frame(spark, schemas.QUOTE, HISTORY))
     star.rebuild_star(warehouse, current_quotes(warehouse))
     return warehouse
 
 
+@pytest.fixture
+def loaded(backfilled, warehouse):
+    shutil.copytree(backfilled.root, warehouse.root)
+    return warehouse
+
+
 def responses(spark, *quotes):
     rows = [
         (number, 1, moment(when), 200, board_body((symbol, price, "5")))
