@@ -23,6 +23,9 @@ GRAM_WORDS = 5
 
 # A benchmark whose spans take more than this is joined by a shuffle instead.
 BROADCAST_BYTES = 64 << 20
+# A Bloom filter of at most this many 64-bit words then picks the fingerprints worth shuffling. It
+# lets about one in a hundred others through for a benchmark of 30 million words.
+SIEVE_SLOTS = 1 << 21
 
 # Digits, lower-case ASCII letters and everything beyond ASCII.
 _WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -130,6 +133,21 @@ def winnow(worded: DataFrame, scheme: Scheme) -> DataFrame:
     )
 
 
+def sieved(fingerprints: DataFrame, known: DataFrame) -> DataFrame:
+    """The rows whose ``fingerprint`` may be ``known``, and each text's first ``window``.
+
+    The lowest 18 bits of a fingerprint choose three bits of a word, and the next ones its slot.
+    """
+    slot = F.pmod(F.shiftright("fingerprint", 18), F.lit(SIEVE_SLOTS))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int((fingerprint >> {at}) & 63))" for at in (0, 6, 12)))
+    sieve = known.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("known_bits"))
+    return (
+        fingerprints.join(F.broadcast(sieve), slot == F.col("slot"), "left")
+        .where((F.col("known_bits").bitwiseAND(bits) == bits) | (F.col("window") == 0))
+        .select(fingerprints.columns)
+    )
+
+
 def _occurrences(worded: DataFrame, spans: DataFrame, scheme: Scheme, small: bool) -> DataFrame:
     """The spans that occur in each document, and a row without ``item_ids`` to keep it listed."""
 
@@ -140,7 +158,8 @@ def _occurrences(worded: DataFrame, spans: DataFrame, scheme: Scheme, small: boo
 
     spans = spans.where(F.col("length").isin(*scheme.lengths))
     known = winnow(spans.select(F.split("span", " ").alias("words")), scheme)
-    known = known.select("fingerprint").distinct().withColumn("is_hit", F.lit(True))
+    # Hits are extended to the right, so a span needs only the fingerprint of its first window.
+    known = known.where("window = 0").select("fingerprint", F.lit(True).alias("is_hit")).distinct()
 
     # A fingerprint is kept by at most ``scheme.window`` windows in a row.
     reach = scheme.window - 1 + max(scheme.lengths)
@@ -151,6 +170,9 @@ def _occurrences(worded: DataFrame, spans: DataFrame, scheme: Scheme, small: boo
         F.coalesce("window", F.lit(0)).alias("window"),
         F.slice("words", F.col("window") + 1, reach).alias("context"),
     )
+    if not small:
+        known = materialize(known)
+        fingerprints = materialize(sieved(fingerprints, known))
     hits = look_up(fingerprints, known, ["fingerprint"]).where("is_hit OR window = 0")
     shifts = F.when(F.col("is_hit"), F.sequence(F.lit(0), F.lit(scheme.window - 1)))
     extended = (

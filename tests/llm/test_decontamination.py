@@ -6,7 +6,8 @@ import re
 import pytest
 
 from quotemill.catalog import sql_for
-from quotemill.llm.decontamination import benchmark_overlap, drop_contaminated, find_leaks
+from quotemill.llm import decontamination
+from quotemill.llm.decontamination import benchmark_overlap, drop_contaminated, find_leaks, sieved
 from tests.builders import frame
 from tests.compare import as_tuples, assert_same_rows, run_sql
 from tests.llm.brute_force import leaks
@@ -58,6 +59,15 @@ def test_a_run_is_found_at_every_offset_and_a_shorter_one_is_not(spark):
     assert sorted(by_id(kept)) == list(range(900, 920))
 
 
+def test_the_sieve_keeps_every_known_fingerprint_and_few_others(spark, monkeypatch):
+    monkeypatch.setattr(decontamination, "SIEVE_SLOTS", 256)
+    fingerprints = spark.range(50_000).selectExpr("xxhash64(id) AS fingerprint", "id AS window")
+    known = fingerprints.where("window BETWEEN 1 AND 999").select("fingerprint")
+    passed = set(sieved(fingerprints, known).toArrow()["window"].to_pylist())
+    assert passed >= set(range(1_000))
+    assert len(passed) < 1_700
+
+
 def test_odd_rows(spark):
     tail = " ".join(prose("long", 120_000).split()[-10:])
     items = [(10, tail), (9, tail), (9, tail), (None, prose("twice", 12)), (1, None), (2, "émile")]
