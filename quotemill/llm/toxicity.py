@@ -34,6 +34,7 @@ from quotemill.llm.scripts import script_table
 from quotemill.llm.tables import read_table, texts_of
 from quotemill.llm.words import Words, hash_slices
 from quotemill.operators.lookup import Lookup
+from quotemill.sources.scratch import written
 
 # The model is fitted on at most this many labelled ids, drawn by hash, and on so many features.
 MAX_EXAMPLES = 50_000
@@ -85,7 +86,8 @@ def learn_severity(
     graded = labels.select("doc_id", "grade").dropna().groupBy("doc_id")
     graded = graded.agg(F.max("grade").cast("int").alias("grade"))
     drawn = graded.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_examples)
-    examples = Lookup.of(drawn, ["doc_id"]).attach_to(texts_of(docs), "inner")
+    # Set aside, so that the three passes over the examples cost only one over the corpus.
+    examples = written(Lookup.of(drawn, ["doc_id"]).attach_to(texts_of(docs), "inner"))
     features, letters = np.union1d(_SIZE_FEATURES, _telling_features(examples)), script_table()
 
     def describe(block: pa.RecordBatch) -> Columns:
