@@ -3,8 +3,12 @@
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus tables. All
 but the last return the rows that they keep, with the columns that they were given. The operators'
 docstrings say what becomes of nulls, ties and repeated rows; an empty table stays empty.
+
+To run it as a job: ``spark-submit corpus_pipeline.py CORPUS_FOLDER OUTPUT_FOLDER``.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.llm.decontamination import drop_contaminated
@@ -13,6 +17,8 @@ from quotemill.llm.language_id import keep_identified, learn_languages
 from quotemill.llm.near_dedup import drop_near_duplicates
 from quotemill.llm.packing import pack, with_checksums
 from quotemill.llm.tables import read_table
+from quotemill.session import build_session
+from quotemill.sources.files import Files
 from quotemill.sources.scratch import new_folder
 
 
@@ -37,7 +43,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut what is left into the pieces of sequences of 2048 tokens."""
+    """Cut what is left into the pieces of sequences of 2048 tokens, with their token ids."""
     return with_checksums(pack(docs))
 
 
@@ -50,15 +56,36 @@ STAGES = [
 ]
 
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, folder: str | None = None) -> DataFrame:
     """Clean, deduplicate, decontaminate and pack the ``documents`` table.
 
-    Each stage's result is written to the shared folder and read from there by the next, so a lost
-    executor never costs more than the tasks of one stage.
+    Each stage's result is written to ``<folder>/<stage>`` and read from there by the next, so a
+    lost executor never costs more than the tasks of one stage. ``folder`` is by default a new one
+    in the shared folder. A stage's result appears only when it is complete, and is then never
+    computed again: name the same folder to resume a stopped run, and a new one for other input.
     """
-    docs, folder = read_table(spark, sf_dir), new_folder(spark, "corpus")
+    folder = folder or new_folder(spark, "corpus")
+    docs, files = read_table(spark, sf_dir), Files(spark, folder)
     for name, stage in STAGES:
-        result = stage(spark, docs, sf_dir)
-        result.write.parquet(f"{folder}/{name}")
-        docs = spark.read.schema(result.schema).parquet(f"{folder}/{name}")
+        if not files.exists(f"{folder}/{name}"):
+            with files.staging(folder) as unfinished:
+                stage(spark, docs, sf_dir).write.parquet(f"{unfinished}/{name}")
+                files.move(f"{unfinished}/{name}", f"{folder}/{name}")
+        docs = spark.read.parquet(f"{folder}/{name}")
     return docs
+
+
+def main(arguments: list[str] | None = None) -> None:
+    """Run or resume the pipeline, and print how many rows each stage gave."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("corpus", help="folder with documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="folder for the stages' results, shared by all executors")
+    options = parser.parse_args(arguments)
+    spark = build_session("corpus pipeline")
+    run(spark, options.corpus, options.output)
+    for name, _ in STAGES:
+        print(name, spark.read.parquet(f"{options.output}/{name}").count())
+
+
+if __name__ == "__main__":
+    main()
