@@ -39,7 +39,7 @@ _PIECES = (
 
 def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 2048 tokens, and list the pieces with checksums."""
-    return with_checksums(pack(read_table(spark, data_dir)))
+    return with_checksums(pack(read_table(spark, data_dir))).drop("ids")
 
 
 def pack(
@@ -94,7 +94,7 @@ def pack(
 
 
 def with_checksums(pieces: DataFrame) -> DataFrame:
-    """The pieces with ``ids_crc32`` in place of their ids."""
+    """The pieces with ``ids_crc32``, by which a reader can check their ``ids``."""
     return pieces.select(
         "doc_id",
         "start",
@@ -103,6 +103,7 @@ def with_checksums(pieces: DataFrame) -> DataFrame:
         "doc_tokens",
         "sequence_id",
         "offset",
+        "ids",
     )
 
 

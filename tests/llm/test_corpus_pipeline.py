@@ -1,6 +1,9 @@
 """The stages one by one and as a whole, on planted cases."""
 
+import numpy as np
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tests.builders import frame
@@ -45,9 +48,32 @@ def test_a_filtering_stage_drops_its_cases_and_keeps_the_columns(spark, corpus,
 def test_the_pipeline_packs_what_all_stages_keep(spark, corpus):
     texts = {doc_id: text for doc_id, text in [*odd_rows(), *PLANTED] if text}
     kept = [None, 4, 5, 6, 10]
-    expected = [len(ids) + 1 for ids in library_ids(texts[doc_id] for doc_id in kept)]
-    packed = corpus_pipeline.run(spark, corpus[1]).groupBy("doc_id").sum("length")
-    assert as_tuples(packed) == list(zip(kept, expected, strict=True))
+    expected = [[*ids, 1] for ids in library_ids(texts[doc_id] for doc_id in kept)]
+    pieces = corpus_pipeline.run(spark, corpus[1])
+    packed = pieces.groupBy("doc_id").sum("length")
+    assert as_tuples(packed) == list(zip(kept, map(len, expected), strict=True))
+    stream = b"".join(row[-1] for row in as_tuples(pieces.select("sequence_id", "offset", "ids")))
+    assert np.array_equal(np.frombuffer(stream, "<u4"), np.concatenate(expected))
+
+
+def test_a_stopped_run_resumes_at_its_unfinished_stage(spark, corpus, tmp_path, monkeypatch):
+    started = []
+
+    def stage(name, condition):
+        def apply(spark, docs, sf_dir):
+            started.append(name)
+            return docs.where(condition)
+
+        return name, apply
+
+    stages = [stage("first", "doc_id > 10"), stage("second", F.isnull(F.raise_error("stopped")))]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+    with pytest.raises(PySparkException, match="stopped"):
+        corpus_pipeline.run(spark, corpus[1], str(tmp_path))
+    stages[1] = stage("second", "doc_id < 13")
+    resumed = corpus_pipeline.run(spark, corpus[1], str(tmp_path))
+    assert as_tuples(resumed.select("doc_id")) == [(11,), (12,)]
+    assert started == ["first", "second", "second"]
 
 
 def test_an_empty_corpus(spark, tmp_path):
