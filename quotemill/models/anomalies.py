@@ -6,6 +6,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.dates import date_literal
 from quotemill.functions.prices import clip
 from quotemill.models.fitting import with_trailing_means
 from quotemill.operators.history import before_now, by_symbol, load_quotes, so_far, trading_rows
@@ -50,7 +51,8 @@ def screen_lines(history: DataFrame, lines: DataFrame) -> DataFrame:
     and in the other lines. Only those symbols and the months that they learn from are shuffled.
     """
     first = lines.agg(F.min("date")).first()[0] or date.max
-    symbols = Lookup.of(lines.select("symbol").distinct(), ["symbol"])
+    wanted = lines.select("symbol", date_literal(first).alias("since"))
+    symbols = Lookup.of(wanted.distinct(), ["symbol"])
     stored = History.of_rows(history.unionByName(tag_drop_rows(lines).select(history.columns)))
     learned = _with_habits(trading_rows(stored.quotes_reaching(first, _LEARNING_REACH, symbols)))
 

@@ -8,13 +8,13 @@ from typing import NamedTuple, Self
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.dates import is_among, is_between
+from quotemill.functions.dates import date_literal, is_among, is_between
 from quotemill.operators import skew
 from quotemill.operators.corrections import settle_with_corrections
 from quotemill.operators.enrich import enrich
 from quotemill.operators.history import has_key, settle_by_day, settle_thinned, thin_out
-from quotemill.operators.lookup import Lookup, broadcast_if_small
-from quotemill.schemas import CHANGE_HORIZONS, MA_LENGTHS, TRADING
+from quotemill.operators.lookup import Lookup, broadcast_if_small, is_small
+from quotemill.schemas import CHANGE_HORIZONS, MA_LENGTHS, QUOTE_KEY, TRADING
 from quotemill.sources.scratch import materialize
 from quotemill.sources.warehouse import Warehouse
 
@@ -64,7 +64,7 @@ class History:
         return self._settled(rows, *span).where(is_wanted)
 
     def facts_since(self, first: date, symbols: Lookup | None = None) -> DataFrame:
-        """The fact rows from ``first`` on, of all or of some ``symbols``."""
+        """The fact rows from ``first`` on; those of ``symbols`` hold from their own ``since``."""
         facts = enrich(self.quotes_reaching(first, FACT_REACH, symbols))
         return facts.where(is_between("date", first, date.max))
 
@@ -73,11 +73,25 @@ class History:
 
         Only the usual days before ``first`` are read. Older partitions are opened only if a symbol
         has too few rows in them, and only those symbols' older rows are shuffled.
+
+        ``symbols`` names the wanted ones, each with the day ``since`` which it is wanted, so that
+        one symbol's old correction does not bring the past of all the others into the shuffle.
         """
+
+        def in_reach(rows: DataFrame) -> DataFrame:
+            if symbols and is_small(symbols.count):
+                wanted = rows.join(symbols.rows, "symbol")
+                return wanted.where(F.datediff("since", "date") <= reach.days)
+            return rows.withColumn("since", date_literal(first))
+
         start = date.fromordinal(max(first.toordinal() - reach.days, 1))
-        rows = self.rows(start, date.max).where(has_key())
-        rows = symbols.narrow(rows) if symbols else rows
-        census = materialize(_census(rows, first, reach))
+        counted = in_reach(self.rows(start, date.max).where(has_key()))
+        rows = counted.drop("since")
+        if self.corrections:
+            # A correction can be the only recent quote of a symbol that has long been dormant.
+            corrected = in_reach(self.corrections(first, date.max).select(QUOTE_KEY))
+            counted = counted.unionByName(corrected, allowMissingColumns=True)
+        census = materialize(_census(counted, reach))
         short_count, most_rows = census.agg(F.count_if("is_short"), F.max("rows")).first()
         if (most_rows or 0) > skew.MIN_CROWD:
             rows = thin_out(rows)
@@ -100,13 +114,13 @@ def current_quotes(warehouse: Warehouse) -> DataFrame:
     return History.of(warehouse).quotes()
 
 
-def _census(rows: DataFrame, first: date, reach: Reach) -> DataFrame:
-    """Each symbol's number of raw ``rows``, and whether it ``is_short`` of days before ``first``.
+def _census(rows: DataFrame, reach: Reach) -> DataFrame:
+    """Each symbol's number of raw ``rows``, and whether it ``is_short`` of days before ``since``.
 
     Days are gathered as bits, which needs no shuffle of the rows. A day surely counts as trading if
     none of its rows says otherwise.
     """
-    ago = f"(datediff(DATE '{first}', date) - 1)"
+    ago = "(datediff(since, date) - 1)"
     days, days_off = [], []
     for word in range(reach.days // 64 + 1):
         bit = f"if(shiftright({ago}, 6) = {word}, shiftleft(1L, {ago}), 0L)"
@@ -114,5 +128,5 @@ def _census(rows: DataFrame, first: date, reach: Reach) -> DataFrame:
         days_off.append(f"bit_count(bit_or(if(dayoff <=> '{TRADING}', 0L, {bit})))")
     seen, off = " + ".join(days), " + ".join(days_off)
     too_few = f"{seen} < {reach.rows} OR {seen} - ({off}) < {reach.trading_rows}"
-    is_short = F.expr(f"max(date) >= DATE '{first}' AND ({too_few})")
+    is_short = F.expr(f"bool_or(date >= since) AND ({too_few})")
     return rows.groupBy("symbol").agg(F.count("*").alias("rows"), is_short.alias("is_short"))

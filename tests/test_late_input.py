@@ -11,8 +11,9 @@ import pytest
 from quotemill import schemas
 from quotemill.functions.dates import is_among
 from quotemill.operators.enrich import enrich
+from quotemill.operators.lookup import Lookup
 from quotemill.plans import compaction, daily, holidays, processing, refresh, runs, star
-from quotemill.plans.current import current_quotes
+from quotemill.plans.current import FACT_REACH, History, current_quotes
 from quotemill.plans.late_quotes import merge_late_quotes, restate_facts
 from quotemill.sources.csv_formats import DROP_HEADER
 from quotemill.sources.inputs import DELIVERIES, LATE_QUOTES
@@ -124,6 +125,23 @@ def test_a_merged_close_reaches_the_next_run_and_survives_compaction(spark, load
     assert_equals_a_rebuild(loaded)
 
 
+def test_a_correction_for_a_dormant_symbol_is_averaged_with_its_old_closes(spark, warehouse):
+    history = [*HISTORY, *daily_rows("C", [100, 200], start=-700)]
+    warehouse.open_history(frame(spark, schemas.QUOTE, history))
+    star.rebuild_star(warehouse, current_quotes(warehouse))
+    restate_facts(warehouse, late_quotes(spark, (1, "C", day(2), 600, 1, moment(9))))
+    assert fact(warehouse, "C", 2, "ma10") == [300.0]
+
+
+def test_each_symbol_looks_back_only_from_its_own_change(spark):
+    rows = [row for name in "AB" for row in daily_rows(name, range(1, 901), start=-900)]
+    marks = frame(spark, schemas.STALE, [("A", day(-450)), ("B", day(-1))])
+    history = History.of_rows(frame(spark, schemas.QUOTE, rows))
+    quotes = history.quotes_reaching(day(-450), FACT_REACH, Lookup.of(marks, ["symbol"]))
+    earliest = as_tuples(quotes.groupBy("symbol").agg({"date": "min"}))
+    assert earliest == [("A", day(-850)), ("B", day(-401))]
+
+
 def test_two_different_merges_keep_both_sets_of_rejects(spark, warehouse):
     for quote_id in (1, 2, 1):
         merge_late_quotes(warehouse, late_quotes(spark, (quote_id, "A", day(0), 0, 1, moment(3))))
