@@ -29,6 +29,10 @@ class Reach(NamedTuple):
     trading_rows: int
     days: int
 
+    def start(self, first: date) -> date:
+        """The earliest of the usual days before ``first``."""
+        return date.fromordinal(max(first.toordinal() - self.days, 1))
+
 
 FACT_REACH = Reach(max(CHANGE_HORIZONS.values()), max(MA_LENGTHS), days=400)
 
@@ -84,7 +88,7 @@ class History:
                 return wanted.where(F.datediff("since", "date") <= reach.days)
             return rows.withColumn("since", date_literal(first))
 
-        start = date.fromordinal(max(first.toordinal() - reach.days, 1))
+        start = reach.start(first)
         counted = in_reach(self.rows(start, date.max).where(has_key()))
         rows = counted.drop("since")
         if self.corrections:
@@ -92,12 +96,14 @@ class History:
             corrected = in_reach(self.corrections(first, date.max).select(QUOTE_KEY))
             counted = counted.unionByName(corrected, allowMissingColumns=True)
         census = materialize(_census(counted, reach))
-        short_count, most_rows = census.agg(F.count_if("is_short"), F.max("rows")).first()
+        short_count, most_rows, latest_short = census.agg(
+            F.count_if("is_short"), F.max("rows"), F.max(F.when(F.col("is_short"), F.col("since")))
+        ).first()
         if (most_rows or 0) > skew.MIN_CROWD:
             rows = thin_out(rows)
-        if short_count and start > date.min:
+        if short_count and reach.start(latest_short) > date.min:
             short = broadcast_if_small(census.where("is_short"), short_count)
-            older = self.rows(date.min, start - timedelta(days=1))
+            older = self.rows(date.min, reach.start(latest_short) - timedelta(days=1))
             older = Lookup(short, ["symbol"], short_count).narrow(older)
             rows, start = rows.unionByName(settle_by_day(older)), date.min
         quotes = self._settled(rows, start, date.max)
@@ -129,4 +135,5 @@ def _census(rows: DataFrame, reach: Reach) -> DataFrame:
     seen, off = " + ".join(days), " + ".join(days_off)
     too_few = f"{seen} < {reach.rows} OR {seen} - ({off}) < {reach.trading_rows}"
     is_short = F.expr(f"bool_or(date >= since) AND ({too_few})")
-    return rows.groupBy("symbol").agg(F.count("*").alias("rows"), is_short.alias("is_short"))
+    per_symbol = rows.groupBy("symbol", "since")
+    return per_symbol.agg(F.count("*").alias("rows"), is_short.alias("is_short"))

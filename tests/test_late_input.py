@@ -135,11 +135,13 @@ def test_a_correction_for_a_dormant_symbol_is_averaged_with_its_old_closes(spark
 
 def test_each_symbol_looks_back_only_from_its_own_change(spark):
     rows = [row for name in "AB" for row in daily_rows(name, range(1, 901), start=-900)]
-    marks = frame(spark, schemas.STALE, [("A", day(-450)), ("B", day(-1))])
+    rows += [row for start in (-900, -600, -1) for row in daily_rows("C", [1], start=start)]
+    marks = frame(spark, schemas.STALE, [("A", day(-450)), ("B", day(-1)), ("C", day(-1))])
     history = History.of_rows(frame(spark, schemas.QUOTE, rows))
     quotes = history.quotes_reaching(day(-450), FACT_REACH, Lookup.of(marks, ["symbol"]))
     earliest = as_tuples(quotes.groupBy("symbol").agg({"date": "min"}))
-    assert earliest == [("A", day(-850)), ("B", day(-401))]
+    assert earliest == [("A", day(-850)), ("B", day(-401)), ("C", day(-900))]
+    assert quotes.where("symbol = 'C'").count() == 3
 
 
 def test_two_different_merges_keep_both_sets_of_rejects(spark, warehouse):
