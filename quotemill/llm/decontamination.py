@@ -139,7 +139,7 @@ def sieved(fingerprints: DataFrame, known: DataFrame) -> DataFrame:
     The lowest 18 bits of a fingerprint choose three bits of a word, and the next ones its slot.
     """
     slot = F.pmod(F.shiftright("fingerprint", 18), F.lit(SIEVE_SLOTS))
-    bits = F.expr(" | ".join(f"shiftleft(1L, int((fingerprint >> {at}) & 63))" for at in (0, 6, 12)))
+    bits = F.expr(" | ".join(f"shiftleft(1L, int((fingerprint >> {n}) & 63))" for n in (0, 6, 12)))
     sieve = known.groupBy(slot.alias("slot")).agg(F.bit_or(bits).alias("known_bits"))
     return (
         fingerprints.join(F.broadcast(sieve), slot == F.col("slot"), "left")
