@@ -69,5 +69,5 @@ def direction_revisions(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the days whose breadth the late quotes change, and whether their direction flips."""
     history = thin_out(HISTORY.read(spark, data_dir))
     corrections = newest_corrections(LATE_QUOTES.read(spark, data_dir))
-    corrected = settle_with_corrections(history, corrections)
-    return revised_directions(daily_direction(settle_thinned(history)), daily_direction(corrected))
+    corrected = settle_with_corrections(*history, corrections)
+    return revised_directions(daily_direction(settle_thinned(*history)), daily_direction(corrected))

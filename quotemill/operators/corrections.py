@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import dayoff_tag
 from quotemill.operators.history import first_of_each_day, precedence
 from quotemill.operators.lookup import Lookup
-from quotemill.operators.skew import first_per_key
+from quotemill.operators.skew import Spread, first_per_key
 from quotemill.schemas import CORRECTION, QUOTE_KEY, column_names
 
 INSERTED, UPDATED, UNCHANGED = "inserted", "updated", "unchanged"
@@ -42,7 +42,7 @@ def newest_corrections(late_quotes: DataFrame) -> DataFrame:
 
 
 def settle_with_corrections(
-    thinned: DataFrame, corrections: DataFrame, holidays: Collection[date] = ()
+    thinned: DataFrame, spread: Spread, corrections: DataFrame, holidays: Collection[date] = ()
 ) -> DataFrame:
     """Like ``settle_thinned``, but a correction supplies the close and volume of its day.
 
@@ -55,8 +55,8 @@ def settle_with_corrections(
     in_order = Window.partitionBy("symbol").orderBy("date", F.desc("is_late"), *precedence())
     displaces = F.col("is_late") & (F.lead("date").over(in_order) == F.col("date"))
     tag = F.when(displaces, F.lead("dayoff").over(in_order)).otherwise(F.col("dayoff"))
-    rows = thinned.unionByName(late, allowMissingColumns=True).withColumn("tag", tag)
-    return first_of_each_day(rows, in_order).select(
+    rows = spread.by(thinned.unionByName(late, allowMissingColumns=True), "symbol")
+    return first_of_each_day(rows.withColumn("tag", tag), in_order).select(
         *QUOTE_KEY, *_VALUES, F.col("tag").alias("dayoff")
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import date_array, date_literal
-from quotemill.operators.skew import first_per_key, split_crowded
+from quotemill.operators.skew import Spread, first_per_key, probe_keys
 from quotemill.schemas import QUOTE_KEY, TRADING
 from quotemill.sources.inputs import HISTORY
 
@@ -48,12 +48,13 @@ def settle(history: DataFrame) -> DataFrame:
     Volume accumulates through the day, so the highest marks the latest crawl. The result is
     partitioned by symbol and sorted by date, and windows ``by_symbol`` add no shuffle or sort.
     """
-    return settle_thinned(thin_out(history))
+    return settle_thinned(*thin_out(history))
 
 
-def settle_thinned(rows: DataFrame) -> DataFrame:
+def settle_thinned(rows: DataFrame, spread: Spread) -> DataFrame:
     """Like ``settle``, for the result of ``thin_out`` or other rows that are as safe to shuffle."""
-    return first_of_each_day(rows, Window.partitionBy("symbol").orderBy("date", *precedence()))
+    in_order = Window.partitionBy("symbol").orderBy("date", *precedence())
+    return first_of_each_day(spread.by(rows, "symbol"), in_order)
 
 
 def settle_by_day(history: DataFrame) -> DataFrame:
@@ -70,14 +71,16 @@ def precedence() -> list[Column]:
     return [F.desc_nulls_last("volume"), F.desc_nulls_last("close"), F.asc("dayoff")]
 
 
-def thin_out(history: DataFrame) -> DataFrame:
-    """The rows with symbol and date, in a form that is safe to shuffle by symbol.
+def thin_out(history: DataFrame) -> tuple[DataFrame, Spread]:
+    """The rows with symbol and date, in a form that is safe to shuffle by symbol, and their spread.
 
     A symbol swollen by repeats is settled here already, day by day and map-side first.
     """
-    ordinary, crowded = split_crowded(history, ["symbol"])
-    rows = ordinary.where(has_key())
-    return rows if crowded is None else rows.unionByName(settle_by_day(crowded))
+    pieces, spread = probe_keys(history, ["symbol"])
+    rows = history.where(has_key())
+    if pieces is not None:
+        rows = rows.where(pieces == 1).unionByName(settle_by_day(rows.where(pieces > 1)))
+    return rows, spread
 
 
 def first_of_each_day(rows: DataFrame, in_order: WindowSpec) -> DataFrame:

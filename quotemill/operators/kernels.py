@@ -8,8 +8,10 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 import quotemill
+from quotemill.operators.history import by_symbol
 from quotemill.schemas import QUOTE_KEY, column_names
 
 # Task functions travel with the job, so executors need not have this package installed.
@@ -30,7 +32,7 @@ def walk_symbols(rows: DataFrame, walk: Callable[..., Columns], schema: str) ->
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "symbol"):
             symbols = table["symbol"].take(bounds[:-1]).combine_chunks()
-            columns = [column.to_numpy() for column in table.drop_columns("symbol").columns]
+            columns = [each.to_numpy() for each in table.drop_columns(["symbol", "step"]).columns]
             found = [
                 walk(*(column[start:end] for column in columns))
                 for start, end in pairwise(bounds)
@@ -39,9 +41,9 @@ def walk_symbols(rows: DataFrame, walk: Callable[..., Columns], schema: str) ->
             joined = {name: np.concatenate([each[name] for each in found]) for name in names}
             yield pa.record_batch({"symbol": symbols.take(owners), **joined})
 
-    # Settled rows already lie like this, and Spark then drops both the shuffle and the sort.
-    in_order = rows.repartition("symbol").sortWithinPartitions(QUOTE_KEY)
-    return in_order.mapInArrow(apply, f"symbol string, {schema}")
+    # Unlike a repartition, a window leaves settled rows where they lie, over however many tasks.
+    gathered = rows.withColumn("step", F.row_number().over(by_symbol()))
+    return gathered.sortWithinPartitions(QUOTE_KEY).mapInArrow(apply, f"symbol string, {schema}")
 
 
 def with_computed(

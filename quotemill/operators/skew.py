@@ -9,40 +9,75 @@ import math
 from collections import defaultdict
 from collections.abc import Sequence
 from statistics import median
+from typing import NamedTuple, Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # A key with fewer rows than this is never worth splitting.
 MIN_CROWD = 20_000
+# So many narrow rows are sorted or grouped in a few hundred megabytes.
+ROWS_PER_TASK = 1_000_000
 _PROBE_BUCKETS = 1024
 
 
+class Spread(NamedTuple):
+    """Over how many ``tasks`` a shuffle of ``size`` rows goes; None leaves a small one to Spark.
+
+    Spark never exceeds the session's width, and merges partitions by their compressed bytes. Left
+    to that, the rows that one task must sort grow with the input.
+    """
+
+    size: int = 0
+    tasks: int | None = None
+
+    @classmethod
+    def of(cls, rows: DataFrame, size: int) -> Self:
+        """The spread for ``size`` rows in the session of ``rows``."""
+        width = shuffle_width(rows)
+        cores = min(width, rows.sparkSession.sparkContext.defaultParallelism)
+        waves = math.ceil(size / ROWS_PER_TASK / cores)
+        # Below the session's width, a join would shuffle the rows again to match its other side.
+        return cls(size, max(waves * cores, width) if waves > 1 else None)
+
+    def by(self, rows: DataFrame, *key: str) -> DataFrame:
+        """``rows`` ready for windows, groups and joins by ``key``, at no further shuffle."""
+        return rows.repartition(self.tasks, *key) if self.tasks else rows
+
+
 def key_pieces(rows: DataFrame, key: Sequence[str], weight: int = 1) -> Column | None:
     """Over how many tasks a row's key should be spread, or None if one does for every key.
 
     A key is crowded when it holds over half of an average shuffle partition, so at most two keys
     per partition are ever collected. ``weight`` is the number of rows that each row turns into.
     """
+    return probe_keys(rows, key, weight)[0]
+
+
+def probe_keys(
+    rows: DataFrame, key: Sequence[str], weight: int = 1
+) -> tuple[Column | None, Spread]:
+    """The ``key_pieces`` and, from the same scan, the spread for all rows."""
     key_hash = F.xxhash64(*key)
     bucket = F.pmod(key_hash, F.lit(_PROBE_BUCKETS))
     bucket_sizes = dict(rows.groupBy(bucket).count().collect())
     total = sum(bucket_sizes.values())
-    limit = max(MIN_CROWD / weight, total / shuffle_width(rows) / 2)
+    spread = Spread.of(rows, total * weight)
+    limit = max(MIN_CROWD / weight, total / (spread.tasks or shuffle_width(rows)) / 2)
     # The median, because one giant key would lift a mean so far that lesser ones went unnoticed.
     usual = median(bucket_sizes.get(each, 0) for each in range(_PROBE_BUCKETS))
     heavy = [each for each, size in bucket_sizes.items() if size - usual > limit]
     if not heavy:
-        return None
+        return None, spread
 
     key_sizes = rows.where(bucket.isin(heavy)).groupBy(key_hash).count()
     hashes_by_pieces = defaultdict(list)
     for crowded_hash, size in key_sizes.where(F.col("count") > limit).collect():
         hashes_by_pieces[2 ** math.ceil(math.log2(2 * size / limit))].append(crowded_hash)
     if not hashes_by_pieces:
-        return None
+        return None, spread
     cases = (F.when(key_hash.isin(hashes), pieces) for pieces, hashes in hashes_by_pieces.items())
-    return F.coalesce(*cases, F.lit(1))
+    return F.coalesce(*cases, F.lit(1)), spread
 
 
 def split_crowded(rows: DataFrame, key: Sequence[str]) -> tuple[DataFrame, DataFrame | None]:
@@ -61,12 +96,12 @@ def spread_join(
     Crowded keys are salted, and only their rows of ``few`` are copied. The salt is a hash of the
     row and its input partition, so copies are spread too and a retried task salts alike.
     """
-    pieces = key_pieces(many, key, weight)
+    pieces, spread = probe_keys(many, key, weight)
     if pieces is None:
         return many.join(few, key, how)
     salted = many.withColumn("salt", F.pmod(F.hash(*many.columns, F.spark_partition_id()), pieces))
     copied = few.withColumn("salt", F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return salted.join(copied, [*key, "salt"], how).drop("salt")
+    return spread.by(salted, *key, "salt").join(copied, [*key, "salt"], how).drop("salt")
 
 
 def top_per_key(

@@ -14,6 +14,7 @@ from quotemill.operators.corrections import settle_with_corrections
 from quotemill.operators.enrich import enrich
 from quotemill.operators.history import has_key, settle_by_day, settle_thinned, thin_out
 from quotemill.operators.lookup import Lookup, broadcast_if_small, is_small
+from quotemill.operators.skew import Spread
 from quotemill.schemas import CHANGE_HORIZONS, MA_LENGTHS, QUOTE_KEY, TRADING
 from quotemill.sources.scratch import materialize
 from quotemill.sources.warehouse import Warehouse
@@ -59,13 +60,13 @@ class History:
 
     def quotes(self) -> DataFrame:
         """All settled quotes."""
-        return self._settled(thin_out(self.rows(date.min, date.max)), date.min, date.max)
+        return self._settled(*thin_out(self.rows(date.min, date.max)), date.min, date.max)
 
     def quotes_on(self, days: Collection[date]) -> DataFrame:
         """The settled quotes of one or more days."""
         span, is_wanted = (min(days), max(days)), is_among("date", days)
         rows = settle_by_day(self.rows(*span).where(is_wanted))
-        return self._settled(rows, *span).where(is_wanted)
+        return self._settled(rows, Spread(), *span).where(is_wanted)
 
     def facts_since(self, first: date, symbols: Lookup | None = None) -> DataFrame:
         """The fact rows from ``first`` on; those of ``symbols`` hold from their own ``since``."""
@@ -81,6 +82,12 @@ class History:
         ``symbols`` names the wanted ones, each with the day ``since`` which it is wanted, so that
         one symbol's old correction does not bring the past of all the others into the shuffle.
         """
+        return self.spread_quotes(first, reach, symbols)[0]
+
+    def spread_quotes(
+        self, first: date, reach: Reach, symbols: Lookup | None
+    ) -> tuple[DataFrame, Spread]:
+        """The ``quotes_reaching``, and the spread by which other rows can be brought to them."""
 
         def in_reach(rows: DataFrame) -> DataFrame:
             if symbols and is_small(symbols.count):
@@ -96,23 +103,28 @@ class History:
             corrected = in_reach(self.corrections(first, date.max).select(QUOTE_KEY))
             counted = counted.unionByName(corrected, allowMissingColumns=True)
         census = materialize(_census(counted, reach))
-        short_count, most_rows, latest_short = census.agg(
-            F.count_if("is_short"), F.max("rows"), F.max(F.when(F.col("is_short"), F.col("since")))
+        short_count, most_rows, all_rows, latest_short = census.agg(
+            F.count_if("is_short"),
+            F.max("rows"),
+            F.sum("rows"),
+            F.max(F.when(F.col("is_short"), F.col("since"))),
         ).first()
         if (most_rows or 0) > skew.MIN_CROWD:
-            rows = thin_out(rows)
+            rows, _ = thin_out(rows)
         if short_count and reach.start(latest_short) > date.min:
             short = broadcast_if_small(census.where("is_short"), short_count)
             older = self.rows(date.min, reach.start(latest_short) - timedelta(days=1))
             older = Lookup(short, ["symbol"], short_count).narrow(older)
             rows, start = rows.unionByName(settle_by_day(older)), date.min
-        quotes = self._settled(rows, start, date.max)
-        return symbols.matching(quotes) if symbols else quotes
+        spread = Spread.of(rows, all_rows or 0)
+        quotes = self._settled(rows, spread, start, date.max)
+        return symbols.matching(quotes) if symbols else quotes, spread
 
-    def _settled(self, thinned: DataFrame, first: date, last: date) -> DataFrame:
+    def _settled(self, thinned: DataFrame, spread: Spread, first: date, last: date) -> DataFrame:
         if self.corrections is None:
-            return settle_thinned(thinned)
-        return settle_with_corrections(thinned, self.corrections(first, last), self.holidays)
+            return settle_thinned(thinned, spread)
+        late = self.corrections(first, last)
+        return settle_with_corrections(thinned, spread, late, self.holidays)
 
 
 def current_quotes(warehouse: Warehouse) -> DataFrame:

@@ -99,10 +99,11 @@ def warehouse_with_quotes(spark: SparkSession, data_dir: str) -> Warehouse:
 def warehouse_with_facts(spark: SparkSession, data_dir: str) -> Warehouse:
     """A new warehouse with the history of ``data_dir`` and the star schema that it gives."""
     warehouse, history = new_warehouse(spark, "month"), HISTORY.read(spark, data_dir)
+    regroup = warehouse.data_fact.needs_regrouping(history)
     together(
         spark,
         lambda: warehouse.open_history(history),
-        lambda: rebuild_star(warehouse, settle(history)),
+        lambda: rebuild_star(warehouse, settle(history), regroup),
     )
     return warehouse
 

@@ -10,12 +10,10 @@ from pyspark.sql import functions as F
 from quotemill.functions.dates import is_among
 from quotemill.functions.times import epoch_seconds
 from quotemill.operators.execution import together
-from quotemill.operators.history import distinct_dates
-from quotemill.operators.lookup import Lookup
 from quotemill.plans.intake import day_fingerprints, extract_new_responses, land_deliveries
 from quotemill.plans.late_quotes import merge_late_quotes, warehouse_with_facts
 from quotemill.plans.processing import store_drops
-from quotemill.plans.star import differs_in
+from quotemill.plans.star import differs_in, stored_facts
 from quotemill.schemas import MA_LENGTHS, QUOTE_KEY
 from quotemill.sources.inputs import DELIVERIES, LATE_QUOTES, RESPONSES, Input
 from quotemill.sources.scratch import materialize
@@ -96,8 +94,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = []
     for run, cutoff in enumerate(_cutoffs(feeds, 30, 15, 0), start=1):
         changed = refresh(warehouse, feeds, cutoff).where(differs_in(_REPORTED))
-        written = warehouse.data_fact.read_days(distinct_dates(changed))
-        facts = Lookup.of(changed.select(QUOTE_KEY), QUOTE_KEY).matching(written)
+        facts = stored_facts(warehouse, changed)
         reports.append(materialize(facts.select(F.lit(run).alias("run"), *QUOTE_KEY, *_REPORTED)))
     return reduce(DataFrame.union, reports)
 

@@ -7,14 +7,15 @@ when. ``refresh_facts`` works those notes off, so a stop between the two leaves
 from collections.abc import Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import date_array, is_among, is_between, weekday_name
 from quotemill.operators.enrich import enrich
 from quotemill.operators.history import distinct_dates, trading_rows
 from quotemill.operators.lookup import Lookup
-from quotemill.plans.current import History
+from quotemill.operators.skew import Spread
+from quotemill.plans.current import FACT_REACH, History
 from quotemill.schemas import FACT, QUOTE_KEY, column_names
 from quotemill.sources.scratch import materialize
 from quotemill.sources.table import REMOVED, no_rows
@@ -55,9 +56,9 @@ def load_processed(warehouse: Warehouse, run_dates: Collection[date]) -> None:
     warehouse.data_fact.replace_days(run_dates, warehouse.processed.read(run_dates), regroup=False)
 
 
-def rebuild_star(warehouse: Warehouse, quotes: DataFrame) -> None:
+def rebuild_star(warehouse: Warehouse, quotes: DataFrame, regroup: bool = True) -> None:
     """Replace ``data_fact`` and ``date_dim`` by what the settled ``quotes`` give."""
-    warehouse.data_fact.rebuild(enrich(quotes))
+    warehouse.data_fact.rebuild(enrich(quotes), regroup)
     rebuild_dates(warehouse)
 
 
@@ -90,19 +91,36 @@ def refresh_facts(warehouse: Warehouse, through: date = date.max) -> DataFrame:
         in_reach = (F.col("date") >= F.col("since")) & is_between("date", first, through)
         return facts.join(stale.rows, "symbol").where(in_reach)
 
-    stored = affected(warehouse.data_fact.read_between(first, through))
-    history = History.of(warehouse)
-    changes = materialize(_differences(stored, affected(history.facts_since(first, stale))))
+    table, history = warehouse.data_fact, History.of(warehouse)
+    quotes, spread = history.spread_quotes(first, FACT_REACH, stale)
+    stored = table.read_chosen(
+        table.partitions_between(first, through), lambda rows: spread.by(affected(rows), "symbol")
+    )
+    changes = materialize(_differences(stored, affected(enrich(quotes))))
     if unloaded := set(distinct_dates(changes)) - set(loaded_dates(warehouse)):
         due = trading_rows(history.quotes_on(unloaded))
         left = distinct_dates(due.join(changes, QUOTE_KEY, "anti"))
         changes = changes.where(~is_among("date", left))
         add_dates(warehouse, unloaded - set(left))
-    warehouse.data_fact.add(changes)
+    table.add(changes, regroup=table.needs_regrouping(changes, drawn_from=spread.size))
     warehouse.stale.rebuild(marks.limit(0))
     return changes
 
 
+def stored_facts(warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
+    """The rows of ``data_fact`` for the symbols and dates of ``wanted``, which has each once."""
+    table, keys = warehouse.data_fact, Lookup.of(wanted.select(QUOTE_KEY), QUOTE_KEY)
+    ends = F.min("date").alias("since"), F.max("date").alias("until")
+    spans = Lookup.of(keys.rows.groupBy("symbol").agg(*ends), ["symbol"])
+
+    def choose(facts: DataFrame) -> DataFrame:
+        # One span per symbol can still be broadcast when the keys have long been too many.
+        near = facts.join(spans.rows, "symbol").where("date BETWEEN since AND until")
+        return keys.matching(Spread.of(facts, keys.count).by(near, *QUOTE_KEY))
+
+    return table.read_chosen(table.partitions_of(keys.rows), choose)
+
+
 def differs_in(columns: Collection[str]) -> Column:
     """Whether a row that ``refresh_facts`` returns is new, gone, or changed in these columns."""
     now, before = (F.struct(*(f"{side}{name}" for name in columns)) for side in ("", "before."))
@@ -114,12 +132,19 @@ def _earliest_per_symbol(rows: DataFrame, day: str) -> DataFrame:
 
 
 def _differences(stored: DataFrame, due: DataFrame) -> DataFrame:
+    """A full join on the key, as a window: that leaves sides in place which lie by symbol alike."""
     before, after = (
         facts.select(*QUOTE_KEY, F.struct(*_VALUES).alias(name))
         for facts, name in ((stored, "before"), (due, "after"))
     )
+    same_key = Window.partitionBy(*QUOTE_KEY)
+    paired = {
+        "after": F.first("after", ignorenulls=True).over(same_key),
+        "is_pair": F.isnotnull("before") | (F.count("before").over(same_key) == 0),
+    }
     return (
-        after.join(before, QUOTE_KEY, "full")
-        .where(~F.col("before").eqNullSafe(F.col("after")))
+        after.unionByName(before, allowMissingColumns=True)
+        .withColumns(paired)
+        .where(F.col("is_pair") & ~F.col("before").eqNullSafe(F.col("after")))
         .select(*QUOTE_KEY, "after.*", "before", F.isnull("after").alias(REMOVED))
     )

@@ -7,11 +7,12 @@ reader sees the table as of its last compaction.
 """
 
 from collections import defaultdict
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.operators.history import so_far
 from quotemill.operators.lookup import broadcast_if_small
 from quotemill.operators.skew import first_per_key
 from quotemill.sources.table import REMOVED, Change, DatedTable, Table
@@ -29,11 +30,10 @@ class LayeredTable(Table):
         plain = super().read(wanted - layers.keys())
         if not layers:
             return plain
-        reader = self.spark.read.schema(f"{self.schema}, {REMOVED} boolean")
-        added = reader.parquet(*(folder for folders in layers.values() for folder in folders))
+        added = self._scan_layers(layers)
         return plain.union(self._resolve(super().read(layers), added).select(self.columns))
 
-    def add(self, rows: DataFrame, change_id: str | None = None) -> None:
+    def add(self, rows: DataFrame, change_id: str | None = None, regroup: bool = True) -> None:
         """Lay ``rows`` on top, entirely or not at all; under a ``change_id``, only once."""
         self._publish_pending()
         details = {"receipt": f"{self.path}/_applied/{change_id}.json"} if change_id else {}
@@ -42,7 +42,7 @@ class LayeredTable(Table):
         self.compact(MAX_LAYERS)
         numbers = (int(each[-1].rpartition("/")[2]) for each in self._layers().values())
         layer = f"{max(numbers, default=0) + 1:012}"
-        self._commit(self._regrouped(rows), [], layer=layer, **details)
+        self._commit(self._regrouped(rows) if regroup else rows, [], layer=layer, **details)
 
     def compact(self, min_layers: int = 1) -> None:
         """Rewrite the partitions that have so many layers as plain files. No row changes."""
@@ -52,6 +52,10 @@ class LayeredTable(Table):
     def _resolve(self, base: DataFrame, added: DataFrame) -> DataFrame:
         return base.union(added.drop(REMOVED))
 
+    def _scan_layers(self, layers: dict[str, list[str]]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, {REMOVED} boolean")
+        return reader.parquet(*(folder for folders in layers.values() for folder in folders))
+
     def _layers(self) -> dict[str, list[str]]:
         """The folders of each partition's layers, oldest first, as a pending change leaves them."""
         layers = defaultdict(list)
@@ -101,10 +105,30 @@ class KeyedTable(LayeredTable, DatedTable):
         super().__init__(*table)
         self._key = list(key)
 
+    def read_chosen(self, partitions: Collection[str], choose: Change) -> DataFrame:
+        """The rows of some partitions that ``choose`` keeps, which must judge by the key alone.
+
+        It is applied before the layers are resolved, so no other row is shuffled.
+        """
+        base = Table.read(self, partitions)
+        layers = {name: folders for name, folders in self._layers().items() if name in partitions}
+        if not layers:
+            return choose(base).select(self.columns)
+        added = self._scan_layers(layers).withColumn("layer", _layer_number())
+        versions = base.withColumn("layer", F.lit("")).unionByName(added, allowMissingColumns=True)
+        newest_first = Window.partitionBy(*self._key).orderBy(F.desc_nulls_first("layer"))
+        is_newest = F.row_number().over(newest_first) == 1
+        is_untouched = F.first("layer").over(so_far(newest_first)) == ""
+        marked = choose(versions).withColumn("stands", is_newest | is_untouched)
+        return marked.where(f"stands AND {REMOVED} IS NOT TRUE").select(self.columns)
+
     def _resolve(self, base: DataFrame, added: DataFrame) -> DataFrame:
-        # A layer that is still staged has no number in its path yet, and is the newest.
-        number = F.regexp_substr("_metadata.file_path", F.lit("/_layers/[0-9]+/[^/]+$"))
-        newest = first_per_key(added, self._key, [number.desc_nulls_first()])
+        newest = first_per_key(added, self._key, [_layer_number().desc_nulls_first()])
         keys = broadcast_if_small(added.select(self._key), added.count())
         standing = newest.where(f"{REMOVED} IS NOT TRUE").select(self.columns)
         return base.join(keys, self._key, "anti").unionByName(standing)
+
+
+def _layer_number() -> Column:
+    """Null for a layer that is still staged, which is the newest."""
+    return F.regexp_substr("_metadata.file_path", F.lit("/_layers/[0-9]+/[^/]+$"))

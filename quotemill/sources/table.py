@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import is_among, is_between
+from quotemill.operators import skew
 from quotemill.schemas import column_names, column_types
 from quotemill.sources.files import Files
 
@@ -23,6 +24,8 @@ Change = Callable[[DataFrame], DataFrame]
 
 # A change of at most this many partitions is not worth a shuffle: each task writes into them all.
 _FILES_PER_TASK = 8
+# A task of a bulk load has the rows to fill this many files.
+_FILES_PER_FULL_TASK = 64
 
 # The column by which a row of a layer says that its key is gone.
 REMOVED = "is_removed"
@@ -62,6 +65,15 @@ class Table:
         counts = rows.groupBy(F.expr(self._partition_by).alias("value")).count()
         return dict(counts.selectExpr("string(value)", "count").collect())
 
+    def needs_regrouping(self, rows: DataFrame, drawn_from: int = 0) -> bool:
+        """Whether the tasks that hold ``rows`` would write tiny files without a shuffle.
+
+        ``drawn_from`` is the number of rows that those tasks held before a filter thinned them.
+        """
+        sizes = self.partitions_of(rows)
+        is_bulk = sum(sizes.values()) >= max(skew.ROWS_PER_TASK, drawn_from / 4)
+        return not is_bulk or len(sizes) > _FILES_PER_FULL_TASK
+
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The whole table, or the given partitions alone. A table never written is empty."""
         folders = self._current_folders()
@@ -74,9 +86,9 @@ class Table:
         missing = rows.join(stored, key, "anti")
         self._writer(self._regrouped(missing)).mode("append").parquet(self.path)
 
-    def rebuild(self, rows: DataFrame) -> None:
+    def rebuild(self, rows: DataFrame, regroup: bool = True) -> None:
         """Replace the whole table. The old rows stay readable until all new ones are written."""
-        self._commit(self._regrouped(rows), self.partitions())
+        self._commit(self._regrouped(rows) if regroup else rows, self.partitions())
 
     def replace(self, partitions: Collection[str], rows: DataFrame, regroup: bool = True) -> None:
         """Make ``rows`` the content of the given partitions."""

@@ -74,7 +74,8 @@ class Warehouse:
     def open_history(self, snapshot: DataFrame) -> None:
         """Store, unchanged, the history that precedes the first daily run."""
         opening = snapshot.withColumn("run_date", date_literal(OPENING))
-        self.history.load("opening", [OPENING], opening, regroup=True)
+        regroup = self.history.needs_regrouping(opening.withColumn("source", F.lit("opening")))
+        self.history.load("opening", [OPENING], opening, regroup)
 
     def history_as_of(self, run_date: date = date.max) -> DataFrame:
         """The full history, repeats included, with the input of all days through ``run_date``.
