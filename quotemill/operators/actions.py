@@ -13,6 +13,8 @@ def with_actions(sessions: DataFrame, notices: DataFrame) -> DataFrame:
     That is the ``splits``, as pairs of ``new_shares`` and ``old_shares``; their combined
     ``announced_ratio``, null without any; and the sum of the dividends as ``payout``. Of the
     notices for one symbol and ex-date only the last counts, so the calendar bounds a symbol's list.
+
+    Windows ``by_symbol`` belong before this step; after it they must sort the sessions again.
     """
     key = ["symbol", "ex_date"]
     standing = first_per_key(notices.dropna(subset=key), key, [F.desc("notice_id")])
@@ -29,8 +31,8 @@ def with_actions(sessions: DataFrame, notices: DataFrame) -> DataFrame:
     splits = F.filter(due, lambda each: (each.new_shares > 0) & (each.old_shares > 0))
     ratio = F.aggregate("splits", F.lit(1.0), lambda r, each: r * each.new_shares / each.old_shares)
     return (
-        sessions.join(listed, "symbol", "left")
-        .withColumn("previous_date", F.lag("date").over(by_symbol()))
+        sessions.withColumn("previous_date", F.lag("date").over(by_symbol()))
+        .join(listed, "symbol", "left")
         .withColumns({"splits": splits, "payout": F.aggregate(due, F.lit(0.0), add_dividend)})
         .withColumn("announced_ratio", F.when(F.size("splits") > 0, ratio))
         .drop("notices")

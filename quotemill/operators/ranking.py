@@ -9,18 +9,20 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quotemill.operators.skew import Spread
 from quotemill.sources.scratch import materialize
 
 
 def ordered_slices(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], spread: Spread = Spread()
 ) -> DataFrame:
     """Sort across the cluster; add each row's ``slice`` and its ``serial``, consecutive in a slice.
 
     ``order`` should tell rows apart, because equal rows cannot be split. The result is
     materialized: range bounds come from a sample, and all readers must see the same ones.
     """
-    ordered = rows.repartitionByRange(*group, *order).sortWithinPartitions(*group, *order)
+    tasks = [spread.tasks] if spread.tasks else []
+    ordered = rows.repartitionByRange(*tasks, *group, *order).sortWithinPartitions(*group, *order)
     return materialize(
         ordered.withColumns(
             {"slice": F.spark_partition_id(), "serial": F.monotonically_increasing_id()}
@@ -34,14 +36,14 @@ def earlier_slices(group: Sequence[str]) -> WindowSpec:
 
 
 def with_position(
-    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str]
+    rows: DataFrame, group: Sequence[str], order: Sequence[Column | str], spread: Spread = Spread()
 ) -> DataFrame:
     """Add each row's ``position`` in its group, from 0, and the ``group_size``.
 
     Groups may be of any size, but must be non-null and few, such as dates or horizons. Slices are
     contiguous, so the broadcast offsets then number at most groups plus shuffle partitions.
     """
-    sliced = ordered_slices(rows, group, order)
+    sliced = ordered_slices(rows, group, order, spread)
     before = F.coalesce(F.sum("size").over(earlier_slices(group)), F.lit(0))
     offsets = (
         sliced.groupBy(*group, "slice")
@@ -61,9 +63,12 @@ def with_position(
 
 
 def middle_rows(rows: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:
-    """The row in the middle of each of a few large groups, or the two if their number is even."""
+    """The row in the middle of each of a few large groups, or the two if their number is even.
+
+    The rows are read several times, so they should be materialized.
+    """
     is_middle = F.abs(2 * F.col("position") + 1 - F.col("group_size")) <= 1
-    return with_position(rows, group, order).where(is_middle)
+    return with_position(rows, group, order, Spread.of(rows, rows.count())).where(is_middle)
 
 
 def exact_median(rows: DataFrame, group: Sequence[str], value: str, tie_break: str) -> DataFrame:

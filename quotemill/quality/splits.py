@@ -44,13 +44,13 @@ def check_splits(sessions: DataFrame, notices: DataFrame) -> DataFrame:
     is ``unannounced`` if it also separates both sessions before it from this one and the next.
     """
     series = by_symbol()
-    steps = materialize(
-        _with_ratio(with_actions(sessions, notices))
+    moves = (
+        _with_ratio(sessions)
         .withColumn("second_last", F.lag("close", 2).over(series))
         .withColumn("next_close", F.lead("close").over(series))
         .withColumn("shift", _lasting_shift())
-        .where(F.isnotnull("price_ratio"))
     )
+    steps = materialize(with_actions(moves, notices).where(F.isnotnull("price_ratio")))
     markets = _middle_steps(steps).agg(
         F.avg("price_ratio").alias("market_ratio"),
         F.collect_list(F.array("previous_close", "close")).alias("middle"),
