@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.operators.actions import with_actions
-from quotemill.operators.history import load_sessions, returns_of
+from quotemill.operators.history import load_sessions, with_return
 from quotemill.sources.inputs import ACTIONS
 
 
@@ -17,7 +17,8 @@ def yearly_growth(sessions: DataFrame, notices: DataFrame) -> DataFrame:
         "total_growth": holding + F.col("payout"),
     }
     return (
-        returns_of(with_actions(sessions, notices))
+        with_actions(with_return(sessions), notices)
+        .where(F.isnotnull("previous_close"))
         .groupBy("symbol", F.year("date").alias("year"))
         .agg(
             F.count("*").alias("sessions"),

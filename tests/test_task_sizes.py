@@ -18,6 +18,7 @@ from tests.compare import assert_same_rows, run_sql, selected_cases
 
 WITH_SQL = [
     "reconcile_splits_with_prices",
+    "total_returns",
 ]
 QUERIES = [
     *WITH_SQL,
