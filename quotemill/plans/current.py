@@ -13,7 +13,7 @@ from quotemill.operators import skew
 from quotemill.operators.corrections import settle_with_corrections
 from quotemill.operators.enrich import enrich
 from quotemill.operators.history import has_key, settle_by_day, settle_thinned, thin_out
-from quotemill.operators.lookup import Lookup, broadcast_if_small, is_small
+from quotemill.operators.lookup import Lookup, is_small
 from quotemill.operators.skew import Spread
 from quotemill.schemas import CHANGE_HORIZONS, MA_LENGTHS, QUOTE_KEY, TRADING
 from quotemill.sources.scratch import materialize
@@ -112,9 +112,10 @@ class History:
         if (most_rows or 0) > skew.MIN_CROWD:
             rows, _ = thin_out(rows)
         if short_count and reach.start(latest_short) > date.min:
-            short = broadcast_if_small(census.where("is_short"), short_count)
             older = self.rows(date.min, reach.start(latest_short) - timedelta(days=1))
-            older = Lookup(short, ["symbol"], short_count).narrow(older)
+            if is_small(short_count):
+                short = older.join(F.broadcast(census.where("is_short")), "symbol")
+                older = short.where(F.datediff("since", "date") > reach.days).select(older.columns)
             rows, start = rows.unionByName(settle_by_day(older)), date.min
         spread = Spread.of(rows, all_rows or 0)
         quotes = self._settled(rows, spread, start, date.max)

@@ -64,8 +64,7 @@ def rebuild_star(warehouse: Warehouse, quotes: DataFrame, regroup: bool = True)
 
 def rebuild_dates(warehouse: Warehouse) -> None:
     """Make ``date_dim`` hold exactly the dates that have facts."""
-    fact_dates = distinct_dates(warehouse.data_fact.read())
-    warehouse.date_dim.rebuild(date_rows(warehouse.spark, fact_dates))
+    warehouse.date_dim.rebuild(date_rows(warehouse.spark, warehouse.data_fact.days()))
 
 
 def mark_stale(warehouse: Warehouse, quotes: DataFrame) -> None:

@@ -8,11 +8,12 @@ reader sees the table as of its last compaction.
 
 from collections import defaultdict
 from collections.abc import Collection, Iterable, Sequence
+from datetime import date
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.operators.history import so_far
+from quotemill.operators.history import distinct_dates, so_far
 from quotemill.operators.lookup import broadcast_if_small
 from quotemill.operators.skew import first_per_key
 from quotemill.sources.table import REMOVED, Change, DatedTable, Table
@@ -122,6 +123,21 @@ class KeyedTable(LayeredTable, DatedTable):
         marked = choose(versions).withColumn("stands", is_newest | is_untouched)
         return marked.where(f"stands AND {REMOVED} IS NOT TRUE").select(self.columns)
 
+    def days(self) -> list[date]:
+        """The days that have rows, in order, if the day is a part of the key.
+
+        Only a removal can empty a day, so the layers are resolved only on the days that had one.
+        """
+        day = F.expr(self._day)
+        found = set(distinct_dates(Table.read(self), day))
+        if layers := self._layers():
+            removals = F.bool_or(F.col(REMOVED))
+            lost_rows = dict(self._scan_layers(layers).groupBy(day).agg(removals).collect())
+            doubtful = {each for each, has_lost in lost_rows.items() if has_lost}
+            found = (found | lost_rows.keys()) - doubtful
+            found.update(distinct_dates(self.read_days(doubtful), day))
+        return sorted(found)
+
     def _resolve(self, base: DataFrame, added: DataFrame) -> DataFrame:
         newest = first_per_key(added, self._key, [_layer_number().desc_nulls_first()])
         keys = broadcast_if_small(added.select(self._key), added.count())

@@ -6,6 +6,7 @@ from quotemill import schemas
 from quotemill.operators import lookup, skew
 from quotemill.operators.enrich import enrich
 from quotemill.plans import current, star
+from quotemill.plans.holidays import apply_calendar
 from quotemill.plans.late_quotes import restate_facts, warehouse_with_facts
 from quotemill.sources.layers import KeyedTable, LayeredTable
 from tests.builders import daily_rows, day, frame, moment, write_inputs
@@ -54,3 +55,22 @@ def test_corrections_shuffle_neither_the_whole_table_nor_the_new_facts(
         differences.select("*").explain()
         assert capsys.readouterr().out.split("Union")[0].count("Exchange") == 0
     assert_same_rows(warehouse.data_fact.read(), enrich(current.current_quotes(warehouse)))
+
+
+def test_a_calendar_resolves_only_the_days_that_lost_facts(spark, inputs, calls_of):
+    warehouse = warehouse_with_facts(spark, inputs)
+    read = calls_of(KeyedTable, "read_days")
+    apply_calendar(warehouse, [day(2)])
+    days_off = {day(n) for n in range(40) if n == 2 or n % 7 > 4}
+    assert [days for _, days in read] == [days_off]
+    assert star.loaded_dates(warehouse) == sorted(set(map(day, range(40))) - days_off)
+    assert_same_rows(warehouse.data_fact.read(), enrich(current.current_quotes(warehouse)))
+
+
+def test_looking_further_back_reads_no_row_twice(spark, calls_of):
+    rows = daily_rows("EARLY", range(1, 600)) + daily_rows("LATE", range(1, 20), start=580)
+    marks = frame(spark, schemas.STALE, [("EARLY", day(5)), ("LATE", day(590))])
+    settled = calls_of(current, "settle_thinned")
+    history = current.History.of_rows(frame(spark, schemas.QUOTE, rows))
+    history.quotes_reaching(day(5), current.FACT_REACH, lookup.Lookup.of(marks, ["symbol"]))
+    assert settled[0][0].count() == len(rows)
