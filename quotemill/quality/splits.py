@@ -19,6 +19,7 @@ from quotemill.operators.actions import with_actions
 from quotemill.operators.history import before_now, by_symbol, load_sessions, so_far
 from quotemill.operators.kernels import with_computed
 from quotemill.operators.ranking import middle_rows
+from quotemill.operators.skew import Spread
 from quotemill.schemas import QUOTE_KEY
 from quotemill.sources.inputs import ACTIONS
 from quotemill.sources.scratch import materialize
@@ -75,7 +76,9 @@ def adjust_for_splits(sessions: DataFrame, notices: DataFrame) -> DataFrame:
     ratios. Any other move too large for the days that have passed is a ``jump`` and is left alone.
     """
     marked = materialize(sessions.select(*QUOTE_KEY, "close", _is_misprint().alias("is_misprint")))
-    steps = materialize(_with_ratio(with_actions(marked.where("NOT is_misprint"), notices)))
+    spread = Spread.of(marked, marked.count())
+    sound = spread.by(marked.where("NOT is_misprint"), "symbol")
+    steps = materialize(with_actions(_with_ratio(sound), notices))
     series = by_symbol()
     market = F.col("market") - F.lag("market").over(series)
     own_move = F.log("price_ratio") - market
@@ -89,7 +92,8 @@ def adjust_for_splits(sessions: DataFrame, notices: DataFrame) -> DataFrame:
     ratios = (F.lit(float(ratio**power)) for ratio in PLAUSIBLE_SPLITS for power in (1, -1))
     inferred = F.when(is_jump & has_neighbours, F.coalesce(*map(if_borne_out, ratios)))
     explained = (
-        steps.join(F.broadcast(_market_levels(steps)), "date", "left")
+        spread.by(steps, "symbol")
+        .join(F.broadcast(_market_levels(steps)), "date", "left")
         .withColumn("own_move", own_move)
         .withColumn("split_ratio", 1 / F.coalesce(if_borne_out(F.col("announced_ratio")), inferred))
         .withColumn("event", F.when(F.isnotnull("split_ratio"), SPLIT).when(is_jump, JUMP))
@@ -97,7 +101,7 @@ def adjust_for_splits(sessions: DataFrame, notices: DataFrame) -> DataFrame:
     misprints = marked.where("is_misprint").withColumn("event", F.lit(MISPRINT))
     later = before_now(Window.partitionBy("symbol").orderBy(F.desc("date")))
     return (
-        explained.unionByName(misprints, allowMissingColumns=True)
+        spread.by(explained.unionByName(misprints, allowMissingColumns=True), "symbol")
         .withColumn("factor", F.coalesce(F.product("split_ratio").over(later), F.lit(1.0)))
         .withColumn("adjusted_close", F.expr("if(is_misprint, NULL, close * factor)"))
         .select(*QUOTE_KEY, "close", "event", "split_ratio", "factor", "adjusted_close")

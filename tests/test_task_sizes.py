@@ -19,6 +19,7 @@ from tests.compare import assert_same_rows, run_sql, selected_cases
 WITH_SQL = [
     "reconcile_splits_with_prices",
     "total_returns",
+    "split_adjusted_closes",
 ]
 QUERIES = [
     *WITH_SQL,
