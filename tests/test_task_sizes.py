@@ -20,6 +20,7 @@ WITH_SQL = [
     "reconcile_splits_with_prices",
     "total_returns",
     "split_adjusted_closes",
+    "new_highs_lows",
 ]
 QUERIES = [
     *WITH_SQL,
