@@ -7,7 +7,7 @@ from quotemill.functions.trend import direction_label
 from quotemill.market.direction import trend_spells
 from quotemill.operators.averages import averaged_trading_rows
 from quotemill.operators.history import load_quotes, load_sessions, returns_of, so_far
-from quotemill.operators.membership import per_list
+from quotemill.operators.membership import per_list, per_list_and_date
 from quotemill.operators.reshape import one_row_each
 from quotemill.schemas import MA_LENGTHS, QUOTE_KEY
 from quotemill.sources.inputs import WATCHLISTS
@@ -24,11 +24,7 @@ def breadth_per_list(quotes: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Per list and date, the members with a close, and those at or above each of their averages."""
     quoted = averaged_trading_rows(quotes).where(F.isnotnull("close"))
     above = (F.count_if(f"above{length}").alias(f"above_ma{length}") for length in MA_LENGTHS)
-    return (
-        per_list(quoted, watchlists)
-        .groupBy("list_id", "date")
-        .agg(F.count("*").alias("quoted"), *above)
-    )
+    return per_list_and_date(quoted, watchlists, F.count("*").alias("quoted"), *above)
 
 
 def direction_per_list(breadth: DataFrame) -> DataFrame:

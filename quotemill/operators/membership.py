@@ -7,12 +7,12 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.dates import date_literal
 from quotemill.operators.history import before_now, so_far
-from quotemill.operators.skew import spread_join
+from quotemill.operators.skew import Spread, spread_join
 from quotemill.sources.scratch import materialize
 
 MEMBER_KEY = ["list_id", "symbol"]
 
-# About how many daily rows one spell meets; it only decides when a symbol counts as crowded.
+# About how many daily rows one spell meets; it only decides how the work is spread over tasks.
 _DAYS_PER_SPELL = 250
 
 
@@ -48,6 +48,16 @@ def per_list(daily_rows: DataFrame, watchlists: DataFrame) -> DataFrame:
     return joined.where(in_spell()).drop("added_on", "removed_on")
 
 
+def per_list_and_date(daily_rows: DataFrame, watchlists: DataFrame, *totals: Column) -> DataFrame:
+    """The aggregates ``totals`` over the members of each list and date, ready for windows by list.
+
+    They are taken by list and date first, which spreads a list that holds the whole market.
+    """
+    spread = Spread.of(watchlists, watchlists.count() * _DAYS_PER_SPELL)
+    members = spread.by(per_list(daily_rows, watchlists), "list_id", "date")
+    return spread.by(members.groupBy("list_id", "date").agg(*totals), "list_id")
+
+
 def current_members(watchlists: DataFrame) -> DataFrame:
     """The distinct list and symbol pairs whose spell has no end."""
     return watchlists.where(F.isnull("removed_on")).select(MEMBER_KEY).distinct()

@@ -21,6 +21,7 @@ WITH_SQL = [
     "total_returns",
     "split_adjusted_closes",
     "new_highs_lows",
+    "watchlist_trend_spells",
 ]
 QUERIES = [
     *WITH_SQL,
