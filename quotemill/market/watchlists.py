@@ -7,7 +7,7 @@ from quotemill.functions.trend import direction_label
 from quotemill.market.direction import trend_spells
 from quotemill.operators.averages import averaged_trading_rows
 from quotemill.operators.history import load_quotes, load_sessions, returns_of, so_far
-from quotemill.operators.membership import per_list, per_list_and_date
+from quotemill.operators.membership import per_list_and_date
 from quotemill.operators.reshape import one_row_each
 from quotemill.schemas import MA_LENGTHS, QUOTE_KEY
 from quotemill.sources.inputs import WATCHLISTS
@@ -38,12 +38,9 @@ def direction_per_list(breadth: DataFrame) -> DataFrame:
 def index_per_list(sessions: DataFrame, watchlists: DataFrame) -> DataFrame:
     """Per list and date, the members' mean growth and the equal-weight index that it chains to."""
     returns = returns_of(sessions).select(*QUOTE_KEY, "daily_return")
-    return (
-        per_list(returns, watchlists)
-        .groupBy("list_id", "date")
-        .agg(F.count("*").alias("members"), (1 + F.avg("daily_return")).alias("growth"))
-        .withColumn("index_level", INDEX_START * F.product("growth").over(so_far(by_list())))
-    )
+    totals = F.count("*").alias("members"), (1 + F.avg("daily_return")).alias("growth")
+    level = INDEX_START * F.product("growth").over(so_far(by_list()))
+    return per_list_and_date(returns, watchlists, *totals).withColumn("index_level", level)
 
 
 def watchlist_breadth(spark: SparkSession, data_dir: str) -> DataFrame:

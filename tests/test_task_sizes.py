@@ -22,6 +22,7 @@ WITH_SQL = [
     "split_adjusted_closes",
     "new_highs_lows",
     "watchlist_trend_spells",
+    "watchlist_index",
 ]
 QUERIES = [
     *WITH_SQL,
