@@ -3,6 +3,9 @@
 Each vector keeps a list of the best candidates found so far. Random hyperplanes give the first
 ones. Then, round by round, the vectors that share a neighbour are compared with each other. Every
 group has a fixed largest size, so a round costs the same per vector however many there are.
+
+A round sends each vector to dozens of groups, so it works on sketches of one byte per dimension.
+The full vectors move once, at the end, to rank the leading candidates by their true cosine.
 """
 
 import logging
@@ -11,11 +14,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.operators.execution import computed_once
-from quotemill.operators.kernels import as_matrix, as_vectors, whole_groups
+from quotemill.operators.kernels import as_matrix, as_vectors, whole_groups, with_computed
 from quotemill.operators.ranking import with_position
 from quotemill.operators.skew import shuffle_width, spread_join, top_per_key
 from quotemill.sources.scratch import materialize, written
@@ -34,6 +37,9 @@ MIN_GAIN = 0.002
 
 _HYPERPLANES = 40
 
+# A candidate this far behind by its sketch is still measured: several times the rounding error.
+_SKETCH_SLACK = 0.02
+
 
 def nearest_neighbours(vectors: DataFrame, count: int, breadth: int = BREADTH) -> DataFrame:
     """For each ``symbol`` with a non-zero ``vector``, ``count`` others and their true cosine."""
@@ -44,7 +50,8 @@ def nearest_neighbours(vectors: DataFrame, count: int, breadth: int = BREADTH) -
         .select("symbol", F.transform("vector", lambda v: v / F.col("norm")).alias("vector"))
     )
     breadth = max(breadth, count)
-    found = _compare(_first_groups(units), units.withColumn("bar", F.lit(-2.0)), breadth)
+    sketches = materialize(with_computed(units, _sketch, "sketch binary").drop("vector"))
+    found = _compare(_first_groups(units), sketches.withColumn("bar", F.lit(-2.0)), breadth)
     quality = -1.0
     while True:
         best = written(_best(found, breadth))
@@ -52,13 +59,38 @@ def nearest_neighbours(vectors: DataFrame, count: int, breadth: int = BREADTH) -
         before, quality = quality, results.agg(F.avg("similarity")).first()[0]
         log.info("mean similarity of the neighbours: %s", quality)
         if quality is None or quality - before < MIN_GAIN:
-            return results.select("symbol", "place", "neighbour", "similarity")
+            return _truly_best(best, units, count)
         # Only what beats a vector's last candidate is worth reporting.
         bars = best.groupBy("symbol").agg(F.min("similarity").alias("bar"))
-        better = _compare(_neighbourhoods(best, breadth), units.join(bars, "symbol"), count)
+        better = _compare(_neighbourhoods(best, breadth), sketches.join(bars, "symbol"), count)
         found = best.drop("place").union(better)
 
 
+def _sketch(batch: pa.RecordBatch) -> pa.Array:
+    matrix = as_matrix(batch["vector"])
+    levels = np.rint(127 * matrix / np.abs(matrix).max(axis=1, keepdims=True)).astype(np.int8)
+    return pa.array(map(bytes, levels), pa.binary())
+
+
+def _directions(sketches: pa.ChunkedArray) -> np.ndarray:
+    levels = np.frombuffer(b"".join(sketches.to_numpy()), np.int8).reshape(len(sketches), -1)
+    return levels / np.linalg.norm(levels, axis=1, keepdims=True)
+
+
+def _truly_best(best: DataFrame, units: DataFrame, count: int) -> DataFrame:
+    """The first ``count`` of each vector's candidates by the cosine of the full vectors."""
+
+    def cosine(batch: pa.RecordBatch) -> pa.Array:
+        return pa.array(np.vecdot(as_matrix(batch["vector"]), as_matrix(batch["other"])))
+
+    leading = F.when(F.col("place") <= count, F.col("similarity"))
+    bar = F.min(leading).over(Window.partitionBy("symbol")) - _SKETCH_SLACK
+    close = best.withColumn("bar", bar).where("similarity >= bar").select("symbol", "neighbour")
+    others = spread_join(materialize(close), units.toDF("neighbour", "other"), ["neighbour"])
+    measured = with_computed(others.join(units, "symbol"), cosine, "similarity double")
+    return _best(measured, count).select("symbol", "place", "neighbour", "similarity")
+
+
 def _first_groups(units: DataFrame) -> DataFrame:
     """Runs of vectors in the order of the sides on which they lie of some random hyperplanes."""
 
@@ -87,14 +119,14 @@ def _neighbourhoods(best: DataFrame, breadth: int) -> DataFrame:
     )
 
 
-def _compare(groups: DataFrame, units: DataFrame, count: int) -> DataFrame:
+def _compare(groups: DataFrame, sketches: DataFrame, count: int) -> DataFrame:
     """For each member of a group, its ``count`` most similar others that clear its ``bar``."""
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table, bounds in whole_groups(batches, "group"):
-            matrix, bars, found = as_matrix(table["vector"]), table["bar"].to_numpy(), []
+            matrix, bars, found = _directions(table["sketch"]), table["bar"].to_numpy(), []
             for start, end in pairwise(bounds):
-                cosines = matrix[start:end] @ matrix[start:end].T
+                cosines = (matrix[start:end] @ matrix[start:end].T).astype(np.float32)
                 np.fill_diagonal(cosines, -np.inf)
                 closest = np.argsort(cosines, kind="stable")[:, -count:]
                 cosines = np.take_along_axis(cosines, closest, axis=1)
@@ -105,9 +137,9 @@ def _compare(groups: DataFrame, units: DataFrame, count: int) -> DataFrame:
             columns = [symbols.take(rows), symbols.take(others), cosines]
             yield pa.record_batch(columns, ["symbol", "neighbour", "similarity"])
 
-    members = spread_join(groups, units, ["symbol"]).repartition(shuffle_width(groups), "group")
+    members = spread_join(groups, sketches, ["symbol"]).repartition(shuffle_width(groups), "group")
     return members.sortWithinPartitions("group", "symbol").mapInArrow(
-        compare, "symbol string, neighbour string, similarity double"
+        compare, "symbol string, neighbour string, similarity float"
     )
 
 

@@ -79,6 +79,31 @@ def test_busiest_symbols(spark, data_dir):
     assert found == [tuple(row.values()) for row in busiest.to_pylist()]
 
 
+def test_the_search_moves_one_byte_per_dimension_and_still_tells_close_vectors_apart(
+    spark, monkeypatch
+):
+    rng = np.random.default_rng(0)
+    vectors = rng.normal(size=120) + 0.002 * rng.normal(size=(20, 120))
+    names = pa.array(np.arange(len(vectors)).astype(str))
+    table = spark.createDataFrame(pa.table({"symbol": names, "vector": as_vectors(vectors)}))
+    compare, sent = neighbours._compare, []
+
+    def measured(groups, members, count):
+        sent.append(members.toArrow().nbytes)
+        return compare(groups, members, count)
+
+    monkeypatch.setattr(neighbours, "_compare", measured)
+    found = as_tuples(neighbours.nearest_neighbours(table, 5))
+    assert max(sent) < 2 * vectors.size
+
+    units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    cosines = units @ units.T
+    assert len(found) == 5 * len(vectors)
+    for symbol, place, neighbour, similarity in found:
+        assert int(neighbour) == cosines[int(symbol)].argsort()[-1 - place]
+        assert similarity == pytest.approx(cosines[int(symbol), int(neighbour)], abs=1e-12)
+
+
 @pytest.mark.parametrize("copies", [0, 700])
 def test_neighbours_are_nearly_the_true_ones(spark, copies):
     rng = np.random.default_rng(0)
