@@ -28,6 +28,7 @@ WITH_SQL = [
 QUERIES = [
     *WITH_SQL,
     "ema_macd",
+    "forecast_watchlist_breadth",
 ]
 
 # The columns that daily rows have, as opposed to notices, spells and one row per date.
