@@ -24,6 +24,7 @@ WITH_SQL = [
     "watchlist_trend_spells",
     "watchlist_index",
     "watchlist_breadth",
+    "stale_price_runs",
 ]
 QUERIES = [
     *WITH_SQL,
