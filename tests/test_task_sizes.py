@@ -10,6 +10,7 @@ from threading import local
 import pytest
 
 from quotemill.catalog import all_queries, sql_for
+from quotemill.models import forecasts
 from quotemill.operators import skew
 from quotemill.operators.history import load_sessions
 from quotemill.operators.skew import Spread
@@ -74,6 +75,19 @@ def test_no_shuffle_of_daily_rows_is_left_at_the_sessions_width(runs, name):
     assert [kind for kind in kinds if "REPARTITION_BY_NUM" not in kind] == []
 
 
+def test_the_held_out_dates_are_found_in_bounded_tasks(spark, datasets, monkeypatch):
+    searched = []
+    monkeypatch.setattr(skew, "ROWS_PER_TASK", 5)
+    monkeypatch.setattr(forecasts, "distinct_dates", lambda rows: searched.append(rows) or [])
+    monkeypatch.setattr(forecasts, "future_breadth", lambda *_: None)
+    forecasts.forecast_watchlist_breadth(spark, datasets["odd"])
+    (recent,) = searched
+    plan = spark._jvm.PythonSQLUtils.explainString(recent._jdf.queryExecution(), "formatted")
+    kinds = [kind for _, kind in _SHUFFLE.findall(plan)]
+    assert kinds
+    assert [kind for kind in kinds if "REPARTITION_BY_NUM" not in kind] == []
+
+
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_query_matches_its_sql(runs, datasets, name):
     assert_same_rows(runs[name][0], run_sql(sql_for(name), datasets["odd"]))
