@@ -101,7 +101,8 @@ def refresh_facts(warehouse: Warehouse, through: date = date.max) -> DataFrame:
         left = distinct_dates(due.join(changes, QUOTE_KEY, "anti"))
         changes = changes.where(~is_among("date", left))
         add_dates(warehouse, unloaded - set(left))
-    table.add(changes, regroup=table.needs_regrouping(changes, drawn_from=spread.size))
+    regroup = table.needs_regrouping(changes, drawn_from=spread.size)
+    table.add(changes, None, regroup)
     warehouse.stale.rebuild(marks.limit(0))
     return changes
 
