@@ -88,36 +88,37 @@ class History:
         self, first: date, reach: Reach, symbols: Lookup | None
     ) -> tuple[DataFrame, Spread]:
         """The ``quotes_reaching``, and the spread by which other rows can be brought to them."""
+        is_narrowed = symbols is not None and is_small(symbols.count)
 
-        def in_reach(rows: DataFrame) -> DataFrame:
-            if symbols and is_small(symbols.count):
-                wanted = rows.join(symbols.rows, "symbol")
-                return wanted.where(F.datediff("since", "date") <= reach.days)
+        def with_since(rows: DataFrame) -> DataFrame:
+            if is_narrowed:
+                return rows.join(symbols.rows, "symbol")
             return rows.withColumn("since", date_literal(first))
 
         start = reach.start(first)
-        counted = in_reach(self.rows(start, date.max).where(has_key()))
-        rows = counted.drop("since")
+        counted = rows = self.rows(start, date.max).where(has_key())
         if self.corrections:
             # A correction can be the only recent quote of a symbol that has long been dormant.
-            corrected = in_reach(self.corrections(first, date.max).select(QUOTE_KEY))
+            corrected = self.corrections(first, date.max).select(QUOTE_KEY)
             counted = counted.unionByName(corrected, allowMissingColumns=True)
-        census = materialize(_census(counted, reach))
-        short_count, most_rows, all_rows, latest_short = census.agg(
-            F.count_if("is_short"),
-            F.max("rows"),
-            F.sum("rows"),
-            F.max(F.when(F.col("is_short"), F.col("since"))),
+        census = materialize(_census(with_since(counted), reach))
+        short_count, most_rows, all_rows = census.agg(
+            F.count_if("is_short"), F.max("rows"), F.sum("rows")
         ).first()
-        if (most_rows or 0) > skew.MIN_CROWD:
+        if is_narrowed:
+            is_needed = F.col("is_short") | (F.datediff("since", "date") <= reach.days)
+            rows = rows.join(F.broadcast(census), "symbol").where(is_needed).select(rows.columns)
+        spread = Spread.of(rows, all_rows or 0)
+        # Thinning scans the rows for symbols that fill half a task; the census tells if any does.
+        half_a_task = spread.size / (spread.tasks or skew.shuffle_width(rows)) / 2
+        if (most_rows or 0) > max(skew.MIN_CROWD, half_a_task):
             rows, _ = thin_out(rows)
-        if short_count and reach.start(latest_short) > date.min:
-            older = self.rows(date.min, reach.start(latest_short) - timedelta(days=1))
+        if short_count and start > date.min:
+            older = self.rows(date.min, start - timedelta(days=1))
             if is_small(short_count):
                 short = older.join(F.broadcast(census.where("is_short")), "symbol")
                 older = short.where(F.datediff("since", "date") > reach.days).select(older.columns)
             rows, start = rows.unionByName(settle_by_day(older)), date.min
-        spread = Spread.of(rows, all_rows or 0)
         quotes = self._settled(rows, spread, start, date.max)
         return symbols.matching(quotes) if symbols else quotes, spread
 
@@ -134,19 +135,22 @@ def current_quotes(warehouse: Warehouse) -> DataFrame:
 
 
 def _census(rows: DataFrame, reach: Reach) -> DataFrame:
-    """Each symbol's number of raw ``rows``, and whether it ``is_short`` of days before ``since``.
+    """Whether each symbol ``is_short`` of days before ``since``, and how many ``rows`` it needs.
+
+    A short symbol needs all its raw rows, any other only those within the usual days.
 
     Days are gathered as bits, which needs no shuffle of the rows. A day surely counts as trading if
     none of its rows says otherwise.
     """
-    ago = "(datediff(since, date) - 1)"
+    ago = F.datediff("since", "date") - 1
+    per_symbol = rows.withColumn("ago", F.when(ago < reach.days, ago)).groupBy("symbol", "since")
     days, days_off = [], []
     for word in range(reach.days // 64 + 1):
-        bit = f"if(shiftright({ago}, 6) = {word}, shiftleft(1L, {ago}), 0L)"
+        bit = f"if(shiftright(ago, 6) = {word}, shiftleft(1L, ago), 0L)"
         days.append(f"bit_count(bit_or({bit}))")
         days_off.append(f"bit_count(bit_or(if(dayoff <=> '{TRADING}', 0L, {bit})))")
     seen, off = " + ".join(days), " + ".join(days_off)
     too_few = f"{seen} < {reach.rows} OR {seen} - ({off}) < {reach.trading_rows}"
     is_short = F.expr(f"bool_or(date >= since) AND ({too_few})")
-    per_symbol = rows.groupBy("symbol", "since")
-    return per_symbol.agg(F.count("*").alias("rows"), is_short.alias("is_short"))
+    needed = F.when(is_short, F.count("*")).otherwise(F.count("ago"))
+    return per_symbol.agg(needed.alias("rows"), is_short.alias("is_short"))

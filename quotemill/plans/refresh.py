@@ -94,7 +94,7 @@ def refresh_warehouse(spark: SparkSession, data_dir: str) -> DataFrame:
     reports = []
     for run, cutoff in enumerate(_cutoffs(feeds, 30, 15, 0), start=1):
         changed = refresh(warehouse, feeds, cutoff).where(differs_in(_REPORTED))
-        facts = stored_facts(warehouse, changed)
+        facts = stored_facts(warehouse, changed, just_added=True)
         reports.append(materialize(facts.select(F.lit(run).alias("run"), *QUOTE_KEY, *_REPORTED)))
     return reduce(DataFrame.union, reports)
 

@@ -19,7 +19,7 @@ from quotemill.plans.current import FACT_REACH, History
 from quotemill.schemas import FACT, QUOTE_KEY, column_names
 from quotemill.sources.scratch import materialize
 from quotemill.sources.table import REMOVED, no_rows
-from quotemill.sources.warehouse import Warehouse
+from quotemill.sources.warehouse import WHOLE, Warehouse
 
 _VALUES = [name for name in column_names(FACT) if name not in QUOTE_KEY]
 
@@ -69,7 +69,8 @@ def rebuild_dates(warehouse: Warehouse) -> None:
 
 def mark_stale(warehouse: Warehouse, quotes: DataFrame) -> None:
     """Note that the symbols and dates of ``quotes`` are about to change."""
-    warehouse.stale.insert_missing(_earliest_per_symbol(quotes, "date"), ["symbol", "since"])
+    marks = _earliest_per_symbol(quotes, "date")
+    warehouse.stale.insert_missing(marks, ["symbol", "since"], partitions=[WHOLE])
 
 
 def refresh_facts(warehouse: Warehouse, through: date = date.max) -> DataFrame:
@@ -107,8 +108,11 @@ def refresh_facts(warehouse: Warehouse, through: date = date.max) -> DataFrame:
     return changes
 
 
-def stored_facts(warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
-    """The rows of ``data_fact`` for the symbols and dates of ``wanted``, which has each once."""
+def stored_facts(warehouse: Warehouse, wanted: DataFrame, just_added: bool = False) -> DataFrame:
+    """The rows of ``data_fact`` for the symbols and dates of ``wanted``, which has each once.
+
+    Pass ``just_added`` if the latest refresh changed all of them; then only its files are read.
+    """
     table, keys = warehouse.data_fact, Lookup.of(wanted.select(QUOTE_KEY), QUOTE_KEY)
     ends = F.min("date").alias("since"), F.max("date").alias("until")
     spans = Lookup.of(keys.rows.groupBy("symbol").agg(*ends), ["symbol"])
@@ -118,7 +122,7 @@ def stored_facts(warehouse: Warehouse, wanted: DataFrame) -> DataFrame:
         near = facts.join(spans.rows, "symbol").where("date BETWEEN since AND until")
         return keys.matching(Spread.of(facts, keys.count).by(near, *QUOTE_KEY))
 
-    return table.read_chosen(table.partitions_of(keys.rows), choose)
+    return table.read_chosen(table.partitions_of(keys.rows), choose, just_added)
 
 
 def differs_in(columns: Collection[str]) -> Column:

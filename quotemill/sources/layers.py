@@ -106,13 +106,19 @@ class KeyedTable(LayeredTable, DatedTable):
         super().__init__(*table)
         self._key = list(key)
 
-    def read_chosen(self, partitions: Collection[str], choose: Change) -> DataFrame:
+    def read_chosen(
+        self, partitions: Collection[str], choose: Change, just_added: bool = False
+    ) -> DataFrame:
         """The rows of some partitions that ``choose`` keeps, which must judge by the key alone.
 
-        It is applied before the layers are resolved, so no other row is shuffled.
+        It is applied before the layers are resolved, so no other row is shuffled. If all chosen
+        keys were ``just_added``, the newest layers hold them, and nothing beneath those is read.
         """
-        base = Table.read(self, partitions)
         layers = {name: folders for name, folders in self._layers().items() if name in partitions}
+        if just_added:
+            layers = {name: folders[-1:] for name, folders in layers.items()}
+            partitions = set(partitions) - layers.keys()
+        base = Table.read(self, partitions)
         if not layers:
             return choose(base).select(self.columns)
         added = self._scan_layers(layers).withColumn("layer", _layer_number())

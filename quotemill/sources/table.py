@@ -80,10 +80,16 @@ class Table:
         wanted = folders.keys() if partitions is None else folders.keys() & set(partitions)
         return self._scan([folders[partition] for partition in sorted(wanted)])
 
-    def insert_missing(self, rows: DataFrame, key: list[str]) -> None:
-        """Append those of ``rows`` whose key is not stored. After a stop, call it again."""
-        stored = self.read(self.partitions_of(rows) if self.partitions() else [])
-        missing = rows.join(stored, key, "anti")
+    def insert_missing(
+        self, rows: DataFrame, key: list[str], partitions: Collection[str] | None = None
+    ) -> None:
+        """Append those of ``rows`` whose key is not stored. After a stop, call it again.
+
+        Naming the ``partitions`` in which the rows belong saves computing them a second time.
+        """
+        if partitions is None:
+            partitions = self.partitions_of(rows) if self.partitions() else []
+        missing = rows.join(self.read(partitions), key, "anti")
         self._writer(self._regrouped(missing)).mode("append").parquet(self.path)
 
     def rebuild(self, rows: DataFrame, regroup: bool = True) -> None:
