@@ -3,7 +3,7 @@
 from collections.abc import Callable, Collection
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quotemill.functions.times import epoch_seconds
@@ -20,7 +20,7 @@ def arrival_second() -> Column:
 
 
 class TickLog:
-    """The ticks that a job has counted, by date and batch, so that none is counted twice.
+    """The ticks that a job has received, by date and batch, so that none is counted twice.
 
     A redelivery repeats the whole row, with its date and the time of its first arrival. So a batch
     reads only its own dates, and of these only the files that reach past its earliest arrival.
@@ -34,20 +34,24 @@ class TickLog:
     def first_deliveries(self, ticks: DataFrame, batch_id: str) -> DataFrame:
         """Once each, those of ``ticks`` that no other batch has brought.
 
-        These are logged, so ``ticks`` must have the column ``arrival_second()``. A repeated batch
-        gets the same answer.
+        The ticks are read only to be logged, and must have the column ``arrival_second()``. The
+        latest batch gets the same answer if it is repeated.
         """
-        arrivals = dict(ticks.groupBy("date").agg(F.min("arrival_second")).collect())
-        days, earliest = sorted(arrivals), min(arrivals.values(), default=None)
-        may_recur = (F.col("batch") != batch_id) & (F.col("arrival_second") >= earliest)
-        earlier = self._read(ticks, days).where(may_recur).select("tick_id")
-        fresh = ticks.distinct()
-        if not earlier.isEmpty():
-            repeated = earlier.join(ticks.select("tick_id").distinct(), "tick_id")
-            fresh = fresh.join(Lookup.of(repeated, ["tick_id"]).rows, "tick_id", "anti")
-        writer = fresh.withColumn("batch", F.lit(batch_id)).write.partitionBy("date", "batch")
+        seen = Observation()
+        distinct = ticks.distinct().observe(
+            seen, F.collect_set("date").alias("days"), F.min("arrival_second").alias("earliest")
+        )
+        writer = distinct.withColumn("batch", F.lit(batch_id)).write.partitionBy("date", "batch")
         writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self._path)
-        return self._read(ticks, days).where(F.col("batch") == batch_id).drop("batch")
+        logged, is_own = self._read(ticks, seen.get["days"]), F.col("batch") == batch_id
+        own = logged.where(is_own).drop("batch")
+        may_recur = ~is_own & (F.col("arrival_second") >= seen.get["earliest"])
+        earlier = logged.where(may_recur).select("tick_id")
+        if earlier.isEmpty():
+            return own
+        repeated = earlier.join(own.select("tick_id").distinct(), "tick_id").distinct()
+        fresh = own.join(Lookup.of(repeated, ["tick_id"]).rows, "tick_id", "anti")
+        return fresh.select(own.columns)
 
     def _read(self, like: DataFrame, days: Collection[date]) -> DataFrame:
         logged = like.withColumn("batch", F.lit(""))
