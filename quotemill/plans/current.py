apply_holiday_calendar: hold fewer rows in each task

Symptom: Applying a calendar sorted far more rows in a task than it needed to, which is what spills on large input.
Evidence: On 6.3 million history rows, comparing the facts took 253 MB in half-full tasks, which were sized for the quotes but also sort the new and the stored facts. Retagging sorted already ordered files twice, at 117 and 134 MB a task.
Fix: Size a refresh's tasks for three rows per quote, and merge them again for the write so that files do not multiply. Stream each retagged partition through the same staged commit without a sort.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 4113 -> 2475 s, shuffle 5.60 -> 5.57 GB, spill 1.36 -> 0.00 GB, read 8.53 -> 8.05 GB, longest task 57 -> 22 s, peak JVM execution memory of a task 1208 -> 872 MB; at 6 GB of input CPU 12735 -> 10160 s, shuffle 33.53 -> 33.26 GB, spill 24.29 -> 15.67 GB, read 41.79 -> 38.71 GB, longest task 93 -> 39 s, peak JVM execution memory of a task 1007 -> 872 MB; with hot keys, at 1 GB of input CPU 2446 -> 2074 s, shuffle 5.60 -> 5.57 GB, spill 1.36 -> 0.00 GB, read 8.53 -> 8.05 GB, longest task 23 -> 15 s, peak JVM execution memory of a task 1208 -> 872 MB.

@@ -85,9 +85,12 @@ class History:
         return self.spread_quotes(first, reach, symbols)[0]
 
     def spread_quotes(
-        self, first: date, reach: Reach, symbols: Lookup | None
+        self, first: date, reach: Reach, symbols: Lookup | None, weight: int = 1
     ) -> tuple[DataFrame, Spread]:
-        """The ``quotes_reaching``, and the spread by which other rows can be brought to them."""
+        """The ``quotes_reaching``, and the spread by which other rows can be brought to them.
+
+        ``weight`` is the number of rows that a task will then hold for each of its quotes.
+        """
         is_narrowed = symbols is not None and is_small(symbols.count)
 
         def with_since(rows: DataFrame) -> DataFrame:
@@ -119,6 +122,7 @@ class History:
                 short = older.join(F.broadcast(census.where("is_short")), "symbol")
                 older = short.where(F.datediff("since", "date") > reach.days).select(older.columns)
             rows, start = rows.unionByName(settle_by_day(older)), date.min
+        spread = Spread(spread.size, Spread.of(rows, spread.size * weight).tasks)
         quotes = self._settled(rows, spread, start, date.max)
         return symbols.matching(quotes) if symbols else quotes, spread
 

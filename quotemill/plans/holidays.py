@@ -56,9 +56,8 @@ def apply_calendar(warehouse: Warehouse, holidays: Collection[date]) -> DataFram
     tag = F.when(F.isnull("date"), F.col("dayoff")).otherwise(dayoff_tag("date", holidays))
     mistagged = history.read().where(F.col("dayoff") != tag)
     mark_stale(warehouse, mistagged)
-    history.rewrite(
-        history.partitions_of(mistagged), lambda rows: rows.withColumn("dayoff", tag), regroup=False
-    )
+    partitions = history.partitions_of(mistagged)
+    history.rewrite(partitions, lambda rows: rows.withColumn("dayoff", tag), keeps_order=True)
     changes = refresh_facts(warehouse)
     rebuild_dates(warehouse)
     return changes

@@ -14,7 +14,7 @@ from quotemill.functions.dates import date_array, is_among, is_between, weekday_
 from quotemill.operators.enrich import enrich
 from quotemill.operators.history import distinct_dates, trading_rows
 from quotemill.operators.lookup import Lookup
-from quotemill.operators.skew import Spread
+from quotemill.operators.skew import Spread, shuffle_width
 from quotemill.plans.current import FACT_REACH, History
 from quotemill.schemas import FACT, QUOTE_KEY, column_names
 from quotemill.sources.scratch import materialize
@@ -23,6 +23,9 @@ from quotemill.sources.warehouse import WHOLE, Warehouse
 
 _VALUES = [name for name in column_names(FACT) if name not in QUOTE_KEY]
 
+# A task of a refresh holds a quote, the fact that it gives and the stored fact at the same time.
+_ROWS_PER_QUOTE = 3
+
 
 def date_rows(spark: SparkSession, days: Collection[date]) -> DataFrame:
     """The rows of the date dimension for ``days``."""
@@ -92,7 +95,7 @@ def refresh_facts(warehouse: Warehouse, through: date = date.max) -> DataFrame:
         return facts.join(stale.rows, "symbol").where(in_reach)
 
     table, history = warehouse.data_fact, History.of(warehouse)
-    quotes, spread = history.spread_quotes(first, FACT_REACH, stale)
+    quotes, spread = history.spread_quotes(first, FACT_REACH, stale, _ROWS_PER_QUOTE)
     stored = table.read_chosen(
         table.partitions_between(first, through), lambda rows: spread.by(affected(rows), "symbol")
     )
@@ -103,7 +106,9 @@ def refresh_facts(warehouse: Warehouse, through: date = date.max) -> DataFrame:
         changes = changes.where(~is_among("date", left))
         add_dates(warehouse, unloaded - set(left))
     regroup = table.needs_regrouping(changes, drawn_from=spread.size)
-    table.add(changes, None, regroup)
+    # Writing holds one row per quote at most, and each further task adds a file per partition.
+    writers = Spread.of(changes, spread.size).tasks or shuffle_width(changes)
+    table.add(changes if regroup else changes.coalesce(writers), None, regroup)
     warehouse.stale.rebuild(marks.limit(0))
     return changes
 

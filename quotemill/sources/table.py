@@ -9,14 +9,17 @@ Changes to a few scattered rows are not worth whole partitions; ``layers`` is fo
 """
 
 import json
-from collections.abc import Callable, Collection, Iterable, Sequence
+from collections.abc import Callable, Collection, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.dates import is_among, is_between
 from quotemill.operators import skew
+from quotemill.operators.execution import together
 from quotemill.schemas import column_names, column_types
 from quotemill.sources.files import Files
 
@@ -34,7 +37,7 @@ REMOVED = "is_removed"
 class Table:
     """Files in ``<path>/<folder_key>=<partition>``; the SQL ``partition_by`` places a row.
 
-    With ``sort_by``, each file is in that order, so filters on it skip most of the file.
+    With ``sort_by``, a file is made of runs in that order, so filters on it skip most of the file.
     """
 
     def __init__(
@@ -100,24 +103,40 @@ class Table:
         """Make ``rows`` the content of the given partitions."""
         self.rewrite(partitions, lambda _: rows, regroup=regroup)
 
-    def rewrite(self, partitions: Collection[str], change: Change, regroup: bool = True) -> None:
+    def rewrite(
+        self,
+        partitions: Collection[str],
+        change: Change,
+        regroup: bool = True,
+        keeps_order: bool = False,
+    ) -> None:
         """Replace the rows of some partitions by ``change(rows)``, entirely or not at all.
 
         The result must stay within those partitions or go to new ones. Turn ``regroup`` off if the
-        change keeps each partition's rows together.
+        change keeps each partition's rows together. A change that ``keeps_order`` leaves each row
+        in its partition and its place there, so the rows are streamed instead of held and sorted.
         """
         self._publish_pending()
-        if partitions:
+        if partitions and keeps_order:
+            with self._staging(partitions, keeps_order=True) as staged:
+                self._stream({name: change(self.read([name])) for name in partitions}, staged)
+        elif partitions:
             rows = change(self.read(partitions))
             is_spread = regroup and len(partitions) > _FILES_PER_TASK
             self._commit(self._regrouped(rows) if is_spread else rows, partitions)
 
     def _commit(self, rows: DataFrame, replaced: Collection[str], **details: str) -> None:
         """Stage ``rows``, note them as pending with some ``details``, and publish them."""
+        with self._staging(replaced, **details) as staged:
+            self._writer(rows).parquet(staged)
+
+    @contextmanager
+    def _staging(self, replaced: Collection[str], **details: str | bool) -> Iterator[str]:
+        """A folder for the block to write partitions into. They are committed if it ends well."""
         self._publish_pending()
         with self._files.staging(self.path) as folder:
             staged = f"{folder}/rows"
-            self._writer(rows).parquet(staged)
+            yield staged
             stored = self._folders_in(self.path).keys() & set(replaced)
             emptied = sorted(stored - self._folders_in(staged).keys()) if stored else []
             note = {"staged": staged, "emptied": emptied, "receipt": f"{folder}/done", **details}
@@ -133,14 +152,17 @@ class Table:
     def _publish(self, note: dict) -> None:
         """Bring the staged partitions into place. Any step of this can be repeated."""
         stored = self._folders_in(self.path)
-        replacements = []
+        replacements = {}
         for partition, folder in self._folders_in(note["staged"]).items():
             if partition in stored:
-                replacements.append(folder)
+                replacements[partition] = folder
             else:
                 self._files.move(folder, self._folder_of(partition))
-        if replacements:
-            writer = self._writer(self._scan(replacements)).mode("overwrite")
+        if note.get("keeps_order"):
+            copies = {name: self._scan([folder]) for name, folder in replacements.items()}
+            self._stream(copies, self.path)
+        elif replacements:
+            writer = self._writer(self._scan(list(replacements.values()))).mode("overwrite")
             writer.option("partitionOverwriteMode", "dynamic").parquet(self.path)
         for partition in stored.keys() & set(note["emptied"]):
             self._scan([]).write.mode("overwrite").parquet(stored[partition])
@@ -182,6 +204,16 @@ class Table:
         in_order = self._placed(rows).sortWithinPartitions(self._folder_key, *self._sort_by)
         return in_order.write.partitionBy(self._folder_key)
 
+    def _stream(self, partitions: Mapping[str, DataFrame], root: str) -> None:
+        """Write each partition in a job of its own: only for a constant name is there no sort."""
+
+        def write(name: str) -> None:
+            rows = self._placed(partitions[name]).withColumn(self._folder_key, F.lit(name))
+            writer = rows.write.partitionBy(self._folder_key).mode("overwrite")
+            writer.option("partitionOverwriteMode", "dynamic").parquet(root)
+
+        together(self.spark, *(partial(write, name) for name in partitions))
+
     def _placed(self, rows: DataFrame) -> DataFrame:
         typed = (f"CAST({name} AS {kind})" for name, kind in column_types(self.schema).items())
         marks = [REMOVED] if REMOVED in rows.columns else []
